@@ -1,0 +1,110 @@
+"""Following links any number of steps: table lineage, and households that share numbers."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from quilate.core.scratch import materialize, materialize_if_large, scratch_path
+from quilate.core.skew import skew_safe_join
+from quilate.operators.phone_rules import PhoneRules
+from quilate.operators.silver import valid_records
+
+
+def lineage_impact(logs: DataFrame, table: str) -> DataFrame:
+    """Every table upstream or downstream of one table, with the fewest ``hops`` to it.
+
+    Both directions are searched together, breadth first, until a step finds nothing new.
+    """
+    spark, node = logs.sparkSession, ["direction", "table_name"]
+    links = (
+        logs.selectExpr("upstream_table AS up", "downstream_table AS down")
+        .where("up <> down")
+        .distinct()
+        .selectExpr(
+            "stack(2, 'downstream', up, down, 'upstream', down, up) AS (direction, table_name, next)"
+        )
+    )
+    links = materialize(links.where(F.col("next") != table), "links")
+    path = scratch_path(spark, "reached")
+    followed, reached = links.where(F.col("table_name") == table), None
+    for hops in count(1):
+        frontier = followed.selectExpr("direction", "next AS table_name").distinct()
+        if reached is not None:
+            frontier = frontier.join(reached, node, "left_anti")
+        found = Observation()
+        step = frontier.withColumn("hops", F.lit(hops)).observe(found, F.count("*").alias("tables"))
+        step.write.parquet(path, mode="append")
+        reached = spark.read.schema(step.schema).parquet(path)
+        if not found.get["tables"]:
+            return reached
+        newest = reached.where(F.col("hops") == hops)
+        followed = skew_safe_join(links, newest, node, "left_semi", spread_by=["next"])
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for links ``(node, smaller)``; a component is its smallest node.
+
+    That node has no row of its own. Large-star and small-star steps alternate, as in Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (2014): the links never multiply, and a
+    chain takes a logarithmic number of steps.
+    """
+    while True:
+        moves = Observation()
+        step = _small_star(materialize_if_large(_large_star(links), "links"))
+        links = materialize(step.observe(moves, F.count_if("moved").alias("links")), "links")
+        if not moves.get["links"]:
+            return links.selectExpr("node", "smaller AS component")
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("smaller").alias("smallest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each link's smaller end on to that end's own smallest neighbour."""
+    onward = _smallest_neighbours(links).withColumnRenamed("node", "smaller")
+    return skew_safe_join(links, onward, ["smaller"], "left", spread_by=["node"]).selectExpr(
+        "node", "coalesce(smallest, smaller) AS smaller", "smallest IS NOT NULL AS moved"
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie each node and all its smaller neighbours to the smallest of them."""
+    joined = skew_safe_join(links, _smallest_neighbours(links), ["node"], "inner", ["smaller"])
+    return joined.groupBy(
+        F.expr("if(smaller = smallest, node, smaller) AS node"), F.col("smallest").alias("smaller")
+    ).agg(F.expr("bool_or(moved OR smaller <> smallest) AS moved"))
+
+
+def households(silver: DataFrame, rules: PhoneRules) -> DataFrame:
+    """Group the customers whom chains of shared, not whitelisted, numbers connect.
+
+    A number links each of its holders to its smallest holder only, never to one another.
+    """
+    holders = valid_records(silver).select("customer_id", "phone_e164").distinct()
+    holders = materialize(holders, "holders")
+    numbers = holders.groupBy("phone_e164").agg(
+        F.min("customer_id").alias("smaller"), F.count("*").alias("customers")
+    )
+    shared = rules.flag_listed(numbers.where("customers > 1"), "whitelist", F.col("phone_e164"), "allowed")
+    hubs = materialize_if_large(shared.where("NOT allowed").select("phone_e164", "smaller"), "hubs")
+    links = (
+        skew_safe_join(holders, hubs, ["phone_e164"], "inner", spread_by=["customer_id"])
+        .where("customer_id <> smaller")
+        .selectExpr("customer_id AS node", "smaller")
+        .distinct()
+    )
+    members = connected_components(materialize(links, "links")).toDF("customer_id", "household_id")
+
+    sizes = members.groupBy("household_id").agg((F.count("*") + 1).alias("household_size"))
+    heads = sizes.withColumn("customer_id", F.col("household_id"))
+    others = skew_safe_join(members, sizes, ["household_id"], "inner", spread_by=["customer_id"])
+    customers = holders.select("customer_id").distinct()
+    return customers.join(heads.unionByName(others), "customer_id", "left").selectExpr(
+        "customer_id",
+        "coalesce(household_id, customer_id) AS household_id",
+        "coalesce(household_size, 1) AS household_size",
+    )
