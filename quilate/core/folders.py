@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from quilate.errors import MissingInputError
+
 
 class Location:
     """A path that can be inspected but not changed."""
@@ -41,6 +43,13 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
 
+def require_path(spark: SparkSession, path: str) -> str:
+    """The path of an input, which must exist."""
+    if not Location(spark, path).exists():
+        raise MissingInputError(f"there is no file or folder {path}")
+    return path
+
+
 class OwnFolder(Location):
     """A new, uniquely named folder. Only such folders are ever moved or deleted from."""
 

@@ -27,7 +27,7 @@ def skew_safe_join(
     broadcast is joined as it is. Otherwise each hot key's facts are dealt over several tasks by a
     hash of ``spread_by``, and only that key's lookup rows are repeated.
     """
-    if facts.isStreaming or is_small(lookup):
+    if is_small(lookup):
         return facts.join(lookup, list(on), how)
     facts, lookup = _slice_hot_keys(facts, lookup, on, hot_key_slices(facts, on), spread_by, "_a")
     return facts.join(lookup, [*on, "_a"], how).drop("_a")

@@ -17,6 +17,9 @@ CANDIDATES = (
     "run_id string, customer_id string, phone_e164 string, record_id bigint, country_code string, "
     "phone_type string, status string, source_system string, ingestion_ts timestamp"
 )
+SHARED_NUMBERS = (
+    "run_id string, phone_e164 string, customers bigint, records bigint, sources array<string>"
+)
 
 _NUMBER_IN_RUN = ["run_id", "phone_e164"]
 

@@ -11,7 +11,14 @@ from quilate.config.thresholds import Thresholds
 from quilate.errors import ConfigurationError
 from quilate.functions.measures import names_where
 from quilate.functions.states import ERROR, OK, WARNING, severity, state_name
-from quilate.operators.kpis import TOP_REASONS, top_reasons
+from quilate.operators.kpis import MAIN_KPIS, TOP_REASONS, top_reasons
+
+RUN_REPORTS = (
+    "run_id string, total_records bigint, valid_count bigint, invalid_count bigint, "
+    "valid_rate double, missing_rate double, duplicates_rate double, freshness_hours double, "
+    "warning_metrics array<string>, error_metrics array<string>, "
+    "top_invalid_reasons array<struct<reason: string, records: bigint>>, verdict string"
+)
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,7 @@ def _verdict(severities: dict[str, Column]) -> Column:
 
 def publication_gate(kpis: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each run's ``verdict``, the worst state of its KPIs. Only an error blocks publication."""
-    judged = kpis.select("run_id", *thresholds, _verdict(_severities(kpis, thresholds)))
+    judged = kpis.select("run_id", *MAIN_KPIS, _verdict(_severities(kpis, thresholds)))
     return judged.withColumn("published", F.col("verdict") != "error")
 
 
@@ -69,7 +76,7 @@ def run_reports(counts: DataFrame, kpis: DataFrame, thresholds: Thresholds) -> D
         "total_records",
         "valid_count",
         "invalid_count",
-        *thresholds,
+        *MAIN_KPIS,
         metrics_at(WARNING).alias("warning_metrics"),
         metrics_at(ERROR).alias("error_metrics"),
         F.coalesce("ranked.reason", F.array()).alias("top_invalid_reasons"),

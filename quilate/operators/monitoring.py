@@ -12,8 +12,8 @@ from quilate.config.thresholds import Limits, Thresholds
 from quilate.core.rows import latest_per_key
 from quilate.functions.dates import as_date, utc_date
 from quilate.functions.states import severity, state_name
+from quilate.operators.kpis import MAIN_KPIS
 
-MAIN_KPIS = ("valid_rate", "missing_rate", "duplicates_rate", "freshness_hours")
 LIGHTS = ["green", "yellow", "red"]
 SERIES = ["layer", "source_system"]
 

@@ -16,6 +16,12 @@ from quilate.core.scratch import materialize_if_large
 from quilate.core.skew import skew_safe_inner_join, skew_safe_join
 from quilate.functions.dates import as_date
 from quilate.operators.history import LINE
+from quilate.sources.tables import column_names
+
+SNAPSHOTS = (
+    "snapshot_date date, customer_id string, phone_e164 string, phone_type string, "
+    "status string, valid_from date"
+)
 
 
 def _days_in_force(days: Column | str) -> Column:
@@ -59,14 +65,7 @@ def phones_as_of(gold: DataFrame, lookups: DataFrame) -> DataFrame:
 def snapshots(gold: DataFrame, dates: Iterable[date | str]) -> DataFrame:
     """The rows in force on each ``snapshot_date``, uncleaned."""
     days = F.lit(sorted({as_date(day) for day in dates})).cast("array<date>")
-    return gold.select(
-        _days_in_force(days).alias("snapshot_date"),
-        "customer_id",
-        "phone_e164",
-        "phone_type",
-        "status",
-        "valid_from",
-    )
+    return gold.withColumn("snapshot_date", _days_in_force(days)).select(column_names(SNAPSHOTS))
 
 
 def audit_periods(gold: DataFrame, as_of: date | str) -> DataFrame:

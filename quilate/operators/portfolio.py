@@ -8,10 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quilate.core.scratch import materialize
+from quilate.core.skew import skew_safe_join
 from quilate.functions.dates import last_closed_month, month_end
 from quilate.operators.balances import CUSTOMER
 
 _RANK_ACCURACY = 10_000
+_FIRST_INEXACT_DOUBLE = 2**53
 
 
 def _share_within(*key: str) -> Column:
@@ -45,13 +48,32 @@ def level_transitions(spans: DataFrame, as_of: date | str) -> DataFrame:
 
 
 def balance_quantiles(balances: DataFrame, percents: Sequence[int] = (25, 50, 75, 95)) -> DataFrame:
-    """Each month's balance percentiles ``p<percent>``, from mergeable sketches rather than a sort."""
+    """Each month's balance percentiles ``p<percent>``, from mergeable sketches instead of a sort.
+
+    Every percentile is a balance of that month. The sketches hold doubles, so a month with amounts
+    too large for a double takes a second pass to find the real ones.
+    """
+    names = [f"p{percent}" for percent in percents]
     estimates = F.percentile_approx("saldo", [p / 100 for p in percents], _RANK_ACCURACY)
     per_month = balances.groupBy("corte_mes").agg(
-        F.count("*").alias("customers"), estimates.alias("estimates")
+        F.count("*").alias("customers"), *(estimates[i].alias(n) for i, n in enumerate(names))
     )
-    columns = [F.get("estimates", i).alias(f"p{percent}") for i, percent in enumerate(percents)]
-    return per_month.select("corte_mes", "customers", *columns)
+    per_month = materialize(per_month, "quantiles")
+    rounded = F.array_max(F.array(*names)) >= _FIRST_INEXACT_DOUBLE
+    if per_month.where(rounded).isEmpty():
+        return per_month
+    again = skew_safe_join(balances, per_month.where(rounded), ["corte_mes"], "inner", [CUSTOMER])
+    refined = again.groupBy(per_month.columns).agg(F.struct(*map(_refined, percents)).alias("real"))
+    return per_month.where(~rounded).union(refined.select("corte_mes", "customers", "real.*"))
+
+
+def _refined(percent: int) -> Column:
+    """Sketch the balances' distances from a rounded percentile; the small ones are exact."""
+    rounded = F.col(f"p{percent}")
+    distance = F.col("saldo") - rounded
+    exact = F.when(F.abs(distance) < _FIRST_INEXACT_DOUBLE, distance)
+    estimate = F.percentile_approx(distance, percent / 100, _RANK_ACCURACY)
+    return (rounded + F.greatest(F.min(exact), F.least(F.max(exact), estimate))).alias(f"p{percent}")
 
 
 def contact_list(

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from quilate.config.contract import DataContract
+from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
 from quilate.errors import ContractViolationError
 from quilate.operators import contract_checks
-from quilate.sources.sinks import read_like, run_together, write_version
+from quilate.sources.sinks import read_like, write_version
 
 log = logging.getLogger(__name__)
 

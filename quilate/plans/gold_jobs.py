@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from quilate.core.scratch import materialize
 from quilate.errors import ContractViolationError
+from quilate.functions.dates import as_date
 from quilate.operators.history import merge_changes
-from quilate.operators.periods import snapshots
-from quilate.sources.sinks import cluster_by, read_like, replace_partitions
+from quilate.operators.periods import SNAPSHOTS, snapshots
+from quilate.sources.partitioned import PartitionedTable
+from quilate.sources.sinks import cluster_by
 from quilate.sources.versioned import VersionedTable
 
 
@@ -25,9 +27,10 @@ def merge_into(gold: VersionedTable, candidates: DataFrame) -> DataFrame:
 
 def write_snapshots(gold: DataFrame, dates: Iterable[date | str], path: str) -> DataFrame:
     """Store the rows in force on each date in its own partition; returns all stored snapshots."""
-    rows = snapshots(gold, dates)
-    replace_partitions(rows, path, "snapshot_date")
-    return read_like(rows, path)
+    days = [as_date(day) for day in dates]
+    stored = PartitionedTable(gold.sparkSession, path, SNAPSHOTS, "snapshot_date")
+    stored.replace(snapshots(gold, days), days)
+    return stored.read()
 
 
 def publish_clustered(rows: DataFrame, target: VersionedTable) -> DataFrame:

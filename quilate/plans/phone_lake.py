@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.config.contract import DataContract
 from quilate.config.thresholds import Thresholds
+from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
-from quilate.functions.dates import as_date
 from quilate.operators.candidates import gold_candidates
 from quilate.operators.gates import publication_gate
 from quilate.operators.history import Ranking
@@ -21,7 +20,6 @@ from quilate.operators.silver import BRONZE, SILVER, build_silver, to_bronze
 from quilate.plans.gold_table import GoldTable
 from quilate.plans.quality_jobs import QualityStore, measure_runs
 from quilate.sources.deliveries import DATE, DELIVERY, DeliveryTable
-from quilate.sources.sinks import run_together
 
 log = logging.getLogger(__name__)
 
@@ -83,31 +81,23 @@ class PhoneLake:
             lambda: self.quality.write_reports(measured, thresholds),
             lambda: self._publish(candidates, gate.where("published")),
         )
-        self.quality.add_lineage(_lineage(gate))
+        self.quality.lineage.replace(_lineage(gate))
         return gate
 
-    def reprocess(self, rules: PhoneRules, since: date | str = date.min) -> DataFrame:
+    def reprocess(self, rules: PhoneRules) -> DataFrame:
         """Validate Bronze again under new rules; returns the records whose verdict changed.
 
-        Only the days of Silver that come out differently are rewritten. ``since`` keeps days that
-        Silver has already let expire from coming back.
+        Only the days of Silver that come out differently are written again.
         """
-        recent = F.col(DATE) >= as_date(since).isoformat()
-        bronze = self.bronze.read().where(recent)
-        stored = self.silver.read().where(recent).selectExpr(
-            "record_id", "struct(normalized_phone, invalid_reason) AS old"
-        )
-        differing = (
-            build_silver(bronze, rules)
-            .join(stored, "record_id", "left")
-            .where("old IS DISTINCT FROM struct(normalized_phone, invalid_reason)")
-        )
-        differing = materialize(differing, "reprocessed")
+        bronze, verdict = self.bronze.read(), F.struct("normalized_phone", "invalid_reason")
+        stored = self.silver.read().select("record_id", verdict.alias("old"))
+        compared = build_silver(bronze, rules).join(stored, "record_id")
+        differing = materialize(compared.where(F.col("old") != verdict), "reprocessed")
         days = [row[DATE] for row in differing.select(DATE).distinct().collect()]
         if days:
-            self.silver.rewrite_dates(build_silver(bronze.where(F.col(DATE).isin(days)), rules))
-        log.info("rewrote %d days of Silver", len(days))
-        changed = differing.where("old IS NOT NULL AND old.invalid_reason IS DISTINCT FROM invalid_reason")
+            self.silver.revise_dates(build_silver(bronze.where(F.col(DATE).isin(days)), rules))
+        log.info("revised %d days of Silver", len(days))
+        changed = differing.where("old.invalid_reason IS DISTINCT FROM invalid_reason")
         return changed.selectExpr(
             "record_id",
             "run_id",

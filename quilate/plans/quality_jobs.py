@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 
 from quilate.config.thresholds import Thresholds
 from quilate.core.folders import Location
+from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
 from quilate.errors import MissingInputError
 from quilate.operators import alerts, gates, kpis
-from quilate.operators.candidates import gold_candidates, shared_numbers
+from quilate.operators.candidates import SHARED_NUMBERS, gold_candidates, shared_numbers
 from quilate.operators.phone_rules import PhoneRules
-from quilate.sources.sinks import (
-    gather_partitions,
-    read_like,
-    replace_partitions,
-    run_together,
-    write_version,
-)
-from quilate.sources.tables import LINEAGE, METRICS, read_folders
+from quilate.sources.partitioned import PartitionedTable
+from quilate.sources.sinks import write_version
+from quilate.sources.tables import LINEAGE, METRICS
 
 log = logging.getLogger(__name__)
 
@@ -83,38 +79,33 @@ class QualityStore:
     """The outputs of the quality jobs under one folder. Repeating a run replaces only its own."""
 
     def __init__(self, spark: SparkSession, root: str, dashboard_link: str | None = None) -> None:
-        self._spark, self._root = spark, root
-        self._link = dashboard_link or Location(spark, f"{root}/reports").uri
+        def by_run(name: str, schema: str, file_format: str = "parquet") -> PartitionedTable:
+            return PartitionedTable(spark, f"{root}/{name}", schema, "run_id", file_format)
 
-    def metrics(self) -> DataFrame:
-        """The metric history."""
-        return self._read("metrics", METRICS)
-
-    def lineage(self) -> DataFrame:
-        """The table-to-table edges of all runs."""
-        return self._read("lineage", LINEAGE)
+        self._root, self._link = root, dashboard_link or Location(spark, f"{root}/reports").uri
+        self.metrics = by_run("dq_metrics_phone", METRICS)
+        self.lineage = by_run("lineage_logs", LINEAGE)
+        self.reports = by_run("reports", gates.RUN_REPORTS, "json")
+        self.review_queue = by_run("review_queue", SHARED_NUMBERS)
 
     def add_metrics(self, measured: MeasuredRuns, thresholds: Thresholds) -> MetricsOutcome:
         """Add the runs' KPIs to the history, and only then say whether any run failed."""
-        self._replace_runs(kpis.metric_rows(measured.counts, measured.kpis), "metrics")
+        self.metrics.replace(kpis.metric_rows(measured.counts, measured.kpis))
         failed_runs = gates.publication_gate(measured.kpis, thresholds).where("NOT published")
         failures = failed_runs.count()
         if failures:
             log.error("%d runs are beyond an error threshold", failures)
-        return MetricsOutcome(self.metrics(), failed_runs, failures > 0)
-
-    def add_lineage(self, edges: DataFrame) -> None:
-        """Record which tables the runs read and wrote."""
-        self._replace_runs(edges, "lineage")
+        return MetricsOutcome(self.metrics.read(), failed_runs, failures > 0)
 
     def write_reports(self, measured: MeasuredRuns, thresholds: Thresholds) -> DataFrame:
-        """Write one JSON report per run into ``reports/run_id=<id>``; returns all stored ones."""
-        reports = gates.run_reports(measured.counts, measured.kpis, thresholds)
-        return self._replace_runs(reports, "reports", "json")
+        """Write one JSON report per run into a folder ``run_id=<id>``; returns all stored ones."""
+        self.reports.replace(gates.run_reports(measured.counts, measured.kpis, thresholds))
+        return self.reports.read()
 
     def write_review_queue(self, silver: DataFrame, rules: PhoneRules) -> DataFrame:
         """Queue the runs' widely shared numbers for manual review; returns the whole queue."""
-        return self._replace_runs(shared_numbers(silver, rules), "review_queue")
+        self.review_queue.replace(shared_numbers(silver, rules))
+        return self.review_queue.read()
 
     def write_threshold_alerts(self, history: DataFrame, thresholds: Thresholds) -> DataFrame:
         """Write a JSON payload for each limit that the latest run crossed; returns the alerts."""
@@ -132,18 +123,3 @@ class QualityStore:
         payloads = raised.withColumn("dashboard_link", F.lit(self._link))
         write_version(payloads, f"{self._root}/{name}", "json")
         return raised
-
-    def _replace_runs(self, rows: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
-        path = f"{self._root}/{name}"
-        replace_partitions(gather_partitions(rows, "run_id"), path, "run_id", file_format)
-        return _with_blank_run_ids(read_like(rows, path, file_format))
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        path = f"{self._root}/{name}"
-        folders = [path] if Location(self._spark, path).exists() else []
-        return _with_blank_run_ids(read_folders(self._spark, schema, folders))
-
-
-def _with_blank_run_ids(stored: DataFrame) -> DataFrame:
-    """Spark reads the folder of an empty run id back as null, and no run id is null."""
-    return stored.fillna({"run_id": ""})

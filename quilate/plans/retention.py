@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.core.folders import Location, OwnFolder
+from quilate.core.parallel import run_together
 from quilate.core.rows import union_all
 from quilate.functions.dates import as_date, utc_date
 from quilate.sources.deliveries import DATE
-from quilate.sources.sinks import gather_partitions, read_like, run_together
+from quilate.sources.sinks import gather_partitions, read_like
 
 # Months that each layer keeps its rows; a layer that isn't named keeps them indefinitely.
 RETENTION_MONTHS = {"bronze": 12, "silver": 6}

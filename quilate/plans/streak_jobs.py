@@ -10,13 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quilate.core.parallel import run_together
+from quilate.core.scratch import materialize
 from quilate.errors import MissingInputError
 from quilate.functions.amounts import STANDARD_LEVELS, LevelScale
 from quilate.functions.dates import as_date
 from quilate.operators import balances, sheets, streaks
 from quilate.operators.balances import CUSTOMER, ROW_POSITION
-from quilate.core.scratch import materialize
-from quilate.sources.sinks import read_like, replace_partitions, run_together, write_version
+from quilate.sources.partitioned import PartitionedTable
+from quilate.sources.sinks import read_like, write_version
 from quilate.sources.versioned import VersionedTable
 from quilate.sources.workbooks import scan_sheets
 
@@ -25,14 +27,21 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 20
 
 
+@dataclass(frozen=True)
+class CsvExport:
+    """Where the streaks were written, how many there are, and the first of them by id."""
+
+    folder: str
+    total: int
+    preview: list[Row]
+
+
 @dataclass(frozen=True)
 class WorkbookReport:
     """What a run over uploaded workbooks produced."""
 
     streaks: DataFrame
-    csv_folder: str
-    total: int
-    preview: list[Row]
+    export: CsvExport
     load_stats: list[Row]
     rejected: DataFrame
 
@@ -45,6 +54,9 @@ class StreakStore:
         self.balances = VersionedTable(spark, f"{root}/balances", balances.BALANCES)
         self.withdrawals = VersionedTable(spark, f"{root}/withdrawals", balances.WITHDRAWALS)
         self.streaks = VersionedTable(spark, f"{root}/streaks", streaks.STREAKS)
+        self.streaks_by_date = PartitionedTable(
+            spark, f"{root}/streaks_by_date", f"fecha_base date, {streaks.STREAKS}", "fecha_base"
+        )
 
     def load_balances(self, raw: DataFrame, position: Sequence[str] = ROW_POSITION) -> DataFrame:
         """Replace the balance table, and list the skipped rows under ``skipped_balances``."""
@@ -86,6 +98,16 @@ class StreakStore:
         """Write the streak table as CSV and return its folder; files and rows are in id order."""
         return write_version(self.streaks.read().orderBy(CUSTOMER), f"{self._root}/csv", "csv")
 
+    def export_with_preview(self) -> CsvExport:
+        """Export the streaks, and fetch their number and first rows for whoever ran the job."""
+        result = self.streaks.read()
+        first_by_id = result.orderBy(CUSTOMER).limit(PREVIEW_ROWS)
+        folder, total, preview = run_together(
+            self._spark, self.export_csv, result.count, first_by_id.collect
+        )
+        log.info("wrote the streaks of %d customers to %s", total, folder)
+        return CsvExport(folder, total, preview)
+
     def close_month(
         self, balance_rows: DataFrame, withdrawals: DataFrame, as_of: date | str, min_months: int
     ) -> DataFrame:
@@ -106,12 +128,12 @@ class StreakStore:
         min_months: int,
     ) -> DataFrame:
         """Store the result of each as-of date in its own partition; returns all stored dates."""
-        path = f"{self._root}/streaks_by_date"
+        days = [as_date(day) for day in dates]
         results = streaks.longest_streaks_by_date(
-            balance_rows, withdrawals, dates, min_months, self._scale
+            balance_rows, withdrawals, days, min_months, self._scale
         )
-        replace_partitions(results, path, "fecha_base")
-        return read_like(results, path)
+        self.streaks_by_date.replace(results, days)
+        return self.streaks_by_date.read()
 
     def process_workbooks(
         self, workbooks: DataFrame, as_of: date | str, min_months: int
@@ -137,18 +159,11 @@ class StreakStore:
             lambda: self.load_withdrawals(raw_withdrawals, position),
             stats.collect,
         )
-        result = self.publish_streaks(balance_rows, withdrawals, as_of, min_months)
-        csv_folder, total, preview = run_together(
-            self._spark,
-            self.export_csv,
-            result.count,
-            result.orderBy(CUSTOMER).limit(PREVIEW_ROWS).collect,
-        )
         for sheet in load_stats:
-            log.info("load of sheet %s", sheet.asDict())
-        log.info("%d customers have a streak of at least %d months", total, min_months)
+            log.info("loaded %s", sheet.asDict())
+        result = self.publish_streaks(balance_rows, withdrawals, as_of, min_months)
         rejected = verdicts.where("verdict <> 'ok'").drop("accepted")
-        return WorkbookReport(result, csv_folder, total, preview, load_stats, rejected)
+        return WorkbookReport(result, self.export_with_preview(), load_stats, rejected)
 
     def _report_verdicts(self, verdicts: DataFrame) -> DataFrame:
         faults = Observation()

@@ -6,7 +6,10 @@ _READINGS = f"""
 SELECT DISTINCT ON (run_id, layer, metric_name, source_system)
     run_id, layer, metric_name, source_system, run_ts, metric_value,
     {level_of("metric_name", "metric_value")} AS level, {utc_day("run_ts")} AS metric_date
-FROM (SELECT * REPLACE (nullif(metric_value, 'NaN'::DOUBLE) AS metric_value) FROM dq_metrics_history)
+FROM (
+    SELECT * REPLACE (if(isnan(metric_value), NULL, metric_value) AS metric_value)
+    FROM dq_metrics_history
+)
 WHERE metric_name IN ('valid_rate', 'missing_rate', 'duplicates_rate', 'freshness_hours')
 ORDER BY run_ts DESC, metric_value DESC NULLS LAST
 """

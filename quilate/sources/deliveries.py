@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilate.core.folders import NumberedFolders, attachment
+from quilate.core.folders import Location, NumberedFolders, attachment
 from quilate.core.scratch import materialize
 from quilate.core.skew import skew_safe_join
 from quilate.errors import ConfigurationError
-from quilate.sources.sinks import gather_partitions, replace_partitions
+from quilate.sources.sinks import gather_partitions
 from quilate.sources.tables import column_names, read_folders
 
 DELIVERY = ["source_system", "run_id"]
 DATE = "ingestion_date"
 
+# A load lists its deliveries under one of these names: as new, or as validated again.
+_ADDED, _REVISED = "added", "revised"
+
 
 class DeliveryTable:
-    """Parquet in ``<path>/load=<n>/ingestion_date=<day>``, readable by any Parquet reader.
+    """Parquet in ``<path>/load=<n>/ingestion_date=<day>``.
 
-    Each append is one load, which appears whole or not at all together with the list of its
+    Each write is one load, which appears whole or not at all together with the list of its
     deliveries. A late row lands under its own date without touching what is already there.
     """
 
@@ -28,20 +31,19 @@ class DeliveryTable:
         self._loads = NumberedFolders(spark, path, "load")
 
     def deliveries(self) -> DataFrame:
-        """Each stored delivery and the ``load`` that holds it."""
-        lists = [attachment(self._loads.folder(n), "deliveries") for n in self._loads.numbers()]
+        """Each stored delivery and the ``load`` that brought it."""
+        lists = [attachment(self._loads.folder(n), _ADDED) for n in self._loads_with(_ADDED)]
         return read_folders(self._spark, "source_system string, run_id string, load int", lists)
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
         """All rows, or those of some ``run_id`` values; loads without them are not even listed."""
         if runs is None:
-            return self._read_loads(self._loads.numbers())
+            return self._read_loads(self._loads_with(_ADDED))
         loads = self.deliveries().join(runs, "run_id", "left_semi").select("load").distinct()
-        rows = self._read_loads([row.load for row in loads.collect()])
-        return skew_safe_join(rows, runs, ["run_id"], "left_semi", ["record_id"]).select(rows.columns)
+        return _matching(self._read_loads([row.load for row in loads.collect()]), runs, ["run_id"])
 
-    def append(self, rows: DataFrame, offered: DataFrame | None = None) -> bool:
-        """Add the deliveries that aren't stored yet, and say whether there were any.
+    def append(self, rows: DataFrame, offered: DataFrame | None = None) -> None:
+        """Add the deliveries that aren't stored yet.
 
         A caller who knows the rows' deliveries can pass them as ``offered`` and save a scan.
         """
@@ -50,23 +52,35 @@ class DeliveryTable:
         total, stamped = new.selectExpr("count(*)", "count(source_system, run_id)").first()
         if stamped < total:
             raise ConfigurationError("every delivered row needs a source_system and a run_id")
-        if not total:
-            return False
+        if total:
+            self._add(_matching(rows, new, DELIVERY) if self._loads.numbers() else rows, new, _ADDED)
+
+    def revise_dates(self, rows: DataFrame) -> None:
+        """Let the rows supersede all that is stored for their dates. No delivery is added."""
+        known = self.deliveries()
+        self._add(_matching(rows, known, DELIVERY), known, _REVISED)
+
+    def _add(self, rows: DataFrame, deliveries: DataFrame, listed_as: str) -> None:
         load = self._loads.next_number()
-        if self._loads.numbers():
-            rows = skew_safe_join(rows, new, DELIVERY, "left_semi", spread_by=["record_id"])
         with self._loads.adding(load) as draft:
             dated = gather_partitions(rows.select(column_names(self._schema)), DATE)
             dated.write.parquet(draft, partitionBy=DATE)
-            new.withColumn("load", F.lit(load)).write.parquet(attachment(draft, "deliveries"))
-        return True
-
-    def rewrite_dates(self, rows: DataFrame) -> None:
-        """Replace the stored rows of the dates that occur in ``rows``, load by load."""
-        placed = skew_safe_join(rows, self.deliveries(), DELIVERY, "inner", spread_by=["record_id"])
-        ordered = placed.select(*column_names(self._schema), "load")
-        replace_partitions(gather_partitions(ordered, "load", DATE), self.path, ["load", DATE])
-
-    def _read_loads(self, loads: list[int]) -> DataFrame:
-        folders = [self._loads.folder(load) for load in loads]
-        return read_folders(self._spark, self._schema, folders, base=self.path)
+            deliveries.withColumn("load", F.lit(load)).write.parquet(attachment(draft, listed_as))
+
+    def _loads_with(self, listing: str) -> list[int]:
+        lists = {n: attachment(self._loads.folder(n), listing) for n in self._loads.numbers()}
+        return [load for load, path in lists.items() if Location(self._spark, path).exists()]
+
+    def _read_loads(self, added: list[int]) -> DataFrame:
+        revisions = self._loads_with(_REVISED)
+        folders = [self._loads.folder(load) for load in added + revisions]
+        rows = read_folders(self._spark, f"{self._schema}, load int", folders, base=self.path)
+        for load in revisions:
+            names = Location(self._spark, self._loads.folder(load)).child_names()
+            revised = F.concat(F.lit(f"{DATE}="), DATE).isin(names)
+            rows = rows.where((F.col("load") >= load) | ~revised.eqNullSafe(True))
+        return rows.drop("load")
+
+
+def _matching(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    return skew_safe_join(rows, keys, on, "left_semi", spread_by=["record_id"]).select(rows.columns)

@@ -1,19 +1,14 @@
-"""Writers that are safe to repeat. None of them clears the folder it is pointed at."""
+"""Laying rows out for writing, and writing reports. No existing file is changed or deleted."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quilate.core.folders import NumberedFolders
 from quilate.core.scratch import is_small
 
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     # Readers of a report expect every field, also the empty ones.
     "json": {"encoding": "UTF-8", "ignoreNullFields": "false"},
@@ -28,15 +23,6 @@ _FORMAT_OPTIONS = {
 }
 
 
-def write_version(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
-    """Write the rows to the next folder ``<path>/version=<n>`` and return that folder."""
-    folders = NumberedFolders(rows.sparkSession, path, "version")
-    version = folders.next_number()
-    with folders.adding(version) as draft:
-        rows.write.save(draft, file_format, **_FORMAT_OPTIONS[file_format])
-    return folders.folder(version)
-
-
 def gather_partitions(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Bring each output partition's rows together, so that it gets few files, and split big ones.
 
@@ -57,27 +43,15 @@ def cluster_by(rows: DataFrame, *columns: str, files: int | None = None) -> Data
     return ranged.drop("_tie").sortWithinPartitions(*columns)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: str | Sequence[str], file_format: str = "parquet"
-) -> None:
-    """Write the partitions that the rows fall into anew, and leave all other partitions alone."""
-    rows.write.save(
-        path,
-        file_format,
-        mode="overwrite",
-        partitionBy=partition_by,
-        partitionOverwriteMode="dynamic",
-        **_FORMAT_OPTIONS[file_format],
-    )
-
-
-def read_like(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read back a table with the columns and types of the rows that were written to it."""
-    return rows.sparkSession.read.load(path, file_format, rows.schema).select(rows.columns)
+def write_version(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
+    """Write the rows to the next folder ``<path>/version=<n>`` and return that folder."""
+    folders = NumberedFolders(rows.sparkSession, path, "version")
+    version = folders.next_number()
+    with folders.adding(version) as draft:
+        rows.write.save(draft, file_format, **FORMAT_OPTIONS[file_format])
+    return folders.folder(version)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """Read back a Parquet folder with the columns and types of the rows that were written to it."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quilate.core.folders import require_path
+
 FILES = "path string, content binary"
 RAW_BALANCES = (
     "row_no bigint, identificacion string, corte_mes string, saldo double, saldo_text string, "
@@ -54,22 +56,32 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder with a declared schema."""
+    return spark.read.schema(schema).parquet(require_path(spark, path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def read_folders(
-    spark: SparkSession, schema: str, folders: Sequence[str], base: str | None = None
+    spark: SparkSession,
+    schema: str,
+    folders: Sequence[str],
+    base: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet rows in any number of folders, with exactly the schema's columns.
+    """The rows in any number of folders, with exactly the schema's columns.
 
     Partition columns are taken from the folder names below ``base``, or below the one folder.
     """
     if not folders:
         return empty_table(spark, schema)
-    reader = spark.read.schema(schema).options(**({"basePath": base} if base else {}))
-    return reader.parquet(*folders).select(column_names(schema))
+    options = {"basePath": base} if base else {}
+    rows = spark.read.load(list(folders), file_format, schema, **options)
+    return rows.select(column_names(schema))
 
 
 def column_names(schema: str) -> list[str]:

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quilate.core.folders import NumberedFolders, attachment
+from quilate.core.parallel import run_together
 from quilate.errors import MissingInputError
-from quilate.sources.sinks import run_together
 from quilate.sources.tables import column_names, empty_table, read_folders
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from quilate.errors import MissingInputError
+from quilate.core.folders import require_path
 from quilate.sources import xlsx
-from quilate.core.folders import Location
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -32,11 +31,9 @@ _NOT_FORMAT_LETTERS = r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].|;.*'
 
 def read_workbook_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(path, content)`` of the ``.xlsx`` and ``.xlsm`` files at or below the paths, each once."""
-    missing = [path for path in paths if not Location(spark, path).exists()]
-    if missing:
-        raise MissingInputError(f"no such workbook or folder: {', '.join(missing)}")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xXmM]")
-    return reader.load(list(paths), "binaryFile").select("path", "content")
+    files = reader.load([require_path(spark, path) for path in paths], "binaryFile")
+    return files.select("path", "content")
 
 
 def scan_sheets(workbooks: DataFrame, sheets: Sequence[str]) -> DataFrame:

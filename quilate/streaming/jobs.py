@@ -40,9 +40,7 @@ class StreamingJob(ABC):
         """Run at an interval such as ``"1 minute"``, or else until the waiting files are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.handle_batch)
+            stream.writeStream.foreachBatch(self.handle_batch)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -53,10 +51,6 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Streaming steps that come before the batches are handled; by default none."""
-        return stream
-
     @abstractmethod
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""

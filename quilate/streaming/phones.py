@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quilate.config.thresholds import Limits
+from quilate.core.parallel import run_together
 from quilate.core.rows import latest_per_key
 from quilate.core.scratch import materialize
 from quilate.functions.dates import utc_hour
@@ -16,7 +17,6 @@ from quilate.operators.history import LINE, RECENCY
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import BRONZE, SILVER, to_bronze, valid_records, validate_records
 from quilate.sources.deliveries import DATE
-from quilate.sources.sinks import run_together
 from quilate.sources.tables import column_names
 from quilate.streaming.jobs import StreamingJob
 from quilate.streaming.tables import AppendTable, SeenRecords, UpsertTable, last_batch_wins
