@@ -29,6 +29,8 @@ from quilate.session import build_session
 from quilate.sources import tables
 from quilate.sources.tables import read_parquet
 from quilate.sources.workbooks import read_workbook_files
+from quilate.streaming.jobs import arriving_files
+from quilate.streaming.phones import IngestStream
 
 log = logging.getLogger(__name__)
 
@@ -87,23 +89,38 @@ def _phones(spark: SparkSession, args: Arguments) -> bool:
     return gate.where("NOT published").isEmpty()
 
 
+def _ingest_stream(spark: SparkSession, args: Arguments) -> bool:
+    """Ingest arriving Parquet files of phone records into Bronze and Silver."""
+    stream = arriving_files(spark, require_path(spark, args.inbox), tables.RAW_PHONES)
+    IngestStream(spark, args.out, _rules(spark, args)).start(stream, args.every).awaitTermination()
+    return True
+
+
+def _review_queue(spark: SparkSession, args: Arguments) -> bool:
+    """Queue the widely shared numbers of one run or all for manual review."""
+    lake = _existing_lake(spark, args)
+    silver = quality_jobs.of_run(lake.silver.read(), args.run)
+    print(f"{lake.quality.write_review_queue(silver, _rules(spark, args)).count()} numbers queued")
+    return True
+
+
 def _reprocess(spark: SparkSession, args: Arguments) -> bool:
     """Bring Silver up to date from Bronze after the rules have changed."""
-    changed = PhoneLake(spark, args.lake).reprocess(_rules(spark, args))
+    changed = _existing_lake(spark, args).reprocess(_rules(spark, args))
     print(f"{changed.count()} records have a new verdict")
     return True
 
 
 def _rollback(spark: SparkSession, args: Arguments) -> bool:
     """Make an earlier version of Gold current again."""
-    restored = PhoneLake(spark, args.lake).gold.restore(args.version)
+    restored = _existing_lake(spark, args).gold.restore(args.version)
     print(f"version {restored} is current and equals version {args.version}")
     return True
 
 
 def _expired(spark: SparkSession, args: Arguments) -> bool:
     """List the folders of Bronze and Silver that are past their retention."""
-    lake = PhoneLake(spark, args.lake)
+    lake = _existing_lake(spark, args)
     for layer, table in {"bronze": lake.bronze, "silver": lake.silver}.items():
         keep_from = retention.first_kept_day(args.as_of, retention.RETENTION_MONTHS[layer])
         for folder in retention.expired_folders(spark, table.path, keep_from):
@@ -113,7 +130,7 @@ def _expired(spark: SparkSession, args: Arguments) -> bool:
 
 def _metrics(spark: SparkSession, args: Arguments) -> bool:
     """Store the KPIs and reports of one run or all; fails afterwards if a run has an error."""
-    lake, thresholds = PhoneLake(spark, args.lake), load_thresholds(args.thresholds)
+    lake, thresholds = _existing_lake(spark, args), load_thresholds(args.thresholds)
     silver = quality_jobs.of_run(lake.silver.read(), args.run)
     candidates = gold_candidates(silver, _rules(spark, args))
     measured = quality_jobs.measure_runs(silver, candidates, _customers(spark, args))
@@ -127,7 +144,7 @@ def _alerts(spark: SparkSession, args: Arguments) -> bool:
     if args.metrics:
         history = read_parquet(spark, args.metrics, tables.METRICS)
     elif args.lake:
-        history = PhoneLake(spark, require_path(spark, args.lake)).quality.metrics.read()
+        history = _existing_lake(spark, args).quality.metrics.read()
     else:
         raise ConfigurationError("give --metrics or --lake")
     thresholds = load_thresholds(args.thresholds)
@@ -156,6 +173,10 @@ def _release_check(spark: SparkSession, args: Arguments) -> bool:
     return decision.passed
 
 
+def _existing_lake(spark: SparkSession, args: Arguments) -> PhoneLake:
+    return PhoneLake(spark, require_path(spark, args.lake))
+
+
 def _feeds(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     return [read_parquet(spark, path, tables.RAW_PHONES) for path in args.feeds]
 
@@ -175,7 +196,9 @@ _OPTIONS = {
     "contract": {"help": "YAML data contract, instead of the standard one"},
     "customers": {"help": "Parquet table of all customers"},
     "dashboard-link": {"help": "the link that every alert carries"},
+    "every": {"help": "keep running at this interval, such as '1 minute'"},
     "feeds": {"nargs": "+", "help": "Parquet tables of raw phone records"},
+    "inbox": {"help": "folder where the files arrive"},
     "job-runs": {"help": "Parquet table of the scheduler's runs"},
     "lake": {"help": "folder that holds Bronze, Silver, Gold and the quality outputs"},
     "metrics": {"help": "Parquet table of the metric history"},
@@ -201,6 +224,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], bool], str, str]]
     "streaks": (_streaks, "as-of min-months out", "workbooks balances withdrawals"),
     "inline": (_inline, "paths", "report assets root output-root work-dir"),
     "phones": (_phones, "lake feeds rules customers", "runs thresholds contract"),
+    "ingest-stream": (_ingest_stream, "inbox rules out", "every"),
+    "review-queue": (_review_queue, "lake rules", "run"),
     "reprocess": (_reprocess, "lake rules", ""),
     "rollback": (_rollback, "lake version", ""),
     "expired": (_expired, "lake as-of", ""),

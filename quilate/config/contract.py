@@ -134,7 +134,8 @@ def load_contract(path: str | Path | None = None) -> DataContract:
     try:
         fields = {"personal_fields": [], **yaml.safe_load(source.read_text(encoding="utf-8"))}
         columns = {name: ColumnSpec(**spec) for name, spec in fields.pop("columns").items()}
-        rules = [NotNullRule("not_null", n, "error") for n, spec in columns.items() if spec.required]
+        required = (name for name, spec in columns.items() if spec.required)
+        rules: list[Rule] = [NotNullRule("not_null", name, "error") for name in required]
         rules += [_rule(entry) for entry in fields.pop("rules", [])]
         return DataContract(columns=columns, rules=rules, **fields)
     except (AttributeError, KeyError, OSError, TypeError, ValueError, yaml.YAMLError) as error:

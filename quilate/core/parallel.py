@@ -1,4 +1,4 @@
-"""Running a job's independent actions at the same time."""
+"""Keeping all cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quilate.core.scratch import is_small
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -15,3 +17,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small input over all cores before costly work; a large one has splits enough."""
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows

@@ -17,6 +17,9 @@ from quilate.core.scratch import is_small
 
 Spread = Sequence[Column | str]
 
+# Slices land in partitions at random. Small ones even out; partition-sized ones would collide.
+_SLICES_PER_PARTITION = 4
+
 
 def skew_safe_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Spread
@@ -54,9 +57,9 @@ def hot_key_slices(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(*key).alias("key")).count()
     total = counts.agg(F.sum("count")).scalar()
-    largest = counts.orderBy(F.desc("count")).limit(partitions)
-    needed = largest.select("key", F.col("count") / total * partitions).collect()
-    return {key_hash: math.ceil(slices) for key_hash, slices in needed if slices > 1}
+    fills = counts.select("key", (F.col("count") / total * partitions).alias("partitions"))
+    hot = sorted(fills.where("partitions > 1").collect(), key=lambda row: -row.partitions)
+    return {key_hash: math.ceil(filled * _SLICES_PER_PARTITION) for key_hash, filled in hot}
 
 
 def _slice_hot_keys(

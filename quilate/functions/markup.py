@@ -82,11 +82,18 @@ def image_source(attributes: Column | str) -> Column:
     return F.coalesce(strip(F.try_element_at(sources, F.lit(-1))["value"]), F.lit(""))
 
 
-def with_value(attributes: Column | str, name: str, value: Column) -> Column:
-    """The attributes with every one of that name set to the value."""
-    return F.transform(
-        attributes, lambda a: F.when(a["name"] == name, a.withField("value", value)).otherwise(a)
+def without_source(tag: Column, attributes: Column | str) -> Column:
+    """An ``img`` tag in canonical spelling with every ``src`` emptied, for :func:`with_source`."""
+    emptied = F.transform(
+        attributes,
+        lambda a: F.when(a["name"] == "src", a.withField("value", F.lit(""))).otherwise(a),
     )
+    return spell_tag(tag, emptied)
+
+
+def with_source(blank_tag: Column | str, uri: Column | str) -> Column:
+    """Fill the empty sources with a URI that needs no escaping; the URI is never scanned."""
+    return F.replace(blank_tag, F.lit(' src=""'), F.concat(F.lit(' src="'), uri, F.lit('"')))
 
 
 def spell_tag(tag: Column, attributes: Column) -> Column:
@@ -117,7 +124,8 @@ def normalize_html(html: Column | str) -> Column:
 
     def respelled(piece: Column) -> Column:
         tag = piece["tag"]
-        return F.concat_ws("", F.when(tag != "", spell_tag(tag, tag_attributes(tag))), piece["rest"])
+        canonical = F.when(tag != "", spell_tag(tag, tag_attributes(tag)))
+        return F.concat_ws("", canonical, piece["rest"])
 
     pieces = F.regexp_extract_all(html, F.lit(_TOKEN_AND_CANONICAL_REST), 0)
     return F.array_join(F.transform(F.transform(pieces, cut_after_tag), respelled), "")

@@ -84,26 +84,28 @@ def _last_accepted(
     return accepted.groupBy(*key).agg(F.max_by(value, order).alias(value))
 
 
-def load_stats(cleaned_balances: DataFrame, cleaned_withdrawals: DataFrame) -> DataFrame:
-    """One row per sheet with the rows read, loaded, skipped, negative and finally stored.
+def load_stats(
+    cleaned_balances: DataFrame, cleaned_withdrawals: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows read, loaded, skipped, negative and finally stored, per sheet and ``per`` columns.
 
     Balances count as loaded before repeats are resolved, withdrawals after.
     """
     accepted = F.isnull("reject_reason")
 
     def counted(cleaned: DataFrame, sheet: str, key: Sequence[str]) -> DataFrame:
-        per_key = cleaned.groupBy(*key).agg(
+        per_key = cleaned.groupBy(*per, *key).agg(
             F.count("*").alias("rows"),
             F.count_if(accepted).alias("accepted"),
             F.count_if(accepted & F.col("was_negative")).alias("negatives"),
         )
-        return per_key.selectExpr(
-            f"'{sheet}' AS sheet",
-            "zeroifnull(sum(rows)) AS rows_read",
-            "zeroifnull(sum(accepted)) AS loaded",
-            "zeroifnull(sum(rows - accepted)) AS skipped",
-            "zeroifnull(sum(negatives)) AS negatives",
-            "count_if(accepted > 0) AS stored",
+        return per_key.groupBy(*per).agg(
+            F.lit(sheet).alias("sheet"),
+            F.expr("zeroifnull(sum(rows)) AS rows_read"),
+            F.expr("zeroifnull(sum(accepted)) AS loaded"),
+            F.expr("zeroifnull(sum(rows - accepted)) AS skipped"),
+            F.expr("zeroifnull(sum(negatives)) AS negatives"),
+            F.expr("count_if(accepted > 0) AS stored"),
         )
 
     balances = counted(cleaned_balances, "historia", [CUSTOMER, "corte_mes"])

@@ -10,7 +10,7 @@ from quilate.core.skew import skew_safe_join
 from quilate.functions.measures import names_where
 from quilate.functions.text import strip_to_null
 from quilate.operators.phone_rules import PhoneRules
-from quilate.operators.silver import valid_records
+from quilate.operators.silver import drop_redeliveries, valid_records
 from quilate.sources.tables import column_names
 
 CANDIDATES = (
@@ -45,27 +45,34 @@ def with_phone_type(records: DataFrame, rules: PhoneRules) -> DataFrame:
     return typed.fillna({"phone_type": "unknown"})
 
 
+def without_whitelisted(numbers: DataFrame, rules: PhoneRules) -> DataFrame:
+    """The rows whose ``phone_e164`` is not one of the numbers that may be shared."""
+    flagged = rules.flag_listed(numbers, "whitelist", F.col("phone_e164"), "allowed")
+    return flagged.where("NOT allowed").drop("allowed")
+
+
 def too_widely_held(numbers: DataFrame, rules: PhoneRules) -> DataFrame:
     """The numbers with more ``customers`` than a family has, unless they are whitelisted."""
-    crowded = numbers.where(F.col("customers") > rules.max_customers)
-    flagged = rules.flag_listed(crowded, "whitelist", F.col("phone_e164"), "allowed")
-    return flagged.where("NOT allowed").drop("allowed")
+    return without_whitelisted(numbers.where(F.col("customers") > rules.max_customers), rules)
 
 
 def shared_numbers(silver: DataFrame, rules: PhoneRules) -> DataFrame:
-    """The review queue: numbers that too many customers hold in one run."""
-    numbers = (
-        valid_records(silver)
-        .groupBy(*_NUMBER_IN_RUN, "customer_id", "source_system")
-        .count()
-        .groupBy(*_NUMBER_IN_RUN)
-        .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("count").alias("records"),
-            F.sort_array(F.collect_set("source_system")).alias("sources"),
-        )
+    """The review queue: numbers that too many customers hold in one run.
+
+    A plain count of rows rules out most numbers, so customers, records and sources are told apart
+    only for the rest. ``silver`` may still contain redelivered copies.
+    """
+    records = valid_records(silver)
+    at_most = records.groupBy(*_NUMBER_IN_RUN).agg(F.count("*").alias("customers"))
+    possible = materialize_if_large(too_widely_held(at_most, rules), "crowded")
+    held = skew_safe_join(records, possible, _NUMBER_IN_RUN, "left_semi", spread_by=["record_id"])
+    numbers = drop_redeliveries(held).groupBy(*_NUMBER_IN_RUN)
+    described = numbers.agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count("*").alias("records"),
+        F.sort_array(F.collect_set("source_system")).alias("sources"),
     )
-    return too_widely_held(numbers, rules)
+    return too_widely_held(described, rules)
 
 
 def _flag_shared(rows: DataFrame, holders: DataFrame, rules: PhoneRules) -> DataFrame:
@@ -96,19 +103,21 @@ def record_status(silver: DataFrame, rules: PhoneRules) -> DataFrame:
 def gold_candidates(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     """The newest valid record of each run, customer and number, as valid or suspect.
 
-    The extra column ``records`` counts the rows of ``silver`` that the candidate stands for.
+    The extra column ``repeated`` says whether the run has further records of the same pair.
+    Redelivered copies make no difference, so ``silver`` may still contain them.
     """
     newest = F.max(F.struct("ingestion_ts", "record_id", "country_code", "source_system"))
+    repeated = F.min("record_id") < F.max("record_id")
     pairs = (
         valid_records(silver)
         .groupBy(*_NUMBER_IN_RUN, "customer_id")
-        .agg(newest.alias("newest"), F.count("*").alias("records"))
-        .select(*_NUMBER_IN_RUN, "customer_id", "newest.*", "records")
+        .agg(newest.alias("newest"), repeated.alias("repeated"))
+        .select(*_NUMBER_IN_RUN, "customer_id", "newest.*", "repeated")
     )
     pairs = materialize_if_large(pairs, "pairs")
     judged = with_phone_type(with_country(_flag_shared(pairs, pairs, rules), rules), rules)
     with_status = judged.withColumn("status", _status_of_valid_record())
-    return with_status.select(*column_names(CANDIDATES), "records")
+    return with_status.select(*column_names(CANDIDATES), "repeated")
 
 
 def _status_of_valid_record() -> Column:

@@ -82,3 +82,16 @@ def run_reports(counts: DataFrame, kpis: DataFrame, thresholds: Thresholds) -> D
         F.coalesce("ranked.reason", F.array()).alias("top_invalid_reasons"),
         _verdict(severities),
     )
+
+
+def lineage_edges(gate: DataFrame) -> DataFrame:
+    """The table-to-table edges that each run travelled; a blocked run has none into Gold."""
+    edges = gate.selectExpr(
+        """stack(3,
+            'phone_raw', 'phone_valid', 'normalize and validate', true,
+            'phone_valid', 'dq_metrics_phone', 'measure quality', true,
+            'phone_valid', 'phone_trusted', 'deduplicate and keep history', published
+        ) AS (upstream_table, downstream_table, transformation_applied, travelled)""",
+        "run_id",
+    )
+    return edges.where("travelled").drop("travelled")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quilate.core.scratch import materialize, materialize_if_large, scratch_path
 from quilate.core.skew import skew_safe_join
+from quilate.operators.candidates import without_whitelisted
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import valid_records
 
@@ -24,7 +25,8 @@ def lineage_impact(logs: DataFrame, table: str) -> DataFrame:
         .where("up <> down")
         .distinct()
         .selectExpr(
-            "stack(2, 'downstream', up, down, 'upstream', down, up) AS (direction, table_name, next)"
+            "stack(2, 'downstream', up, down, 'upstream', down, up)"
+            " AS (direction, table_name, next)"
         )
     )
     links = materialize(links.where(F.col("next") != table), "links")
@@ -89,8 +91,8 @@ def households(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     numbers = holders.groupBy("phone_e164").agg(
         F.min("customer_id").alias("smaller"), F.count("*").alias("customers")
     )
-    shared = rules.flag_listed(numbers.where("customers > 1"), "whitelist", F.col("phone_e164"), "allowed")
-    hubs = materialize_if_large(shared.where("NOT allowed").select("phone_e164", "smaller"), "hubs")
+    shared = without_whitelisted(numbers.where("customers > 1"), rules)
+    hubs = materialize_if_large(shared.select("phone_e164", "smaller"), "hubs")
     links = (
         skew_safe_join(holders, hubs, ["phone_e164"], "inner", spread_by=["customer_id"])
         .where("customer_id <> smaller")

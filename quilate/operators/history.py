@@ -31,7 +31,7 @@ def phone_history(candidates: DataFrame, ranking: Ranking | None = None) -> Data
     changes. Reducing to one row per day comes first, so the calendar bounds each customer's
     window however many records they have.
     """
-    dated = candidates.drop("records").withColumn("valid_from", utc_date("ingestion_ts"))
+    dated = candidates.drop("repeated").withColumn("valid_from", utc_date("ingestion_ts"))
     daily = latest_per_key(dated, [*LINE, "valid_from"], RECENCY)
     by_day = Window.partitionBy(*LINE).orderBy("valid_from")
     by_rank = Window.partitionBy("customer_id").orderBy(
@@ -40,8 +40,8 @@ def phone_history(candidates: DataFrame, ranking: Ranking | None = None) -> Data
     observed = F.struct("phone_e164", "status")
     return (
         daily.repartition("customer_id")
-        .withColumn("repeated", observed.eqNullSafe(F.lag(observed).over(by_day)))
-        .where("NOT repeated")
+        .withColumn("unchanged", observed.eqNullSafe(F.lag(observed).over(by_day)))
+        .where("NOT unchanged")
         .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
         .withColumn("is_primary", F.row_number().over(by_rank) == 1)
         .select(column_names(GOLD))
@@ -79,12 +79,12 @@ def merge_changes(gold: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     content = [*LINE, "phone_e164", "status"]
     inserted = (
-        latest_per_key(candidates.drop("records"), LINE, RECENCY)
+        latest_per_key(candidates.drop("repeated"), LINE, RECENCY)
         .withColumn("valid_from", utc_date("ingestion_ts"))
         .join(lines, LINE, "left")
         .where("latest_start IS NULL OR latest_start < valid_from")
         .join(current.select(content).distinct(), content, "left_anti")
-        .withColumns({"is_primary": F.expr("was_primary <=> true"), "valid_to": F.expr("date(NULL)")})
+        .selectExpr("*", "was_primary <=> true AS is_primary", "date(NULL) AS valid_to")
         .select(column_names(GOLD))
     )
     inserted = materialize(inserted, "changes")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quilate.core.parallel import spread_if_small
 from quilate.core.rows import compute_once
 from quilate.core.scratch import is_small, materialize, materialize_if_large
 from quilate.core.skew import skew_safe_join
@@ -39,9 +40,9 @@ REWRITTEN_PAGES = (
 def img_refs(pages: DataFrame) -> DataFrame:
     """One row per ``img`` tag: its position from 1, source, class and resolved local path.
 
-    The ``tag`` as written and its parsed ``attributes`` come along for rewriting.
+    For rewriting, the ``tag`` comes along as written and as a ``blank_tag`` without its source.
     """
-    tags = decode_pages(pages).select(
+    tags = decode_pages(spread_if_small(pages, "path")).select(
         "path", F.posexplode(markup.img_tags("html")).alias("index", "tag")
     )
     parsed = compute_once(tags, attributes=markup.tag_attributes(F.col("tag")))
@@ -51,7 +52,8 @@ def img_refs(pages: DataFrame) -> DataFrame:
         sources.withColumns({"pos": F.col("index") + 1, "src_class": classify_src(src)}),
         resolved_path=F.when(src_class == "local", resolve_path(F.col("path"), src_path(src))),
     )
-    return resolved.select(*REF_COLUMNS, "tag", "attributes")
+    blank_tag = markup.without_source(F.col("tag"), "attributes")
+    return resolved.select(*REF_COLUMNS, "tag", blank_tag.alias("blank_tag"))
 
 
 def asset_data_uris(files: DataFrame) -> DataFrame:
@@ -105,13 +107,14 @@ def inline_images(pages: DataFrame, files: DataFrame) -> DataFrame:
     One row per page: ``path``, a free ``output_path``, the new ``html``, the numbers ``inlined``
     and ``failed``, and the ``outcomes`` behind them. An unreadable page has no text and no name.
     """
-    refs = materialize(img_refs(pages), "tags")
-    targets = _possible_targets(files, refs).selectExpr(
-        "path AS resolved_path", "content IS NOT NULL AS readable", "content"
+    refs = materialize_if_large(img_refs(pages), "tags")
+    targets = _possible_targets(files, refs).select(
+        F.col("path").alias("resolved_path"),
+        F.isnotnull("content").alias("readable"),
+        data_uri(media_type("path"), "content").alias("uri"),
     )
-    judged = _judge(refs, targets).withColumn("uri", data_uri(media_type("resolved_path"), "content"))
-    embedded = markup.spell_tag(F.col("tag"), markup.with_value("attributes", "src", F.col("uri")))
-    tag = F.when(F.col("readable"), embedded).otherwise(F.col("tag"))
+    judged = _judge(refs, targets)
+    tag = F.coalesce(markup.with_source("blank_tag", "uri"), "tag")
     image = F.struct(F.struct(*OUTCOME_FIELDS).alias("outcome"), tag.alias("tag"))
     per_page = judged.groupBy("path").agg(F.sort_array(F.collect_list(image)).alias("images"))
 

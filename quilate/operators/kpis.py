@@ -26,7 +26,8 @@ _SKETCH_BITS = 14
 def record_counts(silver: DataFrame) -> DataFrame:
     """Records per run, source and invalid reason: the small table behind every Silver KPI."""
     return silver.groupBy("run_id", "source_system", "invalid_reason").agg(
-        F.count("*").alias("records"), F.count_if(F.isnull("normalized_phone")).alias("blank_phones")
+        F.count("*").alias("records"),
+        F.count_if(F.isnull("normalized_phone")).alias("blank_phones"),
     )
 
 
@@ -44,7 +45,7 @@ def _invalid() -> Column:
 
 def _coverage(phones: DataFrame, customers: DataFrame, **counters: Column) -> DataFrame:
     """Per run: its phones, the valid ones, the newest time, and how many customers it covers."""
-    counters = {"phones": F.count("*"), "valid_phones": F.expr("count_if(status = 'valid')"), **counters}
+    counters.update(phones=F.count("*"), valid_phones=F.expr("count_if(status = 'valid')"))
     known = customers.select("customer_id").distinct()
     per_customer = phones.groupBy("run_id", "customer_id").agg(
         *(counter.alias(name) for name, counter in counters.items()),
@@ -70,7 +71,7 @@ def _with_missing_rate(runs: DataFrame, customers: DataFrame) -> DataFrame:
 
 def candidate_counts(candidates: DataFrame, customers: DataFrame) -> DataFrame:
     """Per run, the counts of its Gold candidates and of the customers they cover."""
-    return _coverage(candidates, customers, duplicate_pairs=F.expr("count_if(records > 1)"))
+    return _coverage(candidates, customers, duplicate_pairs=F.count_if("repeated"))
 
 
 def run_kpis(counts: DataFrame, coverage: DataFrame, customers: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def layer_counters(bronze: DataFrame, counts: DataFrame, candidates: DataFrame)
     gold = candidates.groupBy("run_id").agg(
         F.expr("count_if(status = 'valid') AS trusted"),
         F.expr("count_if(status = 'suspect') AS suspect"),
-        F.expr("count_if(records > 1) AS repeated"),
+        F.expr("count_if(repeated) AS repeated"),
     )
     runs = delivered.join(silver, "run_id", "left").join(gold, "run_id", "left").fillna(0)
     layers = runs.selectExpr(
@@ -229,8 +230,10 @@ def layer_counters(bronze: DataFrame, counts: DataFrame, candidates: DataFrame)
 
 def source_freshness(records: DataFrame, now: datetime, limits: Limits) -> DataFrame:
     """Hours since each source last delivered, and since any did in a row without a source."""
-    per_source = records.groupBy("source_system").agg(F.max("ingestion_ts").alias("last_ingestion_ts"))
-    overall = per_source.agg(F.max("last_ingestion_ts").alias("last_ingestion_ts"))
+    newest = F.max("last_ingestion_ts").alias("last_ingestion_ts")
+    times = records.withColumnRenamed("ingestion_ts", "last_ingestion_ts")
+    per_source = times.groupBy("source_system").agg(newest)
+    overall = per_source.agg(newest)
     hours = elapsed("last_ingestion_ts", F.lit(now), MICROS_PER_HOUR)
     return union_all([per_source, overall]).withColumns(
         {

@@ -33,7 +33,8 @@ def readings(history: DataFrame, metrics: Iterable[str] = MAIN_KPIS) -> DataFram
 def by_metric(thresholds: Thresholds, value: Callable[[Limits], Column]) -> Column:
     """The value for the limits of each row's own ``metric_name``."""
     name = F.col("metric_name")
-    return F.coalesce(*(F.when(name == metric, value(limits)) for metric, limits in thresholds.items()))
+    cases = (F.when(name == metric, value(limits)) for metric, limits in thresholds.items())
+    return F.coalesce(*cases)
 
 
 def judged_readings(history: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -98,8 +99,9 @@ def monthly_objectives(history: DataFrame, thresholds: Thresholds) -> DataFrame:
     The objectives are the warning limits, and a valid rate below the error limit is an incident.
     """
     quality, freshness = thresholds["valid_rate"], thresholds["freshness_hours"]
-    overall = history.where("source_system IS NULL AND (metric_name <> 'valid_rate' OR layer = 'silver')")
-    values = _dated_values(overall, ["valid_rate", "freshness_hours"])
+    overall = history.where("source_system IS NULL")
+    counted = overall.where("metric_name <> 'valid_rate' OR layer = 'silver'")
+    values = _dated_values(counted, ["valid_rate", "freshness_hours"])
     valid_rate = F.expr("if(metric_name = 'valid_rate', metric_value, NULL)")
     hours = F.expr("if(metric_name = 'freshness_hours', metric_value, NULL)")
     return values.groupBy(F.trunc("metric_date", "month").alias("month_start")).agg(

@@ -27,7 +27,8 @@ def inline_report(outcomes: DataFrame) -> DataFrame:
         .selectExpr(
             "path",
             "filter(entries, e -> e.status = 'success').src AS success",
-            "transform(filter(entries, e -> e.status = 'fail'), e -> struct(e.src, e.reason)) AS fail",
+            "transform(filter(entries, e -> e.status = 'fail'), e -> struct(e.src, e.reason))"
+            " AS fail",
         )
     )
 

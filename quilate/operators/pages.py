@@ -87,4 +87,5 @@ def output_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
     name = F.concat(
         F.regexp_replace("path", ending, ""), suffix, F.regexp_extract("path", ending, 0)
     )
-    return pages.select("path").join(taken, "path", "left").select("path", name.alias("output_path"))
+    with_taken = pages.select("path").join(taken, "path", "left")
+    return with_taken.select("path", name.alias("output_path"))

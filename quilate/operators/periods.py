@@ -94,7 +94,10 @@ def audit_periods(gold: DataFrame, as_of: date | str) -> DataFrame:
     )
     by_day = Window.partitionBy(*LINE).orderBy("day")
     stretches = daily.withColumns(
-        {"cover": F.sum("step").over(by_day), "days": F.date_diff(F.lead("day").over(by_day), "day")}
+        {
+            "cover": F.sum("step").over(by_day),
+            "days": F.date_diff(F.lead("day").over(by_day), "day"),
+        }
     )
     findings = stretches.groupBy(*LINE).agg(
         *(F.sum(name).alias(name) for name in ("versions", "undated", "reversed")),

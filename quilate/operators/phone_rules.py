@@ -19,8 +19,8 @@ class PhoneRules:
     """A table of ``(rule_id, rule_kind, match_text, outcome)``, with the settings that go with it.
 
     The kinds ``placeholder`` and ``whitelist`` match a whole text; ``country`` and ``type`` match a
-    prefix. Up to ``INLINE_LIMIT`` rules become constants in the plan and cost no join. Longer lists,
-    such as a full numbering plan, are joined instead.
+    prefix. Up to ``INLINE_LIMIT`` rules become constants in the plan and cost no join. Longer
+    lists, such as a full numbering plan, are joined instead.
     """
 
     def __init__(
@@ -53,7 +53,7 @@ class PhoneRules:
         return joined.drop("match_text").fillna({name: False})
 
     def match_prefix(self, rows: DataFrame, kind: str, column: str, name: str) -> DataFrame:
-        """Add ``name``: the outcome of the longest rule of this kind that the column starts with."""
+        """Add ``name``: the outcome of this kind's longest rule that the column starts with."""
         if self._lists is not None:
             outcome, text = F.when(F.isnull(column), F.lit(None).cast("string")), F.col(column)
             for prefix in sorted(self._lists[kind], key=len, reverse=True):
@@ -67,7 +67,8 @@ class PhoneRules:
         )
         matches = skew_safe_join(prefixes, self._of_kind(kind), ["match_text"], "inner", [column])
         best = F.max_by("outcome", F.struct("length", "rule_id")).alias(name)
-        return skew_safe_join(rows, matches.groupBy(column).agg(best), [column], "left", rows.columns)
+        outcomes = matches.groupBy(column).agg(best)
+        return skew_safe_join(rows, outcomes, [column], "left", spread_by=rows.columns)
 
     def _of_kind(self, kind: str) -> DataFrame:
         return self.table.where(F.col("rule_kind") == kind)

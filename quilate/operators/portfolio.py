@@ -73,7 +73,8 @@ def _refined(percent: int) -> Column:
     distance = F.col("saldo") - rounded
     exact = F.when(F.abs(distance) < _FIRST_INEXACT_DOUBLE, distance)
     estimate = F.percentile_approx(distance, percent / 100, _RANK_ACCURACY)
-    return (rounded + F.greatest(F.min(exact), F.least(F.max(exact), estimate))).alias(f"p{percent}")
+    nearest_exact = F.greatest(F.min(exact), F.least(F.max(exact), estimate))
+    return (rounded + nearest_exact).alias(f"p{percent}")
 
 
 def contact_list(

@@ -17,7 +17,8 @@ def run_health(runs: DataFrame, target_minutes: float = TARGET_MINUTES) -> DataF
     events = runs.selectExpr(
         "stack(2, started_ts, NULL, if(succeeded, ended_ts, NULL), ended_ts) AS (ts, success_ts)"
     )
-    instants = events.where("ts IS NOT NULL").groupBy("ts").agg(F.max("success_ts").alias("success_ts"))
+    timed = events.where("ts IS NOT NULL")
+    instants = timed.groupBy("ts").agg(F.max("success_ts").alias("success_ts"))
     earlier = _with_earlier_success(instants, (MICROS_PER_MINUTE, MICROS_PER_DAY))
     by_start = earlier.selectExpr("ts AS started_ts", "earlier_ts AS last_success_ts")
 
@@ -44,7 +45,9 @@ def _with_earlier_success(instants: DataFrame, periods: tuple[int, ...]) -> Data
     if not periods:
         return instants.withColumn("earlier_ts", F.max("success_ts").over(preceding))
     rows = materialize_if_large(instants).withColumn("period", time_bucket("ts", periods[0]))
-    summary = rows.groupBy("period").agg(F.min("ts").alias("ts"), F.max("success_ts").alias("success_ts"))
+    summary = rows.groupBy("period").agg(
+        F.min("ts").alias("ts"), F.max("success_ts").alias("success_ts")
+    )
     carried = _with_earlier_success(summary.drop("period"), periods[1:]).select(
         time_bucket("ts", periods[0]).alias("period"), F.col("earlier_ts").alias("carried_ts")
     )

@@ -1,4 +1,4 @@
-"""Checking uploaded workbooks and turning their sheets into raw balance and withdrawal rows.
+"""Checking uploaded workbooks and turning their sheets into balance and withdrawal rows.
 
 The input is the table of sheet rows that :func:`quilate.sources.workbooks.scan_sheets` gives.
 """
@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quilate.core.rows import compute_once
 from quilate.functions.text import strip
+from quilate.operators.balances import clean_balances, clean_withdrawals
 
 # The sheets that a workbook must have, and the headers that each must start with.
 HEADERS = {
@@ -43,31 +45,23 @@ def check_headers(sheet_rows: DataFrame) -> DataFrame:
     return verdicts.withColumn("accepted", all_ok)
 
 
-def accepted_rows(sheet_rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows below the headers of the accepted workbooks."""
-    rejected = verdicts.where("NOT accepted").select("path")
-    return sheet_rows.where("row_no > 1").join(rejected, "path", "left_anti")
-
-
-def raw_balances(rows: DataFrame) -> DataFrame:
-    """The balance sheet's rows in the shape that ``clean_balances`` takes."""
-    amount = _cell(3)
-    return rows.where("sheet = 'historia'").select(
+def clean_sheets(sheet_rows: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned balance rows and withdrawal rows of the workbooks without a bad verdict."""
+    rejected = verdicts.where("verdict <> 'ok'").select("path")
+    body = sheet_rows.where("row_no > 1").join(rejected, "path", "left_anti")
+    cells = compute_once(body, customer=_cell(1), day=_cell(2), amount=_cell(3))
+    day, amount = F.col("day"), F.col("amount")
+    raw = cells.select(
         *SHEET_POSITION,
-        _as_text(_cell(1)).alias("identificacion"),
-        _as_date_text(_cell(2)).alias("corte_mes"),
+        "sheet",
+        _as_text(F.col("customer")).alias("identificacion"),
+        F.coalesce(day["date_value"].cast("string"), _as_text(day)).alias("day"),
         amount["number_value"].alias("saldo"),
         F.when(amount["kind"] == "text", amount["text_value"]).alias("saldo_text"),
     )
-
-
-def raw_withdrawals(rows: DataFrame) -> DataFrame:
-    """The withdrawal sheet's rows in the shape that ``clean_withdrawals`` takes."""
-    return rows.where("sheet = 'retiros'").select(
-        *SHEET_POSITION,
-        _as_text(_cell(1)).alias("identificacion"),
-        _as_date_text(_cell(2)).alias("fecha_retiro"),
-    )
+    balances = raw.where("sheet = 'historia'").withColumnRenamed("day", "corte_mes")
+    withdrawals = raw.where("sheet = 'retiros'").withColumnRenamed("day", "fecha_retiro")
+    return clean_balances(balances, SHEET_POSITION), clean_withdrawals(withdrawals, SHEET_POSITION)
 
 
 def _cell(col_no: int) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quilate.core.rows import compute_once, union_all
-from quilate.errors import ConfigurationError
 from quilate.functions.dates import utc_date
 from quilate.functions.phones import is_e164, normalize_phone
 from quilate.functions.text import strip, strip_to_null
@@ -54,9 +53,9 @@ def validate_records(raw: DataFrame, rules: PhoneRules) -> DataFrame:
     return judged.select(column_names(SILVER))
 
 
-def drop_redeliveries(raw: DataFrame) -> DataFrame:
-    """One row per record; a redelivered record is an exact copy of the first."""
-    return raw.select(column_names(RAW_PHONES)).distinct()
+def drop_redeliveries(records: DataFrame) -> DataFrame:
+    """One row per record; a redelivered record is an exact copy, so any of its rows will do."""
+    return records.dropDuplicates(["record_id"])
 
 
 def build_silver(raw: DataFrame, rules: PhoneRules) -> DataFrame:
@@ -64,7 +63,7 @@ def build_silver(raw: DataFrame, rules: PhoneRules) -> DataFrame:
 
     Steps whose result copies can't change take :func:`validate_records` and save this shuffle.
     """
-    return validate_records(drop_redeliveries(raw), rules)
+    return drop_redeliveries(validate_records(raw, rules))
 
 
 def valid_records(silver: DataFrame) -> DataFrame:
@@ -78,17 +77,3 @@ def valid_records(silver: DataFrame) -> DataFrame:
         "source_system",
         "ingestion_ts",
     )
-
-
-def sample_customers(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """All records of a repeatable random share of the customers.
-
-    The choice is a hash of the seed and the trimmed id, so it ignores row order and partitioning. A
-    record without a customer is drawn on its own.
-    """
-    if not 0 <= fraction <= 1:
-        raise ConfigurationError(f"the fraction must be from 0 to 1, got {fraction}")
-    customer = strip_to_null("customer_id")
-    unit = F.xxhash64(F.lit(seed), customer, F.when(customer.isNull(), F.col("record_id")))
-    draw = F.shiftrightunsigned(unit, 11) / float(2**53)
-    return drop_redeliveries(raw.where(draw < fraction))

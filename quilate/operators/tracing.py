@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quilate.core.rows import union_all
 from quilate.core.scratch import materialize, materialize_if_large
 from quilate.core.skew import skew_safe_join
+from quilate.functions.text import strip_to_null
 
 # Why a customer has no usable phone in a run, from the least that was delivered to the most.
 _CAUSES = ["no_record", "only_invalid", "only_suspect"]
@@ -96,7 +97,7 @@ def customers_without_phone(
     """
     delivered = union_all(
         [
-            silver.where("NOT is_valid").select("run_id", "customer_id", F.lit(_INVALID).alias("best")),
+            silver.where("NOT is_valid").selectExpr("run_id", "customer_id", f"{_INVALID} AS best"),
             candidates.selectExpr(
                 "run_id", "customer_id", f"if(status = 'valid', {_USABLE}, {_SUSPECT}) AS best"
             ),
@@ -107,7 +108,8 @@ def customers_without_phone(
     )
     # A row before the first run marks a known customer and opens their first gap.
     known = customers.selectExpr("customer_id", "0 AS run_no", f"{_USABLE} AS best")
-    present = union_all([numbered, known]).groupBy("customer_id", "run_no").agg(F.max("best").alias("best"))
+    per_run = union_all([numbered, known]).groupBy("customer_id", "run_no")
+    present = per_run.agg(F.max("best").alias("best"))
 
     in_order = Window.partitionBy("customer_id").orderBy("run_no")
     next_present = F.lead("run_no", default=runs.count() + 1).over(in_order)
@@ -120,3 +122,18 @@ def customers_without_phone(
     )
     named = skew_safe_join(lacking, runs, ["run_no"], "inner", spread_by=["customer_id"])
     return named.select("run_id", "customer_id", "cause")
+
+
+def profile_conflicts(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """The current phones whose country is none of the ``profile_countries`` of their customer."""
+    profiles = (
+        customers.withColumn("country", F.upper(strip_to_null("country_code")))
+        .where("country IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set("country")).alias("profile_countries"))
+    )
+    current = history.where("valid_to IS NULL").select(
+        "customer_id", "phone_e164", "is_primary", "status", "country_code"
+    )
+    compared = current.join(profiles, "customer_id")
+    return compared.where("NOT array_contains(profile_countries, country_code)")

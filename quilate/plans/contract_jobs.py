@@ -68,4 +68,5 @@ def export_masked(table: DataFrame, contract: DataContract, path: str) -> DataFr
 
 
 def _describe(finding: Row) -> str:
-    return "{rule} on {column_name} ({severity}, {violations} violations)".format(**finding.asDict())
+    count = f"{finding.severity}, {finding.violations} violations"
+    return f"{finding.rule} on {finding.column_name} ({count})"

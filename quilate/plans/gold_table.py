@@ -61,7 +61,8 @@ class GoldTable:
         """
         version = F.lit(self._table.next_version()).alias("version")
         new_runs = runs.select("run_id", "verdict", version)
-        added = _of_runs(candidates, new_runs, ["run_id"]).select(*column_names(CANDIDATES), version)
+        chosen = _of_runs(candidates, new_runs, ["run_id"])
+        added = chosen.select(*column_names(CANDIDATES), version)
         history = self._updated(added, new_runs) if self.versions() else self._history(added)
         all_runs = self.runs().join(new_runs, "run_id", "left_anti").unionByName(new_runs)
         return self._table.publish(
@@ -76,7 +77,8 @@ class GoldTable:
     def _updated(self, added: DataFrame, new_runs: DataFrame) -> DataFrame:
         kept = self._observations(self.runs().join(new_runs, "run_id", "left_anti"))
         replaced = self._observations(self.runs().join(new_runs, "run_id", "left_semi"))
-        touched = materialize(added.unionByName(replaced).select("customer_id").distinct(), "touched")
+        customers = added.unionByName(replaced).select("customer_id").distinct()
+        touched = materialize(customers, "touched")
         earlier = skew_safe_join(kept, touched, ["customer_id"], "left_semi", ["record_id"])
         untouched = self.read().join(touched, "customer_id", "left_anti")
         return untouched.unionByName(self._history(earlier.unionByName(added)))

@@ -13,10 +13,17 @@ from quilate.config.thresholds import Thresholds
 from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
 from quilate.operators.candidates import gold_candidates
-from quilate.operators.gates import publication_gate
+from quilate.operators.gates import lineage_edges, publication_gate
 from quilate.operators.history import Ranking
 from quilate.operators.phone_rules import PhoneRules
-from quilate.operators.silver import BRONZE, SILVER, build_silver, to_bronze
+from quilate.operators.silver import (
+    BRONZE,
+    SILVER,
+    build_silver,
+    drop_redeliveries,
+    to_bronze,
+    validate_records,
+)
 from quilate.plans.gold_table import GoldTable
 from quilate.plans.quality_jobs import QualityStore, measure_runs
 from quilate.sources.deliveries import DATE, DELIVERY, DeliveryTable
@@ -41,11 +48,11 @@ class PhoneLake:
         self.quality = QualityStore(spark, f"{root}/quality")
 
     def ingest(self, feeds: Iterable[DataFrame]) -> None:
-        """Append the feeds' rows to Bronze unchanged. A delivery that is there already is skipped."""
+        """Append the feeds' rows to Bronze unchanged, skipping deliveries that are there."""
         self.bronze.append(to_bronze(feeds))
 
     def validate(self, raw: DataFrame, rules: PhoneRules) -> None:
-        """Append the records to Silver, valid or not. A delivery that is there already is skipped."""
+        """Append the records to Silver, valid or not, skipping deliveries that are there."""
         self.silver.append(build_silver(raw, rules), offered=raw)
 
     def build(
@@ -67,12 +74,21 @@ class PhoneLake:
             raw = raw.where(F.col("run_id").isin(*run_ids))
         offered = materialize(raw.select(DELIVERY).distinct(), "deliveries")
         runs = offered.select("run_id")
-        self.bronze.append(raw, offered)
+        landed_earlier = self.bronze.read(runs)
+        records = landed_earlier.unionByName(self.bronze.append(raw, offered))
+        validated = validate_records(records, rules)
         delivered = self.bronze.deliveries().join(runs, "run_id", "left_semi")
-        self.silver.append(build_silver(self.bronze.read(runs), rules), delivered)
+        candidates, _ = run_together(
+            self._spark,
+            lambda: materialize(gold_candidates(validated, rules), "candidates"),
+            lambda: self.silver.append(drop_redeliveries(validated), delivered),
+        )
+        return self.promote(self.silver.read(runs), candidates, customers, thresholds)
 
-        silver = self.silver.read(runs)
-        candidates = materialize(gold_candidates(silver, rules), "candidates")
+    def promote(
+        self, silver: DataFrame, candidates: DataFrame, customers: DataFrame, thresholds: Thresholds
+    ) -> DataFrame:
+        """Measure, gate and publish whole runs of any Silver table, such as a stream's."""
         measured = measure_runs(silver, candidates, customers)
         gate = publication_gate(measured.kpis, thresholds)
         run_together(
@@ -81,7 +97,7 @@ class PhoneLake:
             lambda: self.quality.write_reports(measured, thresholds),
             lambda: self._publish(candidates, gate.where("published")),
         )
-        self.quality.lineage.replace(_lineage(gate))
+        self.quality.lineage.replace(lineage_edges(gate))
         return gate
 
     def reprocess(self, rules: PhoneRules) -> DataFrame:
@@ -91,7 +107,7 @@ class PhoneLake:
         """
         bronze, verdict = self.bronze.read(), F.struct("normalized_phone", "invalid_reason")
         stored = self.silver.read().select("record_id", verdict.alias("old"))
-        compared = build_silver(bronze, rules).join(stored, "record_id")
+        compared = validate_records(drop_redeliveries(bronze), rules).join(stored, "record_id")
         differing = materialize(compared.where(F.col("old") != verdict), "reprocessed")
         days = [row[DATE] for row in differing.select(DATE).distinct().collect()]
         if days:
@@ -112,16 +128,3 @@ class PhoneLake:
             log.warning("no run passed the gate; Gold stays as it is")
         else:
             log.info("published version %d of Gold", self.gold.publish(candidates, passed))
-
-
-def _lineage(gate: DataFrame) -> DataFrame:
-    """The edges that each run travelled; a blocked run has none into Gold."""
-    edges = gate.selectExpr(
-        "run_id",
-        """stack(3,
-            'phone_raw', 'phone_valid', 'normalize and validate', true,
-            'phone_valid', 'dq_metrics_phone', 'measure quality', true,
-            'phone_valid', 'phone_trusted', 'deduplicate and keep history', published
-        ) AS (upstream_table, downstream_table, transformation_applied, travelled)""",
-    )
-    return edges.where("travelled").drop("travelled")

@@ -109,7 +109,8 @@ class QualityStore:
 
     def write_threshold_alerts(self, history: DataFrame, thresholds: Thresholds) -> DataFrame:
         """Write a JSON payload for each limit that the latest run crossed; returns the alerts."""
-        return self._write_payloads(alerts.threshold_alerts(history, thresholds), "threshold_alerts")
+        raised = alerts.threshold_alerts(history, thresholds)
+        return self._write_payloads(raised, "threshold_alerts")
 
     def write_failure_alerts(
         self, runs: DataFrame, history: DataFrame, thresholds: Thresholds

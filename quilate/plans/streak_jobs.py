@@ -7,8 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
@@ -58,25 +57,13 @@ class StreakStore:
             spark, f"{root}/streaks_by_date", f"fecha_base date, {streaks.STREAKS}", "fecha_base"
         )
 
-    def load_balances(self, raw: DataFrame, position: Sequence[str] = ROW_POSITION) -> DataFrame:
+    def load_balances(self, raw: DataFrame) -> DataFrame:
         """Replace the balance table, and list the skipped rows under ``skipped_balances``."""
-        cleaned = balances.clean_balances(raw, position)
-        run_together(
-            self._spark,
-            lambda: self.balances.publish(balances.latest_balances(cleaned, position)),
-            lambda: self._report_skipped(cleaned, position, "balances"),
-        )
-        return self.balances.read()
+        return self._store_balances(balances.clean_balances(raw), ROW_POSITION)
 
-    def load_withdrawals(self, raw: DataFrame, position: Sequence[str] = ROW_POSITION) -> DataFrame:
+    def load_withdrawals(self, raw: DataFrame) -> DataFrame:
         """Replace the withdrawal table, and list the skipped rows under ``skipped_withdrawals``."""
-        cleaned = balances.clean_withdrawals(raw, position)
-        run_together(
-            self._spark,
-            lambda: self.withdrawals.publish(balances.latest_withdrawals(cleaned, position)),
-            lambda: self._report_skipped(cleaned, position, "withdrawals"),
-        )
-        return self.withdrawals.read()
+        return self._store_withdrawals(balances.clean_withdrawals(raw), ROW_POSITION)
 
     def upsert_balances(self, raw_delivery: DataFrame) -> DataFrame:
         """Apply a delivery to the balance table; returns every balance with its outcome."""
@@ -141,41 +128,44 @@ class StreakStore:
         """The whole job: check and load ``(path, content)`` workbooks, then export the streaks.
 
         A workbook that is unreadable or has the wrong sheets or headers is left out and listed
-        under ``workbook_verdicts``.
+        under ``rejected_sheets``.
         """
         as_of = as_date(as_of)
         if workbooks.isEmpty():
             raise MissingInputError("there is no workbook to read")
         sheet_rows = materialize(scan_sheets(workbooks, sheets.SHEETS), "sheets")
-        verdicts = self._report_verdicts(sheets.check_headers(sheet_rows))
-        rows, position = sheets.accepted_rows(sheet_rows, verdicts), sheets.SHEET_POSITION
-        raw_balances, raw_withdrawals = sheets.raw_balances(rows), sheets.raw_withdrawals(rows)
-        stats = balances.load_stats(
-            balances.clean_balances(raw_balances), balances.clean_withdrawals(raw_withdrawals)
-        )
+        faults = sheets.check_headers(sheet_rows).where("verdict <> 'ok'").drop("accepted")
+        rejected = self._report(faults, "rejected_sheets")
+        history, exits = sheets.clean_sheets(sheet_rows, rejected)
+        history = materialize(history, "balances")
         balance_rows, withdrawals, load_stats = run_together(
             self._spark,
-            lambda: self.load_balances(raw_balances, position),
-            lambda: self.load_withdrawals(raw_withdrawals, position),
-            stats.collect,
+            lambda: self._store_balances(history, sheets.SHEET_POSITION),
+            lambda: self._store_withdrawals(exits, sheets.SHEET_POSITION),
+            balances.load_stats(history, exits).collect,
         )
         for sheet in load_stats:
             log.info("loaded %s", sheet.asDict())
         result = self.publish_streaks(balance_rows, withdrawals, as_of, min_months)
-        rejected = verdicts.where("verdict <> 'ok'").drop("accepted")
         return WorkbookReport(result, self.export_with_preview(), load_stats, rejected)
 
-    def _report_verdicts(self, verdicts: DataFrame) -> DataFrame:
-        faults = Observation()
-        observed = verdicts.observe(faults, F.expr("count_if(verdict <> 'ok') AS sheets"))
-        folder = write_version(observed, f"{self._root}/workbook_verdicts")
-        if faults.get["sheets"]:
-            log.warning("rejected the workbooks of %d bad sheets; see %s", faults.get["sheets"], folder)
-        return read_like(verdicts, folder)
-
-    def _report_skipped(self, cleaned: DataFrame, position: Sequence[str], table: str) -> None:
-        skipped = Observation()
-        rows = balances.skipped_rows(cleaned, position).observe(skipped, F.count("*").alias("rows"))
-        folder = write_version(rows, f"{self._root}/skipped_{table}")
-        if skipped.get["rows"]:
-            log.warning("skipped %d rows of %s; see %s", skipped.get["rows"], table, folder)
+    def _store_balances(self, cleaned: DataFrame, position: Sequence[str]) -> DataFrame:
+        run_together(
+            self._spark,
+            lambda: self.balances.publish(balances.latest_balances(cleaned, position)),
+            lambda: self._report(balances.skipped_rows(cleaned, position), "skipped_balances"),
+        )
+        return self.balances.read()
+
+    def _store_withdrawals(self, cleaned: DataFrame, position: Sequence[str]) -> DataFrame:
+        self.withdrawals.publish(balances.latest_withdrawals(cleaned, position))
+        self._report(balances.skipped_rows(cleaned, position), "skipped_withdrawals")
+        return self.withdrawals.read()
+
+    def _report(self, faults: DataFrame, name: str) -> DataFrame:
+        """Store a list of faults, which may be too long for a log, and log where it is."""
+        folder = write_version(faults, f"{self._root}/{name}")
+        stored = read_like(faults, folder)
+        if count := stored.count():
+            log.warning("%d %s are listed in %s", count, name.replace("_", " "), folder)
+        return stored

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilate.core.scratch import scratch_path
+from quilate.core.scratch import materialize, scratch_path
 from quilate.operators import balances, portfolio, sheets
 from quilate.plans.streak_jobs import StreakStore
 from quilate.sources.tables import read_table
@@ -42,6 +42,14 @@ def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.check_headers(scan_sheets(workbooks, sheets.SHEETS))
 
 
+def workbook_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded, skipped and negative rows per accepted workbook, to show who sends bad rows."""
+    workbooks = read_table(spark, data_dir, "workbooks")
+    sheet_rows = materialize(scan_sheets(workbooks, sheets.SHEETS), "sheets")
+    cleaned = sheets.clean_sheets(sheet_rows, sheets.check_headers(sheet_rows))
+    return balances.load_stats(*cleaned, per=["path"])
+
+
 def balance_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw balance row parsed, with the reason if it is unusable."""
     return balances.clean_balances(read_table(spark, data_dir, "historia"))

@@ -49,7 +49,8 @@ def pii_masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that each lookup's customer had on its date."""
-    return periods.phones_as_of(_gold(spark, data_dir), read_table(spark, data_dir, "phone_lookups"))
+    lookups = read_table(spark, data_dir, "phone_lookups")
+    return periods.phones_as_of(_gold(spark, data_dir), lookups)
 
 
 def history_interval_audit(

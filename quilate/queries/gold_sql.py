@@ -4,12 +4,13 @@ from quilate.queries.common_sql import rounded_rate, utc_day
 from quilate.queries.inputs_sql import GOLD_CANDIDATES, SILVER_BUILD
 
 _REQUIRED = "customer_id phone_e164 is_primary status source_system ingestion_ts run_id".split()
+_TYPES = ("mobile", "home", "work", "unknown")
 
 # Each row rule of the contract: its name, its column, its severity and what breaks it.
 _ROW_RULES = [
     *(("not_null", column, "error", f"{column} IS NULL") for column in _REQUIRED),
     ("e164_format", "phone_e164", "error", r"NOT regexp_full_match(phone_e164, '\+[1-9]\d{6,14}')"),
-    ("allowed_values", "phone_type", "warning", "phone_type NOT IN ('mobile','home','work','unknown')"),
+    ("allowed_values", "phone_type", "warning", f"phone_type NOT IN {_TYPES}"),
     ("allowed_values", "status", "error", "status NOT IN ('valid', 'invalid', 'suspect')"),
 ]
 _ROW_RULE_COUNTS = " UNION ALL ".join(
@@ -60,7 +61,9 @@ SELECT * EXCLUDE (shown) REPLACE (
     regexp_replace(left(phone_e164, length(phone_e164) - length(shown)), '\d', '*', 'g') || shown
         AS phone_e164
 )
-FROM (SELECT *, regexp_extract(phone_e164, '\d\D*((\d\D*){4})$', 1) AS shown FROM phone_trusted_prior)
+FROM (
+    SELECT *, regexp_extract(phone_e164, '\d\D*((\d\D*){4})$', 1) AS shown FROM phone_trusted_prior
+)
 """
 
 PHONE_AS_OF = """
@@ -74,7 +77,8 @@ GROUP BY ALL
 
 HISTORY_INTERVAL_AUDIT = """
 WITH versions AS (
-    SELECT *, (customer_id, phone_type) AS line FROM phone_trusted_prior WHERE customer_id IS NOT NULL
+    SELECT *, (customer_id, phone_type) AS line
+    FROM phone_trusted_prior WHERE customer_id IS NOT NULL
 ), covered AS (
     SELECT line, day::DATE AS day, count(*) AS cover
     FROM (

@@ -42,9 +42,4 @@ class PhoneInputs:
     @cached_property
     def candidates(self) -> DataFrame:
         """The candidates for Gold."""
-        return gold_candidates(self.validated, self.rules).drop("records")
-
-    @cached_property
-    def counted_candidates(self) -> DataFrame:
-        """The candidates for Gold, with the number of distinct ``records`` behind each."""
-        return gold_candidates(self.silver, self.rules)
+        return gold_candidates(self.validated, self.rules)

@@ -1,4 +1,4 @@
-"""Silver and the candidates for Gold, on which the phone and quality results build, in DuckDB SQL."""
+"""Silver and the candidates for Gold, on which other results build, stated in DuckDB SQL."""
 
 from quilate.queries.common_sql import SPACE, trimmed, utc_day
 
@@ -29,7 +29,8 @@ def silver_with(extra_placeholders: list[str]) -> str:
             END AS invalid_reason
         FROM cleaned
     )
-    SELECT * EXCLUDE (invalid_reason), invalid_reason IS NULL AS is_valid, invalid_reason FROM judged
+    SELECT * EXCLUDE (invalid_reason), invalid_reason IS NULL AS is_valid, invalid_reason
+    FROM judged
     """
 
 

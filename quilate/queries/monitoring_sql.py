@@ -43,7 +43,8 @@ SELECT run_id,
     END AS cause,
     metric_value AS valid_rate,
     if(error_message = '', '', array_to_string([
-        if(regexp_matches(piece, '\+\d'), rpad('+', length(piece)::INT - 4, '*') || piece[-4:], piece)
+        CASE WHEN regexp_matches(piece, '\+\d')
+            THEN rpad('+', length(piece)::INT - 4, '*') || piece[-4:] ELSE piece END
         FOR piece IN regexp_extract_all(error_message, '\+\d{{7,}}|\+|[^+]+')
     ], '')) AS error_message
 FROM job_runs
@@ -108,7 +109,8 @@ SELECT run_id,
     duration_minutes < 15 AS on_target, last_success_ts
 FROM job_runs
 ASOF LEFT JOIN (
-    SELECT DISTINCT ended_ts AS last_success_ts FROM job_runs WHERE succeeded AND ended_ts IS NOT NULL
+    SELECT DISTINCT ended_ts AS last_success_ts
+    FROM job_runs WHERE succeeded AND ended_ts IS NOT NULL
 ) ON started_ts > last_success_ts
 """
 

@@ -6,7 +6,8 @@ HTML_FIND_FILES = f"""
 SELECT path, octet_length(content) AS size_bytes
 FROM site_files
 WHERE {_IS_PAGE} AND EXISTS (
-    FROM unnest(['/sites', '/sites/portal', '/archive', '/sites/comun/marca.png', '/missing']) r (name)
+    FROM unnest(['/sites', '/sites/portal', '/archive', '/sites/comun/marca.png', '/missing'])
+        requests (name)
     WHERE starts_with(path || '/', name || '/')
 )
 """

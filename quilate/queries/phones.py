@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.config.thresholds import load_thresholds
+from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize, scratch_path
 from quilate.models.line_types import predict_line_types
-from quilate.operators import candidates, graphs, history, silver, tracing
+from quilate.operators import candidates, graphs, history, sampling, silver, tracing
 from quilate.plans.phone_lake import PhoneLake
 from quilate.queries.inputs import PhoneInputs
 from quilate.queries.quality import publication_gate
@@ -25,7 +26,7 @@ def _new_lake(spark: SparkSession) -> PhoneLake:
 
 
 def trusted_phones_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole phone job over all runs; returns Gold, which holds the runs that passed the gate."""
+    """The whole phone job over all runs; returns Gold, with the runs that passed the gate."""
     inputs, lake = PhoneInputs(spark, data_dir), _new_lake(spark)
     lake.build([inputs.raw], inputs.rules, inputs.customers, load_thresholds())
     return lake.gold.read()
@@ -52,8 +53,9 @@ def silver_reprocess(
 ) -> DataFrame:
     """The records whose verdict changes when Silver is rebuilt with a longer blacklist."""
     inputs, lake = PhoneInputs(spark, data_dir), _new_lake(spark)
-    lake.ingest([inputs.raw])
-    lake.validate(inputs.raw, inputs.rules)
+    run_together(
+        spark, lambda: lake.ingest([inputs.raw]), lambda: lake.validate(inputs.raw, inputs.rules)
+    )
     return lake.reprocess(inputs.rules.with_placeholders(placeholders))
 
 
@@ -61,7 +63,7 @@ def staging_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """All raw records of a repeatable share of the customers, as staging data."""
-    return silver.sample_customers(read_table(spark, data_dir, "phone_raw"), fraction, seed)
+    return sampling.sample_records(read_table(spark, data_dir, "phone_raw"), fraction, seed)
 
 
 def phone_country_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def phone_country_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored queue of numbers that more than three customers hold in a run."""
     inputs = PhoneInputs(spark, data_dir)
-    return _new_lake(spark).quality.write_review_queue(inputs.silver, inputs.rules)
+    return _new_lake(spark).quality.write_review_queue(inputs.validated, inputs.rules)
 
 
 def phone_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def phone_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's valid records, one per customer and number, as valid or suspect."""
-    return PhoneInputs(spark, data_dir).candidates
+    return PhoneInputs(spark, data_dir).candidates.drop("repeated")
 
 
 def phone_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +103,12 @@ def primary_phones(
     return history.primary_phones(phone_history(spark, data_dir), ranking)
 
 
+def profile_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current numbers that belong to another country than their customer's profile names."""
+    inputs = PhoneInputs(spark, data_dir)
+    return tracing.profile_conflicts(history.phone_history(inputs.candidates), inputs.customers)
+
+
 def gold_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the latest run has been published without a gate and then undone."""
     inputs, gold = PhoneInputs(spark, data_dir), _new_lake(spark).gold

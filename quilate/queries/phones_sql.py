@@ -1,6 +1,6 @@
 """The results of :mod:`quilate.queries.phones`, stated in DuckDB SQL."""
 
-from quilate.queries.common_sql import utc_day
+from quilate.queries.common_sql import trimmed, utc_day
 from quilate.queries.inputs_sql import (
     GOLD_CANDIDATES,
     JUDGED_VALID_RECORDS,
@@ -82,13 +82,25 @@ FROM ({JUDGED_VALID_RECORDS})
 PRIMARY_PHONES = f"""
 SELECT customer_id,
     unnest(first(
-        struct_pack(phone_e164, phone_type, status, source_system, valid_from) ORDER BY {_RANKING})),
+        struct_pack(phone_e164, phone_type, status, source_system, valid_from)
+        ORDER BY {_RANKING})),
     list(phone_e164 ORDER BY {_RANKING})[2:] AS other_phones
 FROM ({PHONE_HISTORY})
 WHERE valid_to IS NULL
 GROUP BY customer_id
 """
 
+PROFILE_COUNTRY_CONFLICTS = f"""
+SELECT customer_id, phone_e164, is_primary, status, country_code,
+    list_sort(list(DISTINCT country)) AS profile_countries
+FROM ({PHONE_HISTORY})
+JOIN (SELECT customer_id, upper({trimmed("country_code")}) AS country FROM customer_master)
+    USING (customer_id)
+WHERE valid_to IS NULL AND country IS NOT NULL
+GROUP BY customer_id, phone_e164, is_primary, status, country_code
+HAVING bool_and(country <> country_code)
+"""
+
 PHONE_TRACE = f"""
 SELECT customer_id, normalized_phone,
     first(source_system ORDER BY ingestion_ts, record_id) AS first_source,

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quilate.config.thresholds import load_thresholds
 from quilate.core.scratch import scratch_path
-from quilate.operators import gates, kpis
+from quilate.operators import gates, kpis, sampling
+from quilate.operators.candidates import gold_candidates
+from quilate.operators.silver import validate_records
 from quilate.plans.quality_jobs import MeasuredRuns, QualityStore, measure_runs
 from quilate.queries.inputs import PhoneInputs
 from quilate.sources.tables import read_table
@@ -27,13 +29,13 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = PhoneInputs(spark, data_dir)
-    coverage = kpis.candidate_counts(inputs.counted_candidates, inputs.customers)
+    coverage = kpis.candidate_counts(inputs.candidates, inputs.customers)
     return kpis.run_kpis(kpis.record_counts(inputs.silver), coverage, inputs.customers)
 
 
 def _measured(spark: SparkSession, data_dir: str) -> MeasuredRuns:
     inputs = PhoneInputs(spark, data_dir)
-    return measure_runs(inputs.silver, inputs.counted_candidates, inputs.customers)
+    return measure_runs(inputs.silver, inputs.candidates, inputs.customers)
 
 
 def dq_metrics_calculate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,24 @@ def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.release_gate(_kpis(spark, data_dir))
 
 
+def sampled_release_gate(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """The release check on a staging sample, with coverage measured among the sampled customers."""
+    inputs = PhoneInputs(spark, data_dir)
+    staged = validate_records(sampling.sample_records(inputs.raw, fraction, seed), inputs.rules)
+    customers = sampling.sample_customers(inputs.customers, fraction, seed)
+    measured = measure_runs(staged, gold_candidates(staged, inputs.rules), customers)
+    return gates.release_gate(measured.kpis)
+
+
+def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lineage log after every run has recorded the tables it reached."""
+    log = new_quality_store(spark).lineage
+    log.replace(gates.lineage_edges(publication_gate(spark, data_dir)))
+    return log.read()
+
+
 def valid_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality by source, per run and overall, to show which source is at fault."""
     return kpis.rates_by_source(_counts(spark, data_dir))
@@ -76,7 +96,7 @@ def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed and failed records per run and layer, and the change in volume."""
     inputs = PhoneInputs(spark, data_dir)
     counts = kpis.record_counts(inputs.silver)
-    return kpis.layer_counters(inputs.raw, counts, inputs.counted_candidates)
+    return kpis.layer_counters(inputs.raw, counts, inputs.candidates)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -23,14 +23,16 @@ of_silver AS (
         CASE WHEN regexp_full_match(run_id, '\d{{8}}_\d{{4}}')
             THEN to_timestamp(epoch(try_strptime(run_id, '%Y%m%d_%H%M'))) END AS run_ts
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY run_id, is_valid, customer_id, normalized_phone) nth
+        SELECT *,
+            row_number() OVER (PARTITION BY run_id, is_valid, customer_id, normalized_phone) AS nth
         FROM silver
     )
     GROUP BY run_id
 ), of_gold AS (
     SELECT run_id, count(*) AS candidates, count(*) FILTER (status = 'valid') AS trusted,
         count(DISTINCT customer_id) FILTER (
-            status = 'valid' AND customer_id IN (SELECT customer_id FROM customer_master)) AS covered,
+            status = 'valid' AND customer_id IN (SELECT customer_id FROM customer_master)
+        ) AS covered,
         max(ingestion_ts) AS newest_ts
     FROM ({GOLD_CANDIDATES})
     GROUP BY run_id
@@ -55,7 +57,8 @@ WITH by_source AS (
     FROM by_source GROUP BY run_id, invalid_reason
 )
 SELECT run_id, invalid_reason,
-    row_number() OVER (PARTITION BY run_id ORDER BY records DESC, invalid_reason)::INT AS reason_rank,
+    row_number() OVER (PARTITION BY run_id ORDER BY records DESC, invalid_reason)::INT
+        AS reason_rank,
     records, {rounded_rate("records", "invalid_records")} AS share, top_source
 FROM by_reason
 QUALIFY reason_rank <= 10
@@ -85,6 +88,16 @@ SELECT run_id, valid_rate, missing_rate, duplicates_rate, freshness_hours,
 FROM ({_RUNS})
 """
 
+RUN_LINEAGE = f"""
+SELECT edges.*, run_id
+FROM ({PUBLICATION_GATE}), (VALUES
+    ('phone_raw', 'phone_valid', 'normalize and validate'),
+    ('phone_valid', 'dq_metrics_phone', 'measure quality'),
+    ('phone_valid', 'phone_trusted', 'deduplicate and keep history')
+) edges (upstream_table, downstream_table, transformation_applied)
+WHERE published OR downstream_table <> 'phone_trusted'
+"""
+
 RELEASE_GATE = f"""
 SELECT run_id, valid_rate, missing_rate, duplicate_pairs,
     if(duplicate_pairs = 0, [], ['duplicate_pairs'])

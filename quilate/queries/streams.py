@@ -22,7 +22,8 @@ def stream_longest_streaks(
     spark: SparkSession, data_dir: str, as_of: date | str = AS_OF, min_months: int = MIN_MONTHS
 ) -> DataFrame:
     """Each customer's longest streak, kept up to date while the balance rows stream in."""
-    exits = materialize(latest_withdrawals(clean_withdrawals(read_table(spark, data_dir, "retiros"))))
+    cleaned = clean_withdrawals(read_table(spark, data_dir, "retiros"))
+    exits = materialize(latest_withdrawals(cleaned), "withdrawals")
     job = StreakStream(spark, scratch_path(spark, "stream"), exits, as_of, min_months)
     return job.drain(replay(read_table(spark, data_dir, "historia"), ["loaded_on"]))
 

@@ -1,4 +1,4 @@
-"""The final tables of :mod:`quilate.queries.streams`, stated in DuckDB SQL over all rows at once."""
+"""The final tables of :mod:`quilate.queries.streams`, stated in DuckDB SQL over all rows."""
 
 from quilate.queries.common_sql import level_of, rounded_rate, state_of
 from quilate.queries.inputs_sql import JUDGED_VALID_RECORDS, SILVER_BUILD, WHITELIST

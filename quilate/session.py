@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A job repeats its plans per batch or step, and their compiled code should outlast one of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table with one folder per day would otherwise take one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Late rows leave many tiny files, and overrating them packs all the real ones into one task.
+    "spark.sql.files.openCostInBytes": "128k",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -42,8 +42,8 @@ class DeliveryTable:
         loads = self.deliveries().join(runs, "run_id", "left_semi").select("load").distinct()
         return _matching(self._read_loads([row.load for row in loads.collect()]), runs, ["run_id"])
 
-    def append(self, rows: DataFrame, offered: DataFrame | None = None) -> None:
-        """Add the deliveries that aren't stored yet.
+    def append(self, rows: DataFrame, offered: DataFrame | None = None) -> DataFrame:
+        """Add the deliveries that aren't stored yet, and return their rows.
 
         A caller who knows the rows' deliveries can pass them as ``offered`` and save a scan.
         """
@@ -52,8 +52,11 @@ class DeliveryTable:
         total, stamped = new.selectExpr("count(*)", "count(source_system, run_id)").first()
         if stamped < total:
             raise ConfigurationError("every delivered row needs a source_system and a run_id")
-        if total:
-            self._add(_matching(rows, new, DELIVERY) if self._loads.numbers() else rows, new, _ADDED)
+        if not total:
+            return rows.limit(0)
+        added = _matching(rows, new, DELIVERY) if self._loads.numbers() else rows
+        self._add(added, new, _ADDED)
+        return added
 
     def revise_dates(self, rows: DataFrame) -> None:
         """Let the rows supersede all that is stored for their dates. No delivery is added."""

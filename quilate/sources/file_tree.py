@@ -77,7 +77,8 @@ def create_files(files: DataFrame, root: str = "/") -> DataFrame:
         for batch in batches:
             pairs = zip(batch["path"].to_pylist(), batch["content"])
             errors = [store.create(path, content.as_py()) for path, content in pairs]
-            yield batch.drop_columns("content").append_column("error", pa.array(errors, pa.string()))
+            error_column = pa.array(errors, pa.string())
+            yield batch.drop_columns("content").append_column("error", error_column)
 
     result = files.drop("content").withColumn("error", F.lit(None).cast("string")).schema
     return materialize(files.mapInArrow(create, result), "created")

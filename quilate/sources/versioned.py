@@ -73,7 +73,8 @@ class VersionedTable:
         """Make an earlier version current again, as a new version that only points to it."""
         holder, restored = self._holder_of(version), self.next_version()
         with self._folders.adding(restored) as draft:
-            empty_table(self._spark, self._schema).write.parquet(self._pointer(draft).folder(holder))
+            marker = self._pointer(draft).folder(holder)
+            empty_table(self._spark, self._schema).write.parquet(marker)
         return restored
 
     def _holder_of(self, version: int) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quilate.core.folders import require_path
+from quilate.core.parallel import spread_if_small
 from quilate.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -56,7 +57,7 @@ def scan_sheets(workbooks: DataFrame, sheets: Sequence[str]) -> DataFrame:
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    stored = workbooks.select("path", "content").mapInArrow(unpack, schema)
+    stored = spread_if_small(workbooks.select("path", "content"), "path").mapInArrow(unpack, schema)
     return stored.withColumn("cells", F.transform("cells", _typed)).drop("date1904")
 
 

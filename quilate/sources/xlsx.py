@@ -63,7 +63,9 @@ def _workbook_rows(archive: ZipFile, sheets: Sequence[str]) -> Iterator[StoredRo
         for row in _stream(archive, parts[links[sheet]], "row"):
             row_no = _within(int(row.get("r", row_no + 1)), _MAX_ROWS)
             rows[row_no] = list(_cells(row, strings, formats))
-        yield from ((sheet, None, date1904, n, cells) for n, cells in rows.items() if cells or n == 1)
+        for row_no, cells in rows.items():
+            if cells or row_no == 1:
+                yield sheet, None, date1904, row_no, cells
 
 
 def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:

@@ -47,8 +47,9 @@ class StreakStream(StreamingJob):
         arrived = materialize(_greatest_row_wins(accepted), "balances")
         self.balances.upsert(arrived, batch_id)
         touched = arrived.select(CUSTOMER).distinct()
+        history = self.balances.read(touched)
         streaks = longest_streaks(
-            self.balances.read(touched), self._withdrawals, self._as_of, self._min_months, self._scale
+            history, self._withdrawals, self._as_of, self._min_months, self._scale
         )
         # A customer who no longer qualifies gets a row of nulls, which hides their earlier streak.
         self._streaks.upsert(touched.join(streaks, CUSTOMER, "left"), batch_id)

@@ -78,7 +78,7 @@ class UpsertTable:
         self._changes.append(rows, batch_id)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The table, or its rows that agree with a row of ``matching``, before some batch or now."""
+        """All rows, or those that agree with a row of ``matching``; now or before some batch."""
         rows = self._changes.read_batches(self._live_batches(before))
         if matching is not None:
             rows = skew_safe_join(rows, matching, matching.columns, "left_semi", rows.columns)
@@ -105,7 +105,7 @@ class SeenRecords:
     """The record ids that a stream has met, for dropping redeliveries however late they come.
 
     Streaming deduplication would hold every id in executor state for ever and send all copies of a
-    record to one task. Here copies are merged before the shuffle, and the ids lie in sorted files of
+    record to one task. Here copies are merged before the shuffle, and the ids lie in files, of
     which only those overlapping the batch's range of ids are read.
     """
 

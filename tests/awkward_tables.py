@@ -88,16 +88,23 @@ def _phones(rng):
         taken_in = utc(2024, 6, 15) + timedelta(rng.randrange(-2, 2), 0, rng.choice([0, 0, -1]))
         run = rng.choice(["20240617_0000", "20240617_0001", "20241332_0800", "007", "", "a/b=c"])
         country = rng.choice(["CO", "CO", " us", "DO", "", None])
-        records.append((rng.choice(_TYPED_IDS), phone, country, rng.choice(_SOURCES), taken_in, run))
+        customer, source = rng.choice(_TYPED_IDS), rng.choice(_SOURCES)
+        records.append((customer, phone, country, source, taken_in, run))
     records.append((None, "NA", None, "WEB", utc(1969, 12, 31, 23, 30), "20240101_0000"))
     rows = [(record_id, *record) for record_id, record in enumerate(records)]
     return rows + rng.choices(rows, k=40) + [rows[3]] * 200
 
 
+def _profiles(rng):
+    countries = ["CO", " co", "US", "", None]
+    return [(customer, rng.choice(countries)) for customer in [*_CUSTOMERS, "HOT"] * 2]
+
+
 def _gold(rng):
     days = [date(2022, 10, 31), date(2022, 11, 1), date(2023, 2, 28), date(2023, 9, 30)]
     days += [date(2024, 6, 15), date(2024, 12, 15), date(2024, 12, 16), None]
-    phones = ["+573000000001", "+573000000002", "+573100000100", "+573000000001\n", "12-34", "", None]
+    phones = ["+573000000001", "+573000000002", "+573100000100"]
+    phones += ["+573000000001\n", "12-34", "", None]
     rows = [
         (
             rng.choice(_TYPED_IDS),
@@ -161,7 +168,7 @@ def write_awkward_tables(folder, seed):
         "retiros": _withdrawals(rng),
         "phone_raw": _phones(rng),
         "phone_rules": RULES,
-        "customer_master": [(customer, None) for customer in [*_CUSTOMERS, "HOT", "HOT"]],
+        "customer_master": _profiles(rng),
         "phone_trusted_prior": _gold(rng),
         "phone_lookups": _lookups(rng),
         "job_runs": _job_runs(rng),

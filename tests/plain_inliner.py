@@ -66,7 +66,8 @@ class PlainPage:
         self.path, self.files, self.refs, self.outcomes = path, files, [], []
         self.html = self.output_path = None
         if files[path] is None:
-            self.outcomes = [(path, 0, "(file read)", "fail", "Could not read HTML file: no content")]
+            reason = "Could not read HTML file: no content"
+            self.outcomes = [(path, 0, "(file read)", "fail", reason)]
             return
         text = decode(files[path])
         images = [tag for tag in _TagFinder(text).tags if tag[2] == "img"]

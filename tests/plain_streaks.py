@@ -28,8 +28,9 @@ def sheets_of(content):
         return None
     parts = defaultdict(str, {name: archive.read(name).decode() for name in archive.namelist()})
     strings = [_joined_text(item) for item in parts["xl/sharedStrings.xml"].split("<si>")[1:]]
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
-    day_zero = date(1904, 1, 1) if 'date1904="1"' in parts["xl/workbook.xml"] else date(1899, 12, 30)
+    book, book_links = parts["xl/workbook.xml"], parts["xl/_rels/workbook.xml.rels"]
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', book_links))
+    day_zero = date(1904, 1, 1) if 'date1904="1"' in book else date(1899, 12, 30)
 
     def value_of(attributes, body):
         stored = html.unescape("".join(re.findall("<v>([^<]*)</v>", body)))
@@ -41,12 +42,13 @@ def sheets_of(content):
         return stored == "1" if attributes["t"] == "b" else stored or _joined_text(body)
 
     def cells_of(xml):
-        for letter, row, rest, body in re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', xml):
+        cells = re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', xml)
+        for letter, row, rest, body in cells:
             value = value_of(dict(re.findall(r'(\w+)="(\w+)"', rest)), body)
             if value != "":
                 yield (int(row), ord(letter) - ord("@")), value
 
-    links = re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"])
+    links = re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', book)
     return {name: dict(cells_of(parts[f"xl/{targets[link]}"])) for name, link in links}
 
 

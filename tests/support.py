@@ -56,7 +56,9 @@ def _comparable(value):
 
 def bag(rows):
     """Rows without their order, and with doubles cut to what summing in any order preserves."""
-    return Counter(map(_comparable, tuples(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows))
+    if isinstance(rows, (DataFrame, pa.Table)):
+        rows = tuples(rows)
+    return Counter(map(_comparable, rows))
 
 
 def evaluate(spark, expression, values, value_type="string"):

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from quilate.cli import COULD_NOT_RUN, FAILED_CHECK, PASSED, main
+from quilate.sources.tables import RAW_PHONES
+from tests.support import utc, write_table
 from tests.workbook_builder import upload
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -17,7 +19,8 @@ def run(command):
 
 
 def payloads(folder):
-    return [json.loads(line) for file in folder.rglob("*.json") for line in file.read_text().splitlines()]
+    texts = (file.read_text() for file in folder.rglob("*.json"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def test_streaks(tmp_path, capsys):
@@ -52,6 +55,7 @@ def test_phones_and_their_upkeep(awkward_dir, tmp_path, capsys):
     assert run(f"validate --table {awkward_dir}/phone_trusted_prior.parquet") == FAILED_CHECK
     assert run(f"rollback {lake} --version 1") == PASSED
     assert run(f"rollback {lake} --version 9") == COULD_NOT_RUN
+    assert run(f"review-queue {lake} {rules} --run {DIRTY_RUN}") == PASSED
     assert run(f"reprocess {lake} {rules}") == PASSED
     assert run(f"expired {lake} --as-of 2024-12-15") == PASSED
     output = capsys.readouterr().out
@@ -60,9 +64,20 @@ def test_phones_and_their_upkeep(awkward_dir, tmp_path, capsys):
     assert "phone_raw/load=1/ingestion_date=2024-06-14" not in output
 
 
+def test_ingest_stream(spark, awkward_dir, tmp_path):
+    # The record is made up for the test.
+    record = (1, "a", "NA", None, "CRM", utc(2024, 1, 1), "r")
+    write_table(tmp_path / "inbox/first.parquet", RAW_PHONES, [record, record])
+    rules = f"--rules {awkward_dir}/phone_rules.parquet"
+    assert run(f"ingest-stream --inbox {tmp_path}/inbox {rules} --out {tmp_path}") == PASSED
+    layers = [f"{tmp_path}/bronze/phone_raw", f"{tmp_path}/silver/phone_valid"]
+    assert [spark.read.parquet(layer).count() for layer in layers] == [2, 1]
+
+
 def test_alerts(awkward_dir, tmp_path):
     link = "https://dashboard.example.invalid/phones"
-    inputs = f"--metrics {awkward_dir}/dq_metrics_history.parquet --job-runs {awkward_dir}/job_runs.parquet"
+    inputs = f"--metrics {awkward_dir}/dq_metrics_history.parquet"
+    inputs += f" --job-runs {awkward_dir}/job_runs.parquet"
     assert run(f"alerts {inputs} --out {tmp_path} --dashboard-link {link}") == PASSED
     crossed, failed = payloads(tmp_path / "threshold_alerts"), payloads(tmp_path / "failure_alerts")
     fields = {"run_id", "metric", "current_value", "threshold", "severity"}

@@ -34,7 +34,8 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark):
     left, right = with_hot_key(spark, 100, "a"), with_hot_key(spark, 60, "b")
-    assert bag(skew_safe_inner_join(left, right, ["key"], ["a"], ["b"])) == bag(left.join(right, "key"))
+    salted = skew_safe_inner_join(left, right, ["key"], ["a"], ["b"])
+    assert bag(salted) == bag(left.join(right, "key"))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -64,7 +65,8 @@ def test_a_failed_publication_leaves_the_old_version(spark, tmp_path):
     numbers = VersionedTable(spark, str(tmp_path), "id bigint")
     assert numbers.read().isEmpty()
     numbers.publish(spark.range(3))
-    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('made up for the test')) AS id")
+    last_row_fails = "if(id < 99, id, raise_error('made up for the test')) AS id"
+    failing = spark.range(100).selectExpr(last_row_fails)
     with pytest.raises(Exception, match="made up for the test"):
         numbers.publish(failing)
     assert numbers.versions() == [1] and numbers.read().count() == 3

@@ -10,13 +10,13 @@ from quilate.models.anomalies import valid_rate_anomalies
 from quilate.models.line_types import predict_line_types
 from quilate.models.withdrawal_risk import withdrawal_risk
 from quilate.operators.balances import BALANCES, WITHDRAWALS
-from quilate.operators.silver import sample_customers
-from quilate.queries import balances_sql, inputs_sql
+from quilate.operators.sampling import sample_records
+from quilate.queries import balances_sql, inputs_sql, quality_sql
 from quilate.queries.phones import phone_type_model, staging_sample
-from quilate.queries.quality import approx_phone_coverage
+from quilate.queries.quality import approx_phone_coverage, sampled_release_gate
 from quilate.queries.streaks import withdrawal_risk_model
-from quilate.sources.tables import METRICS, read_table
-from tests.support import bag, run_sql, stored_rows, table, tuples, utc
+from quilate.sources.tables import METRICS, RAW_PHONES, SCHEMAS, read_table
+from tests.support import bag, run_sql, stored_rows, table, tuples, utc, write_table
 
 JUNE = date(2024, 6, 30)
 
@@ -51,7 +51,8 @@ def test_risk_ranks_like_the_lowest_balance_or_better_and_sees_no_future(spark,
 def test_risk_is_zero_where_nobody_ever_left(spark):
     balances = table(spark, BALANCES, [("old", date(1999, 1, 31), 2**63 - 1), ("new", JUNE, 0)])
     exits = table(spark, WITHDRAWALS, [("new", date(2024, 7, 1)), ("old", date(2025, 1, 1))])
-    assert bag(withdrawal_risk(balances, exits, JUNE)) == bag([("old", False, 0.0), ("new", True, 0.0)])
+    risks = withdrawal_risk(balances, exits, JUNE)
+    assert bag(risks) == bag([("old", False, 0.0), ("new", True, 0.0)])
 
 
 def commonest(labels):
@@ -67,12 +68,13 @@ def test_line_types_are_at_least_as_accurate_as_the_block_majority(spark, sample
     for number in (number for number in labels if not number.endswith("0")):
         blocks[number[:6]].append(labels[number])
     incoming = f"SELECT DISTINCT normalized_phone FROM ({inputs_sql.SILVER_BUILD}) WHERE is_valid"
-    expected = [(n, labels.get(n), n.endswith("0")) for (n,) in tuples(run_sql(incoming, sample_dir))]
+    numbers = tuples(run_sql(incoming, sample_dir))
+    expected = [(number, labels.get(number), number.endswith("0")) for (number,) in numbers]
 
     result = tuples(phone_type_model(spark, sample_dir))
 
     assert bag(row[:3] for row in result) == bag(expected)
-    held_out = [(n, known, predicted) for n, known, is_held, predicted in result if is_held and known]
+    held_out = [(n, known, guess) for n, known, is_held, guess in result if is_held and known]
     by_majority = sum(commonest(blocks.get(n[:6], ["none"])) == known for n, known, _ in held_out)
     assert len(held_out) >= 50
     assert sum(known == predicted for _, known, predicted in held_out) >= by_majority
@@ -118,7 +120,8 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, request, tables
     exact_sql = f"""
         SELECT source_system, date_trunc('month', ingestion_date)::DATE AS month_start,
             count(*), count(DISTINCT customer_id), count(DISTINCT normalized_phone)
-        FROM ({inputs_sql.SILVER_BUILD}) WHERE is_valid GROUP BY CUBE (source_system, month_start)"""
+        FROM ({inputs_sql.SILVER_BUILD}) WHERE is_valid
+        GROUP BY CUBE (source_system, month_start)"""
     exact = {row[:3]: row[3:] for row in tuples(run_sql(exact_sql, data_dir))}
     estimates = tuples(approx_phone_coverage(spark, data_dir))
     assert bag(row[:3] for row in estimates) == bag(exact)
@@ -137,6 +140,20 @@ def test_a_sample_is_a_repeatable_tenth_of_whole_customers(spark, sample_dir):
     assert abs(len(chosen) - units / 10) <= 1 + 1.5 * units**0.5
 
     reordered = read_table(spark, sample_dir, "phone_raw").repartition(5)
-    assert bag(sample_customers(reordered, 0.1, seed=5)) == bag(sample)
-    assert bag(sample_customers(reordered, 0.1, seed=6)) != bag(sample)
-    assert [sample_customers(reordered, f, seed=5).count() for f in (0, 1)] == [0, len(records)]
+    assert bag(sample_records(reordered, 0.1, seed=5)) == bag(sample)
+    assert bag(sample_records(reordered, 0.1, seed=6)) != bag(sample)
+    assert [sample_records(reordered, f, seed=5).count() for f in (0, 1)] == [0, len(records)]
+
+
+def test_the_sampled_release_gate_counts_only_the_sampled_customers(spark, sample_dir, tmp_path):
+    master = stored_rows(sample_dir, "customer_master")
+    as_records = table(spark, RAW_PHONES, [(n, row[0]) for n, row in enumerate(master)])
+    staged = {
+        "phone_raw": tuples(staging_sample(spark, sample_dir)),
+        "customer_master": tuples(sample_records(as_records, 0.1, seed=0).select("customer_id")),
+        "phone_rules": stored_rows(sample_dir, "phone_rules"),
+    }
+    for name, rows in staged.items():
+        write_table(tmp_path / f"{name}.parquet", SCHEMAS[name], rows)
+    expected = run_sql(quality_sql.RELEASE_GATE, tmp_path)
+    assert bag(sampled_release_gate(spark, sample_dir)) == bag(expected)

@@ -27,14 +27,16 @@ def test_tags_are_respelled_and_everything_else_is_kept(spark):
         "<script src=a /><B></p junk>": '<script src="a" /><b></p>',
         "<!--><B><!-- -- <B> --><B>": "<!--><b><!-- -- <B> --><b>",
     }
-    kept = ["", None, "&lt;B&gt; 1 < 2 <3\r\n", "<!DOCTYPE HTML><?XML a?>", '<IMG src="x', "<!-- <B>"]
+    kept = ["", None, "&lt;B&gt; 1 < 2 <3\r\n", "<!DOCTYPE HTML><?XML a?>"]
+    kept += ['<IMG src="x', "<!-- <B>"]
     results = evaluate(spark, markup.normalize_html, [*respelled, *kept])
     assert results == [*respelled.values(), *kept]
 
 
 def test_every_entity_decodes_as_in_the_standard_library(spark):
     named = [f"a&{name} b" for name in html5]
-    numbered = [f"&#{code};&#x{code:x}" for code in (0, 97, 128, 129, 0xD800, 0xFEFF, 0x1F600, 10**30)]
+    codes = (0, 97, 128, 129, 0xD800, 0xFEFF, 0x1F600, 10**30)
+    numbered = [f"&#{code};&#x{code:x}" for code in codes]
     texts = [*named, *numbered, "&", "&#;", "&#x;", "&unknown;", "&amp;amp;", "&#0000000000097;"]
     assert evaluate(spark, unescape_value, texts) == [html.unescape(text) for text in texts]
 

@@ -49,7 +49,10 @@ def test_html_normalize(spark, site):
 
 @pytest.mark.parametrize("query", [queries.html_inline_images, stream_inline_images])
 def test_inlined_pages(spark, site, query):
-    expected = [(p.path, p.output_path, p.html, p.count("success"), p.count("fail")) for p in site.pages]
+    expected = [
+        (page.path, page.output_path, page.html, page.count("success"), page.count("fail"))
+        for page in site.pages
+    ]
     assert bag(query(spark, site.data_dir)) == bag(expected)
 
 
@@ -98,7 +101,8 @@ def test_inlining_the_result_again_changes_nothing(spark, awkward_dir):
 
 
 def test_a_page_gets_no_name_when_all_are_taken(spark):
-    taken = ["/x_ok.html", "/y_ok.html", *(f"/{s}_ok_{n}.html" for s in "xy" for n in range(2, 1001))]
+    taken = ["/x_ok.html", "/y_ok.html"]
+    taken += [f"/{stem}_ok_{n}.html" for stem in "xy" for n in range(2, 1001)]
     taken.remove("/y_ok_999.html")
     pages = table(spark, FILES, [("/x.html",), ("/y.html",), ("/x.HTML",)])
     names = dict(tuples(output_paths(pages, table(spark, FILES, [(path,) for path in taken]))))
@@ -156,7 +160,8 @@ def test_the_job_writes_copies_beside_the_originals_once(spark, folder, tmp_path
 
     saved = "".join(p.read_text("utf-8") for p in Path(report.report_folder).glob("*.json"))
     assert "año" in saved
-    assert {page["path"]: page for page in map(json.loads, saved.splitlines())}["/site/index.html"] == {
+    by_path = {page["path"]: page for page in map(json.loads, saved.splitlines())}
+    assert by_path["/site/index.html"] == {
         "path": "/site/index.html",
         "success": ["img/año.png"],
         "fail": {
@@ -173,10 +178,12 @@ def test_the_job_writes_copies_beside_the_originals_once(spark, folder, tmp_path
 def test_read_and_write_errors_are_reported_and_stop_nothing(spark, tmp_path):
     (tmp_path / "out").mkdir()
     (tmp_path / "out/taken_ok.html").write_text("someone else's")
-    pages = [("/taken.html", b"a"), ("/fine.html", b"b"), ("/locked.html", None), ("/../up.html", b"")]
+    pages = [("/taken.html", b"a"), ("/fine.html", b"b")]
+    pages += [("/locked.html", None), ("/../up.html", b"")]
     report = inline_pages(table(spark, FILES, pages), f"{tmp_path}/out", f"{tmp_path}/work")
     assert (report.found, report.written) == (4, 1)
-    assert contents_of(tmp_path / "out") == {"taken_ok.html": b"someone else's", "fine_ok.html": b"b"}
+    on_disk = contents_of(tmp_path / "out")
+    assert on_disk == {"taken_ok.html": b"someone else's", "fine_ok.html": b"b"}
     assert dict(tuples(report.outcomes.select("path", "src"))) == {
         "/taken.html": "(file write)",
         "/../up.html": "(file write)",

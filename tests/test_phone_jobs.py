@@ -63,7 +63,8 @@ def test_runs_are_gated_and_a_late_record_takes_its_place(spark, raw, rules, cus
     lake = PhoneLake(spark, str(tmp_path))
 
     def build(*run_ids):
-        return dict(tuples(lake.build([raw], rules, customers, LENIENT, run_ids)["run_id", "verdict"]))
+        gate = lake.build([raw], rules, customers, LENIENT, run_ids)
+        return dict(tuples(gate.select("run_id", "verdict")))
 
     assert build("r1", "r2") == {"r1": "ok", "r2": "warning"}
     assert build("r3") == {"r3": "error"}
@@ -79,10 +80,12 @@ def test_runs_are_gated_and_a_late_record_takes_its_place(spark, raw, rules, cus
             ("b", TWO, date(2024, 1, 1), None, True),
         ]
     )
-    assert dict(tuples(lake.gold.runs().drop("version"))) == {"r1": "ok", "r2": "warning", "r4": "ok"}
+    marks = dict(tuples(lake.gold.runs().drop("version")))
+    assert marks == {"r1": "ok", "r2": "warning", "r4": "ok"}
     assert lake.bronze.read().count() == lake.silver.read().count() == len(RECORDS)
     assert (tmp_path / "silver/phone_valid/load=3/ingestion_date=2024-02-01").is_dir()
-    metrics = bag(lake.quality.metrics.read().select("run_id", "layer", "metric_name", "source_system"))
+    history = lake.quality.metrics.read()
+    metrics = bag(history.select("run_id", "layer", "metric_name", "source_system"))
     assert set(metrics.values()) == {1} and {key[0] for key in metrics} == {"r1", "r2", "r3", "r4"}
     into_gold = lake.quality.lineage.read().where("downstream_table = 'phone_trusted'")
     assert bag(into_gold.select("run_id")) == bag([("r1",), ("r2",), ("r4",)])
@@ -147,7 +150,8 @@ def test_a_reprocess_rewrites_only_the_days_that_change(spark, raw, rules, tmp_p
     changed = lake.reprocess(stricter)
 
     assert tuples(changed.select("old_reason", "new_reason")) == [("bad_format", "placeholder")]
-    touched = {p.parent.relative_to(tmp_path) for p in before ^ set(tmp_path.rglob("ingestion_date=*/*.parquet"))}
+    after = set(tmp_path.rglob("ingestion_date=*/*.parquet"))
+    touched = {file.parent.relative_to(tmp_path) for file in before ^ after}
     assert touched == {Path("silver/phone_valid/load=2/ingestion_date=2024-04-01")}
     assert bag(lake.silver.read()) == bag(silver.build_silver(raw, stricter))
     assert lake.reprocess(stricter).isEmpty()
@@ -156,7 +160,8 @@ def test_a_reprocess_rewrites_only_the_days_that_change(spark, raw, rules, tmp_p
 def test_the_release_check_judges_one_run(raw, rules, customers):
     staged = silver.build_silver(raw, rules)
     assert check_release(staged, rules, customers, "r1").passed
-    assert check_release(staged, rules, customers, "r2").failed_checks == ["missing_rate", "valid_rate"]
+    blocked = check_release(staged, rules, customers, "r2")
+    assert blocked.failed_checks == ["missing_rate", "valid_rate"]
     with pytest.raises(MissingInputError):
         check_release(staged, rules, customers, "r9")
 
@@ -167,4 +172,4 @@ def test_joined_rules_judge_like_inlined_ones(spark, awkward_dir, monkeypatch):
     joined = PhoneRules(inputs.rules.table)
     records = silver.build_silver(inputs.raw, joined)
     assert bag(records) == bag(inputs.silver)
-    assert bag(gold_candidates(records, joined)) == bag(inputs.counted_candidates)
+    assert bag(gold_candidates(records, joined)) == bag(inputs.candidates)

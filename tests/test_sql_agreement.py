@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
+import inspect
+
 import pytest
 
 from quilate.queries import (
@@ -38,7 +40,7 @@ STATEMENTS = {
     query: getattr(statements, name.upper())
     for module, statements in _BESIDE.items()
     for name, query in vars(module).items()
-    if callable(query) and not name.startswith("_") and hasattr(statements, name.upper())
+    if inspect.getmodule(query) is module and name[0] != "_" and hasattr(statements, name.upper())
 } | {
     streams.stream_longest_streaks: streaks_sql.LONGEST_STREAKS,
     streams.phone_stream_ingest: inputs_sql.SILVER_BUILD,

@@ -91,7 +91,7 @@ def test_a_load_replaces_the_table_and_lists_the_skipped_rows(spark, tmp_path, c
     assert tuples(loaded) == [("a", date(2024, 1, 31), 5)]
     skipped = spark.read.parquet(f"{tmp_path}/skipped_balances/version=2")
     assert bag(skipped) == bag([(1, "bad_date"), (2, "missing_id")])
-    assert "skipped 2 rows of balances" in caplog.text
+    assert "2 skipped balances are listed" in caplog.text
 
 
 def test_applying_a_delivery_again_leaves_the_balances_as_they_are(spark, tmp_path):
@@ -129,7 +129,8 @@ def assert_close_in_rank(estimates, exact_balances):
     assert sorted(row[:2] for row in estimates) == sorted((m, len(a)) for m, a in by_month.items())
     for month, count, *values in estimates:
         for fraction, value in zip((0.25, 0.5, 0.75, 0.95), values):
-            places = range(bisect_left(by_month[month], value), bisect_right(by_month[month], value))
+            amounts = by_month[month]
+            places = range(bisect_left(amounts, value), bisect_right(amounts, value))
             assert any(abs(place + 1 - fraction * count) <= 1 + count / 100 for place in places)
 
 

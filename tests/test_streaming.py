@@ -25,7 +25,7 @@ from tests.support import bag, run_sql, stored_rows, table, tuples, write_table
 def run_roughly(spark, awkward_dir, tmp_path):
     """Stream a table in random order, crashing once after a batch was stored but not committed."""
 
-    def run(name, new_job):
+    def run(name, job_class, *arguments):
         rows = stored_rows(awkward_dir, name)
         Random(7).shuffle(rows)
         root, inbox = f"{tmp_path}/job", f"{tmp_path}/inbox"
@@ -33,7 +33,7 @@ def run_roughly(spark, awkward_dir, tmp_path):
             write_table(f"{inbox}/{part}.parquet", SCHEMAS[name], rows[part::3])
         stream = arriving_files(spark, inbox, SCHEMAS[name], files_per_batch=1)
 
-        crashing = new_job(root)
+        crashing = job_class(spark, root, *arguments)
         handle_batch = crashing.handle_batch
 
         def handle_and_crash(batch, batch_id):
@@ -45,7 +45,7 @@ def run_roughly(spark, awkward_dir, tmp_path):
         with pytest.raises(StreamingQueryException, match="made up for the test"):
             crashing.drain(stream)
         write_table(f"{inbox}/2.parquet", SCHEMAS[name], rows[2::3])
-        restarted = new_job(root)
+        restarted = job_class(spark, root, *arguments)
         restarted.drain(stream)
         return restarted
 
@@ -54,36 +54,36 @@ def run_roughly(spark, awkward_dir, tmp_path):
 
 def test_streaks(spark, awkward_dir, run_roughly):
     _, withdrawals = typed_tables(spark, awkward_dir)
-    job = run_roughly("historia", lambda root: StreakStream(spark, root, withdrawals, "2024-12-15", 3))
+    job = run_roughly("historia", StreakStream, withdrawals, "2024-12-15", 3)
     assert bag(job.result()) == bag(run_sql(streaks_sql.LONGEST_STREAKS, awkward_dir))
 
 
 def test_inlining(spark, awkward_dir, run_roughly):
     files = read_table(spark, awkward_dir, "site_files")
-    job = run_roughly("site_files", lambda root: InliningStream(spark, root, files))
+    job = run_roughly("site_files", InliningStream, files)
     assert bag(job.result()) == bag(inline_images(find_pages(files), files).drop("outcomes"))
     assert bag(job.outcomes()) == bag(img_outcomes(spark, awkward_dir))
 
 
 def test_ingestion(spark, awkward_dir, rules, run_roughly):
-    job = run_roughly("phone_raw", lambda root: phones.IngestStream(spark, root, rules))
+    job = run_roughly("phone_raw", phones.IngestStream, rules)
     assert bag(job.result()) == bag(run_sql(inputs_sql.SILVER_BUILD, awkward_dir))
     assert bag(job.bronze.read()) == bag(run_sql(phones_sql.BRONZE_INGEST, awkward_dir))
 
 
 def test_hourly_quality(spark, awkward_dir, rules, run_roughly):
     limits = load_thresholds()["valid_rate"]
-    job = run_roughly("phone_raw", lambda root: phones.HourlyQualityStream(spark, root, rules, limits))
+    job = run_roughly("phone_raw", phones.HourlyQualityStream, rules, limits)
     assert bag(job.result()) == bag(run_sql(streams_sql.HOURLY_QUALITY, awkward_dir))
 
 
 def test_shared_numbers(spark, awkward_dir, rules, run_roughly):
-    job = run_roughly("phone_raw", lambda root: phones.SharedNumberStream(spark, root, rules))
+    job = run_roughly("phone_raw", phones.SharedNumberStream, rules)
     assert bag(job.result()) == bag(run_sql(streams_sql.NUMBERS_SHARED_SINCE, awkward_dir))
 
 
 def test_current_phones(spark, awkward_dir, rules, run_roughly):
-    job = run_roughly("phone_raw", lambda root: phones.CurrentPhoneStream(spark, root, rules))
+    job = run_roughly("phone_raw", phones.CurrentPhoneStream, rules)
     assert bag(job.result()) == bag(run_sql(streams_sql.CURRENT_PHONES, awkward_dir))
 
 

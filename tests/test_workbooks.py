@@ -8,11 +8,12 @@ import pytest
 from quilate.errors import ConfigurationError, MissingInputError
 from quilate.operators.sheets import HEADERS, SHEETS, check_headers, list_cells
 from quilate.plans.streak_jobs import StreakStore
-from quilate.queries.balances import workbook_cells, workbook_header_check
+from quilate.queries.balances import workbook_cells, workbook_header_check, workbook_load_stats
 from quilate.queries.streaks import streaks_workbooks_to_csv
 from quilate.sources.tables import FILES
 from quilate.sources.workbooks import read_workbook_files, scan_sheets
 from tests import plain_streaks
+from tests.plain_streaks import as_amount, as_day, as_text
 from tests.support import bag, stored_rows, table, tuples
 from tests.workbook_builder import BALANCE_HEADER, WITHDRAWAL_HEADER, upload, workbook
 
@@ -117,7 +118,8 @@ def test_the_job_treats_all_workbooks_as_one_history(spark, tmp_path):
         '"a,""b""",3,2024-11-30,N1',
     ]
     assert (report.export.total, report.export.preview[0].identificacion) == (2, "7")
-    assert bag(report.load_stats) == bag([("historia", 16, 12, 4, 3, 9), ("retiros", 4, 2, 1, 0, 2)])
+    stats = [("historia", 16, 12, 4, 3, 9), ("retiros", 4, 2, 1, 0, 2)]
+    assert bag(report.load_stats) == bag(stats)
     assert tuples(report.rejected.drop("path")) == [("retiros", "missing_sheet")]
 
     store.process_workbooks(table(spark, FILES, [("/new.xlsx", upload([]))]), "2024-12-15", 3)
@@ -144,7 +146,8 @@ def samples(sample_dir):
 def verdict_of(sheets, name):
     if sheets is None or name not in sheets:
         return "unreadable" if sheets is None else "missing_sheet"
-    titles = [str(sheets[name].get((1, n))).strip().lower() for n in range(1, len(HEADERS[name]) + 1)]
+    columns = range(1, len(HEADERS[name]) + 1)
+    titles = [str(sheets[name].get((1, column))).strip().lower() for column in columns]
     return "ok" if titles == HEADERS[name] else "bad_header"
 
 
@@ -171,11 +174,29 @@ def test_verdicts_of_the_sample_workbooks(spark, sample_dir, samples):
     assert bag(workbook_header_check(spark, sample_dir)) == bag(expected)
 
 
-def test_streaks_of_the_sample_workbooks(spark, sample_dir, samples):
-    def rows_of(name):
-        for cells in (sheets[name] for sheets in samples.values() if is_accepted(sheets)):
-            for row in sorted({row for row, _ in cells} - {1}):
-                yield [cells.get((row, n + 1)) for n in range(len(HEADERS[name]))]
+def body_of(sheets, name):
+    cells, columns = sheets[name], range(1, len(HEADERS[name]) + 1)
+    rows = sorted({row for row, _ in cells} - {1})
+    return [[cells.get((row, column)) for column in columns] for row in rows]
+
 
-    expected = plain_streaks.longest_streaks(*map(rows_of, SHEETS), date(2024, 11, 30), 3)
+def test_streaks_of_the_sample_workbooks(spark, sample_dir, samples):
+    accepted = list(filter(is_accepted, samples.values()))
+    bodies = ([row for sheets in accepted for row in body_of(sheets, name)] for name in SHEETS)
+    expected = plain_streaks.longest_streaks(*bodies, date(2024, 11, 30), 3)
     assert bag(streaks_workbooks_to_csv(spark, sample_dir)) == bag(expected)
+
+
+def test_load_stats_of_the_sample_workbooks(spark, sample_dir, samples):
+    expected = []
+    for path in (path for path in samples if is_accepted(samples[path])):
+        balances, exits = (body_of(samples[path], name) for name in SHEETS)
+        good = [(c, d, a) for c, d, a in balances if as_text(c) and as_day(d)]
+        good = [(c, d, a) for c, d, a in good if as_amount(a) is not None]
+        negatives = sum(isinstance(a, float) and round(a) < 0 for _, _, a in good)
+        months = len({(as_text(c), as_day(d).replace(day=1)) for c, d, _ in good})
+        read, ids = len(balances), [as_text(customer) for customer, _ in exits]
+        named = len(set(ids) - {""})
+        expected.append((path, "historia", read, len(good), read - len(good), negatives, months))
+        expected.append((path, "retiros", len(ids), named, ids.count(""), 0, named))
+    assert bag(workbook_load_stats(spark, sample_dir)) == bag(row for row in expected if row[2])

@@ -64,7 +64,8 @@ def workbook(sheets, formats=(0, 14), shared_strings="", date1904=False):
     for n, rows in enumerate(sheets.values()):
         if not isinstance(rows, str):
             rows = "".join(f"<row>{''.join(map(_cell, row))}</row>" for row in rows)
-        parts[f"book/sheets/{n}.xml"] = f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
+        sheet = f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
+        parts[f"book/sheets/{n}.xml"] = sheet
     content = io.BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:
         for name, xml in parts.items():
