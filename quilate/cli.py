@@ -19,9 +19,8 @@ from quilate.core.folders import require_path
 from quilate.core.scratch import scratch_path
 from quilate.errors import ConfigurationError, ContractViolationError, QuilateError
 from quilate.functions.dates import as_date
-from quilate.operators.candidates import gold_candidates
 from quilate.operators.phone_rules import PhoneRules
-from quilate.operators.silver import build_silver, to_bronze
+from quilate.operators.silver import to_bronze, validate_records
 from quilate.plans import contract_jobs, page_jobs, quality_jobs, retention
 from quilate.plans.phone_lake import PhoneLake
 from quilate.plans.streak_jobs import StreakStore
@@ -131,9 +130,9 @@ def _expired(spark: SparkSession, args: Arguments) -> bool:
 def _metrics(spark: SparkSession, args: Arguments) -> bool:
     """Store the KPIs and reports of one run or all; fails afterwards if a run has an error."""
     lake, thresholds = _existing_lake(spark, args), load_thresholds(args.thresholds)
-    silver = quality_jobs.of_run(lake.silver.read(), args.run)
-    candidates = gold_candidates(silver, _rules(spark, args))
-    measured = quality_jobs.measure_runs(silver, candidates, _customers(spark, args))
+    measured = quality_jobs.measure_silver(
+        lake.silver.read(), _rules(spark, args), _customers(spark, args), args.run
+    )
     lake.quality.write_reports(measured, thresholds)
     return not lake.quality.add_metrics(measured, thresholds).failed
 
@@ -167,7 +166,7 @@ def _validate(spark: SparkSession, args: Arguments) -> bool:
 def _release_check(spark: SparkSession, args: Arguments) -> bool:
     """Pass or block a deployment by the quality of a staged run."""
     rules = _rules(spark, args)
-    silver = build_silver(to_bronze(_feeds(spark, args)), rules)
+    silver = validate_records(to_bronze(_feeds(spark, args)), rules)
     decision = quality_jobs.check_release(silver, rules, _customers(spark, args), args.run)
     print("pass" if decision.passed else f"block: {', '.join(decision.failed_checks)}")
     return decision.passed

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +16,27 @@ from quilate.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_clean_up_later: ContextVar[Callable] = ContextVar("clean_up_later", default=atexit.register)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until this process ends."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until this process does.
+    """
     folder = OwnFolder(spark, _shared_root(spark), f"quilate-{label}")
-    atexit.register(_delete_if_possible, folder)
+    _clean_up_later.get()(_delete_if_possible, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the scratch folders made in the block when it ends; DataFrames on them end with it."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up_later.reset, _clean_up_later.set(clean_up.callback))
+        yield
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """The path of a new :func:`scratch_folder`."""
     return str(scratch_folder(spark, label))

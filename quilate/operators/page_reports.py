@@ -41,21 +41,22 @@ def report_document(report: DataFrame) -> DataFrame:
 def inline_summary(named_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Pages found and written and image outcomes, per site and in a total row without a site.
 
-    A page counts as written if it has an ``output_path``, even if some of its images failed.
+    A page counts as written if it has an ``output_path`` and didn't fail as a whole, even if some
+    of its images did.
     """
-    pages = named_pages.selectExpr("path", "true AS found", "output_path IS NOT NULL AS written")
-    images = outcomes.where("pos > 0").select("path", "status")
-    conditions = {
-        "pages_found": "found",
-        "pages_written": "written",
-        "images_inlined": "status = 'success'",
-        "images_failed": "status = 'fail'",
-        "images_skipped": "status = 'skipped'",
+    counters = {
+        "pages_found": "count(found)",
+        "pages_written": "if(count_if(pos = 0) = 0, count(output_path), 0)",
+        "images_inlined": "count_if(status = 'success')",
+        "images_failed": "count_if(status = 'fail' AND pos > 0)",
+        "images_skipped": "count_if(status = 'skipped')",
     }
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counters]
     per_site = (
-        union_all([pages, images])
+        union_all([named_pages.withColumn("found", F.lit(True)), outcomes])
+        .groupBy("path")
+        .agg(*(F.expr(counter).alias(name) for name, counter in counters.items()))
         .groupBy(site_of("path").alias("site"))
-        .agg(*(F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()))
+        .agg(*sums)
     )
-    total = per_site.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in conditions))
-    return union_all([per_site, total])
+    return union_all([per_site, per_site.agg(*sums)])

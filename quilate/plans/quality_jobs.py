@@ -16,6 +16,7 @@ from quilate.errors import MissingInputError
 from quilate.operators import alerts, gates, kpis
 from quilate.operators.candidates import SHARED_NUMBERS, gold_candidates, shared_numbers
 from quilate.operators.phone_rules import PhoneRules
+from quilate.operators.silver import drop_redeliveries
 from quilate.sources.partitioned import PartitionedTable
 from quilate.sources.sinks import write_version
 from quilate.sources.tables import LINEAGE, METRICS
@@ -60,6 +61,14 @@ def measure_runs(silver: DataFrame, candidates: DataFrame, customers: DataFrame)
     return MeasuredRuns(counts, materialize(kpis.run_kpis(counts, coverage, customers), "kpis"))
 
 
+def measure_silver(
+    silver: DataFrame, rules: PhoneRules, customers: DataFrame, run_id: str | None = None
+) -> MeasuredRuns:
+    """Measure one run, or all, of validated records that may still contain redelivered copies."""
+    chosen = of_run(silver, run_id)
+    return measure_runs(drop_redeliveries(chosen), gold_candidates(chosen, rules), customers)
+
+
 def check_release(
     silver: DataFrame,
     rules: PhoneRules,
@@ -68,8 +77,7 @@ def check_release(
     profile: gates.ReleaseProfile = gates.ReleaseProfile(),
 ) -> Row:
     """The release decision for one staged run: whether it ``passed``, and its ``failed_checks``."""
-    staged = of_run(silver, run_id)
-    measured = measure_runs(staged, gold_candidates(staged, rules), customers)
+    measured = measure_silver(silver, rules, customers, run_id)
     decision = gates.release_gate(measured.kpis, profile).first()
     log.info("release on run %s: %s", run_id, "pass" if decision.passed else "block")
     return decision

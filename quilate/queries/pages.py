@@ -82,7 +82,5 @@ def inline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages and image outcomes of an inlining batch per site and in total; no page is rewritten."""
-    found = _pages(spark, data_dir)
-    named = pages.output_paths(found.where("content IS NOT NULL"), _files(spark, data_dir))
-    unread = found.where("content IS NULL").selectExpr("path", "NULL AS output_path")
-    return page_reports.inline_summary(named.union(unread), img_outcomes(spark, data_dir))
+    named = html_output_paths(spark, data_dir)
+    return page_reports.inline_summary(named, img_outcomes(spark, data_dir))

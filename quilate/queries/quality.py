@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quilate.config.thresholds import load_thresholds
 from quilate.core.scratch import scratch_path
 from quilate.operators import gates, kpis, sampling
-from quilate.operators.candidates import gold_candidates
 from quilate.operators.silver import validate_records
-from quilate.plans.quality_jobs import MeasuredRuns, QualityStore, measure_runs
+from quilate.plans.quality_jobs import MeasuredRuns, QualityStore, measure_silver
 from quilate.queries.inputs import PhoneInputs
 from quilate.sources.tables import read_table
 
@@ -33,20 +32,23 @@ def _kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.run_kpis(kpis.record_counts(inputs.silver), coverage, inputs.customers)
 
 
-def _measured(spark: SparkSession, data_dir: str) -> MeasuredRuns:
+def _measured(spark: SparkSession, data_dir: str, run_id: str | None) -> MeasuredRuns:
     inputs = PhoneInputs(spark, data_dir)
-    return measure_runs(inputs.silver, inputs.candidates, inputs.customers)
+    return measure_silver(inputs.validated, inputs.rules, inputs.customers, run_id)
 
 
-def dq_metrics_calculate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric history after every run's KPIs have been added to it."""
-    store = new_quality_store(spark)
-    return store.add_metrics(_measured(spark, data_dir), load_thresholds()).history
+def dq_metrics_calculate(
+    spark: SparkSession, data_dir: str, run_id: str | None = None
+) -> DataFrame:
+    """The metric history after the KPIs of one run, or of every run, have been added to it."""
+    measured = _measured(spark, data_dir, run_id)
+    return new_quality_store(spark).add_metrics(measured, load_thresholds()).history
 
 
-def dq_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's JSON quality report, written and read back."""
-    return new_quality_store(spark).write_reports(_measured(spark, data_dir), load_thresholds())
+def dq_run_report(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The JSON quality report of one run, or of every run, written and read back."""
+    measured = _measured(spark, data_dir, run_id)
+    return new_quality_store(spark).write_reports(measured, load_thresholds())
 
 
 def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +68,7 @@ def sampled_release_gate(
     inputs = PhoneInputs(spark, data_dir)
     staged = validate_records(sampling.sample_records(inputs.raw, fraction, seed), inputs.rules)
     customers = sampling.sample_customers(inputs.customers, fraction, seed)
-    measured = measure_runs(staged, gold_candidates(staged, inputs.rules), customers)
-    return gates.release_gate(measured.kpis)
+    return gates.release_gate(measure_silver(staged, inputs.rules, customers).kpis)
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quilate.core.scratch import scratch_path
+from quilate.core.scratch import scratch_path, scratch_scope
 from quilate.sources.sinks import cluster_by
 
 
@@ -40,7 +40,7 @@ class StreamingJob(ABC):
         """Run at an interval such as ``"1 minute"``, or else until the waiting files are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.handle_batch)
+            stream.writeStream.foreachBatch(self._handle_and_clean_up)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -51,6 +51,10 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _handle_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.handle_batch(batch, batch_id)
+
     @abstractmethod
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""

@@ -11,6 +11,8 @@ from quilate.core.folders import NumberedFolders
 from quilate.core.rows import latest_per_key
 from quilate.core.scratch import materialize
 from quilate.core.skew import skew_safe_join
+from quilate.functions.dates import utc_date
+from quilate.operators.silver import drop_redeliveries
 from quilate.sources.sinks import gather_partitions
 from quilate.sources.tables import column_names, read_folders
 
@@ -105,17 +107,23 @@ class SeenRecords:
     """The record ids that a stream has met, for dropping redeliveries however late they come.
 
     Streaming deduplication would hold every id in executor state for ever and send all copies of a
-    record to one task. Here copies are merged before the shuffle, and the ids lie in files, of
-    which only those overlapping the batch's range of ids are read.
+    record to one task. Here copies are merged before the shuffle and the ids lie in files. A copy
+    has the id and the time of its original, so a batch is held only against its own days and its
+    own range of ids.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ids = UpsertTable(spark, path, "record_id bigint", resolve=lambda ids: ids)
+        self._ids = UpsertTable(spark, path, "record_id bigint, day date", resolve=lambda ids: ids)
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each record of the batch that no earlier batch had."""
-        lowest, highest = batch.agg(F.min("record_id"), F.max("record_id")).first()
-        seen = self._ids.read(before=batch_id).where(F.col("record_id").between(lowest, highest))
-        new = materialize(batch.distinct().join(seen, "record_id", "left_anti"), "new-records")
+        records = batch.withColumn("day", utc_date("ingestion_ts"))
+        record_id, day = F.col("record_id"), F.col("day")
+        lowest, highest, days = records.agg(
+            F.min(record_id), F.max(record_id), F.collect_set(day)
+        ).first()
+        nearby = record_id.between(lowest, highest) & day.isin(days)
+        seen = self._ids.read(before=batch_id).where(nearby)
+        new = materialize(drop_redeliveries(records).join(seen, "record_id", "left_anti"), "new")
         self._ids.upsert(new, batch_id)
-        return new
+        return new.drop("day")

@@ -10,7 +10,7 @@ from quilate.operators.phone_rules import PhoneRules
 from quilate.session import build_session
 from quilate.sources.tables import PHONE_RULES
 from tests.awkward_tables import RULES, write_awkward_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -33,14 +33,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing may be broadcast, so every operator takes its path for big tables."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield
 
 

@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 
 from quilate.sources.tables import RAW_PHONES, SCHEMAS
 
+# With nothing to be broadcast, every operator takes its path for big tables.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Asia/Kathmandu"}
+
 
 def utc(*parts):
     return datetime(*parts, tzinfo=timezone.utc)

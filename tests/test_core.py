@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quilate.core import scratch
-from quilate.core.folders import NumberedFolders
+from quilate.core.folders import Location, NumberedFolders
+from quilate.core.parallel import run_together
 from quilate.core.skew import hot_key_slices, skew_safe_inner_join, skew_safe_join
 from quilate.errors import ConfigurationError, MissingInputError
 from quilate.operators.graphs import connected_components, lineage_impact
@@ -55,6 +56,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured.removeprefix("file:") in file
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch.materialize(spark.range(3)).inputFiles())
+    assert not Location(spark, inside[0]).exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError):

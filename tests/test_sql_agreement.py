@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,7 +24,7 @@ from quilate.queries import (
     streams,
     streams_sql,
 )
-from tests.support import bag, run_sql
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, bag, run_sql, session_settings
 
 _BESIDE = {
     balances: balances_sql,
@@ -49,22 +50,27 @@ STATEMENTS = {
     streams.stream_current_phones: streams_sql.CURRENT_PHONES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+_SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE | FAR_FROM_UTC}
 
 
-def assert_agrees(spark, query, data_dir):
-    result, expected = query(spark, data_dir), run_sql(STATEMENTS[query], data_dir)
-    assert result.columns == expected.column_names
-    assert expected.num_rows > 0
-    assert bag(result) == bag(expected)
+@pytest.fixture(scope="module", params=_SETTINGS)
+def running(request, spark):
+    """The selected queries on one folder, run a few at a time because none fills the cores."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
 
+    def both_results(query):
+        return query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir)
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_agrees(spark, query, sample_dir)
+    with session_settings(spark, _SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        queries = [case["query"] for case in cases if case["running"] == request.param]
+        yield {query: pool.submit(both_results, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-@pytest.mark.usefixtures("as_if_large", "far_from_utc")
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_agrees(spark, query, awkward_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql(running, query):
+    result, expected = running[query].result()
+    assert result.column_names == expected.column_names
+    assert expected.num_rows > 0
+    assert bag(result) == bag(expected)
