@@ -22,6 +22,7 @@ from quilate.functions.dates import as_date
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import to_bronze, validate_records
 from quilate.plans import contract_jobs, page_jobs, quality_jobs, retention
+from quilate.plans.month_close import MonthlyStreaks
 from quilate.plans.phone_lake import PhoneLake
 from quilate.plans.streak_jobs import StreakStore
 from quilate.session import build_session
@@ -57,6 +58,18 @@ def _streaks(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def _close_month(spark: SparkSession, args: Arguments) -> bool:
+    """Advance the stored streaks by the rows that were delivered since the last close."""
+    changes = MonthlyStreaks(spark, args.out).close(
+        read_parquet(spark, args.balances, tables.RAW_BALANCES),
+        read_parquet(spark, args.withdrawals, tables.RAW_WITHDRAWALS),
+        args.as_of,
+        args.min_months,
+    )
+    changes.groupBy("change").count().show()
+    return True
+
+
 def _inline(spark: SparkSession, args: Arguments) -> bool:
     """Write a copy of each HTML page with its local images embedded."""
     start = os.getcwd() if args.root == "/" else "/"
@@ -221,6 +234,7 @@ _OPTIONS = {
 # Each command's function, required options and further options.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], bool], str, str]] = {
     "streaks": (_streaks, "as-of min-months out", "workbooks balances withdrawals"),
+    "close-month": (_close_month, "balances withdrawals as-of min-months out", ""),
     "inline": (_inline, "paths", "report assets root output-root work-dir"),
     "phones": (_phones, "lake feeds rules customers", "runs thresholds contract"),
     "ingest-stream": (_ingest_stream, "inbox rules out", "every"),

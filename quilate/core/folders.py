@@ -33,9 +33,9 @@ class Location:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        """Whether a folder is there."""
-        return self._file_system.isDirectory(self._path)
+    def is_file(self) -> bool:
+        """Whether a file is there."""
+        return self._file_system.isFile(self._path)
 
     def child_names(self) -> list[str]:
         """The names directly inside this folder; none if it doesn't exist."""

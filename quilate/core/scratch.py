@@ -9,7 +9,8 @@ from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quilate.core.folders import OwnFolder
 from quilate.errors import ConfigurationError
@@ -52,6 +53,13 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
+    """Materialize one step of a loop, counting the rows that have a flag set as they go by."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count_if(flag).alias(flag)), "step")
+    return stored, written.get[flag]
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,15 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quilate.core.scratch import is_small
 
-Spread = Sequence[Column | str]
+Spread = Sequence[str]
 
 # Slices land in partitions at random. Small ones even out; partition-sized ones would collide.
 _SLICES_PER_PARTITION = 4
+_LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
 
 
 def skew_safe_join(
@@ -26,14 +27,16 @@ def skew_safe_join(
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` where any key may be very common among the facts.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup that the planner will
-    broadcast is joined as it is. Otherwise each hot key's facts are dealt over several tasks by a
-    hash of ``spread_by``, and only that key's lookup rows are repeated.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
+    broadcast threshold is broadcast. Otherwise each hot key's facts are dealt over several tasks by
+    a hash of ``spread_by``, and only that key's lookup rows are repeated.
     """
     if is_small(lookup):
-        return facts.join(lookup, list(on), how)
-    facts, lookup = _slice_hot_keys(facts, lookup, on, hot_key_slices(facts, on), spread_by, "_a")
-    return facts.join(lookup, [*on, "_a"], how).drop("_a")
+        # Inside the join the planner may reach another estimate and shuffle the hot key after all.
+        return facts.join(F.broadcast(lookup), list(on), how)
+    slices = hot_key_slices(facts, on)
+    facts, lookup = _slice_hot_keys(facts, lookup, on, slices, spread_by, _LEFT_SLICE)
+    return facts.join(lookup, [*on, _LEFT_SLICE], how).drop(_LEFT_SLICE)
 
 
 def skew_safe_inner_join(
@@ -41,11 +44,11 @@ def skew_safe_inner_join(
 ) -> DataFrame:
     """An inner join where a key may be very common on either side, or on both."""
     if is_small(left) and is_small(right):
-        return left.join(right, list(on))
+        return left.join(F.broadcast(right), list(on))
     left_slices, right_slices = hot_key_slices(left, on), hot_key_slices(right, on)
-    left, right = _slice_hot_keys(left, right, on, left_slices, left_spread, "_a")
-    right, left = _slice_hot_keys(right, left, on, right_slices, right_spread, "_b")
-    return left.join(right, [*on, "_a", "_b"]).drop("_a", "_b")
+    left, right = _slice_hot_keys(left, right, on, left_slices, left_spread, _LEFT_SLICE)
+    right, left = _slice_hot_keys(right, left, on, right_slices, right_spread, _RIGHT_SLICE)
+    return left.join(right, [*on, _LEFT_SLICE, _RIGHT_SLICE]).drop(_LEFT_SLICE, _RIGHT_SLICE)
 
 
 def hot_key_slices(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -75,7 +78,9 @@ def _slice_hot_keys(
     key_hash = F.xxhash64(*key)
     by_hash = F.expr("map({})".format(", ".join(f"{k}L, {n}L" for k, n in slices.items())))
     count = F.when(key_hash.isin(list(slices)), F.element_at(by_hash, key_hash)).otherwise(1)
+    # The partition id spreads even identical rows and, unlike a random number, survives a retry.
+    salt = F.xxhash64(*spread_by, F.spark_partition_id())
     return (
-        dealt.withColumn(name, F.pmod(F.xxhash64(*spread_by), count)),
+        dealt.withColumn(name, F.pmod(salt, count)),
         repeated.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1))),
     )

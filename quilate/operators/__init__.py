@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame steps. They know no paths; reading and writing is left to the jobs."""
+"""DataFrame-to-DataFrame steps. Reading inputs and storing outputs is left to the jobs.
+
+Most only build a plan. Those that loop, or must measure a large input to join it safely, run Spark
+jobs when they are called and keep what they computed under ``spark.checkpoint.dir``.
+"""

@@ -14,6 +14,7 @@ from quilate.functions.text import strip, strip_to_null
 
 CUSTOMER = "identificacion"
 BALANCES = "identificacion string, corte_mes date, saldo bigint"
+NUMBERED_BALANCES = f"{BALANCES}, row_no bigint"
 WITHDRAWALS = "identificacion string, fecha_retiro date"
 
 # The columns that say where a raw row stands in its input; a greater position is a later row.
@@ -70,6 +71,13 @@ def latest_balances(cleaned: DataFrame, position: Sequence[str] = ROW_POSITION)
     return _last_accepted(cleaned, [CUSTOMER, "corte_mes"], "saldo", position)
 
 
+def numbered_balances(accepted: DataFrame) -> DataFrame:
+    """One balance per customer and month with its ``row_no``, so that more can be merged in."""
+    return accepted.groupBy(CUSTOMER, "corte_mes").agg(
+        F.max_by("saldo", "row_no").alias("saldo"), F.max("row_no").alias("row_no")
+    )
+
+
 def latest_withdrawals(cleaned: DataFrame, position: Sequence[str] = ROW_POSITION) -> DataFrame:
     """One withdrawal per customer: the last row's, even if its blank date undoes an earlier one."""
     return _last_accepted(cleaned, [CUSTOMER], "fecha_retiro", position)

@@ -91,8 +91,7 @@ def merge_changes(gold: DataFrame, candidates: DataFrame) -> DataFrame:
 
     replaced = F.isnotnull("replaced_on")
     endings = inserted.select(*LINE, F.col("valid_from").alias("replaced_on"))
-    spread = ["phone_e164", "valid_from", F.spark_partition_id()]
-    revised = skew_safe_join(current, endings, LINE, "left", spread).withColumns(
+    revised = skew_safe_join(current, endings, LINE, "left", spread_by=["phone_e164"]).withColumns(
         {
             "valid_to": F.date_sub("replaced_on", 1),
             "is_primary": F.when(replaced, False).otherwise(F.col("is_primary")),

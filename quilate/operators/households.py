@@ -1,51 +1,17 @@
-"""Following links any number of steps: table lineage, and households that share numbers."""
+"""Households: groups of customers whom shared numbers link, directly or through others."""
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quilate.core.scratch import materialize, materialize_if_large, scratch_path
+from quilate.core.scratch import materialize, materialize_counting, materialize_if_large
 from quilate.core.skew import skew_safe_join
 from quilate.operators.candidates import without_whitelisted
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import valid_records
 
 
-def lineage_impact(logs: DataFrame, table: str) -> DataFrame:
-    """Every table upstream or downstream of one table, with the fewest ``hops`` to it.
-
-    Both directions are searched together, breadth first, until a step finds nothing new.
-    """
-    spark, node = logs.sparkSession, ["direction", "table_name"]
-    links = (
-        logs.selectExpr("upstream_table AS up", "downstream_table AS down")
-        .where("up <> down")
-        .distinct()
-        .selectExpr(
-            "stack(2, 'downstream', up, down, 'upstream', down, up)"
-            " AS (direction, table_name, next)"
-        )
-    )
-    links = materialize(links.where(F.col("next") != table), "links")
-    path = scratch_path(spark, "reached")
-    followed, reached = links.where(F.col("table_name") == table), None
-    for hops in count(1):
-        frontier = followed.selectExpr("direction", "next AS table_name").distinct()
-        if reached is not None:
-            frontier = frontier.join(reached, node, "left_anti")
-        found = Observation()
-        step = frontier.withColumn("hops", F.lit(hops)).observe(found, F.count("*").alias("tables"))
-        step.write.parquet(path, mode="append")
-        reached = spark.read.schema(step.schema).parquet(path)
-        if not found.get["tables"]:
-            return reached
-        newest = reached.where(F.col("hops") == hops)
-        followed = skew_safe_join(links, newest, node, "left_semi", spread_by=["next"])
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for links ``(node, smaller)``; a component is its smallest node.
 
@@ -54,10 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes a logarithmic number of steps.
     """
     while True:
-        moves = Observation()
         step = _small_star(materialize_if_large(_large_star(links), "links"))
-        links = materialize(step.observe(moves, F.count_if("moved").alias("links")), "links")
-        if not moves.get["links"]:
+        links, moved = materialize_counting(step, "moved")
+        if not moved:
             return links.selectExpr("node", "smaller AS component")
 
 

@@ -33,9 +33,14 @@ def _with_requests(files: DataFrame, requests: Sequence[str]) -> DataFrame:
     return nearby.withColumn("requests", selecting).where("size(requests) > 0")
 
 
+def files_under(files: DataFrame, requests: Sequence[str]) -> DataFrame:
+    """The files at or below the requested paths, each once. Only whole names match."""
+    return _with_requests(files, requests).drop("requests")
+
+
 def find_pages(files: DataFrame, requests: Sequence[str] | None = None) -> DataFrame:
     """The pages at or below the requested paths, each once; without requests, all pages."""
-    selected = files if requests is None else _with_requests(files, requests).drop("requests")
+    selected = files if requests is None else files_under(files, requests)
     return selected.where(is_page(F.col("path")))
 
 

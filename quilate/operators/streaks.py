@@ -14,11 +14,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quilate.core.rows import latest_per_key
+from quilate.core.rows import latest_per_key, union_all
 from quilate.errors import ConfigurationError
 from quilate.functions.amounts import STANDARD_LEVELS, LevelScale
 from quilate.functions.dates import as_date, last_closed_month, month_end, month_number
-from quilate.operators.balances import CUSTOMER
+from quilate.operators.balances import CUSTOMER, numbered_balances
 
 STREAKS = "identificacion string, racha bigint, fecha_fin date, nivel string"
 
@@ -109,6 +109,35 @@ def level_runs(spans: DataFrame) -> DataFrame:
     )
 
 
+def deciding_runs(runs: DataFrame) -> DataFrame:
+    """Each customer's best run and last run, the only ones that can win once more months come."""
+    customer, merit = Window.partitionBy(CUSTOMER), F.struct(_months_spanned(), "until")
+    is_best = merit == F.max(merit).over(customer)
+    is_last = F.col("until") == F.max("until").over(customer)
+    marked = runs.withColumn("deciding", is_best | is_last)
+    return marked.where("deciding").select(CUSTOMER, "nivel", "since", "until")
+
+
+def extend_runs(
+    runs: DataFrame,
+    closed_month: int,
+    numbered: DataFrame,
+    withdrawals: DataFrame,
+    as_of: date | str,
+    scale: LevelScale = STANDARD_LEVELS,
+) -> DataFrame:
+    """Carry runs that were found up to a closed month on to a later date.
+
+    ``numbered`` holds, from any number of already reduced deliveries, the balances that the runs
+    don't cover. A timeline that was still going on resumes in the next month, balance or not.
+    """
+    ongoing = runs.where(F.col("until") == closed_month)
+    resumed = ongoing.select(CUSTOMER, month_end(F.col("until") + 1).alias("corte_mes"))
+    months = numbered_balances(union_all([numbered, resumed]).repartition(CUSTOMER))
+    spans = union_all([runs, level_spans(months, withdrawals, as_of, scale)])
+    return level_runs(spans).drop("filled_months")
+
+
 def list_streaks(runs: DataFrame, as_of: date | str, min_months: int) -> DataFrame:
     """Every run of at least ``min_months``, numbered among all of its customer's runs."""
     in_time_order = Window.partitionBy(CUSTOMER).orderBy("since")

@@ -95,17 +95,12 @@ def customers_without_phone(
     Runs and customers are not crossed. The runs that a customer is absent from are the gaps in
     their own sequence of runs, so the work follows the records and the result.
     """
-    delivered = union_all(
-        [
-            silver.where("NOT is_valid").selectExpr("run_id", "customer_id", f"{_INVALID} AS best"),
-            candidates.selectExpr(
-                "run_id", "customer_id", f"if(status = 'valid', {_USABLE}, {_SUSPECT}) AS best"
-            ),
-        ]
-    )
-    numbered = skew_safe_join(
-        delivered, runs, ["run_id"], "inner", ["customer_id", F.spark_partition_id()]
+    invalid = silver.where("NOT is_valid AND customer_id IS NOT NULL")
+    judged = f"if(status = 'valid', {_USABLE}, {_SUSPECT}) AS best"
+    delivered = invalid.selectExpr("run_id", "customer_id", f"{_INVALID} AS best").union(
+        candidates.selectExpr("run_id", "customer_id", judged)
     )
+    numbered = skew_safe_join(delivered, runs, ["run_id"], "inner", spread_by=["customer_id"])
     # A row before the first run marks a known customer and opens their first gap.
     known = customers.selectExpr("customer_id", "0 AS run_no", f"{_USABLE} AS best")
     per_run = union_all([numbered, known]).groupBy("customer_id", "run_no")

@@ -15,8 +15,8 @@ from quilate.core.rows import union_all
 from quilate.core.scratch import materialize
 from quilate.errors import MissingInputError
 from quilate.operators import images, page_reports
-from quilate.operators.pages import find_pages, request_problems
-from quilate.sources.file_tree import create_files, list_files, read_files
+from quilate.operators.pages import files_under, find_pages, request_problems
+from quilate.sources.file_tree import create_files, list_entries, list_files, path_table, read_files
 from quilate.sources.sinks import write_version
 from quilate.sources.versioned import VersionedTable
 
@@ -47,19 +47,20 @@ def read_site(
 ) -> DataFrame:
     """The table of files that inlining the requested files and folders needs.
 
-    It lists the requested folders, the folders of requested files and the ``asset_folders``; a page
-    can embed nothing from elsewhere. Only the requested pages and their images are read, and the
-    other files are there by name alone.
+    A page can embed what lies under a requested folder, under the folder of a requested file or
+    under one of the ``asset_folders``, and nothing else. Only the requested pages and their images
+    are read. The files beside them are there by name alone, so that no output takes their name.
     """
-    folders = [
-        path if Location(spark, root.rstrip("/") + path).is_folder() else posixpath.dirname(path)
-        for path in requests
-        if Location(spark, root.rstrip("/") + path).exists()
-    ]
-    listing = materialize(list_files(spark, [*requests, *folders, *asset_folders], root), "site")
-    pages = materialize(read_files(find_pages(listing, requests), root), "pages")
-    others = listing.join(pages, "path", "left_anti")
-    wanted = materialize(images.img_refs(pages).selectExpr("resolved_path AS path").distinct())
+    places = {path: Location(spark, root.rstrip("/") + path) for path in requests}
+    parents = [posixpath.dirname(path) for path, place in places.items() if place.is_file()]
+    requested = list_files(path_table(spark, requests), root)
+    pages = materialize(read_files(find_pages(requested), root), "pages")
+
+    targets = images.img_refs(pages).selectExpr("resolved_path AS path").distinct()
+    wanted = materialize(files_under(targets, [*requests, *parents, *asset_folders]), "targets")
+    entries = list_entries(wanted.union(path_table(spark, parents)), root)
+    existing = requested.union(entries.where("NOT is_folder").select("path")).distinct()
+    others = existing.join(pages, "path", "left_anti")
     assets = materialize(read_files(others.join(wanted, "path", "left_semi"), root), "assets")
     return union_all([pages, assets, others.join(wanted, "path", "left_anti")])
 

@@ -12,14 +12,16 @@ from quilate.config.thresholds import Thresholds
 from quilate.core.folders import Location
 from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
+from quilate.core.skew import skew_safe_join
 from quilate.errors import MissingInputError
 from quilate.operators import alerts, gates, kpis
 from quilate.operators.candidates import SHARED_NUMBERS, gold_candidates, shared_numbers
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import drop_redeliveries
 from quilate.sources.partitioned import PartitionedTable
-from quilate.sources.sinks import write_version
+from quilate.sources.sinks import gather_partitions, write_version
 from quilate.sources.tables import LINEAGE, METRICS
+from quilate.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -94,11 +96,12 @@ class QualityStore:
         self.metrics = by_run("dq_metrics_phone", METRICS)
         self.lineage = by_run("lineage_logs", LINEAGE)
         self.reports = by_run("reports", gates.RUN_REPORTS, "json")
-        self.review_queue = by_run("review_queue", SHARED_NUMBERS)
+        self.review_queue = VersionedTable(spark, f"{root}/review_queue", SHARED_NUMBERS)
 
     def add_metrics(self, measured: MeasuredRuns, thresholds: Thresholds) -> MetricsOutcome:
         """Add the runs' KPIs to the history, and only then say whether any run failed."""
-        self.metrics.replace(kpis.metric_rows(measured.counts, measured.kpis))
+        rows = kpis.metric_rows(measured.counts, measured.kpis)
+        self.metrics.replace(gather_partitions(rows, "run_id"))
         failed_runs = gates.publication_gate(measured.kpis, thresholds).where("NOT published")
         failures = failed_runs.count()
         if failures:
@@ -112,7 +115,9 @@ class QualityStore:
 
     def write_review_queue(self, silver: DataFrame, rules: PhoneRules) -> DataFrame:
         """Queue the runs' widely shared numbers for manual review; returns the whole queue."""
-        self.review_queue.replace(shared_numbers(silver, rules))
+        queued, runs = self.review_queue.read(), silver.select("run_id").distinct()
+        of_other_runs = skew_safe_join(queued, runs, ["run_id"], "left_anti", ["phone_e164"])
+        self.review_queue.publish(of_other_runs.unionByName(shared_numbers(silver, rules)))
         return self.review_queue.read()
 
     def write_threshold_alerts(self, history: DataFrame, thresholds: Thresholds) -> DataFrame:

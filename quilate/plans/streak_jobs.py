@@ -95,18 +95,6 @@ class StreakStore:
         log.info("wrote the streaks of %d customers to %s", total, folder)
         return CsvExport(folder, total, preview)
 
-    def close_month(
-        self, balance_rows: DataFrame, withdrawals: DataFrame, as_of: date | str, min_months: int
-    ) -> DataFrame:
-        """Bring the streak table up to a new date; returns the customers whose result changed.
-
-        A new month extends every active timeline and a correction may fall anywhere in one, so the
-        streaks are computed afresh.
-        """
-        before = self.streaks.read()
-        after = self.publish_streaks(balance_rows, withdrawals, as_of, min_months)
-        return streaks.streak_changes(before, after)
-
     def backfill(
         self,
         balance_rows: DataFrame,

@@ -14,12 +14,9 @@ from quilate.sources.tables import read_table
 from quilate.sources.workbooks import scan_sheets
 
 
-def typed_tables(
-    spark: SparkSession, data_dir: str, loaded_by: date | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The balance and withdrawal tables, from all raw rows or those delivered by a date."""
-    known = F.col("loaded_on") <= loaded_by if loaded_by else F.lit(True)
-    history, exits = (read_table(spark, data_dir, name).where(known) for name in sheets.SHEETS)
+def typed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The balance and withdrawal tables that the raw rows give."""
+    history, exits = (read_table(spark, data_dir, name) for name in ("historia", "retiros"))
     return (
         balances.latest_balances(balances.clean_balances(history)),
         balances.latest_withdrawals(balances.clean_withdrawals(exits)),

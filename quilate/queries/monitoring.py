@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quilate.config.thresholds import load_thresholds
 from quilate.models import anomalies
-from quilate.operators import graphs, monitoring
+from quilate.operators import lineage, monitoring
 from quilate.operators import run_health as health
 from quilate.queries.inputs import AS_OF
 from quilate.queries.quality import new_quality_store
@@ -69,4 +69,4 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_impact(spark: SparkSession, data_dir: str, table: str = "phone_trusted") -> DataFrame:
     """Every table that feeds a table or depends on it, however indirectly."""
-    return graphs.lineage_impact(read_table(spark, data_dir, "lineage_logs"), table)
+    return lineage.lineage_impact(read_table(spark, data_dir, "lineage_logs"), table)

@@ -11,7 +11,8 @@ from quilate.config.thresholds import load_thresholds
 from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize, scratch_path
 from quilate.models.line_types import predict_line_types
-from quilate.operators import candidates, graphs, history, sampling, silver, tracing
+from quilate.operators import candidates, history, sampling, silver, tracing
+from quilate.operators.households import households
 from quilate.plans.phone_lake import PhoneLake
 from quilate.queries.inputs import PhoneInputs
 from quilate.queries.quality import publication_gate
@@ -143,7 +144,7 @@ def customers_without_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by chains of shared numbers, to tell families from suspicious clusters."""
     inputs = PhoneInputs(spark, data_dir)
-    return graphs.households(inputs.validated, inputs.rules)
+    return households(inputs.validated, inputs.rules)
 
 
 def phone_type_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quilate.core.scratch import scratch_path
 from quilate.functions.dates import month_ends
 from quilate.models.withdrawal_risk import withdrawal_risk
 from quilate.operators import portfolio, streaks
+from quilate.plans.month_close import MonthlyStreaks
 from quilate.queries.balances import new_store, typed_tables
 from quilate.queries.inputs import AS_OF, MIN_MONTHS
 from quilate.queries.phones import primary_phones
@@ -73,9 +76,11 @@ def streaks_month_close(
     min_months: int = MIN_MONTHS,
 ) -> DataFrame:
     """Store the streaks as they were known on one date, and report what the next close changes."""
-    store = new_store(spark)
-    store.publish_streaks(*typed_tables(spark, data_dir, stored_as_of), stored_as_of, min_months)
-    return store.close_month(*typed_tables(spark, data_dir), as_of, min_months)
+    raw = [read_table(spark, data_dir, name) for name in ("historia", "retiros")]
+    known = F.col("loaded_on") <= stored_as_of
+    monthly = MonthlyStreaks(spark, scratch_path(spark, "streaks"))
+    monthly.close(*(rows.where(known) for rows in raw), stored_as_of, min_months)
+    return monthly.close(*(rows.where(~known) for rows in raw), as_of, min_months)
 
 
 def level_mix_by_month(spark: SparkSession, data_dir: str, as_of: date | str = AS_OF) -> DataFrame:

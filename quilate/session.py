@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,4 +26,8 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Results never depend on these settings; any session will do."""
     merged = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS):
+        spark.conf.set(_PARTITIONS, 2 * context.defaultParallelism)
+    return spark

@@ -7,6 +7,7 @@ that every executor can reach.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,29 +21,40 @@ from quilate.sources import file_tasks
 cloudpickle.register_pickle_by_value(file_tasks)
 
 _BYTES_PER_BATCH = 32 << 20
+_ENTRIES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, paths: Sequence[str], root: str = "/") -> DataFrame:
-    """The ``path`` of every file at or below the given paths, each once.
+def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Some paths as a table with the one column ``path``."""
+    return spark.range(1).select(F.explode(F.lit(list(paths)).cast("array<string>")).alias("path"))
 
-    Executors list the tree one depth at a time, so a huge subfolder is shared out again.
-    """
-    root_uri = Location(spark, root).uri
+
+def list_entries(paths: DataFrame, root: str = "/") -> DataFrame:
+    """``(path, is_folder)`` of the paths that are files, and of all directly inside the others."""
+    root_uri = Location(paths.sparkSession, root).uri
     entry = pa.struct([("path", pa.string()), ("is_folder", pa.bool_())])
 
-    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = file_tasks.FileStore(root_uri)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                yield pa.RecordBatch.from_struct_array(pa.array(store.entries(folder), entry))
-
-    folders = spark.range(1).select(F.explode(F.lit(list(paths))).alias("path"))
-    files = folders.limit(0)
-    while not folders.isEmpty():
-        listing = _spread(folders).mapInArrow(open_folders, "path string, is_folder boolean")
-        entries = materialize(listing, "listing")
+        asked = (path for batch in batches for path in batch["path"].to_pylist())
+        found = chain.from_iterable(map(store.entries, asked))
+        while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, entry))
+
+    entries = _spread(paths).distinct().mapInArrow(look_up, "path string, is_folder boolean")
+    return materialize(entries, "listing")
+
+
+def list_files(paths: DataFrame, root: str = "/") -> DataFrame:
+    """The ``path`` of every file at or below the paths, each once.
+
+    Executors list the tree one depth at a time, so a huge subfolder is shared out again.
+    """
+    files = paths.limit(0)
+    while not paths.isEmpty():
+        entries = list_entries(paths, root)
         files = files.union(entries.where("NOT is_folder").select("path"))
-        folders = entries.where("is_folder").select("path")
+        paths = entries.where("is_folder").select("path")
     return files.distinct()
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quilate.core.folders import Location, NumberedFolders
-from quilate.sources.sinks import FORMAT_OPTIONS, gather_partitions
+from quilate.sources.sinks import FORMAT_OPTIONS
 from quilate.sources.tables import column_names, empty_table, read_folders
 
 
@@ -44,10 +44,10 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace, all at once, the partitions that the rows fall into and those of the dates."""
-        gathered = gather_partitions(rows.select(column_names(self._schema)), self._column)
+        declared = rows.select(column_names(self._schema))
         options = {"format": self._format, **FORMAT_OPTIONS[self._format]}
         with self._versions.adding(self._versions.next_number()) as draft:
-            gathered.write.save(draft, partitionBy=self._column, **options)
+            declared.write.save(draft, partitionBy=self._column, **options)
             filled = Location(self._spark, draft).child_names()
             for name in {f"{self._column}={day}" for day in dates}.difference(filled):
                 nothing = empty_table(self._spark, self._schema).drop(self._column)

@@ -5,23 +5,21 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quilate.core.scratch import materialize
 from quilate.functions.amounts import STANDARD_LEVELS, LevelScale
 from quilate.functions.dates import as_date
-from quilate.operators.balances import BALANCES, CUSTOMER, clean_balances
+from quilate.operators.balances import (
+    CUSTOMER,
+    NUMBERED_BALANCES,
+    clean_balances,
+    numbered_balances,
+)
 from quilate.operators.streaks import STREAKS, longest_streaks
 from quilate.streaming.jobs import StreamingJob
 from quilate.streaming.tables import UpsertTable, last_batch_wins
 
 
-def _greatest_row_wins(balances: DataFrame) -> DataFrame:
-    return balances.groupBy(CUSTOMER, "corte_mes").agg(
-        F.max_by("saldo", "row_no").alias("saldo"), F.max("row_no").alias("row_no")
-    )
-
-
 class StreakStream(StreamingJob):
     """Upserts each batch's balances, then recomputes the streaks of only its customers."""
 
@@ -37,14 +35,12 @@ class StreakStream(StreamingJob):
         super().__init__(spark, root)
         self._withdrawals, self._as_of = withdrawals, as_date(as_of)
         self._min_months, self._scale = min_months, scale
-        self.balances = UpsertTable(
-            spark, f"{root}/balances", f"{BALANCES}, row_no bigint", _greatest_row_wins
-        )
+        self.balances = UpsertTable(spark, f"{root}/balances", NUMBERED_BALANCES, numbered_balances)
         self._streaks = UpsertTable(spark, f"{root}/streaks", STREAKS, last_batch_wins(CUSTOMER))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         accepted = clean_balances(batch).where("reject_reason IS NULL")
-        arrived = materialize(_greatest_row_wins(accepted), "balances")
+        arrived = materialize(numbered_balances(accepted), "balances")
         self.balances.upsert(arrived, batch_id)
         touched = arrived.select(CUSTOMER).distinct()
         history = self.balances.read(touched)

@@ -32,6 +32,15 @@ def test_streaks(tmp_path, capsys):
     assert run(f"{command}/absent.xlsx --as-of 2024-12-15") == COULD_NOT_RUN
 
 
+def test_streaks_from_tables_and_the_month_close(awkward_dir, tmp_path, capsys):
+    inputs = f"--balances {awkward_dir}/historia.parquet --as-of 2024-12-15 --min-months 3"
+    inputs += f" --withdrawals {awkward_dir}/retiros.parquet"
+    assert run(f"streaks {inputs} --out {tmp_path}/whole") == PASSED
+    customers = capsys.readouterr().out.split()[0]
+    assert run(f"close-month {inputs} --out {tmp_path}/monthly") == PASSED
+    assert f"|added|{customers}|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_inline(tmp_path, monkeypatch, capsys):
     monkeypatch.chdir(tmp_path)
     (tmp_path / "page.html").write_text("<img src=dot.gif>")

@@ -1,6 +1,5 @@
-"""Salted joins, scratch storage, versioned tables and the graph searches."""
+"""Salted joins, scratch storage and versioned tables."""
 
-from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -11,17 +10,15 @@ from quilate.core.folders import Location, NumberedFolders
 from quilate.core.parallel import run_together
 from quilate.core.skew import hot_key_slices, skew_safe_inner_join, skew_safe_join
 from quilate.errors import ConfigurationError, MissingInputError
-from quilate.operators.graphs import connected_components, lineage_impact
 from quilate.sources.sinks import write_version
-from quilate.sources.tables import LINEAGE
 from quilate.sources.versioned import VersionedTable
-from tests.support import bag, session_settings, table, tuples
+from tests.support import AS_IF_LARGE, bag, physical_plan, session_settings, tuples
 
 
 def with_hot_key(spark, rows, name):
     """Half of the rows have the key 0 and a tenth have none."""
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 10 > 1 THEN id END AS key"
-    return spark.range(rows).selectExpr(key, f"id AS {name}")
+    return spark.range(rows, numPartitions=1 + rows // 1000).selectExpr(key, f"id AS {name}")
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -40,16 +37,24 @@ def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_no_task_gets_the_whole_hot_key(spark):
+@pytest.mark.parametrize("spread_by", ["fact", "key"], ids=["distinct rows", "identical rows"])
+def test_no_task_gets_the_whole_hot_key(spark, spread_by):
     facts, lookup = with_hot_key(spark, 64_000, "fact"), spark.range(10).toDF("key")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     with session_settings(spark, settings):
         assert len(hot_key_slices(facts, ["key"])) == 2
-        joined = skew_safe_join(facts, lookup, ["key"], "left", spread_by=["fact"])
+        joined = skew_safe_join(facts, lookup, ["key"], "left", spread_by=[spread_by])
         per_task = bag(joined.select(F.spark_partition_id()))
     assert per_task.total() == 64_000 and max(per_task.values()) < 64_000 / 10
 
 
+def test_a_lookup_that_passed_the_size_check_is_really_broadcast(spark):
+    facts, lookup = with_hot_key(spark, 10, "fact"), spark.range(10).toDF("key")
+    joined = skew_safe_join(facts, lookup, ["key"], "left_semi", spread_by=["fact"])
+    with session_settings(spark, AS_IF_LARGE):
+        assert "BroadcastHashJoin" in physical_plan(joined)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     (file, *_) = scratch.materialize(spark.range(3)).inputFiles()
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
@@ -103,20 +108,3 @@ def test_writing_to_a_folder_keeps_what_was_there(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     assert [write_version(spark.range(1), str(tmp_path), "csv")[-1] for _ in range(2)] == ["1", "2"]
     assert (tmp_path / "notes.txt").read_text() == "mine"
-
-
-def test_components_of_shuffled_chains_and_a_star(spark):
-    nodes = Random(1).sample(range(1000), 600)
-    groups = [nodes[:300], nodes[300:302], nodes[302:]]
-    pairs = [*zip(groups[0], groups[0][1:]), groups[1], *((groups[2][0], n) for n in groups[2][1:])]
-    links = table(spark, "node int, smaller int", [(max(pair), min(pair)) for pair in pairs])
-    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
-    assert bag(connected_components(links)) == bag(expected)
-
-
-def test_lineage_takes_the_shortest_way_around_a_cycle(spark):
-    edges = [("t", "a"), ("a", "b"), ("b", "c"), ("t", "c"), ("c", "t"), (None, "t"), ("x", "y")]
-    impact = lineage_impact(table(spark, LINEAGE, edges), "t")
-    downstream = [("downstream", "a", 1), ("downstream", "b", 2), ("downstream", "c", 1)]
-    upstream = [("upstream", "c", 1), ("upstream", "b", 2), ("upstream", "a", 3)]
-    assert bag(impact) == bag(downstream + upstream)

@@ -18,7 +18,7 @@ from quilate.plans.gold_table import GoldTable
 from quilate.plans.phone_lake import PhoneLake
 from quilate.plans.quality_jobs import check_release
 from quilate.queries.inputs import PhoneInputs
-from quilate.sources.tables import CUSTOMERS
+from quilate.sources.tables import CUSTOMERS, PHONE_RULES
 from tests.support import bag, phone_records, table, tuples, utc
 
 ONE, TWO, HOME = "+573001111111", "+573002222222", "+576013333333"
@@ -157,6 +157,16 @@ def test_a_reprocess_rewrites_only_the_days_that_change(spark, raw, rules, tmp_p
     assert lake.reprocess(stricter).isEmpty()
 
 
+def test_whitelisting_takes_a_number_off_the_queue_of_the_repeated_run(spark, rules, tmp_path):
+    holders = [(customer, ONE, utc(2024, 1, 1), run) for customer in "abcd" for run in ("r1", "r2")]
+    records = silver.validate_records(phone_records(spark, holders), rules)
+    allowing = PhoneRules(table(spark, PHONE_RULES, [(1, "whitelist", ONE, "allowed")]))
+    quality = PhoneLake(spark, str(tmp_path)).quality
+    quality.write_review_queue(records, rules)
+    queue = quality.write_review_queue(records.where("run_id = 'r2'"), allowing)
+    assert tuples(queue) == [("r1", ONE, 4, 4, ["CRM"])]
+
+
 def test_the_release_check_judges_one_run(raw, rules, customers):
     staged = silver.build_silver(raw, rules)
     assert check_release(staged, rules, customers, "r1").passed

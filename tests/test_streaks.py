@@ -5,14 +5,18 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from quilate.core.scratch import materialize
+from quilate.errors import ConfigurationError
 from quilate.functions.amounts import LevelScale
 from quilate.operators import balances, streaks
 from quilate.operators.portfolio import balance_quantiles
+from quilate.plans.month_close import MonthlyStreaks
 from quilate.plans.streak_jobs import StreakStore
 from quilate.queries import balances_sql
 from quilate.queries.balances import approx_balance_quantiles
-from quilate.sources.tables import RAW_BALANCES, RAW_WITHDRAWALS
+from quilate.sources.tables import RAW_BALANCES, RAW_WITHDRAWALS, read_table
 from tests.support import bag, run_sql, table, tuples
 
 # Each customer's balances as (month of 2024, amount), in input order.
@@ -52,15 +56,19 @@ def raw_balances(spark, histories):
     return table(spark, RAW_BALANCES, [(row_no, *row) for row_no, row in enumerate(rows)])
 
 
-@pytest.fixture
-def typed_tables(spark):
-    exits = table(spark, RAW_WITHDRAWALS, [(n, *row) for n, row in enumerate(WITHDRAWALS)])
+def typed(history, exits):
     return (
-        balances.latest_balances(balances.clean_balances(raw_balances(spark, HISTORIES))),
+        balances.latest_balances(balances.clean_balances(history)),
         balances.latest_withdrawals(balances.clean_withdrawals(exits)),
     )
 
 
+@pytest.fixture
+def typed_tables(spark):
+    exits = table(spark, RAW_WITHDRAWALS, [(n, *row) for n, row in enumerate(WITHDRAWALS)])
+    return typed(raw_balances(spark, HISTORIES), exits)
+
+
 def test_hand_worked_streaks(typed_tables):
     assert bag(streaks.longest_streaks(*typed_tables, "2024-12-15", 3)) == bag(IN_MID_DECEMBER)
 
@@ -104,14 +112,24 @@ def test_applying_a_delivery_again_leaves_the_balances_as_they_are(spark, tmp_pa
     assert bag(store.balances.read().select("saldo")) == bag([(1,), (2,), (9,), (4,)])
 
 
-def test_repeating_a_month_close_changes_nothing(spark, typed_tables, tmp_path):
-    store = StreakStore(spark, str(tmp_path))
-    store.publish_streaks(*typed_tables, "2024-12-15", 3)
-    changes = store.close_month(*typed_tables, "2025-01-15", 3)
-    assert bag(changes.select("identificacion", "change")) == bag(
-        [("cutoff", "added"), ("tail", "updated")]
+def test_closing_month_by_month_equals_starting_over(spark, awkward_dir, tmp_path):
+    history, exits = (read_table(spark, awkward_dir, name) for name in ("historia", "retiros"))
+    own_month = balances.clean_balances(history).selectExpr(
+        "row_no", "if(row_no % 97 = 0, '2025', coalesce(string(corte_mes), '')) AS due"
     )
-    assert store.close_month(*typed_tables, "2025-01-15", 3).isEmpty()
+    history = materialize(history.join(own_month, "row_no"))
+    exits = exits.selectExpr("*", "if(row_no % 5 = 0, '2024-09', '') AS due")
+    monthly, delivered = MonthlyStreaks(spark, str(tmp_path)), F.lit(False)
+    for as_of in ("2024-03-31", "2024-05-15", "2024-10-31", "2025-01-15"):
+        known = F.col("due") <= as_of
+        delivery = history.where(known & ~delivered), exits.where(known & ~delivered)
+        monthly.close(*delivery, as_of, 3)
+        afresh = streaks.longest_streaks(*typed(history.where(known), exits.where(known)), as_of, 3)
+        assert bag(monthly.read()) == bag(afresh)
+        delivered = known
+    assert monthly.close(*delivery, as_of, 3).isEmpty()
+    with pytest.raises(ConfigurationError):
+        monthly.close(*delivery, "2024-12-30", 3)
 
 
 def test_a_backfill_replaces_only_its_own_dates(spark, typed_tables, tmp_path):
