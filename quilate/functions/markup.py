@@ -1,9 +1,9 @@
 """Finding and respelling the tags of an HTML page with Spark's regular expressions.
 
 The patterns consume a page token by token from its start, so nothing inside a comment, a script,
-a style sheet or an attribute value is mistaken for a tag. As in a browser, a tag or comment that
-never ends takes the rest of the page with it. Every repetition is possessive, which keeps
-matching linear and off the call stack however long the page is.
+a style sheet or an attribute value is mistaken for a tag. A tag that never ends is text, while
+a comment that never ends takes the rest of the page with it. Every repetition is possessive, which
+keeps matching linear and off the call stack however long the page is.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ _NAME_END = rf"(?=[{_SPACE}/>])"
 _TAG_OPENING = rf"</?[A-Za-z][^{_SPACE}/>]*+"
 
 _ATTRIBUTE_NAME = rf"[^{_SPACE}/>][^{_SPACE}/>=]*+"
-_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
-_VALUE = rf"""(?>"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+)"""
-_ATTRIBUTE = rf"{_ATTRIBUTE_NAME}(?:{_EQUALS}{_VALUE})?+"
+_EQUALS = rf"[{_SPACE}/]*+=[{_SPACE}]*+"
+_VALUE = rf"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^{_SPACE}>]*+)"""
+_ATTRIBUTE = rf"{_ATTRIBUTE_NAME}(?:{_EQUALS}{_VALUE}|(?!{_EQUALS}))"
 _ATTRIBUTES = rf"(?:[{_SPACE}]++|/(?!>)|{_ATTRIBUTE})*+"
 
 _TEXT = r"[^<]++"
 _TAG = rf"{_TAG_OPENING}{_ATTRIBUTES}/?>"
 _IMG_TAG = rf"<(?i:img){_NAME_END}{_ATTRIBUTES}/?>"
-_UNFINISHED_TAG = rf"{_TAG_OPENING}.*+"
+_UNFINISHED_TAG = rf"{_TAG_OPENING}{_ATTRIBUTES}"
 _COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
 _DECLARATION = r"<[!?][^>]*+>?"
 _TAG_WITH_RAW_TEXT = "|".join(

@@ -74,21 +74,18 @@ class PhoneLake:
             raw = raw.where(F.col("run_id").isin(*run_ids))
         offered = materialize(raw.select(DELIVERY).distinct(), "deliveries")
         runs = offered.select("run_id")
-        landed_earlier = self.bronze.read(runs)
+        landed_earlier, validated_earlier = self.bronze.read(runs), self.silver.read(runs)
         records = landed_earlier.unionByName(self.bronze.append(raw, offered))
-        validated = validate_records(records, rules)
+        validated = materialize(build_silver(records, rules), "silver")
         delivered = self.bronze.deliveries().join(runs, "run_id", "left_semi")
-        candidates, _ = run_together(
-            self._spark,
-            lambda: materialize(gold_candidates(validated, rules), "candidates"),
-            lambda: self.silver.append(drop_redeliveries(validated), delivered),
-        )
-        return self.promote(self.silver.read(runs), candidates, customers, thresholds)
+        silver = validated_earlier.unionByName(self.silver.append(validated, delivered))
+        return self.promote(silver, rules, customers, thresholds)
 
     def promote(
-        self, silver: DataFrame, candidates: DataFrame, customers: DataFrame, thresholds: Thresholds
+        self, silver: DataFrame, rules: PhoneRules, customers: DataFrame, thresholds: Thresholds
     ) -> DataFrame:
         """Measure, gate and publish whole runs of any Silver table, such as a stream's."""
+        candidates = materialize(gold_candidates(silver, rules), "candidates")
         measured = measure_runs(silver, candidates, customers)
         gate = publication_gate(measured.kpis, thresholds)
         run_together(

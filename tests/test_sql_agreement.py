@@ -1,6 +1,5 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -26,23 +25,71 @@ from quilate.queries import (
 )
 from tests.support import AS_IF_LARGE, FAR_FROM_UTC, bag, run_sql, session_settings
 
-_BESIDE = {
-    balances: balances_sql,
-    streaks: streaks_sql,
-    pages: pages_sql,
-    phones: phones_sql,
-    gold: gold_sql,
-    quality: quality_sql,
-    monitoring: monitoring_sql,
-}
-
-# A query's statement is the constant of the same name beside it.
 STATEMENTS = {
-    query: getattr(statements, name.upper())
-    for module, statements in _BESIDE.items()
-    for name, query in vars(module).items()
-    if inspect.getmodule(query) is module and name[0] != "_" and hasattr(statements, name.upper())
-} | {
+    balances.balance_rows_clean: balances_sql.BALANCE_ROWS_CLEAN,
+    balances.balances_load: balances_sql.BALANCES_LOAD,
+    balances.withdrawals_load: balances_sql.WITHDRAWALS_LOAD,
+    balances.load_stats: balances_sql.LOAD_STATS,
+    balances.balances_upsert: balances_sql.BALANCES_UPSERT,
+    balances.withdrawal_reconciliation: balances_sql.WITHDRAWAL_RECONCILIATION,
+    streaks.longest_streaks: streaks_sql.LONGEST_STREAKS,
+    streaks.customer_active_range: streaks_sql.CUSTOMER_ACTIVE_RANGE,
+    streaks.level_timeline: streaks_sql.LEVEL_TIMELINE,
+    streaks.all_streaks: streaks_sql.ALL_STREAKS,
+    streaks.streaks_backfill: streaks_sql.STREAKS_BACKFILL,
+    streaks.streaks_month_close: streaks_sql.STREAKS_MONTH_CLOSE,
+    streaks.level_mix_by_month: streaks_sql.LEVEL_MIX_BY_MONTH,
+    streaks.level_transitions: streaks_sql.LEVEL_TRANSITIONS,
+    streaks.high_debt_contact_list: streaks_sql.HIGH_DEBT_CONTACT_LIST,
+    pages.html_find_files: pages_sql.HTML_FIND_FILES,
+    pages.html_decode: pages_sql.HTML_DECODE,
+    pages.html_output_paths: pages_sql.HTML_OUTPUT_PATHS,
+    pages.asset_data_uris: pages_sql.ASSET_DATA_URIS,
+    phones.trusted_phones_build: phones_sql.TRUSTED_PHONES_BUILD,
+    phones.bronze_ingest: phones_sql.BRONZE_INGEST,
+    phones.silver_build: inputs_sql.SILVER_BUILD,
+    phones.silver_reprocess: phones_sql.SILVER_REPROCESS,
+    phones.phone_country_type: phones_sql.PHONE_COUNTRY_TYPE,
+    phones.shared_phones: phones_sql.SHARED_PHONES,
+    phones.phone_status: phones_sql.PHONE_STATUS,
+    phones.gold_candidates: inputs_sql.GOLD_CANDIDATES,
+    phones.phone_history: phones_sql.PHONE_HISTORY,
+    phones.primary_phones: phones_sql.PRIMARY_PHONES,
+    phones.profile_country_conflicts: phones_sql.PROFILE_COUNTRY_CONFLICTS,
+    phones.gold_rollback: phones_sql.GOLD_ROLLBACK,
+    phones.phone_trace: phones_sql.PHONE_TRACE,
+    phones.run_phone_changes: phones_sql.RUN_PHONE_CHANGES,
+    phones.customers_without_phone: phones_sql.CUSTOMERS_WITHOUT_PHONE,
+    phones.phone_households: phones_sql.PHONE_HOUSEHOLDS,
+    gold.contract_validate: gold_sql.CONTRACT_VALIDATE,
+    gold.contract_quarantine: gold_sql.CONTRACT_QUARANTINE,
+    gold.contract_key_violations: gold_sql.CONTRACT_KEY_VIOLATIONS,
+    gold.pii_masked_export: gold_sql.PII_MASKED_EXPORT,
+    gold.phone_as_of: gold_sql.PHONE_AS_OF,
+    gold.history_interval_audit: gold_sql.HISTORY_INTERVAL_AUDIT,
+    gold.gold_run_kpis: gold_sql.GOLD_RUN_KPIS,
+    gold.gold_merge: gold_sql.GOLD_MERGE,
+    gold.gold_monthly_snapshots: gold_sql.GOLD_MONTHLY_SNAPSHOTS,
+    gold.retention_apply: gold_sql.RETENTION_APPLY,
+    quality.dq_metrics_calculate: quality_sql.DQ_METRICS_CALCULATE,
+    quality.dq_run_report: quality_sql.DQ_RUN_REPORT,
+    quality.publication_gate: quality_sql.PUBLICATION_GATE,
+    quality.release_gate: quality_sql.RELEASE_GATE,
+    quality.run_lineage: quality_sql.RUN_LINEAGE,
+    quality.valid_rate_by_source: quality_sql.VALID_RATE_BY_SOURCE,
+    quality.invalid_reason_share: quality_sql.INVALID_REASON_SHARE,
+    quality.duplicate_rates: quality_sql.DUPLICATE_RATES,
+    quality.run_counters: quality_sql.RUN_COUNTERS,
+    quality.source_freshness: quality_sql.SOURCE_FRESHNESS,
+    monitoring.threshold_verdicts: monitoring_sql.THRESHOLD_VERDICTS,
+    monitoring.dq_check_alerts: monitoring_sql.DQ_CHECK_ALERTS,
+    monitoring.run_failure_alerts: monitoring_sql.RUN_FAILURE_ALERTS,
+    monitoring.kpi_trend_30d: monitoring_sql.KPI_TREND_30D,
+    monitoring.daily_traffic_light: monitoring_sql.DAILY_TRAFFIC_LIGHT,
+    monitoring.valid_rate_vs_week: monitoring_sql.VALID_RATE_VS_WEEK,
+    monitoring.monthly_slo: monitoring_sql.MONTHLY_SLO,
+    monitoring.run_health: monitoring_sql.RUN_HEALTH,
+    monitoring.lineage_impact: monitoring_sql.LINEAGE_IMPACT,
     streams.stream_longest_streaks: streaks_sql.LONGEST_STREAKS,
     streams.phone_stream_ingest: inputs_sql.SILVER_BUILD,
     streams.stream_quality_windows: streams_sql.HOURLY_QUALITY,
