@@ -123,7 +123,12 @@ def load_stats(
 
 
 def upsert_balances(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Insert or replace a delivery's balances among the stored ones, saying what became of each."""
+    """Insert or replace a delivery's balances; a small delivery leaves the rest unshuffled."""
+    return stored.join(delivery, [CUSTOMER, "corte_mes"], "left_anti").unionByName(delivery)
+
+
+def upsert_outcomes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The balances after an upsert, each with its previous amount and what became of it."""
     before, after = F.col("previous_saldo"), F.col("saldo")
     outcome = (
         F.when(before.isNull(), "inserted")

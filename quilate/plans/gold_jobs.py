@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quilate.core.scratch import materialize
 from quilate.errors import ContractViolationError
 from quilate.functions.dates import as_date
 from quilate.operators.history import merge_changes
@@ -20,7 +19,7 @@ from quilate.sources.versioned import VersionedTable
 
 def merge_into(gold: VersionedTable, candidates: DataFrame) -> DataFrame:
     """Merge the candidates into the table; returns its new rows, each with its ``outcome``."""
-    merged = materialize(merge_changes(gold.read(), candidates), "merge")
+    merged = merge_changes(gold.read(), candidates)
     gold.publish(merged)
     return merged
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.config.contract import DataContract, load_contract
-from quilate.core.scratch import materialize
+from quilate.core.rows import union_all
+from quilate.core.scratch import materialize, materialize_if_large
 from quilate.core.skew import skew_safe_join
+from quilate.functions.dates import utc_date
 from quilate.operators.candidates import CANDIDATES
 from quilate.operators.history import Ranking, phone_history
 from quilate.plans.contract_jobs import enforce_contract
@@ -71,17 +73,29 @@ class GoldTable:
             attach={"observations": added, "runs": all_runs},
         )
 
-    def _history(self, observations: DataFrame) -> DataFrame:
-        return phone_history(observations.drop("version"), self._ranking)
+    def _history(self, *observations: DataFrame) -> DataFrame:
+        together = union_all(observations).select(column_names(CANDIDATES))
+        return phone_history(together, self._ranking)
 
     def _updated(self, added: DataFrame, new_runs: DataFrame) -> DataFrame:
+        """Gold with the customers of the new runs rebuilt.
+
+        If all of a customer's new observations come after every stored one, their versions can
+        stand for their past. Only the others need their stored observations again.
+        """
         kept = self._observations(self.runs().join(new_runs, "run_id", "left_anti"))
         replaced = self._observations(self.runs().join(new_runs, "run_id", "left_semi"))
-        customers = added.unionByName(replaced).select("customer_id").distinct()
-        touched = materialize(customers, "touched")
-        earlier = skew_safe_join(kept, touched, ["customer_id"], "left_semi", ["record_id"])
-        untouched = self.read().join(touched, "customer_id", "left_anti")
-        return untouched.unionByName(self._history(earlier.unionByName(added)))
+        day = utc_date("ingestion_ts")
+        arrived = added.withColumn("late", day <= kept.agg(F.max(day)).scalar())
+        news = arrived.unionByName(replaced.withColumn("late", F.lit(True)))
+        touched = materialize(news.groupBy("customer_id").agg(F.bool_or("late").alias("late")))
+        late, gold = materialize_if_large(touched.where("late"), "late"), self.read()
+        rebuilt = self._history(
+            added,
+            skew_safe_join(kept, late, ["customer_id"], "left_semi", spread_by=["record_id"]),
+            gold.join(touched.where("late IS NOT TRUE"), "customer_id", "left_semi"),
+        )
+        return gold.join(touched, "customer_id", "left_anti").unionByName(rebuilt)
 
     def _observations(self, runs: DataFrame) -> DataFrame:
         versions = [row.version for row in runs.select("version").distinct().collect()]

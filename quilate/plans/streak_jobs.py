@@ -68,9 +68,9 @@ class StreakStore:
     def upsert_balances(self, raw_delivery: DataFrame) -> DataFrame:
         """Apply a delivery to the balance table; returns every balance with its outcome."""
         delivery = balances.latest_balances(balances.clean_balances(raw_delivery))
-        outcomes = materialize(balances.upsert_balances(self.balances.read(), delivery), "upsert")
-        self.balances.publish(outcomes)
-        return outcomes
+        stored, delivery = self.balances.read(), materialize(delivery, "delivery")
+        self.balances.publish(balances.upsert_balances(stored, delivery))
+        return balances.upsert_outcomes(stored, delivery)
 
     def publish_streaks(
         self, balance_rows: DataFrame, withdrawals: DataFrame, as_of: date | str, min_months: int

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quilate.config.contract import ValuesRule, load_contract
 from quilate.config.thresholds import Limits
+from quilate.core.scratch import materialize
 from quilate.errors import ConfigurationError, ContractViolationError, MissingInputError
 from quilate.operators import phone_rules, silver
 from quilate.operators.candidates import gold_candidates
@@ -113,6 +114,16 @@ def test_an_undone_run_leaves_no_trace_and_can_come_back(spark, candidates, tmp_
     assert bag(gold.read()) == history_of("r2", "r4")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_publishing_in_steps_equals_building_at_once(spark, sample_dir, tmp_path):
+    observed = materialize(PhoneInputs(spark, sample_dir).candidates)
+    run_ids = sorted(run_id for (run_id,) in bag(observed.select("run_id").distinct()))
+    gold = GoldTable(spark, str(tmp_path))
+    for step in (run_ids[:5], run_ids[5:-1], run_ids[-1:]):
+        gold.publish(observed, runs(spark, *step))
+    assert bag(gold.read()) == bag(phone_history(observed))
+
+
 def test_gold_that_breaks_its_contract_is_not_published(spark, candidates, tmp_path):
     contract = load_contract()
     contract.rules.append(ValuesRule("mobile_only", "phone_type", "error", ["mobile"]))
