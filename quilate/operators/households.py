@@ -46,31 +46,39 @@ def _small_star(links: DataFrame) -> DataFrame:
     ).agg(F.expr("bool_or(moved OR smaller <> smallest) AS moved"))
 
 
+def _hubs_of_customers(holders: DataFrame, rules: PhoneRules) -> DataFrame:
+    """``(customer_id, hub)`` per customer and shared number; a hub is the smallest holder."""
+    numbers = holders.groupBy("phone_e164").agg(
+        F.min("customer_id").alias("hub"), F.count("*").alias("customers")
+    )
+    shared = without_whitelisted(numbers.where("customers > 1"), rules)
+    hubs = materialize_if_large(shared.select("phone_e164", "hub"), "hubs")
+    joined = skew_safe_join(holders, hubs, ["phone_e164"], "inner", spread_by=["customer_id"])
+    return joined.select("customer_id", "hub")
+
+
 def households(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     """Group the customers whom chains of shared, not whitelisted, numbers connect.
 
-    A number links each of its holders to its smallest holder only, never to one another.
+    The holders of a number are never paired. Each customer follows one hub, and only the hubs that
+    some customer bridges go through the search, so a family or a huge switchboard costs it nothing.
     """
     holders = valid_records(silver).select("customer_id", "phone_e164").distinct()
     holders = materialize(holders, "holders")
-    numbers = holders.groupBy("phone_e164").agg(
-        F.min("customer_id").alias("smaller"), F.count("*").alias("customers")
-    )
-    shared = without_whitelisted(numbers.where("customers > 1"), rules)
-    hubs = materialize_if_large(shared.select("phone_e164", "smaller"), "hubs")
-    links = (
-        skew_safe_join(holders, hubs, ["phone_e164"], "inner", spread_by=["customer_id"])
-        .where("customer_id <> smaller")
-        .selectExpr("customer_id AS node", "smaller")
-        .distinct()
+    spokes = materialize(_hubs_of_customers(holders, rules), "spokes")
+    followed = spokes.groupBy("customer_id").agg(F.min("hub").alias("node"))
+    followed = materialize(followed, "followed")
+    bridges = skew_safe_join(spokes, followed, ["customer_id"], "inner", spread_by=["hub"])
+    links = bridges.where("hub <> node").selectExpr("hub AS node", "node AS smaller").distinct()
+    components = connected_components(materialize(links, "links"))
+
+    members = skew_safe_join(followed, components, ["node"], "left", ["customer_id"]).selectExpr(
+        "customer_id", "coalesce(component, node) AS household_id"
     )
-    members = connected_components(materialize(links, "links")).toDF("customer_id", "household_id")
-
-    sizes = members.groupBy("household_id").agg((F.count("*") + 1).alias("household_size"))
-    heads = sizes.withColumn("customer_id", F.col("household_id"))
-    others = skew_safe_join(members, sizes, ["household_id"], "inner", spread_by=["customer_id"])
+    sizes = members.groupBy("household_id").agg(F.count("*").alias("household_size"))
+    sized = skew_safe_join(members, materialize(sizes), ["household_id"], "inner", ["customer_id"])
     customers = holders.select("customer_id").distinct()
-    return customers.join(heads.unionByName(others), "customer_id", "left").selectExpr(
+    return customers.join(sized, "customer_id", "left").selectExpr(
         "customer_id",
         "coalesce(household_id, customer_id) AS household_id",
         "coalesce(household_size, 1) AS household_size",
