@@ -128,10 +128,11 @@ def folder(tmp_path):
         "shared/logo.gif": "logo",
         "private.key": "made up for the test",
     }
+    tree = tmp_path / "un árbol"
     for name, text in contents.items():
-        (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "tree" / name).write_text(text, encoding="utf-8")
-    return tmp_path / "tree"
+        (tree / name).parent.mkdir(parents=True, exist_ok=True)
+        (tree / name).write_text(text, encoding="utf-8")
+    return tree
 
 
 def contents_of(folder):
