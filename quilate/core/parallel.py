@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,6 +24,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks for none to get more than its share of an amount, and for all cores."""
+    return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input over all cores before costly work; a large one has splits enough."""
     if is_small(rows):

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
+from typing import Any
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,11 +54,16 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
-    """Materialize one step of a loop, counting the rows that have a flag set as they go by."""
+def materialize_measuring(rows: DataFrame, measure: Column, label: str) -> tuple[DataFrame, Any]:
+    """Materialize the rows, and take an aggregate of them as they go by."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count_if(flag).alias(flag)), "step")
-    return stored, written.get[flag]
+    stored = materialize(rows.observe(written, measure.alias("value")), label)
+    return stored, written.get["value"]
+
+
+def materialize_counting(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
+    """Materialize one step of a loop, counting the rows that have a flag set."""
+    return materialize_measuring(rows, F.count_if(flag), "step")
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -10,15 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.core.scratch import is_small
 
 Spread = Sequence[str]
+Slices = dict[int, int]
 
 # Slices land in partitions at random. Small ones even out; partition-sized ones would collide.
 _SLICES_PER_PARTITION = 4
+_COUNTERS_PER_PARTITION, _MOST_COUNTERS = 4, 1_000_000
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
 
 
@@ -27,49 +29,77 @@ def skew_safe_join(
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` where any key may be very common among the facts.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
-    broadcast threshold is broadcast. Otherwise each hot key's facts are dealt over several tasks by
-    a hash of ``spread_by``, and only that key's lookup rows are repeated.
+    A lookup within the session's broadcast threshold is broadcast; a larger one goes through
+    :func:`salted_join`. The size is the planner's estimate, so this suits narrow lookups only.
     """
     if is_small(lookup):
         # Inside the join the planner may reach another estimate and shuffle the hot key after all.
         return facts.join(F.broadcast(lookup), list(on), how)
-    slices = hot_key_slices(facts, on)
+    return salted_join(facts, lookup, on, how, spread_by)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Spread,
+    slices: Slices | None = None,
+) -> DataFrame:
+    """A shuffle join that is never turned into a broadcast, however small the lookup seems.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Each hot key's facts are dealt
+    over several tasks by a hash of ``spread_by``, and only that key's lookup rows are repeated.
+    Joins of the same facts on the same key can share the ``slices`` from :func:`hot_key_slices`.
+    """
+    slices = hot_key_slices(facts, on) if slices is None else slices
     facts, lookup = _slice_hot_keys(facts, lookup, on, slices, spread_by, _LEFT_SLICE)
-    return facts.join(lookup, [*on, _LEFT_SLICE], how).drop(_LEFT_SLICE)
+    return facts.join(lookup.hint("merge"), [*on, _LEFT_SLICE], how).drop(_LEFT_SLICE)
 
 
-def skew_safe_inner_join(
+def many_to_many_left_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_spread: Spread, right_spread: Spread
 ) -> DataFrame:
-    """An inner join where a key may be very common on either side, or on both."""
+    """A left join where a key may be very common on either side, or on both."""
     if is_small(left) and is_small(right):
-        return left.join(F.broadcast(right), list(on))
+        return left.join(F.broadcast(right), list(on), "left")
     left_slices, right_slices = hot_key_slices(left, on), hot_key_slices(right, on)
+    keys = right.select(*on).distinct()
+    unmatched = salted_join(left, keys, on, "left_anti", left_spread, left_slices)
     left, right = _slice_hot_keys(left, right, on, left_slices, left_spread, _LEFT_SLICE)
     right, left = _slice_hot_keys(right, left, on, right_slices, right_spread, _RIGHT_SLICE)
-    return left.join(right, [*on, _LEFT_SLICE, _RIGHT_SLICE]).drop(_LEFT_SLICE, _RIGHT_SLICE)
+    matched = left.join(right, [*on, _LEFT_SLICE, _RIGHT_SLICE]).drop(_LEFT_SLICE, _RIGHT_SLICE)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle of this session starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def hot_key_slices(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+
+def hot_key_slices(rows: DataFrame, key: Sequence[str]) -> Slices:
     """How many slices each hot key needs, by the key's hash.
 
     A key is hot if it has more rows than an even shuffle partition would. So there are fewer hot
-    keys than partitions, whatever the size of the table.
+    keys than partitions, whatever the size of the table. They are found in one scan, by merging the
+    tasks' frequent-items sketches; an error in a count changes only how evenly rows are dealt.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*key).alias("key")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    fills = counts.select("key", (F.col("count") / total * partitions).alias("partitions"))
-    hot = sorted(fills.where("partitions > 1").collect(), key=lambda row: -row.partitions)
-    return {key_hash: math.ceil(filled * _SLICES_PER_PARTITION) for key_hash, filled in hot}
+    partitions = shuffle_partitions(rows.sparkSession)
+    counters = min(max(_COUNTERS_PER_PARTITION * partitions, 64), _MOST_COUNTERS)
+    total, frequent = (
+        rows.select(F.xxhash64(*key).alias("key"))
+        .selectExpr("count(*)", f"approx_top_k(key, {min(partitions, counters)}, {counters})")
+        .first()
+    )
+    fills = {key_hash: count / total * partitions for key_hash, count in frequent}
+    return {k: math.ceil(fill * _SLICES_PER_PARTITION) for k, fill in fills.items() if fill > 1}
 
 
 def _slice_hot_keys(
     dealt: DataFrame,
     repeated: DataFrame,
     key: Sequence[str],
-    slices: dict[int, int],
+    slices: Slices,
     spread_by: Spread,
     name: str,
 ) -> tuple[DataFrame, DataFrame]:

@@ -11,9 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quilate.core.rows import union_all
 from quilate.core.scratch import materialize_if_large
-from quilate.core.skew import skew_safe_inner_join, skew_safe_join
+from quilate.core.skew import many_to_many_left_join, skew_safe_join
 from quilate.functions.dates import as_date
 from quilate.operators.history import LINE
 from quilate.sources.tables import column_names
@@ -54,12 +53,8 @@ def phones_as_of(gold: DataFrame, lookups: DataFrame) -> DataFrame:
         .agg(F.min("valid_from").alias("valid_from"))
     )
     answers = materialize_if_large(answers, "answers")
-    answered = skew_safe_inner_join(lookups, answers, question, ["lookup_id"], ["phone_e164"])
-    unanswered = skew_safe_join(
-        lookups, answers.select(question).distinct(), question, "left_anti", ["lookup_id"]
-    )
-    both = union_all([answered, unanswered])
-    return both.select("lookup_id", *question, "phone_e164", "valid_from")
+    answered = many_to_many_left_join(lookups, answers, question, ["lookup_id"], ["phone_e164"])
+    return answered.select("lookup_id", *question, "phone_e164", "valid_from")
 
 
 def snapshots(gold: DataFrame, dates: Iterable[date | str]) -> DataFrame:

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quilate.core import scratch
+from quilate.core import scratch, skew
 from quilate.core.folders import Location, NumberedFolders
 from quilate.core.parallel import run_together
-from quilate.core.skew import hot_key_slices, skew_safe_inner_join, skew_safe_join
+from quilate.core.skew import hot_key_slices, many_to_many_left_join, skew_safe_join
 from quilate.errors import ConfigurationError, MissingInputError
 from quilate.sources.sinks import write_version
 from quilate.sources.versioned import VersionedTable
@@ -32,8 +32,17 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark):
     left, right = with_hot_key(spark, 100, "a"), with_hot_key(spark, 60, "b")
-    salted = skew_safe_inner_join(left, right, ["key"], ["a"], ["b"])
-    assert bag(salted) == bag(left.join(right, "key"))
+    salted = many_to_many_left_join(left, right, ["key"], ["a"], ["b"])
+    assert bag(salted) == bag(left.join(right, "key", "left"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_each_side_of_a_many_to_many_join_is_measured_once(spark, monkeypatch):
+    measured = []
+    monkeypatch.setattr(skew, "hot_key_slices", lambda rows, key: measured.append(rows) or {})
+    left, right = with_hot_key(spark, 100, "a"), with_hot_key(spark, 60, "b")
+    many_to_many_left_join(left, right, ["key"], ["a"], ["b"])
+    assert measured == [left, right]
 
 
 @pytest.mark.usefixtures("as_if_large")

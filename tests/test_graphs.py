@@ -3,8 +3,8 @@
 from itertools import pairwise
 from random import Random
 
+from quilate.core.graph import connected_components
 from quilate.operators import lineage
-from quilate.operators.households import connected_components
 from quilate.sources.tables import LINEAGE
 from tests.support import bag, table
 
