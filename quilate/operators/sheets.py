@@ -75,7 +75,3 @@ def _as_text(cell: Column) -> Column:
     return F.when(cell["kind"] == "text", cell["text_value"]).when(
         is_whole, F.format_string("%.0f", number)
     )
-
-
-def _as_date_text(cell: Column) -> Column:
-    return F.coalesce(cell["date_value"].cast("string"), _as_text(cell))

@@ -40,11 +40,13 @@ def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded, skipped and negative rows per accepted workbook, to show who sends bad rows."""
+    """Loaded, skipped and negative rows per sheet of each accepted workbook, empty ones too."""
     workbooks = read_table(spark, data_dir, "workbooks")
     sheet_rows = materialize(scan_sheets(workbooks, sheets.SHEETS), "sheets")
-    cleaned = sheets.clean_sheets(sheet_rows, sheets.check_headers(sheet_rows))
-    return balances.load_stats(*cleaned, per=["path"])
+    verdicts = sheets.check_headers(sheet_rows)
+    counts = balances.load_stats(*sheets.clean_sheets(sheet_rows, verdicts), per=["path"])
+    accepted = verdicts.where("accepted").select("path", "sheet")
+    return accepted.join(counts, ["path", "sheet"], "left").fillna(0)
 
 
 def balance_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import io
 import posixpath
 import zlib
 from collections.abc import Iterator, Sequence
+from lzma import LZMAError
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
@@ -18,6 +19,7 @@ _DAMAGE = (
     BadZipFile,
     EOFError,
     LookupError,
+    LZMAError,
     OSError,
     ParseError,
     RuntimeError,
@@ -46,6 +48,8 @@ def stored_rows(content: bytes | None, sheets: Sequence[str]) -> list[StoredRow]
 def _workbook_rows(archive: ZipFile, sheets: Sequence[str]) -> Iterator[StoredRow]:
     book_part = _linked_parts(archive, "")["officeDocument"]
     book, parts = fromstring(archive.read(book_part)), _linked_parts(archive, book_part)
+    if book.tag.rpartition("}")[2] != "workbook":
+        raise ValueError("the file is another kind of office document")
     date1904 = any(e.get("date1904") in ("1", "true") for e in book.iterfind("{*}workbookPr"))
     links = {
         sheet.get("name"): link

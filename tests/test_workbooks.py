@@ -1,7 +1,10 @@
 """Reading and checking workbooks, and the job from workbooks to CSV."""
 
+import re
 from datetime import date
+from io import BytesIO
 from pathlib import Path
+from zipfile import ZIP_LZMA, ZIP_STORED, ZipFile
 
 import pytest
 
@@ -199,4 +202,22 @@ def test_load_stats_of_the_sample_workbooks(spark, sample_dir, samples):
         named = len(set(ids) - {""})
         expected.append((path, "historia", read, len(good), read - len(good), negatives, months))
         expected.append((path, "retiros", len(ids), named, ids.count(""), 0, named))
-    assert bag(workbook_load_stats(spark, sample_dir)) == bag(row for row in expected if row[2])
+    assert bag(workbook_load_stats(spark, sample_dir)) == bag(expected)
+
+
+def test_foreign_and_damaged_archives_are_unreadable_beside_a_good_one(spark):
+    good = upload([["ana", "2024-09-30", 1]])
+
+    def repacked(compression, change=lambda member: member):
+        packed = BytesIO()
+        with ZipFile(BytesIO(good)) as source, ZipFile(packed, "w", compression) as target:
+            for name in source.namelist():
+                target.writestr(name, change(source.read(name)))
+        return packed.getvalue()
+
+    # Both are made up for the test: a text document, and LZMA members with impossible settings.
+    letter = repacked(ZIP_STORED, lambda xml: re.sub(rb"(</?)workbook\b", rb"\1document", xml))
+    damaged = repacked(ZIP_LZMA).replace(b"\x05\x00\x5d", b"\x05\x00\xff")
+    files = table(spark, FILES, [("good", good), ("letter", letter), ("damaged", damaged)])
+    verdicts = dict(tuples(check_headers(scan_sheets(files, SHEETS)).select("path", "verdict")))
+    assert verdicts == {"good": "ok", "letter": "unreadable", "damaged": "unreadable"}
