@@ -6,10 +6,10 @@ A call centre that always delivers 97% is normal, while 98.5% from a source that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quilate.core.scratch import materialize_if_large
+from quilate.core.scratch import materialize, materialize_if_large
 from quilate.core.skew import skew_safe_join
 from quilate.functions.measures import KPI_DECIMALS
 from quilate.operators.monitoring import SERIES, readings
@@ -20,33 +20,48 @@ _SMALLEST_SPREAD = 10.0**-KPI_DECIMALS
 
 
 def valid_rate_anomalies(
-    history: DataFrame, max_deviations: float = 3.5, min_readings: int = 10
+    history: DataFrame, max_deviations: float = 3.5, trusted_readings: int = 10
 ) -> DataFrame:
     """Score every valid rate against the normal rate of its layer and source.
 
     The ``normal_rate`` is the series' median. Its ``spread`` is read from the better half alone,
     because incidents only ever pull a rate down and would otherwise widen the band that should
-    catch them. The ``score`` is the distance from normal in spreads. A series with fewer than
-    ``min_readings`` has no score and flags nothing.
+    catch them. The ``score`` is the distance from normal in spreads.
+
+    A series with fewer than ``trusted_readings`` starts from the normal of all its layer's readings
+    and moves toward its own with each one, within the layer's band.
     """
     rates = readings(history, ["valid_rate"]).where("metric_value IS NOT NULL")
     rates = materialize_if_large(rates, "rates").withColumn("series", F.struct(*SERIES))
-    quantiles = F.percentile_approx("metric_value", [0.5, 0.75])
-    spread = (quantiles[1] - quantiles[0]) / _QUARTILE_DEVIATIONS
-    normal = rates.groupBy("series").agg(
-        F.count("*").alias("readings"),
-        quantiles[0].alias("normal_rate"),
-        F.greatest(spread, F.lit(_SMALLEST_SPREAD)).alias("spread"),
+    own, pooled = F.col("own"), F.col("pooled")
+    per_series = rates.groupBy("series", "layer").agg(F.count("*").alias("n"), _normal("own"))
+    per_layer = rates.groupBy("layer").agg(_normal("pooled"))
+
+    trust, band = F.col("n") / trusted_readings, max_deviations * pooled["spread"]
+    shift = F.greatest(-band, F.least(band, own["normal_rate"] - pooled["normal_rate"]))
+    narrowing = F.least(own["spread"] - pooled["spread"], F.lit(0))
+    shrunk = F.struct(
+        (pooled["normal_rate"] + trust * shift).alias("normal_rate"),
+        (pooled["spread"] + trust * narrowing).alias("spread"),
+    )
+    learned = skew_safe_join(per_series, per_layer, ["layer"], "inner", ["series"]).select(
+        "series", F.when(trust >= 1, own).otherwise(shrunk).alias("normal")
     )
-    learned = materialize_if_large(normal.where(F.col("readings") >= min_readings), "normal")
-    score = F.expr("(metric_value - normal_rate) / spread")
-    return skew_safe_join(rates, learned, ["series"], "left", spread_by=["run_id"]).select(
+    score = F.expr("(metric_value - normal.normal_rate) / normal.spread")
+    return skew_safe_join(rates, materialize(learned), ["series"], "left", ["run_id"]).select(
         "run_id",
         *SERIES,
         "run_ts",
         F.col("metric_value").alias("valid_rate"),
-        "normal_rate",
-        "spread",
+        "normal.*",
         score.alias("score"),
-        (F.abs(score) > max_deviations).eqNullSafe(True).alias("is_anomaly"),
+        (F.abs(score) > max_deviations).alias("is_anomaly"),
     )
+
+
+def _normal(name: str) -> Column:
+    # The rates are negated so that the better of two middle readings is the median.
+    negated = F.percentile_approx(-F.col("metric_value"), [0.25, 0.5])
+    quartile, median = -negated[0], -negated[1]
+    spread = F.greatest((quartile - median) / _QUARTILE_DEVIATIONS, F.lit(_SMALLEST_SPREAD))
+    return F.struct(median.alias("normal_rate"), spread.alias("spread")).alias(name)

@@ -89,20 +89,15 @@ def fit(examples: DataFrame) -> RiskModel:
 
 
 def withdrawal_risk(
-    balances: DataFrame,
-    withdrawals: DataFrame,
-    as_of: date | str,
-    horizon_months: int = 6,
-    training_months: int = 36,
+    balances: DataFrame, withdrawals: DataFrame, as_of: date | str, horizon_months: int = 6
 ) -> DataFrame:
     """The ``risk`` of each customer who is active on a date, beside whether they ``withdrew``.
 
-    Training ends a full horizon before that date, so nothing dated later can reach the risk.
+    Training takes every month up to a full horizon before that date, so nothing dated later can
+    reach the risk.
     """
-    scored_month = last_closed_month(as_of)
-    last_trained = scored_month - horizon_months
-    month = F.col("month")
-    training = month.between(last_trained - training_months + 1, last_trained)
+    month, scored_month = F.col("month"), last_closed_month(as_of)
+    training = month <= scored_month - horizon_months
     examples = customer_months(balances, withdrawals, as_of, horizon_months)
     examples = materialize(examples.where(training | (month == scored_month)), "examples")
     model = fit(examples.where(training))
