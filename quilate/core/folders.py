@@ -42,6 +42,12 @@ class Location:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder, relative to it, that match a glob pattern."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+        entries = self._file_system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+        return sorted(entry.getPath().toString().removeprefix(f"{self}/") for entry in entries)
+
 
 def require_path(spark: SparkSession, path: str) -> str:
     """The path of an input, which must exist."""
@@ -97,6 +103,10 @@ class NumberedFolders:
         matches = (re.fullmatch(rf"{self._key}=(\d+)", name) for name in names)
         return sorted(int(match[1]) for match in matches if match)
 
+    def has(self, number: int) -> bool:
+        """Whether a folder of this number is finished."""
+        return Location(self._spark, self.folder(number)).exists()
+
     def next_number(self) -> int:
         """One more than the greatest number in use."""
         return max(self.numbers(), default=0) + 1
@@ -119,3 +129,9 @@ class NumberedFolders:
 def attachment(folder: str, name: str) -> str:
     """Where a side table lies inside a folder, hidden from readers of the folder itself."""
     return f"{folder}/_attached/{name}"
+
+
+def write_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, whose presence records that something was done."""
+    place = Location(spark, path)
+    place._file_system.mkdirs(place._path)

@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else until this process does.
     """
-    folder = OwnFolder(spark, _shared_root(spark), f"quilate-{label}")
+    folder = OwnFolder(spark, shared_root(spark), f"quilate-{label}")
     _clean_up_later.get()(_delete_if_possible, folder)
     return folder
 
@@ -77,12 +77,13 @@ def materialize_if_large(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilate.core.folders import Location, NumberedFolders, attachment
+from quilate.core.folders import Location, NumberedFolders, attachment, write_mark
 from quilate.core.scratch import materialize
 from quilate.core.skew import skew_safe_join
 from quilate.errors import ConfigurationError
@@ -58,21 +58,32 @@ class DeliveryTable:
         self._add(added, new, _ADDED)
         return added
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch, unless an earlier attempt at it already has.
+
+        A stream may spread a delivery over many batches. :meth:`append` takes it for stored.
+        """
+        mark = f"batch-{batch_id}"
+        if not self._loads_with(mark):
+            self._add(rows, rows.select(DELIVERY).distinct(), _ADDED, mark)
+
     def revise_dates(self, rows: DataFrame) -> None:
         """Let the rows supersede all that is stored for their dates. No delivery is added."""
         known = self.deliveries()
         self._add(_matching(rows, known, DELIVERY), known, _REVISED)
 
-    def _add(self, rows: DataFrame, deliveries: DataFrame, listed_as: str) -> None:
+    def _add(self, rows: DataFrame, deliveries: DataFrame, listed_as: str, *marks: str) -> None:
         load = self._loads.next_number()
         with self._loads.adding(load) as draft:
             dated = gather_partitions(rows.select(column_names(self._schema)), DATE)
             dated.write.parquet(draft, partitionBy=DATE)
             deliveries.withColumn("load", F.lit(load)).write.parquet(attachment(draft, listed_as))
+            for mark in marks:
+                write_mark(self._spark, attachment(draft, mark))
 
-    def _loads_with(self, listing: str) -> list[int]:
-        lists = {n: attachment(self._loads.folder(n), listing) for n in self._loads.numbers()}
-        return [load for load, path in lists.items() if Location(self._spark, path).exists()]
+    def _loads_with(self, name: str) -> list[int]:
+        found = Location(self._spark, self.path).find(attachment("load=*", name))
+        return sorted(int(path.partition("/")[0].removeprefix("load=")) for path in found)
 
     def _read_loads(self, added: list[int]) -> DataFrame:
         revisions = self._loads_with(_REVISED)

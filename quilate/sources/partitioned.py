@@ -28,13 +28,9 @@ class PartitionedTable:
 
     def folders(self) -> list[str]:
         """The current folder of every partition."""
-        newest = {
-            name: f"{version}/{name}"
-            for version in map(self._versions.folder, self._versions.numbers())
-            for name in Location(self._spark, version).child_names()
-            if name.startswith(f"{self._column}=")
-        }
-        return list(newest.values())
+        found = Location(self._spark, self._path).find(f"version=*/{self._column}=*")
+        found.sort(key=lambda path: int(path.partition("/")[0].removeprefix("version=")))
+        return list({path.partition("/")[2]: f"{self._path}/{path}" for path in found}.values())
 
     def read(self) -> DataFrame:
         """The current rows of all partitions."""

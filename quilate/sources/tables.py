@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas. No schema is ever inferred."""
+"""The input tables and their declared schemas."""
 
 from __future__ import annotations
 
@@ -61,6 +61,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(require_path(spark, path))
 
 
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder with the columns and types of its files, so as to check them."""
+    return spark.read.option("mergeSchema", True).parquet(require_path(spark, path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
