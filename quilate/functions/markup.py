@@ -1,9 +1,10 @@
 """Finding and respelling the tags of an HTML page with Spark's regular expressions.
 
 The patterns consume a page token by token from its start, so nothing inside a comment, a script,
-a style sheet or an attribute value is mistaken for a tag. A tag that never ends is text, while
-a comment that never ends takes the rest of the page with it. Every repetition is possessive, which
-keeps matching linear and off the call stack however long the page is.
+a style sheet or an attribute value is mistaken for a tag. A ``<`` that starts no complete tag is
+text, and reading goes on at the next character, while a comment that never ends takes the rest of
+the page with it. Every repetition is possessive, which keeps matching off the call stack however
+long the page is.
 """
 
 from __future__ import annotations
@@ -27,7 +28,17 @@ _ATTRIBUTES = rf"(?:[{_SPACE}]++|/(?!>)|{_ATTRIBUTE})*+"
 _TEXT = r"[^<]++"
 _TAG = rf"{_TAG_OPENING}{_ATTRIBUTES}/?>"
 _IMG_TAG = rf"<(?i:img){_NAME_END}{_ATTRIBUTES}/?>"
-_UNFINISHED_TAG = rf"{_TAG_OPENING}{_ATTRIBUTES}"
+
+# A tag that opens among the bare names of an unfinished one reads on in step with it, and is
+# unfinished too. Passing over those changes no result, but spares reading to the end for each.
+_IN_STEP = r"<(?![!?/])"
+_BARE_NAME = rf"(?:[^{_SPACE}/<>=]|{_IN_STEP})++(?![^{_SPACE}/])(?!{_EQUALS})"
+_TAGLESS_VALUE = rf"""(?:"[^"<]*+"|'[^'<]*+'|(?!["'])[^{_SPACE}<>]*+(?!<))"""
+_UNFINISHED_TAG = (
+    rf"</?[A-Za-z][^>]*+\z|</?[A-Za-z](?:[^{_SPACE}/<>]|{_IN_STEP})*+"
+    rf"(?:[{_SPACE}/]++|{_BARE_NAME}|[^{_SPACE}/<>=]++{_EQUALS}{_TAGLESS_VALUE})*+"
+)
+
 _COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)"
 _DECLARATION = r"<[!?][^>]*+>?"
 _TAG_WITH_RAW_TEXT = "|".join(
@@ -91,6 +102,11 @@ def without_source(tag: Column, attributes: Column | str) -> Column:
     return spell_tag(tag, emptied)
 
 
+def count_blank_sources(blank_tag: Column | str) -> Column:
+    """How many times :func:`with_source` puts the URI into a tag."""
+    return F.regexp_count(blank_tag, F.lit(' src=""'))
+
+
 def with_source(blank_tag: Column | str, uri: Column | str) -> Column:
     """Fill the empty sources with a URI that needs no escaping; the URI is never scanned."""
     return F.replace(blank_tag, F.lit(' src=""'), F.concat(F.lit(' src="'), uri, F.lit('"')))
