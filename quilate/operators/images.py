@@ -1,7 +1,8 @@
 """Embedding the images that pages point to, by joining their tags to a table of files.
 
-Only the tags travel to the images. The rewritten tags then travel back to their page, so a page's
-body is shuffled at most once. Any file in the table can be embedded, and nothing outside it.
+Tags are judged against the files' paths and sizes alone. An image's bytes then travel once to each
+page that embeds it, always by shuffle, and are encoded there. Any file in the table can be
+embedded, and nothing outside it. The table may flag paths as ``refused``.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quilate.core.parallel import spread_if_small
 from quilate.core.rows import compute_once
-from quilate.core.scratch import is_small, materialize, materialize_if_large
-from quilate.core.skew import skew_safe_join
+from quilate.core.scratch import materialize, materialize_if_large
+from quilate.core.skew import salted_join, skew_safe_join
 from quilate.functions import markup
 from quilate.functions.media import base64_length, data_uri, media_type
 from quilate.functions.paths import classify_src, is_page, resolve_path, src_path
@@ -25,10 +26,14 @@ WRITE_KEY = "(file write)"
 NO_SRC = "Image tag has no src attribute"
 REMOTE = "Remote URLs cannot be inlined"
 NOT_FOUND = "File not found: "
+REFUSED = "Outside the folders that images may come from: "
 UNREADABLE_IMAGE = "Encoding failed: no content"
 UNREADABLE_PAGE = "Could not read HTML file: no content"
 NOT_WRITTEN = "Could not write output: "
 
+# A rewritten page is one value in one task's memory, several times over while it is put together.
+MAX_PAGE_BYTES = 256 << 20
+
 REF_COLUMNS = ("path", "pos", "src", "src_class", "resolved_path")
 OUTCOME_FIELDS = ("pos", "src", "status", "reason")
 REWRITTEN_PAGES = (
@@ -67,8 +72,15 @@ def asset_data_uris(files: DataFrame) -> DataFrame:
     )
 
 
-def _judge(refs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Join the tags to ``(resolved_path, readable, ...)`` and add a status and a reason."""
+def _judge(refs: DataFrame, files: DataFrame) -> DataFrame:
+    """Give each tag a status, a reason, and the ``size_bytes`` of its file if that is readable."""
+    refused = "refused" if "refused" in files.columns else "false AS refused"
+    targets = files.selectExpr(
+        "path AS resolved_path",
+        "content IS NOT NULL AS readable",
+        "length(content) AS size_bytes",
+        refused,
+    )
     joined = skew_safe_join(refs, targets, ["resolved_path"], "left", spread_by=["path", "pos"])
     src_class, readable = F.col("src_class"), F.col("readable")
     is_empty, is_data = src_class == "empty", src_class == "data"
@@ -79,6 +91,7 @@ def _judge(refs: DataFrame, targets: DataFrame) -> DataFrame:
             "reason": F.when(is_data | readable, None)
             .when(is_empty, NO_SRC)
             .when(src_class == "remote", REMOTE)
+            .when(F.col("refused"), F.concat(F.lit(REFUSED), "resolved_path"))
             .when(readable.isNull(), F.concat(F.lit(NOT_FOUND), "resolved_path"))
             .otherwise(UNREADABLE_IMAGE),
         }
@@ -93,43 +106,75 @@ def page_failure(key: str, reason: Column) -> Column:
 
 def img_outcomes(pages: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each ``img`` tag can be inlined and why not, plus a row for each unreadable page."""
-    targets = files.selectExpr("path AS resolved_path", "content IS NOT NULL AS readable")
     refs = materialize_if_large(img_refs(pages).select(*REF_COLUMNS), "tags")
     unread = pages.where("content IS NULL").select(
         "path", F.inline(F.array(page_failure(READ_KEY, F.lit(UNREADABLE_PAGE))))
     )
-    return _judge(refs, targets).select("path", *OUTCOME_FIELDS).unionByName(unread)
+    return _judge(refs, files).select("path", *OUTCOME_FIELDS).unionByName(unread)
 
 
-def inline_images(pages: DataFrame, files: DataFrame) -> DataFrame:
+def inline_images(
+    pages: DataFrame, files: DataFrame, max_page_bytes: int = MAX_PAGE_BYTES
+) -> DataFrame:
     """Rewrite the pages with their local images embedded. Every other character stays.
 
     One row per page: ``path``, a free ``output_path``, the new ``html``, the numbers ``inlined``
-    and ``failed``, and the ``outcomes`` behind them. An unreadable page has no text and no name.
+    and ``failed``, and the ``outcomes`` behind them. A page that is unreadable, or whose images
+    would add more than ``max_page_bytes``, has that failure in place of a text and a name.
     """
     refs = materialize_if_large(img_refs(pages), "tags")
-    targets = _possible_targets(files, refs).select(
-        F.col("path").alias("resolved_path"),
-        F.isnotnull("content").alias("readable"),
-        data_uri(media_type("path"), "content").alias("uri"),
+    return rewrite_pages(pages, refs, files, output_paths(pages, files), max_page_bytes)
+
+
+def rewrite_pages(
+    pages: DataFrame,
+    refs: DataFrame,
+    files: DataFrame,
+    names: DataFrame,
+    max_page_bytes: int = MAX_PAGE_BYTES,
+) -> DataFrame:
+    """:func:`inline_images` from the pages' :func:`img_refs` and their output ``names``."""
+    image = F.struct(
+        F.struct(*OUTCOME_FIELDS).alias("outcome"),
+        F.expr("if(readable, blank_tag, tag) AS tag"),
+        F.expr("if(readable, resolved_path, NULL) AS file"),
+    )
+    added = base64_length(F.col("size_bytes")) * markup.count_blank_sources("blank_tag")
+    judged = _judge(refs, files)
+    per_page = judged.groupBy("path").agg(
+        F.sort_array(F.collect_list(image)).alias("images"), F.sum(added).alias("added_bytes")
+    )
+    per_page, too_large = materialize(per_page, "images"), F.col("added_bytes") > max_page_bytes
+    uses = per_page.where(~too_large).selectExpr(
+        "path", "explode(array_distinct(array_compact(images.file))) AS file"
     )
-    judged = _judge(refs, targets)
-    tag = F.coalesce(markup.with_source("blank_tag", "uri"), "tag")
-    image = F.struct(F.struct(*OUTCOME_FIELDS).alias("outcome"), tag.alias("tag"))
-    per_page = judged.groupBy("path").agg(F.sort_array(F.collect_list(image)).alias("images"))
+    readable = files.where("content IS NOT NULL").selectExpr("path AS file", "content")
+    contents = (
+        salted_join(uses, _possible_targets(readable, uses), ["file"], "inner", spread_by=["path"])
+        .groupBy("path")
+        .agg(F.expr("map_from_entries(collect_list(struct(file, content))) AS contents"))
+    )
+
+    def filled(image: Column) -> Column:
+        uri = data_uri(media_type(image["file"]), F.try_element_at("contents", image["file"]))
+        return F.coalesce(markup.with_source(image["tag"], uri), image["tag"])
 
     html = F.col("html")
-    outcomes = F.when(html.isNull(), F.array(page_failure(READ_KEY, F.lit(UNREADABLE_PAGE))))
-    rewritten = F.when(F.isnotnull("images"), markup.replace_img_tags(html, "images.tag"))
+    overflow = F.format_string(f"{NOT_WRITTEN}its images would add %d bytes", "added_bytes")
+    failure = F.when(html.isNull(), F.array(page_failure(READ_KEY, F.lit(UNREADABLE_PAGE)))).when(
+        too_large, F.array(page_failure(WRITE_KEY, overflow))
+    )
+    rewritten = markup.replace_img_tags(html, F.transform("images", filled))
     return (
         decode_pages(pages)
-        .join(per_page, "path", "left")
-        .join(output_paths(pages, files), "path", "left")
-        .withColumn("outcomes", F.coalesce(outcomes, "images.outcome", F.array()))
+        .join(per_page.hint("merge"), "path", "left")
+        .join(names.hint("merge"), "path", "left")
+        .join(contents.hint("merge"), "path", "left")
+        .withColumn("outcomes", F.coalesce(failure, "images.outcome", F.array()))
         .select(
             "path",
-            F.when(html.isNotNull(), F.col("output_path")).alias("output_path"),
-            rewritten.otherwise(html).alias("html"),
+            F.when(failure.isNull(), F.col("output_path")).alias("output_path"),
+            F.when(F.isnotnull("contents"), rewritten).when(failure.isNull(), html).alias("html"),
             count_outcomes("success").alias("inlined"),
             count_outcomes("fail").alias("failed"),
             "outcomes",
@@ -142,16 +187,10 @@ def count_outcomes(status: str) -> Column:
     return F.size(F.filter("outcomes", lambda outcome: outcome["status"] == status)).cast("long")
 
 
-def _possible_targets(files: DataFrame, refs: DataFrame) -> DataFrame:
-    """Leave out files that no tag points to, as far as that takes no shuffle of their bytes."""
-    if is_small(files):
-        return files
-    wanted = materialize(refs.selectExpr("resolved_path AS path").distinct(), "targets")
-    if is_small(wanted):
-        return files.join(wanted, "path", "left_semi")
-    page = is_page(F.col("path"))
-    wanted_pages = materialize(wanted.where(page), "targets")
-    return files.where(~page).unionByName(files.where(page).join(wanted_pages, "path", "left_semi"))
+def _possible_targets(files: DataFrame, uses: DataFrame) -> DataFrame:
+    """Keep the pages' own bytes out of the shuffle, unless some tag embeds a page."""
+    page = is_page(F.col("file"))
+    return files.where(~page) if uses.where(page).isEmpty() else files
 
 
 def asset_usage(refs: DataFrame, files: DataFrame) -> DataFrame:

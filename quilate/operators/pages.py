@@ -73,8 +73,13 @@ def normalize_pages(decoded: DataFrame) -> DataFrame:
 
 def output_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
     """For each page, the first output name that no file has; null when all are taken."""
+    return first_free_names(pages, taken_names(files))
+
+
+def taken_names(files: DataFrame) -> DataFrame:
+    """For each ``path`` whose copies are among the files, the numbers that they have ``taken``."""
     number = F.regexp_extract("path", _OUTPUT_NAME, 1)
-    taken = (
+    return (
         files.where(F.col("path").rlike(_OUTPUT_NAME))
         .select(
             F.regexp_replace("path", _OUTPUT_NAME, "$2").alias("path"),
@@ -84,6 +89,10 @@ def output_paths(pages: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.collect_set("number").alias("taken"))
     )
+
+
+def first_free_names(pages: DataFrame, taken: DataFrame) -> DataFrame:
+    """:func:`output_paths` from the :func:`taken_names`."""
     free = F.expr("if(taken IS NULL, 1, array_except(sequence(1, size(taken) + 1), taken)[0])")
     suffix = F.when(free == 1, OUTPUT_SUFFIX).when(
         free <= MAX_OUTPUT_NUMBER, F.concat(F.lit(f"{OUTPUT_SUFFIX}_"), free)

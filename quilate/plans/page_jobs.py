@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import posixpath
 from collections.abc import Sequence
@@ -10,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilate.core.folders import Location
+from quilate.core.folders import Location, NumberedFolders, write_mark
 from quilate.core.rows import union_all
-from quilate.core.scratch import materialize
-from quilate.errors import MissingInputError
+from quilate.core.scratch import materialize, shared_root
+from quilate.errors import ConfigurationError, MissingInputError
 from quilate.operators import images, page_reports
 from quilate.operators.pages import files_under, find_pages, request_problems
 from quilate.sources.file_tree import create_files, list_entries, list_files, path_table, read_files
@@ -22,6 +23,9 @@ from quilate.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# The marks in a work folder: whose batch it holds, and that all its pages have been tried.
+_CLAIM, _FINISHED = "_requests-", "_finished"
+
 
 @dataclass(frozen=True)
 class InliningReport:
@@ -48,21 +52,24 @@ def read_site(
     """The table of files that inlining the requested files and folders needs.
 
     A page can embed what lies under a requested folder, under the folder of a requested file or
-    under one of the ``asset_folders``, and nothing else. Only the requested pages and their images
-    are read. The files beside them are there by name alone, so that no output takes their name.
+    under one of the ``asset_folders``. Any other path is flagged as ``refused`` without a look at
+    it. Only the requested pages and their images are read. The files beside them are there by name
+    alone, so that no output takes their name.
     """
     places = {path: Location(spark, root.rstrip("/") + path) for path in requests}
     parents = [posixpath.dirname(path) for path, place in places.items() if place.is_file()]
     requested = list_files(path_table(spark, requests), root)
     pages = materialize(read_files(find_pages(requested), root), "pages")
 
-    targets = images.img_refs(pages).selectExpr("resolved_path AS path").distinct()
-    wanted = materialize(files_under(targets, [*requests, *parents, *asset_folders]), "targets")
+    targets = images.img_refs(pages).selectExpr("resolved_path AS path").dropna().distinct()
+    targets = materialize(targets, "targets")
+    wanted = files_under(targets, [*requests, *parents, *asset_folders])
+    refused = targets.subtract(wanted).withColumn("refused", F.lit(True))
     entries = list_entries(wanted.union(path_table(spark, parents)), root)
     existing = requested.union(entries.where("NOT is_folder").select("path")).distinct()
     others = existing.join(pages, "path", "left_anti")
     assets = materialize(read_files(others.join(wanted, "path", "left_semi"), root), "assets")
-    return union_all([pages, assets, others.join(wanted, "path", "left_anti")])
+    return union_all([pages, assets, others.join(wanted, "path", "left_anti"), refused])
 
 
 def save_report(report: DataFrame, path: str) -> str:
@@ -70,30 +77,45 @@ def save_report(report: DataFrame, path: str) -> str:
     return write_version(page_reports.report_document(report), path, "json")
 
 
+def open_work_dir(spark: SparkSession, output_root: str, requests: Sequence[str]) -> str:
+    """A shared ``work_dir`` for these requests: that of their unfinished batch, or a new one."""
+    name = f"quilate-inlining-{_batch_id(spark, output_root, requests)}"
+    batches = NumberedFolders(spark, f"{shared_root(spark)}/{name}", "batch")
+    last = max(batches.numbers(), default=1)
+    finished = Location(spark, f"{batches.folder(last)}/{_FINISHED}").exists()
+    return batches.folder(last + 1 if finished else last)
+
+
 def inline_pages(
     files: DataFrame,
     output_root: str,
     work_dir: str,
     requests: Sequence[str] | None = None,
     report_path: str | None = None,
+    max_page_bytes: int = images.MAX_PAGE_BYTES,
 ) -> InliningReport:
     """The whole job, over the requested files and folders of a ``(path, content)`` table.
 
-    Each page's copy is written to its output path under ``output_root``. A page that can't be read
-    or written is reported and stops nothing; broken markup is passed through as text.
+    Each page's copy is written to its output path under ``output_root``. A page that is too large
+    or can't be read or written is reported and stops nothing; broken markup is passed on as text.
 
     Names and texts are fixed in ``work_dir`` before any file is written. A restart with the same
-    ``work_dir`` finishes that batch instead of taking its own first outputs for taken names; a new
-    batch needs a new ``work_dir``.
+    ``work_dir`` finishes that batch instead of taking its own first outputs for taken names. Other
+    requests, or another ``output_root``, are refused there.
     """
-    batch = VersionedTable(files.sparkSession, work_dir, images.REWRITTEN_PAGES)
+    spark = files.sparkSession
+    batch = VersionedTable(spark, work_dir, images.REWRITTEN_PAGES)
+    claim = f"{_CLAIM}{_batch_id(spark, output_root, requests)}"
+    if set(Location(spark, work_dir).find(f"{_CLAIM}*")) - {claim}:
+        raise ConfigurationError(f"{work_dir} holds the batch of other requests or outputs")
     if batch.versions():
         log.info("resuming the batch in %s", work_dir)
     else:
         selected = requested_pages(files, requests)
         if selected.isEmpty():
             raise MissingInputError("no HTML file was found in the requested paths")
-        batch.publish(images.inline_images(selected, files))
+        write_mark(spark, f"{work_dir}/{claim}")
+        batch.publish(images.inline_images(selected, files, max_page_bytes))
     pages = batch.read()
 
     attempts = _write_pages(pages, output_root)
@@ -105,10 +127,16 @@ def inline_pages(
     if report_path:
         report_folder = save_report(page_reports.inline_report(outcomes), report_path)
     found, written = pages.count(), attempts.where("error IS NULL").count()
+    write_mark(spark, f"{work_dir}/{_FINISHED}")
     log.info("wrote %d of %d pages", written, found)
     return InliningReport(pages.drop("outcomes"), outcomes, found, written, report_folder)
 
 
+def _batch_id(spark: SparkSession, output_root: str, requests: Sequence[str] | None) -> str:
+    described = [Location(spark, output_root).uri, *sorted(set(requests or ["/"]))]
+    return hashlib.sha256("\0".join(described).encode()).hexdigest()[:32]
+
+
 def _write_pages(pages: DataFrame, output_root: str) -> DataFrame:
     """Write the readable pages, giving each page's ``path`` and its ``error``, if any."""
     copies = pages.where("output_path IS NOT NULL").selectExpr(

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from quilate.errors import MissingInputError
+from quilate.errors import ConfigurationError, MissingInputError
 from quilate.operators.images import inline_images
 from quilate.operators.pages import find_pages, output_paths
 from quilate.plans.page_jobs import inline_pages, read_site
@@ -15,7 +15,7 @@ from quilate.queries.streams import stream_inline_images
 from quilate.sources.tables import FILES
 from tests import plain_inliner
 from tests.plain_inliner import PlainPage, is_page
-from tests.support import bag, stored_rows, table, tuples
+from tests.support import bag, physical_plan, stored_rows, table, tuples
 
 
 class Site:
@@ -167,7 +167,7 @@ def test_the_job_writes_copies_beside_the_originals_once(spark, folder, tmp_path
         "success": ["img/año.png"],
         "fail": {
             "gone.png": "File not found: /site/gone.png",
-            "../private.key": "File not found: /private.key",
+            "../private.key": "Outside the folders that images may come from: /private.key",
         },
     }
 
@@ -195,3 +195,31 @@ def test_read_and_write_errors_are_reported_and_stop_nothing(spark, tmp_path):
 def test_finding_no_page_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         inline_pages(table(spark, FILES, [("/a.png", b"")]), str(tmp_path), f"{tmp_path}/work")
+
+
+def test_an_oversized_page_is_reported_and_a_work_dir_serves_one_batch(spark, tmp_path):
+    files = [("/big.html", b"<img src=a.gif src=a.gif>" * 2), ("/small.html", b"<img src=a.gif>")]
+    files = table(spark, FILES, [*files, ("/a.gif", b"dot")])
+    folders = f"{tmp_path}/out", f"{tmp_path}/work"
+    report = inline_pages(files, *folders, max_page_bytes=15)
+
+    assert (report.found, report.written) == (2, 1)
+    assert list(contents_of(tmp_path / "out")) == ["small_ok.html"]
+    reason = "Could not write output: its images would add 16 bytes"
+    failures = report.outcomes.where("status = 'fail'").select("path", "src", "reason")
+    assert tuples(failures) == [("/big.html", "(file write)", reason)]
+    with pytest.raises(ConfigurationError):
+        inline_pages(files, *folders, requests=["/small.html"])
+
+
+def test_image_bytes_are_never_broadcast_however_well_they_compress(spark, tmp_path):
+    sites = spark.range(300).selectExpr(
+        """stack(2, '/' || id || '/a.html', binary('<img src=logo.png><img src=logo.png>'),
+                    '/' || id || '/logo.png', binary(repeat('x', 60000))) AS (path, content)"""
+    )
+    sites.write.parquet(str(tmp_path / "files"))
+    files = spark.read.parquet(str(tmp_path / "files"))
+    sizes = inline_images(find_pages(files), files).selectExpr("length(html) > 160000", "inlined")
+
+    assert bag(sizes.collect()) == {(True, 2): 300}
+    assert "Broadcast" not in physical_plan(sizes)
