@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from importlib.resources import files
 from pathlib import Path
 
@@ -111,8 +111,10 @@ class DataContract:
     rules: list[Rule]
     personal_fields: list[str]
     current_rows: str = "true"
+    upstream_tables: list[str] = field(default_factory=list)
 
     def __post_init__(self) -> None:
+        _require(isinstance(self.upstream_tables, list), "upstream_tables must be a list")
         named = {*self.personal_fields, *(rule.column for rule in self.rules)}
         named.update(name for rule in self.rules_of(UniqueRule) for name in rule.unique)
         _require(bool(self.columns), "no column is declared")
@@ -126,6 +128,11 @@ class DataContract:
         """The rules of these kinds, in the order of the file."""
         return [rule for rule in self.rules if isinstance(rule, kinds)]
 
+    def is_checked_per(self, column: str) -> bool:
+        """Whether every error rule can be checked on the rows of each value of a column alone."""
+        spanning = (r for r in self.rules_of(UniqueRule, ShareRule) if r.severity == "error")
+        return all(isinstance(rule, UniqueRule) and column in rule.unique for rule in spanning)
+
 
 def load_contract(path: str | Path | None = None) -> DataContract:
     """Read and check a contract; without a path, that of the Gold phone table."""

@@ -2,60 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quilate.core.parallel import run_together
+from quilate.core.rows import union_all
 from quilate.core.scratch import materialize, materialize_counting
 from quilate.core.skew import skew_safe_join
 
-_NODE = ["direction", "table_name"]
-
-# Hop counts are 32-bit, so shortcuts stop doubling before their length could overflow.
-_MAX_DOUBLINGS = 29
+# A scope is one of several graphs that are searched together.
+_NODE = ["scope", "table_name"]
+_SHORTCUTS_PER_TABLE = 3
 
 
 def lineage_impact(logs: DataFrame, table: str) -> DataFrame:
-    """Every table upstream or downstream of one table, with the fewest ``hops`` to it.
+    """Every table upstream or downstream of one table, with the fewest ``hops`` to it."""
+    links = _edges(logs).selectExpr(
+        "stack(2, 'downstream', up, down, 'upstream', down, up) AS (scope, table_name, next)"
+    )
+    return _fewest_hops(links, table).withColumnRenamed("scope", "direction")
+
 
-    Each step extends the known distances along all links, in both directions at once, until none
-    gets shorter. Beside the links, every table has one shortcut from an ancestor, which doubles in
-    length at each step. A chain of a thousand derived tables so takes ten steps, not a thousand.
+def check_declared_lineage(logs: DataFrame, table: str, declared: Sequence[str]) -> DataFrame:
+    """For each run that wrote a table, how the tables that fed it agree with the declared ones.
+
+    A declared table is ``confirmed`` if the run's own edges lead from it to the table, or else
+    ``missing``. Any other feeder is ``indirect`` if all its paths pass through a declared table, or
+    else ``undeclared``. A run conforms if nothing is missing or undeclared.
     """
-    links = materialize(_links(logs), "links")
-    shortcuts = links.groupBy("direction", "next", "length").agg(
-        F.min("table_name").alias("table_name")
+    name, names = F.col("table_name"), F.lit(list(declared)).cast("array<string>")
+    bypassing = F.when(F.array_contains(names, F.col("down")), F.lit([False]))
+    links = (
+        _edges(logs, "run_id")
+        .withColumn("bypass", F.explode(bypassing.otherwise(F.lit([False, True]))))
+        .selectExpr("struct(run_id, bypass) AS scope", "down AS table_name", "up AS next")
     )
-    reached = links.where(F.col("table_name") == table).selectExpr(
-        "direction", "next AS table_name", "length AS hops"
+    reached = _fewest_hops(links, table).select("scope.*", name, "hops")
+    writers = logs.where(F.col("downstream_table") == table).select("run_id").distinct()
+    expected = writers.withColumn("table_name", F.explode(names)).where(name != table)
+    finding = (
+        F.when(F.min("hops").isNull(), "missing")
+        .when(F.array_contains(names, name), "confirmed")
+        .when(F.bool_or("bypass"), "undeclared")
+        .otherwise("indirect")
     )
-    for step in count():
-        doubled = _doubled(shortcuts) if step < _MAX_DOUBLINGS else shortcuts
-        (reached, improved), shortcuts = run_together(
-            logs.sparkSession,
-            partial(materialize_counting, _extended(reached, links.unionByName(shortcuts)), "new"),
-            partial(materialize, doubled, "shortcuts"),
-        )
-        if not improved:
-            return reached.where(F.col("table_name") != table).drop("new")
+    per_table = union_all([reached, expected]).groupBy("run_id", name)
+    findings = materialize(per_table.agg(F.min("hops").alias("hops"), finding.alias("finding")))
+    conforms = F.expr("bool_and(finding IN ('confirmed', 'indirect')) AS run_conforms")
+    runs = findings.groupBy("run_id").agg(conforms)
+    return skew_safe_join(findings, runs, ["run_id"], "inner", spread_by=["table_name"])
+
+
+def _edges(logs: DataFrame, *per: str) -> DataFrame:
+    edges = logs.selectExpr(*per, "upstream_table AS up", "downstream_table AS down")
+    return edges.where("up <> down").distinct()
+
 
+def _fewest_hops(links: DataFrame, start: str) -> DataFrame:
+    """``(scope, table_name, hops)`` of the tables that links ``(scope, table_name, next)`` lead to.
 
-def _links(logs: DataFrame) -> DataFrame:
-    """Each distinct edge once in each direction, from ``table_name`` to ``next``."""
-    edges = logs.selectExpr("upstream_table AS up", "downstream_table AS down").where("up <> down")
-    return edges.distinct().selectExpr(
-        "stack(2, 'downstream', up, down, 'upstream', down, up) AS (direction, table_name, next)",
-        "1 AS length",
+    Each step follows the links of the tables whose distance has just improved, until none does.
+    Beside the links, every table has a few shortcuts from its ancestors, which double in length at
+    each step and then start over. A chain of a thousand tables so takes tens of steps. A shortcut
+    stands for a real path, so the choice of shortcuts never changes a distance.
+    """
+    links = materialize(links.withColumn("length", F.lit(1).cast("long")), "links")
+    levels, shortcuts = max(links.count().bit_length(), 1), [_first_shortcuts(links)]
+    reached = links.where(F.col("table_name") == start).selectExpr(
+        "scope", "next AS table_name", "length AS hops", "true AS new"
     )
+    for step in count():
+        ways = links.unionByName(shortcuts[step % levels].drop("rank"))
+        actions = [partial(materialize_counting, _extended(reached, ways), "new")]
+        if len(shortcuts) < levels:
+            actions.append(partial(materialize, _doubled(shortcuts[-1]), "shortcuts"))
+        (reached, improved), *longer = run_together(links.sparkSession, *actions)
+        if not improved:
+            others = reached.where(F.col("table_name") != start)
+            return others.selectExpr(*_NODE, "int(hops) AS hops")
+        shortcuts += longer
 
 
-def _extended(reached: DataFrame, links: DataFrame) -> DataFrame:
-    """The distances after one more link; ``new`` marks those that were found or shortened."""
-    followed = skew_safe_join(links, reached, _NODE, "inner", spread_by=["next"])
-    offers = followed.selectExpr("direction", "next", "hops + length", "NULL")
+def _extended(reached: DataFrame, ways: DataFrame) -> DataFrame:
+    """The distances after one more step; ``new`` marks those that were found or shortened."""
+    followed = skew_safe_join(ways, reached.where("new"), _NODE, "inner", spread_by=["next"])
+    offers = followed.selectExpr("scope", "next", "hops + length", "NULL")
     return (
         reached.selectExpr(*_NODE, "hops", "hops AS known")
         .union(offers)
@@ -64,8 +99,25 @@ def _extended(reached: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _first_shortcuts(links: DataFrame) -> DataFrame:
+    """The links likeliest to lie on a chain. A side input has no parent, or feeds many tables."""
+    ends = links.selectExpr("scope", "stack(2, table_name, true, next, false) AS (table_name, out)")
+    rank = F.expr("struct(bool_and(out) AS is_source, count_if(out) AS children) AS rank")
+    ranked = skew_safe_join(links, ends.groupBy(_NODE).agg(rank), _NODE, "inner", ["next"])
+    return materialize(_best_few(ranked), "shortcuts")
+
+
 def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Let each shortcut start where the shortcut into its own start does."""
-    earlier = shortcuts.selectExpr("direction", "table_name AS origin", "next AS table_name")
-    chained = skew_safe_join(shortcuts, earlier, _NODE, "inner", spread_by=["next"])
-    return chained.selectExpr("direction", "origin AS table_name", "next", "length * 2 AS length")
+    """Let each shortcut start where those into its own start do. Dead ends drop out."""
+    earlier = shortcuts.selectExpr("scope", "table_name AS origin", "next AS table_name", "rank")
+    chained = skew_safe_join(shortcuts.drop("rank"), earlier, _NODE, "inner", spread_by=["next"])
+    longer = chained.selectExpr(
+        "scope", "origin AS table_name", "next", "length * 2 AS length", "rank"
+    )
+    return _best_few(longer)
+
+
+def _best_few(shortcuts: DataFrame) -> DataFrame:
+    into_table = Window.partitionBy("scope", "next").orderBy("rank", "table_name")
+    placed = shortcuts.withColumn("place", F.dense_rank().over(into_table))
+    return placed.where(F.col("place") <= _SHORTCUTS_PER_TABLE).drop("place").distinct()

@@ -37,3 +37,18 @@ def test_a_long_chain_takes_few_steps_and_yields_to_a_bypass(spark, monkeypatch)
     along_chain = [(f"t{n}", n if n < 20 else n - 11) for n in range(1, 2000)]
     assert bag(impact) == bag(along_chain + [(f"z{n}", n) for n in range(1, 9)])
     assert len(steps) < 40
+
+
+def test_side_inputs_and_outputs_do_not_slow_a_chain(spark, monkeypatch):
+    steps, extended = [], lineage._extended
+    monkeypatch.setattr(lineage, "_extended", lambda *given: steps.append(1) or extended(*given))
+    chain, dimensions = [f"t{n}" for n in range(500)], [f"dim{n}" for n in range(5)]
+    edges = [*pairwise(chain), *(("raw", dimension) for dimension in dimensions)]
+    edges += [(side, name) for name in chain for side in (*dimensions, f"input of {name}")]
+    edges += [(name, "audit") for name in chain]
+
+    impact = lineage.lineage_impact(table(spark, LINEAGE, edges), "t200")
+
+    along_chain = impact.where("table_name LIKE 't%'").drop("direction")
+    assert bag(along_chain) == bag((f"t{n}", abs(n - 200)) for n in range(500) if n != 200)
+    assert len(steps) < 40
