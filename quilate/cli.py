@@ -10,18 +10,23 @@ import logging
 import os
 import posixpath
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quilate.config.contract import load_contract
 from quilate.config.thresholds import load_thresholds
 from quilate.core.folders import require_path
-from quilate.core.scratch import scratch_path
-from quilate.errors import ConfigurationError, ContractViolationError, QuilateError
+from quilate.errors import (
+    ConfigurationError,
+    ContractViolationError,
+    MissingInputError,
+    QuilateError,
+)
 from quilate.functions.dates import as_date
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import to_bronze, validate_records
-from quilate.plans import contract_jobs, page_jobs, quality_jobs, retention
+from quilate.plans import contract_jobs, gold_jobs, page_jobs, quality_jobs, retention
 from quilate.plans.month_close import MonthlyStreaks
 from quilate.plans.phone_lake import PhoneLake
 from quilate.plans.streak_jobs import StreakStore
@@ -30,7 +35,7 @@ from quilate.sources import tables
 from quilate.sources.tables import read_parquet
 from quilate.sources.workbooks import read_workbook_files
 from quilate.streaming.jobs import arriving_files
-from quilate.streaming.phones import IngestStream
+from quilate.streaming.phones import IngestStream, TrustedPhoneStream
 
 log = logging.getLogger(__name__)
 
@@ -72,15 +77,16 @@ def _close_month(spark: SparkSession, args: Arguments) -> bool:
 
 def _inline(spark: SparkSession, args: Arguments) -> bool:
     """Write a copy of each HTML page with its local images embedded."""
-    start = os.getcwd() if args.root == "/" else "/"
+    root, start = (args.root, "/") if args.root else ("/", os.getcwd())
     requests, assets = (
         [posixpath.normpath(posixpath.join(start, path)) for path in paths]
-        for paths in (args.paths, args.assets)
+        for paths in (args.paths, ["/"] if args.root else args.assets)
     )
+    output_root = args.output_root or root
     report = page_jobs.inline_pages(
-        page_jobs.read_site(spark, requests, assets, args.root),
-        output_root=args.output_root or args.root,
-        work_dir=args.work_dir or scratch_path(spark, "inlining"),
+        page_jobs.read_site(spark, requests, assets, root),
+        output_root=output_root,
+        work_dir=args.work_dir or page_jobs.open_work_dir(spark, output_root, requests),
         requests=requests,
         report_path=args.report,
     )
@@ -97,14 +103,20 @@ def _phones(spark: SparkSession, args: Arguments) -> bool:
     gate = lake.build(
         _feeds(spark, args), _rules(spark, args), _customers(spark, args), thresholds, args.runs
     )
-    gate.orderBy("published", "run_id").show(truncate=False)
+    _print_all(gate.orderBy("published", "run_id"))
     return gate.where("NOT published").isEmpty()
 
 
 def _ingest_stream(spark: SparkSession, args: Arguments) -> bool:
-    """Ingest arriving Parquet files of phone records into Bronze and Silver."""
+    """Stream arriving phone records into Bronze and Silver and, given the customers, to Gold."""
     stream = arriving_files(spark, require_path(spark, args.inbox), tables.RAW_PHONES)
-    IngestStream(spark, args.out, _rules(spark, args)).start(stream, args.every).awaitTermination()
+    if args.customers:
+        gate = _customers(spark, args), load_thresholds(args.thresholds)
+        contract = load_contract(args.contract)
+        job = TrustedPhoneStream(spark, args.out, _rules(spark, args), *gate, contract)
+    else:
+        job = IngestStream(spark, args.out, _rules(spark, args))
+    job.start(stream, args.every).awaitTermination()
     return True
 
 
@@ -117,9 +129,19 @@ def _review_queue(spark: SparkSession, args: Arguments) -> bool:
 
 
 def _reprocess(spark: SparkSession, args: Arguments) -> bool:
-    """Bring Silver up to date from Bronze after the rules have changed."""
-    changed = _existing_lake(spark, args).reprocess(_rules(spark, args))
-    print(f"{changed.count()} records have a new verdict")
+    """Bring Silver and, given the customers, Gold up to date after the rules have changed."""
+    lake = PhoneLake(spark, require_path(spark, args.lake), load_contract(args.contract))
+    if args.customers:
+        gate = _customers(spark, args), load_thresholds(args.thresholds)
+        print(f"{lake.reprocess_gold(_rules(spark, args), *gate).count()} Gold versions changed")
+    else:
+        print(f"{lake.reprocess(_rules(spark, args)).count()} records have a new verdict")
+    return True
+
+
+def _lookup(spark: SparkSession, args: Arguments) -> bool:
+    """Print all phones of some customers."""
+    _print_all(gold_jobs.lookup_customers(_gold(spark, args), args.ids))
     return True
 
 
@@ -146,6 +168,8 @@ def _metrics(spark: SparkSession, args: Arguments) -> bool:
     measured = quality_jobs.measure_silver(
         lake.silver.read(), _rules(spark, args), _customers(spark, args), args.run
     )
+    if measured.kpis.isEmpty():
+        raise MissingInputError(f"{args.lake} holds no run")
     lake.quality.write_reports(measured, thresholds)
     return not lake.quality.add_metrics(measured, thresholds).failed
 
@@ -167,11 +191,26 @@ def _alerts(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def _watchdog(spark: SparkSession, args: Arguments) -> bool:
+    """Write alert payloads for long silences of Gold or a source; fails if one still lasts."""
+    lake, thresholds = _existing_lake(spark, args), load_thresholds(args.thresholds)
+    runs = lake.quality.run_log.read()
+    if args.job_runs:
+        runs = read_parquet(spark, args.job_runs, tables.JOB_RUNS)
+    now = args.now or datetime.now(timezone.utc)
+    store = quality_jobs.QualityStore(spark, args.out, args.dashboard_link)
+    raised = store.write_staleness_alerts(
+        runs, lake.bronze.read(), now.replace(tzinfo=now.tzinfo or timezone.utc), thresholds
+    )
+    lasting = raised.where("resumed_ts IS NULL").count()
+    print(f"{raised.count()} silences, of which {lasting} still last")
+    return not lasting
+
+
 def _validate(spark: SparkSession, args: Arguments) -> bool:
     """Check a table against its data contract; fails only on error rules."""
     contract = load_contract(args.contract)
-    as_stored = spark.read.parquet(require_path(spark, args.table))
-    outcome = contract_jobs.check_contract(as_stored, contract)
+    outcome = contract_jobs.check_contract(_gold(spark, args), contract)
     outcome.findings.show(len(contract.rules), truncate=False)
     return outcome.passed
 
@@ -189,6 +228,20 @@ def _existing_lake(spark: SparkSession, args: Arguments) -> PhoneLake:
     return PhoneLake(spark, require_path(spark, args.lake))
 
 
+def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
+    if bool(args.table) == bool(args.lake):
+        raise ConfigurationError("give either --table or --lake")
+    if args.lake:
+        return _existing_lake(spark, args).gold.read()
+    return tables.read_as_stored(spark, args.table)
+
+
+def _print_all(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _feeds(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     return [read_parquet(spark, path, tables.RAW_PHONES) for path in args.feeds]
 
@@ -210,24 +263,26 @@ _OPTIONS = {
     "dashboard-link": {"help": "the link that every alert carries"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "feeds": {"nargs": "+", "help": "Parquet tables of raw phone records"},
+    "ids": {"nargs": "+", "help": "customer ids"},
     "inbox": {"help": "folder where the files arrive"},
     "job-runs": {"help": "Parquet table of the scheduler's runs"},
     "lake": {"help": "folder that holds Bronze, Silver, Gold and the quality outputs"},
     "metrics": {"help": "Parquet table of the metric history"},
     "min-months": {"type": int, "help": "the shortest run that counts as a streak"},
+    "now": {"type": datetime.fromisoformat, "help": "the time of the check, in UTC by default"},
     "out": {"help": "folder for the job's tables and reports"},
     "output-root": {"help": "where the copies go, instead of beside their originals"},
     "paths": {"nargs": "+", "help": "HTML files, and folders to search at any depth"},
     "report": {"help": "folder for the JSON report of successes and failures"},
-    "root": {"default": "/", "help": "folder or URI that the paths lie under"},
+    "root": {"help": "folder or URI that the paths lie under; any image in it may be embedded"},
     "rules": {"help": "Parquet table of placeholder, whitelist, country and type rules"},
     "run": {"help": "a run id"},
     "runs": {"nargs": "+", "help": "the run ids to process, instead of all"},
-    "table": {"help": "Parquet table to check"},
+    "table": {"help": "Parquet table in the shape of Gold"},
     "thresholds": {"help": "JSON thresholds, instead of the standard ones"},
     "version": {"type": int, "help": "a version of Gold"},
     "withdrawals": {"help": "Parquet table of raw withdrawal rows"},
-    "work-dir": {"help": "folder for this batch's state; give it again to resume after a stop"},
+    "work-dir": {"help": "folder for this batch's state, instead of one in the shared folder"},
     "workbooks": {"nargs": "+", "help": "XLSX files, and folders to search at any depth"},
 }
 
@@ -237,14 +292,16 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], bool], str, str]]
     "close-month": (_close_month, "balances withdrawals as-of min-months out", ""),
     "inline": (_inline, "paths", "report assets root output-root work-dir"),
     "phones": (_phones, "lake feeds rules customers", "runs thresholds contract"),
-    "ingest-stream": (_ingest_stream, "inbox rules out", "every"),
+    "ingest-stream": (_ingest_stream, "inbox rules out", "every customers thresholds contract"),
     "review-queue": (_review_queue, "lake rules", "run"),
-    "reprocess": (_reprocess, "lake rules", ""),
+    "reprocess": (_reprocess, "lake rules", "customers thresholds contract"),
+    "lookup": (_lookup, "ids", "table lake"),
     "rollback": (_rollback, "lake version", ""),
     "expired": (_expired, "lake as-of", ""),
     "metrics": (_metrics, "lake rules customers", "run thresholds"),
     "alerts": (_alerts, "out", "metrics lake job-runs thresholds dashboard-link"),
-    "validate": (_validate, "table", "contract"),
+    "watchdog": (_watchdog, "lake out", "now job-runs thresholds dashboard-link"),
+    "validate": (_validate, "", "table lake contract"),
     "release-check": (_release_check, "feeds rules customers run", ""),
 }
 

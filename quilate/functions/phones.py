@@ -48,3 +48,8 @@ def mask_phones_in_text(text: Column | str) -> Column:
     """Star all but the last four digits wherever seven or more follow a plus sign."""
     first_digit, next_digit = r"(?<=\+)(?=\d{7})", r"\G(?<=\d)"
     return F.regexp_replace(text, rf"(?:{first_digit}|{next_digit})\d(?=\d{{4}})", "*")
+
+
+def mask_long_numbers(text: Column | str) -> Column:
+    """Star every run of seven or more digits, which may be a phone number however it was typed."""
+    return F.regexp_replace(text, r"\d(?:[ ().-]{0,3}+\d){6,}+", "*******")

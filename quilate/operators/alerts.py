@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quilate.config.thresholds import Thresholds
+from quilate.config.thresholds import Limits, Thresholds
+from quilate.core.rows import union_all
+from quilate.functions.dates import MICROS_PER_HOUR, elapsed, time_bucket
 from quilate.functions.phones import mask_phones_in_text
-from quilate.functions.states import ERROR, OK, state_name
+from quilate.functions.states import ERROR, OK, severity, state_name
 from quilate.operators.monitoring import by_metric, judged_readings, readings
 
 WARNING_CHANNELS = "chat"
@@ -28,7 +32,7 @@ def threshold_alerts(history: DataFrame, thresholds: Thresholds) -> DataFrame:
         F.col("metric_value").alias("current_value"),
         limit.cast("double").alias("threshold"),
         state_name(level).alias("severity"),
-        F.when(level == ERROR, ERROR_CHANNELS).otherwise(WARNING_CHANNELS).alias("channels"),
+        _channels(level),
     )
 
 
@@ -48,3 +52,43 @@ def failure_alerts(runs: DataFrame, history: DataFrame, min_valid_rate: float) -
             mask_phones_in_text("error_message").alias("error_message"),
         )
     )
+
+
+def staleness_alerts(
+    runs: DataFrame, bronze: DataFrame, now: datetime, limits: Limits
+) -> DataFrame:
+    """Every silence beyond the limits, of Gold or of a source, up to the one that lasts until now.
+
+    Gold is updated when a run ends in success, and a source whenever a record is taken in. Gold
+    that was never updated is an error without times. Updates are first reduced to slots too short
+    to hide a silence, so the calendar bounds each window.
+    """
+    gold = runs.where("succeeded").selectExpr("'gold' AS layer", "ended_ts AS ts")
+    sources = bronze.selectExpr("'bronze' AS layer", "source_system", "ingestion_ts AS ts")
+    updates = union_all([gold, sources]).where(F.col("ts") <= now)
+    # This row without a time sorts before Gold's updates, and is the last one only if it has none.
+    updates = union_all([updates, runs.sparkSession.range(1).selectExpr("'gold' AS layer")])
+    slot = time_bucket("ts", max(int(limits.warning * MICROS_PER_HOUR), 1))
+    slots = updates.groupBy("layer", "source_system", slot).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("silent_since")
+    )
+    in_order = Window.partitionBy("layer", "source_system").orderBy("first_ts")
+    hours = elapsed("silent_since", F.coalesce("resumed_ts", F.lit(now)), MICROS_PER_HOUR)
+    level = severity(hours, limits)
+    return (
+        slots.withColumn("resumed_ts", F.lead("first_ts").over(in_order))
+        .where((level != OK) & F.expr("silent_since IS NOT NULL OR resumed_ts IS NULL"))
+        .select(
+            "layer",
+            "source_system",
+            "silent_since",
+            "resumed_ts",
+            hours.alias("silent_hours"),
+            state_name(level).alias("severity"),
+            _channels(level),
+        )
+    )
+
+
+def _channels(level: Column) -> Column:
+    return F.when(level == ERROR, ERROR_CHANNELS).otherwise(WARNING_CHANNELS).alias("channels")

@@ -39,6 +39,31 @@ def with_country(records: DataFrame, rules: PhoneRules) -> DataFrame:
     )
 
 
+def backfill_countries(
+    gold: DataFrame, rules: PhoneRules, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Correct ``country_code`` by prefix, adding ``previous_country_code`` and ``country_source``.
+
+    With ``profiles``, a number of unknown prefix takes its customer's country, if their profile
+    rows name exactly one. Any other row keeps what is stored.
+    """
+    found = rules.match_prefix(gold, "country", "phone_e164", "prefix")
+    if profiles is None:
+        found = found.withColumn("profile", F.lit(None).cast("string"))
+    else:
+        country = F.upper(strip_to_null("country_code"))
+        sole = F.when(F.min(country) == F.max(country), F.min(country)).alias("profile")
+        known = profiles.groupBy("customer_id").agg(sole)
+        found = skew_safe_join(found, known, ["customer_id"], "left", spread_by=["phone_e164"])
+    source = F.when(F.isnotnull("prefix"), "prefix").when(F.isnotnull("profile"), "profile")
+    corrected = F.coalesce("prefix", "profile", "country_code").alias("country_code")
+    return found.select(
+        *(corrected if name == "country_code" else name for name in gold.columns),
+        F.col("country_code").alias("previous_country_code"),
+        source.otherwise("stored").alias("country_source"),
+    )
+
+
 def with_phone_type(records: DataFrame, rules: PhoneRules) -> DataFrame:
     """Add the ``phone_type`` that the prefix stands for, or ``unknown``."""
     typed = rules.match_prefix(records, "type", "phone_e164", "phone_type")
@@ -75,8 +100,9 @@ def shared_numbers(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     return too_widely_held(described, rules)
 
 
-def _flag_shared(rows: DataFrame, holders: DataFrame, rules: PhoneRules) -> DataFrame:
-    """Add ``shared``, given ``holders`` with one row per run, customer and number."""
+def _flag_shared(rows: DataFrame, records: DataFrame, rules: PhoneRules) -> DataFrame:
+    """Add ``shared``: whether too many customers hold the number among these valid records."""
+    holders = records.select(*_NUMBER_IN_RUN, "customer_id").distinct()
     numbers = holders.groupBy(*_NUMBER_IN_RUN).agg(F.count("*").alias("customers"))
     shared = too_widely_held(numbers, rules).select(*_NUMBER_IN_RUN, F.lit(True).alias("shared"))
     lookup = materialize_if_large(shared, "shared")
@@ -87,10 +113,9 @@ def _flag_shared(rows: DataFrame, holders: DataFrame, rules: PhoneRules) -> Data
 def record_status(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     """Every record's ``status``, valid, invalid or suspect, and the ``reasons`` for it."""
     silver = materialize_if_large(silver.drop("phone", "ingestion_date"), "silver")
-    holders = valid_records(silver).select(*_NUMBER_IN_RUN, "customer_id").distinct()
     records = with_country(silver.withColumn("phone_e164", F.col("normalized_phone")), rules)
     doubts = names_where({name: F.col(name) for name in ("country_mismatch", "shared")})
-    return _flag_shared(records, holders, rules).select(
+    return _flag_shared(records, valid_records(silver), rules).select(
         "record_id",
         "run_id",
         "customer_id",
@@ -100,22 +125,29 @@ def record_status(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     )
 
 
-def gold_candidates(silver: DataFrame, rules: PhoneRules) -> DataFrame:
+def gold_candidates(
+    silver: DataFrame, rules: PhoneRules, sampled_from: DataFrame | None = None
+) -> DataFrame:
     """The newest valid record of each run, customer and number, as valid or suspect.
 
     The extra column ``repeated`` says whether the run has further records of the same pair.
-    Redelivered copies make no difference, so ``silver`` may still contain them.
+    Redelivered copies make no difference, so ``silver`` may still contain them. If it is a sample,
+    the holders of its numbers are counted among all the records that it was ``sampled_from``.
     """
+    records = holders = valid_records(silver)
+    if sampled_from is not None:
+        numbers = materialize_if_large(records.select(_NUMBER_IN_RUN).distinct(), "numbers")
+        everyone = valid_records(sampled_from)
+        holders = skew_safe_join(everyone, numbers, _NUMBER_IN_RUN, "left_semi", ["record_id"])
     newest = F.max(F.struct("ingestion_ts", "record_id", "country_code", "source_system"))
     repeated = F.min("record_id") < F.max("record_id")
     pairs = (
-        valid_records(silver)
-        .groupBy(*_NUMBER_IN_RUN, "customer_id")
+        _flag_shared(records, holders, rules)
+        .groupBy("phone_e164", "run_id", "customer_id", "shared")
         .agg(newest.alias("newest"), repeated.alias("repeated"))
-        .select(*_NUMBER_IN_RUN, "customer_id", "newest.*", "repeated")
+        .select(*_NUMBER_IN_RUN, "customer_id", "shared", "newest.*", "repeated")
     )
-    pairs = materialize_if_large(pairs, "pairs")
-    judged = with_phone_type(with_country(_flag_shared(pairs, pairs, rules), rules), rules)
+    judged = with_phone_type(with_country(pairs, rules), rules)
     with_status = judged.withColumn("status", _status_of_valid_record())
     return with_status.select(*column_names(CANDIDATES), "repeated")
 

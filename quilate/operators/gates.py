@@ -47,6 +47,18 @@ def publication_gate(kpis: DataFrame, thresholds: Thresholds) -> DataFrame:
     return judged.withColumn("published", F.col("verdict") != "error")
 
 
+def run_outcomes(kpis: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Whether each run ``succeeded``, and an ``error_message`` that names its KPIs in error."""
+    severities = _severities(kpis, thresholds)
+    broken = names_where({name: reached == ERROR for name, reached in severities.items()})
+    message = F.concat(F.lit("beyond the error threshold: "), F.array_join(broken, ", "))
+    return kpis.select(
+        "run_id",
+        (F.size(broken) == 0).alias("succeeded"),
+        F.when(F.size(broken) > 0, message).alias("error_message"),
+    )
+
+
 def release_gate(kpis: DataFrame, profile: ReleaseProfile = ReleaseProfile()) -> DataFrame:
     """Each run's ``failed_checks`` against the profile. A KPI without a value fails."""
     checks = {

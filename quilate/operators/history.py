@@ -105,3 +105,22 @@ def merge_changes(gold: DataFrame, candidates: DataFrame) -> DataFrame:
             inserted.withColumn("outcome", F.lit("inserted")),
         ]
     )
+
+
+def changed_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The versions that are ``added``, ``removed`` or ``updated`` from one history to another.
+
+    A removed version has its old values, and the others their new ones.
+    """
+    key = [*LINE, "valid_from"]
+    before, after = (
+        history.select(*key, F.struct(*column_names(GOLD)).alias(name))
+        for name, history in (("old", old), ("new", new))
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("updated")
+    return (
+        before.join(after, key, "full")
+        .where("old IS DISTINCT FROM new")
+        .select(F.coalesce("new", "old").alias("version"), change.alias("change"))
+        .select("version.*", "change")
+    )

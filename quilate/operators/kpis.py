@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quilate.config.thresholds import Limits
 from quilate.core.rows import union_all
+from quilate.core.scratch import materialize
+from quilate.core.skew import skew_safe_join
 from quilate.functions.dates import MICROS_PER_HOUR, elapsed, run_start, utc_date
 from quilate.functions.measures import KPI_DECIMALS, rate
 from quilate.functions.states import state
@@ -244,6 +246,34 @@ def source_freshness(records: DataFrame, now: datetime, limits: Limits) -> DataF
     )
 
 
+def publication_lag(candidates: DataFrame, gate: DataFrame, limits: Limits) -> DataFrame:
+    """Per run and source, how long the candidates waited from ingestion to publication.
+
+    A candidate is published by the first passing run, from its own on, that has its customer and
+    number. The window is over one pair, which has at most one row per run.
+    """
+    runs = gate.select("run_id", "published", run_start("run_id").alias("run_ts"))
+    timed = skew_safe_join(candidates, materialize(runs), ["run_id"], "inner", ["record_id"])
+    own_and_later = Window.partitionBy("customer_id", "phone_e164").orderBy(F.desc("run_ts"))
+    published_ts = F.min(F.when(F.col("published"), F.col("run_ts"))).over(own_and_later)
+    waited = F.when(F.isnotnull("run_ts"), elapsed("ingestion_ts", published_ts, MICROS_PER_HOUR))
+    lag = F.col("lag")
+    within_objective = F.count_if(lag < limits.warning)
+    return (
+        timed.withColumn("lag", waited)
+        .groupBy("run_id", "source_system")
+        .agg(
+            F.count("*").alias("candidates"),
+            F.count_if(lag.isNull()).alias("unpublished"),
+            F.count_if(lag < FRESHNESS_TARGET_HOURS).alias("within_target"),
+            within_objective.alias("within_slo"),
+            (within_objective / F.count("*")).alias("slo_share"),
+            F.avg(lag).alias("mean_lag_hours"),
+            F.max(lag).alias("max_lag_hours"),
+        )
+    )
+
+
 def estimate_coverage(silver: DataFrame) -> DataFrame:
     """Estimated distinct customers and numbers per source and month, with all subtotals.
 

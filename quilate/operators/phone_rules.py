@@ -20,7 +20,7 @@ class PhoneRules:
 
     The kinds ``placeholder`` and ``whitelist`` match a whole text; ``country`` and ``type`` match a
     prefix. Up to ``INLINE_LIMIT`` rules become constants in the plan and cost no join. Longer
-    lists, such as a full numbering plan, are joined instead.
+    lists, such as a full numbering plan, are joined instead. Of equal rules the first wins.
     """
 
     def __init__(
@@ -32,16 +32,15 @@ class PhoneRules:
         if len(rules) <= INLINE_LIMIT:
             self._lists = defaultdict(dict)
             for rule in rules:
-                self._lists[rule.rule_kind][rule.match_text] = rule.outcome
+                self._lists[rule.rule_kind].setdefault(rule.match_text, rule.outcome)
 
     def with_placeholders(self, texts: Sequence[str]) -> PhoneRules:
         """These rules with a longer blacklist."""
-        added = self.table.sparkSession.range(1).select(
-            F.lit("placeholder").alias("rule_kind"),
-            F.explode(F.lit([text.strip().upper() for text in texts])).alias("match_text"),
-            F.lit("invalid").alias("outcome"),
-        )
-        return PhoneRules(union_all([self.table, added]), self.home, self.max_customers)
+        return self._with_rules("placeholder", [text.strip().upper() for text in texts], "invalid")
+
+    def with_whitelisted(self, numbers: Sequence[str]) -> PhoneRules:
+        """These rules with more E.164 numbers that may be shared."""
+        return self._with_rules("whitelist", list(numbers), "allowed")
 
     def flag_listed(self, rows: DataFrame, kind: str, text: Column, name: str) -> DataFrame:
         """Add the boolean column ``name``: whether a rule of this kind equals the text."""
@@ -66,9 +65,17 @@ class PhoneRules:
             .withColumn("match_text", F.left(column, "length"))
         )
         matches = skew_safe_join(prefixes, self._of_kind(kind), ["match_text"], "inner", [column])
-        best = F.max_by("outcome", F.struct("length", "rule_id")).alias(name)
+        best = F.max_by("outcome", F.struct("length", -F.col("rule_id"))).alias(name)
         outcomes = matches.groupBy(column).agg(best)
         return skew_safe_join(rows, outcomes, [column], "left", spread_by=rows.columns)
 
+    def _with_rules(self, kind: str, texts: list[str], outcome: str) -> PhoneRules:
+        added = self.table.sparkSession.range(1).select(
+            F.lit(kind).alias("rule_kind"),
+            F.explode(F.lit(texts)).alias("match_text"),
+            F.lit(outcome).alias("outcome"),
+        )
+        return PhoneRules(union_all([self.table, added]), self.home, self.max_customers)
+
     def _of_kind(self, kind: str) -> DataFrame:
         return self.table.where(F.col("rule_kind") == kind)

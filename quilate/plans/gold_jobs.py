@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quilate.core.rows import union_all
 from quilate.errors import ContractViolationError
 from quilate.functions.dates import as_date
 from quilate.operators.history import merge_changes
@@ -49,6 +50,21 @@ def publish_clustered(rows: DataFrame, target: VersionedTable) -> DataFrame:
     return describe_layout(target.read())
 
 
+def lookup_customers(stored: DataFrame, customer_ids: Iterable[str]) -> DataFrame:
+    """All stored rows of some customers, and a row that is not ``found`` for each without any.
+
+    The ids go to the scan as constants, so Parquet skips the parts of a clustered table that can't
+    hold them.
+    """
+    ids = sorted(set(customer_ids))
+    rows = stored.where(F.col("customer_id").isin(ids)).withColumn("found", F.lit(True))
+    asked = stored.sparkSession.range(1).select(
+        F.explode(F.lit(ids).cast("array<string>")).alias("customer_id")
+    )
+    absent = asked.join(rows.select("customer_id").distinct(), "customer_id", "left_anti")
+    return union_all([rows, absent.withColumn("found", F.lit(False))])
+
+
 def describe_layout(stored: DataFrame) -> DataFrame:
     """Rows, customers and data files per country of a Gold table read from files."""
     return (

@@ -2,31 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.config.contract import DataContract, load_contract
+from quilate.core.folders import NumberedFolders, attachment
+from quilate.core.parallel import run_together
 from quilate.core.rows import union_all
-from quilate.core.scratch import materialize, materialize_if_large
+from quilate.core.scratch import materialize, materialize_measuring
 from quilate.core.skew import skew_safe_join
+from quilate.errors import MissingInputError
 from quilate.functions.dates import utc_date
 from quilate.operators.candidates import CANDIDATES
 from quilate.operators.history import Ranking, phone_history
 from quilate.plans.contract_jobs import enforce_contract
-from quilate.sources.sinks import cluster_by
-from quilate.sources.tables import GOLD, column_names
-from quilate.sources.versioned import VersionedTable
+from quilate.sources.buckets import bucket_count, bucket_folders, bucket_of, write_buckets
+from quilate.sources.tables import GOLD, column_names, read_folders
+
+_CUSTOMER = "customer_id"
+_STORED = f"{GOLD}, last_observed date"
+_RUNS = "run_id string, verdict string, version int, load int"
+_CONTENTS = "buckets int, earlier_folders array<string>"
+
+
+@dataclass(frozen=True)
+class Observations:
+    """Candidates that are stored beside Gold, whether or not their runs get published."""
 
-_RUNS = "run_id string, verdict string, version int"
-_OBSERVATIONS = f"{CANDIDATES}, version int"
+    rows: DataFrame
+    load: int
+    buckets: int
 
 
 class GoldTable:
-    """Phone history in versions, clustered by customer.
+    """Phone history in versions, bucketed and sorted by customer.
 
-    History forgets repeated observations, which a late record may turn into changes. So each
-    version keeps the observations it added and the list of all runs it stands on. Restoring a
-    version restores that list too, and an undone run leaves no trace in later publications.
+    A version writes only the buckets of the customers it touches, and names the earlier folders
+    that hold the others. History forgets repeated observations, which a late record may turn into
+    changes, so the observations are kept too. Each version lists the runs it stands on. Restoring a
+    version restores that list, and an undone run leaves no trace in later publications.
     """
 
     def __init__(
@@ -36,71 +53,162 @@ class GoldTable:
         contract: DataContract | None = None,
         ranking: Ranking | None = None,
     ) -> None:
-        self._table = VersionedTable(spark, path, GOLD)
+        self._spark, self._path = spark, path
+        self._versions = NumberedFolders(spark, path, "version")
+        self._loads = NumberedFolders(spark, f"{path}/observations", "load")
         self._contract, self._ranking = contract or load_contract(), ranking
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
-        return self._table.versions()
+        return self._versions.numbers()
 
     def read(self, version: int | None = None) -> DataFrame:
-        """One version, by default the current."""
-        return self._table.read(version)
-
-    def restore(self, version: int) -> int:
-        """Make an earlier version current again, without copying it."""
-        return self._table.restore(version)
+        """One version, by default the current. A table that was never published is empty."""
+        return read_folders(self._spark, GOLD, self._contents(version)[1])
 
     def runs(self) -> DataFrame:
         """The runs in the current version, each with its ``verdict`` and publishing ``version``."""
-        return self._table.read_attached("runs", _RUNS, self.versions()[-1:])
+        return self._attached("runs", _RUNS).drop("load")
 
-    def publish(self, candidates: DataFrame, runs: DataFrame) -> int:
-        """Add the candidates of the ``(run_id, verdict)`` runs, and return the new version.
-
-        Only the customers of these runs are rebuilt. A run that is published again replaces its
-        earlier self. If the result breaks the contract, nothing is published.
+    def restore(self, version: int) -> int:
+        """Make an earlier version current again, as a new version that copies no rows."""
+        (buckets, folders), restored = self._contents(version), self._versions.next_number()
+        with self._versions.adding(restored) as draft:
+            self._describe(draft, self._attached("runs", _RUNS, version), buckets, folders)
+        return restored
+
+    def store(self, candidates: DataFrame, expected_rows: int) -> Observations:
+        """Store candidates and read them back; the expected number sizes the buckets."""
+        load, buckets = self._loads.next_number(), bucket_count(expected_rows)
+        with self._loads.adding(load) as draft:
+            write_buckets(candidates, draft, _CUSTOMER, buckets)
+        folders = bucket_folders(self._spark, [self._loads.folder(load)])
+        stored = read_folders(self._spark, candidates.schema.toDDL(), folders)
+        return Observations(stored, load, buckets)
+
+    def publish(self, candidates: DataFrame | Observations, runs: DataFrame) -> int:
+        """Bring Gold in line with the ``(run_id, verdict)`` runs, and return the new version.
+
+        A run that is published again replaces its earlier self, and one with the verdict ``error``
+        is withdrawn. If the result breaks the contract, nothing is published.
         """
-        version = F.lit(self._table.next_version()).alias("version")
-        new_runs = runs.select("run_id", "verdict", version)
-        chosen = _of_runs(candidates, new_runs, ["run_id"])
-        added = chosen.select(*column_names(CANDIDATES), version)
-        history = self._updated(added, new_runs) if self.versions() else self._history(added)
-        all_runs = self.runs().join(new_runs, "run_id", "left_anti").unionByName(new_runs)
-        return self._table.publish(
-            cluster_by(history, "customer_id"),
-            audit=lambda written: enforce_contract(written, self._contract),
-            attach={"observations": added, "runs": all_runs},
-        )
-
-    def _history(self, *observations: DataFrame) -> DataFrame:
-        together = union_all(observations).select(column_names(CANDIDATES))
-        return phone_history(together, self._ranking)
-
-    def _updated(self, added: DataFrame, new_runs: DataFrame) -> DataFrame:
-        """Gold with the customers of the new runs rebuilt.
-
-        If all of a customer's new observations come after every stored one, their versions can
-        stand for their past. Only the others need their stored observations again.
+        passed = runs.where("verdict <> 'error'").select("run_id", "verdict")
+        if isinstance(candidates, DataFrame):
+            chosen = _of_runs(candidates, passed, ["run_id"])
+            candidates = self.store(chosen, chosen.count())
+        added, version = _of_runs(candidates.rows, passed, ["run_id"]), self._versions.next_number()
+        earlier = self._attached("runs", _RUNS)
+        kept_runs = earlier.join(runs, "run_id", "left_anti")
+        new_runs = passed.withColumns({"version": F.lit(version), "load": F.lit(candidates.load)})
+
+        had_buckets, folders = self._contents()
+        buckets, untouched = max(had_buckets, candidates.buckets), []
+        if folders:
+            replaced = self._observations(earlier.join(runs, "run_id", "left_semi"))
+            touched, hashes = _with_hashes(_touched_customers(added, replaced))
+            if buckets == had_buckets:
+                numbers = {str(key_hash % buckets) for key_hash in hashes}
+                untouched = [path for path in folders if path.rpartition("=")[2] not in numbers]
+            gold = read_folders(self._spark, _STORED, sorted(set(folders) - set(untouched)))
+            rows = self._updated(gold, added, touched, kept_runs)
+        else:
+            rows = self._history(_touched_customers(added, added.limit(0)), added)
+
+        with self._versions.adding(version) as draft:
+            write_buckets(rows, draft, _CUSTOMER, buckets)
+            unchecked = [] if self._contract.is_checked_per(_CUSTOMER) else untouched
+            written = bucket_folders(self._spark, [draft]) + unchecked
+            run_together(
+                self._spark,
+                lambda: enforce_contract(read_folders(self._spark, GOLD, written), self._contract),
+                lambda: self._describe(draft, kept_runs.unionByName(new_runs), buckets, untouched),
+            )
+        return version
+
+    def _updated(
+        self, gold: DataFrame, added: DataFrame, touched: DataFrame, kept_runs: DataFrame
+    ) -> DataFrame:
+        """Some buckets of Gold, with the touched customers rebuilt.
+
+        If all of a customer's new observations come after their own last one, their versions can
+        stand for their past. Only the other customers need their stored observations again.
         """
-        kept = self._observations(self.runs().join(new_runs, "run_id", "left_anti"))
-        replaced = self._observations(self.runs().join(new_runs, "run_id", "left_semi"))
-        day = utc_date("ingestion_ts")
-        arrived = added.withColumn("late", day <= kept.agg(F.max(day)).scalar())
-        news = arrived.unionByName(replaced.withColumn("late", F.lit(True)))
-        touched = materialize(news.groupBy("customer_id").agg(F.bool_or("late").alias("late")))
-        late, gold = materialize_if_large(touched.where("late"), "late"), self.read()
+        known = gold.groupBy(_CUSTOMER).agg(F.max("last_observed").alias("known"))
+        touched = touched.join(known, _CUSTOMER, "left").selectExpr(
+            _CUSTOMER,
+            "greatest(last_observed, known) AS last_observed",
+            "replaced OR (first_observed <= known) <=> true AS late",
+        )
+        touched = materialize(touched, "customers")
+        late, hashes = _with_hashes(touched.where("late").select(_CUSTOMER))
+        past = self._observations(kept_runs, hashes)
         rebuilt = self._history(
+            touched,
             added,
-            skew_safe_join(kept, late, ["customer_id"], "left_semi", spread_by=["record_id"]),
-            gold.join(touched.where("late IS NOT TRUE"), "customer_id", "left_semi"),
+            skew_safe_join(past, late, [_CUSTOMER], "left_semi", spread_by=["record_id"]),
+            gold.join(touched.where("NOT late"), _CUSTOMER, "left_semi"),
         )
-        return gold.join(touched, "customer_id", "left_anti").unionByName(rebuilt)
+        return gold.join(touched, _CUSTOMER, "left_anti").unionByName(rebuilt)
 
-    def _observations(self, runs: DataFrame) -> DataFrame:
-        versions = [row.version for row in runs.select("version").distinct().collect()]
-        stored = self._table.read_attached("observations", _OBSERVATIONS, versions)
-        return _of_runs(stored, runs, ["run_id", "version"])
+    def _history(self, customers: DataFrame, *observations: DataFrame) -> DataFrame:
+        together = union_all(observations).select(column_names(CANDIDATES))
+        last_days = customers.select(_CUSTOMER, "last_observed")
+        return phone_history(together, self._ranking).join(last_days, _CUSTOMER, "left")
+
+    def _observations(self, runs: DataFrame, hashes: Collection[int] | None = None) -> DataFrame:
+        """What these runs brought; with ``hashes``, only the buckets of some customers."""
+        loads = [self._loads.folder(row.load) for row in runs.select("load").distinct().collect()]
+        folders = bucket_folders(self._spark, loads, hashes)
+        stored = read_folders(self._spark, CANDIDATES, folders)
+        if not folders:
+            return stored
+        load = F.regexp_extract("_metadata.file_path", r".*/load=(\d+)/", 1).cast("int")
+        return _of_runs(stored.withColumn("load", load), runs, ["run_id", "load"])
+
+    def _contents(self, version: int | None = None) -> tuple[int, list[str]]:
+        """A version's number of buckets, and the folders of those that have rows."""
+        own = self._folder_of(version)
+        if not own:
+            return 0, []
+        buckets, earlier = self._attached("contents", _CONTENTS, version).first()
+        return buckets, bucket_folders(self._spark, own) + [self._path + path for path in earlier]
+
+    def _describe(self, draft: str, runs: DataFrame, buckets: int, earlier: list[str]) -> None:
+        relative = F.lit(" ".join(folder.removeprefix(self._path) for folder in earlier))
+        contents = self._spark.range(1, numPartitions=1).select(
+            F.lit(buckets).alias("buckets"),
+            F.array_remove(F.split(relative, " "), "").alias("earlier_folders"),
+        )
+        contents.write.parquet(attachment(draft, "contents"))
+        runs.write.parquet(attachment(draft, "runs"))
+
+    def _attached(self, name: str, schema: str, version: int | None = None) -> DataFrame:
+        folders = [attachment(folder, name) for folder in self._folder_of(version)]
+        return read_folders(self._spark, schema, folders)
+
+    def _folder_of(self, version: int | None) -> list[str]:
+        """The folder of a version or of the current one; none if nothing was ever published."""
+        if version is None:
+            return [self._versions.folder(current) for current in self.versions()[-1:]]
+        if version not in self.versions():
+            raise MissingInputError(f"{self._path} has no version {version}")
+        return [self._versions.folder(version)]
+
+
+def _touched_customers(added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Each customer's first and last new day, and whether they lose earlier observations."""
+    dated = added.select(_CUSTOMER, utc_date("ingestion_ts").alias("day"))
+    lost = replaced.select(_CUSTOMER, F.lit(True).alias("lost"))
+    changes = union_all([dated, lost]).groupBy(_CUSTOMER)
+    return changes.agg(
+        F.min("day").alias("first_observed"),
+        F.max("day").alias("last_observed"),
+        (F.count("lost") > 0).alias("replaced"),
+    )
+
+
+def _with_hashes(customers: DataFrame) -> tuple[DataFrame, list[int]]:
+    return materialize_measuring(customers, F.collect_set(bucket_of(_CUSTOMER)), "customers")
 
 
 def _of_runs(observations: DataFrame, runs: DataFrame, key: list[str]) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +14,11 @@ from pyspark.sql import functions as F
 from quilate.config.contract import DataContract
 from quilate.config.thresholds import Thresholds
 from quilate.core.parallel import run_together
-from quilate.core.scratch import materialize
+from quilate.core.scratch import materialize, materialize_measuring
+from quilate.operators import kpis
 from quilate.operators.candidates import gold_candidates
-from quilate.operators.gates import lineage_edges, publication_gate
-from quilate.operators.history import Ranking
+from quilate.operators.gates import lineage_edges, publication_gate, run_outcomes
+from quilate.operators.history import Ranking, changed_versions
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import (
     BRONZE,
@@ -24,8 +28,8 @@ from quilate.operators.silver import (
     to_bronze,
     validate_records,
 )
-from quilate.plans.gold_table import GoldTable
-from quilate.plans.quality_jobs import QualityStore, measure_runs
+from quilate.plans.gold_table import GoldTable, Observations
+from quilate.plans.quality_jobs import MeasuredRuns, QualityStore
 from quilate.sources.deliveries import DATE, DELIVERY, DeliveryTable
 
 log = logging.getLogger(__name__)
@@ -65,37 +69,48 @@ class PhoneLake:
     ) -> DataFrame:
         """Take the feeds' runs, or the named ones, through all layers; returns their verdicts.
 
-        A run with an error stays in Bronze and Silver and leaves Gold alone. A run with a warning
-        is published and marked so in ``gold.runs()``. Every step skips or replaces what an earlier
-        attempt left, so the job can be repeated or restarted at any point.
+        A run with an error stays in Bronze and Silver and adds nothing to Gold. A run with a
+        warning is published and marked so in ``gold.runs()``. Every step skips or replaces what an
+        earlier attempt left, so the job can be repeated or restarted at any point.
         """
         raw = to_bronze(feeds)
         if run_ids is not None:
             raw = raw.where(F.col("run_id").isin(*run_ids))
         offered = materialize(raw.select(DELIVERY).distinct(), "deliveries")
         runs = offered.select("run_id")
-        landed_earlier, validated_earlier = self.bronze.read(runs), self.silver.read(runs)
-        records = landed_earlier.unionByName(self.bronze.append(raw, offered))
-        validated = materialize(build_silver(records, rules), "silver")
-        delivered = self.bronze.deliveries().join(runs, "run_id", "left_semi")
-        silver = validated_earlier.unionByName(self.silver.append(validated, delivered))
-        return self.promote(silver, rules, customers, thresholds)
+        with self._logging_failure(runs) as started:
+            landed_earlier = self.bronze.read(runs)
+            records = landed_earlier.unionByName(self.bronze.append(raw, offered))
+            delivered = self.bronze.deliveries().join(runs, "run_id", "left_semi")
+            self.silver.append(build_silver(records, rules), delivered)
+            return self._promote(records, runs, rules, customers, thresholds, started)
 
     def promote(
-        self, silver: DataFrame, rules: PhoneRules, customers: DataFrame, thresholds: Thresholds
+        self,
+        rules: PhoneRules,
+        customers: DataFrame,
+        thresholds: Thresholds,
+        runs: DataFrame | None = None,
     ) -> DataFrame:
-        """Measure, gate and publish whole runs of any Silver table, such as a stream's."""
-        candidates = materialize(gold_candidates(silver, rules), "candidates")
-        measured = measure_runs(silver, candidates, customers)
-        gate = publication_gate(measured.kpis, thresholds)
-        run_together(
-            self._spark,
-            lambda: self.quality.add_metrics(measured, thresholds),
-            lambda: self.quality.write_reports(measured, thresholds),
-            lambda: self._publish(candidates, gate.where("published")),
-        )
-        self.quality.lineage.replace(lineage_edges(gate))
-        return gate
+        """Measure, gate and publish stored runs, by default all; returns their verdicts.
+
+        Each run is judged on all its records so far, whether a batch or a stream brought them. One
+        that was published and is now in error is withdrawn from Gold.
+        """
+        runs = (self.silver.deliveries() if runs is None else runs).select("run_id")
+        runs = materialize(runs.distinct(), "runs")
+        with self._logging_failure(runs) as started:
+            records = self.bronze.read(runs)
+            return self._promote(records, runs, rules, customers, thresholds, started)
+
+    def reprocess_gold(
+        self, rules: PhoneRules, customers: DataFrame, thresholds: Thresholds
+    ) -> DataFrame:
+        """Judge every run again from Bronze under new rules; returns the versions that changed."""
+        before = self.gold.read()
+        self.reprocess(rules)
+        self.promote(rules, customers, thresholds)
+        return changed_versions(before, self.gold.read())
 
     def reprocess(self, rules: PhoneRules) -> DataFrame:
         """Validate Bronze again under new rules; returns the records whose verdict changed.
@@ -120,8 +135,53 @@ class PhoneLake:
             "invalid_reason AS new_reason",
         )
 
-    def _publish(self, candidates: DataFrame, passed: DataFrame) -> None:
-        if passed.isEmpty():
+    def _promote(
+        self,
+        bronze: DataFrame,
+        runs: DataFrame,
+        rules: PhoneRules,
+        customers: DataFrame,
+        thresholds: Thresholds,
+        started: datetime,
+    ) -> DataFrame:
+        silver, total = self.silver.read(runs), F.sum("records")
+        counts, records = materialize_measuring(kpis.record_counts(silver), total, "counts")
+        observed = self.gold.store(gold_candidates(silver, rules), expected_rows=records or 0)
+        coverage = kpis.candidate_counts(observed.rows, customers)
+        measured = MeasuredRuns(counts, materialize(kpis.run_kpis(counts, coverage, customers)))
+        gate = publication_gate(measured.kpis, thresholds)
+        counters = kpis.layer_counters(bronze, counts, observed.rows).drop("volume_ratio")
+        counters, *_ = run_together(
+            self._spark,
+            partial(materialize, counters, "counters"),
+            partial(self.quality.add_metrics, measured, thresholds),
+            partial(self.quality.write_reports, measured, thresholds),
+            partial(self._publish, observed, gate),
+        )
+        outcomes = run_outcomes(measured.kpis, thresholds)
+        run_together(
+            self._spark,
+            partial(self.quality.lineage.replace, lineage_edges(gate)),
+            partial(self.quality.log_runs, outcomes, started, counters),
+        )
+        return gate
+
+    def _publish(self, observed: Observations, gate: DataFrame) -> None:
+        withdrawn = self.gold.runs().join(gate, "run_id", "left_semi")
+        if gate.where("published").isEmpty() and withdrawn.isEmpty():
             log.warning("no run passed the gate; Gold stays as it is")
         else:
-            log.info("published version %d of Gold", self.gold.publish(candidates, passed))
+            log.info("published version %d of Gold", self.gold.publish(observed, gate))
+
+    @contextmanager
+    def _logging_failure(self, runs: DataFrame) -> Iterator[datetime]:
+        """When the work on the runs starts. If it breaks off, they are logged as failed."""
+        started = datetime.now(timezone.utc)
+        try:
+            yield started
+        except Exception as error:
+            message = F.lit(f"{type(error).__name__}: {error}")
+            failed = runs.where("run_id IS NOT NULL").distinct()
+            outcomes = failed.withColumns({"succeeded": F.lit(False), "error_message": message})
+            self.quality.log_runs(outcomes, started)
+            raise

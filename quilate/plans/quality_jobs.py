@@ -4,27 +4,36 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.config.thresholds import Thresholds
-from quilate.core.folders import Location
+from quilate.core.folders import Location, NumberedFolders
 from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
 from quilate.core.skew import skew_safe_join
 from quilate.errors import MissingInputError
+from quilate.functions.phones import mask_long_numbers
 from quilate.operators import alerts, gates, kpis
 from quilate.operators.candidates import SHARED_NUMBERS, gold_candidates, shared_numbers
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.silver import drop_redeliveries
 from quilate.sources.partitioned import PartitionedTable
 from quilate.sources.sinks import gather_partitions, write_version
-from quilate.sources.tables import LINEAGE, METRICS
+from quilate.sources.tables import JOB_RUNS, LINEAGE, METRICS, read_folders
 from quilate.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+RUN_COUNTERS = (
+    "run_id string, layer string, total_records bigint, valid_count bigint, invalid_count bigint, "
+    "suspect_count bigint, duplicate_pairs bigint, missing_phones bigint, format_errors bigint, "
+    "ended_ts timestamp, processing_time_seconds double"
+)
+
 
 @dataclass(frozen=True)
 class MeasuredRuns:
@@ -64,11 +73,19 @@ def measure_runs(silver: DataFrame, candidates: DataFrame, customers: DataFrame)
 
 
 def measure_silver(
-    silver: DataFrame, rules: PhoneRules, customers: DataFrame, run_id: str | None = None
+    silver: DataFrame,
+    rules: PhoneRules,
+    customers: DataFrame,
+    run_id: str | None = None,
+    sampled_from: DataFrame | None = None,
 ) -> MeasuredRuns:
-    """Measure one run, or all, of validated records that may still contain redelivered copies."""
-    chosen = of_run(silver, run_id)
-    return measure_runs(drop_redeliveries(chosen), gold_candidates(chosen, rules), customers)
+    """Measure one run, or all, of validated records that may still contain redelivered copies.
+
+    The records are computed once, and only the columns that are measured are kept.
+    """
+    chosen = of_run(silver, run_id).drop("phone", "ingestion_date")
+    records = materialize(drop_redeliveries(chosen), "records")
+    return measure_runs(records, gold_candidates(records, rules, sampled_from), customers)
 
 
 def check_release(
@@ -96,6 +113,8 @@ class QualityStore:
         self.metrics = by_run("dq_metrics_phone", METRICS)
         self.lineage = by_run("lineage_logs", LINEAGE)
         self.reports = by_run("reports", gates.RUN_REPORTS, "json")
+        self.run_log = by_run("run_log", JOB_RUNS)
+        self.counters = by_run("run_counters", RUN_COUNTERS)
         self.review_queue = VersionedTable(spark, f"{root}/review_queue", SHARED_NUMBERS)
 
     def add_metrics(self, measured: MeasuredRuns, thresholds: Thresholds) -> MetricsOutcome:
@@ -113,6 +132,22 @@ class QualityStore:
         self.reports.replace(gates.run_reports(measured.counts, measured.kpis, thresholds))
         return self.reports.read()
 
+    def log_runs(
+        self, outcomes: DataFrame, started: datetime, counters: DataFrame | None = None
+    ) -> None:
+        """Record that the ``(run_id, succeeded, error_message)`` runs end now, and their counters.
+
+        The log has the columns of the scheduler's, so the same monitoring reads both.
+        """
+        ended = datetime.now(timezone.utc)
+        times = {"started_ts": F.lit(started), "ended_ts": F.lit(ended)}
+        masked = outcomes.withColumn("error_message", mask_long_numbers("error_message"))
+        writes = [partial(self.run_log.replace, masked.withColumns(times))]
+        if counters is not None:
+            times["processing_time_seconds"] = F.lit((ended - started).total_seconds())
+            writes.append(partial(self.counters.replace, counters.withColumns(times)))
+        run_together(outcomes.sparkSession, *writes)
+
     def write_review_queue(self, silver: DataFrame, rules: PhoneRules) -> DataFrame:
         """Queue the runs' widely shared numbers for manual review; returns the whole queue."""
         queued, runs = self.review_queue.read(), silver.select("run_id").distinct()
@@ -132,6 +167,30 @@ class QualityStore:
         raised = alerts.failure_alerts(runs, history, thresholds["valid_rate"].error)
         return self._write_payloads(raised, "failure_alerts")
 
+    def write_staleness_alerts(
+        self, runs: DataFrame, bronze: DataFrame, now: datetime, thresholds: Thresholds
+    ) -> DataFrame:
+        """Write a JSON payload for each long silence; returns the alerts.
+
+        A silence is written once as a warning and once as an error, however often it is checked.
+        """
+        spark, limits = runs.sparkSession, thresholds["freshness_hours"]
+        raised = materialize(alerts.staleness_alerts(runs, bronze, now, limits), "alerts")
+        identity = F.struct("layer", "source_system", F.unix_micros("silent_since"), "severity")
+        limit = F.when(F.col("severity") == "error", limits.error).otherwise(limits.warning)
+        payloads = raised.withColumnRenamed("silent_hours", "current_value").withColumns(
+            {
+                "alert_id": F.md5(F.to_json(identity)),
+                "metric": F.lit("freshness_hours"),
+                "threshold": limit.cast("double"),
+            }
+        )
+        sent = NumberedFolders(spark, f"{self._root}/staleness_alerts", "version")
+        folders = [sent.folder(version) for version in sent.numbers()]
+        earlier = read_folders(spark, "alert_id string", folders, file_format="json")
+        self._write_payloads(payloads.join(earlier, "alert_id", "left_anti"), "staleness_alerts")
+        return raised
+
     def _write_payloads(self, raised: DataFrame, name: str) -> DataFrame:
         raised = materialize(raised, "alerts")
         payloads = raised.withColumn("dashboard_link", F.lit(self._link))

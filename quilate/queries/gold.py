@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from quilate.config.contract import load_contract
 from quilate.core.scratch import scratch_path
 from quilate.functions.dates import month_ends
 from quilate.operators import contract_checks, kpis, periods
+from quilate.operators.candidates import backfill_countries
+from quilate.operators.phone_rules import PhoneRules
 from quilate.plans import contract_jobs, gold_jobs
 from quilate.plans.retention import apply_retention
 from quilate.queries.inputs import AS_OF, PhoneInputs
-from quilate.sources.tables import GOLD, read_table
+from quilate.sources.tables import GOLD, read_as_stored, read_table
 from quilate.sources.versioned import VersionedTable
 
 
@@ -21,19 +24,23 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "phone_trusted_prior")
 
 
+def _gold_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_as_stored(spark, f"{data_dir}/phone_trusted_prior.parquet")
+
+
 def _new_table(spark: SparkSession) -> VersionedTable:
     return VersionedTable(spark, scratch_path(spark, "gold"), GOLD)
 
 
 def contract_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule of the data contract with its violations."""
-    return contract_jobs.check_contract(_gold(spark, data_dir), load_contract()).findings
+    """Every rule of the data contract with its violations. Wrong columns or types are an error."""
+    return contract_jobs.check_contract(_gold_as_stored(spark, data_dir), load_contract()).findings
 
 
 def contract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a row rule; those with an error are set aside from the rest."""
     root = scratch_path(spark, "quarantine")
-    return contract_jobs.quarantine(_gold(spark, data_dir), load_contract(), root)
+    return contract_jobs.quarantine(_gold_as_stored(spark, data_dir), load_contract(), root)
 
 
 def contract_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +96,31 @@ def gold_cluster_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_jobs.publish_clustered(_gold(spark, data_dir), _new_table(spark))
 
 
+def customer_phone_lookup(
+    spark: SparkSession, data_dir: str, customer_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """All phones of some customers, answered from Gold once it is stored clustered.
+
+    By default it asks for the catch-all customer, an unknown one and the first of the master.
+    """
+    if customer_ids is None:
+        master = read_table(spark, data_dir, "customer_master")
+        first = master.selectExpr("min(customer_id)").first()
+        customer_ids = ["G0000000001", "NO-SUCH-CUSTOMER", *(c for c in first if c is not None)]
+    table = _new_table(spark)
+    gold_jobs.publish_clustered(_gold(spark, data_dir), table)
+    return gold_jobs.lookup_customers(table.read(), customer_ids)
+
+
+def gold_country_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold with its countries taken from the prefix, or else the profile, and written anew."""
+    rules = PhoneRules(read_table(spark, data_dir, "phone_rules"))
+    profiles = read_table(spark, data_dir, "customer_master")
+    corrected = backfill_countries(_gold(spark, data_dir), rules, profiles)
+    _new_table(spark).publish(corrected)
+    return corrected
+
+
 def retention_apply(spark: SparkSession, data_dir: str, as_of: date | str = AS_OF) -> DataFrame:
     """The rows of each layer and day before and after expired data is purged."""
     inputs = PhoneInputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`quilate.queries.gold`, stated in DuckDB SQL."""
 
-from quilate.queries.common_sql import rounded_rate, utc_day
+from quilate.queries.common_sql import rounded_rate, trimmed, utc_day
 from quilate.queries.inputs_sql import GOLD_CANDIDATES, SILVER_BUILD
 
 _REQUIRED = "customer_id phone_e164 is_primary status source_system ingestion_ts run_id".split()
@@ -167,3 +167,30 @@ FROM (
 )
 GROUP BY 1, 2
 """
+
+CUSTOMER_PHONE_LOOKUP = """
+SELECT * REPLACE (found IS NOT NULL AS found)
+FROM (
+    SELECT DISTINCT unnest(['G0000000001', 'NO-SUCH-CUSTOMER', min(customer_id)]) AS customer_id
+    FROM customer_master
+) LEFT JOIN (SELECT *, true AS found FROM phone_trusted_prior) USING (customer_id)
+WHERE customer_id IS NOT NULL
+"""
+
+GOLD_COUNTRY_BACKFILL = f"""
+SELECT * EXCLUDE (prefix, profile)
+        REPLACE (coalesce(prefix, profile, country_code) AS country_code),
+    country_code AS previous_country_code,
+    if(prefix IS NOT NULL, 'prefix', if(profile IS NOT NULL, 'profile', 'stored')) AS country_source
+FROM (
+    SELECT *, (
+        SELECT first(outcome ORDER BY length(match_text) DESC, rule_id) FROM phone_rules
+        WHERE rule_kind = 'country' AND starts_with(phone_e164, match_text)
+    ) AS prefix
+    FROM phone_trusted_prior LEFT JOIN (
+        SELECT customer_id, min(country) AS profile
+        FROM (SELECT customer_id, upper({trimmed("country_code")}) AS country FROM customer_master)
+        GROUP BY customer_id HAVING count(DISTINCT country) = 1
+    ) USING (customer_id)
+)
+"""

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quilate.config.contract import load_contract
 from quilate.config.thresholds import load_thresholds
 from quilate.models import anomalies
 from quilate.operators import lineage, monitoring
 from quilate.operators import run_health as health
 from quilate.queries.inputs import AS_OF
-from quilate.queries.quality import new_quality_store
+from quilate.queries.quality import NOW, new_quality_store
 from quilate.sources.tables import read_table
 
 
@@ -70,3 +71,15 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_impact(spark: SparkSession, data_dir: str, table: str = "phone_trusted") -> DataFrame:
     """Every table that feeds a table or depends on it, however indirectly."""
     return lineage.lineage_impact(read_table(spark, data_dir, "lineage_logs"), table)
+
+
+def contract_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run that wrote Gold drew on just the tables that the data contract declares."""
+    logs, contract = read_table(spark, data_dir, "lineage_logs"), load_contract()
+    return lineage.check_declared_lineage(logs, contract.table, contract.upstream_tables)
+
+
+def staleness_alerts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The watchdog job: every long silence of Gold or a source, also written as JSON payloads."""
+    runs, bronze = (read_table(spark, data_dir, name) for name in ("job_runs", "phone_raw"))
+    return new_quality_store(spark).write_staleness_alerts(runs, bronze, now, load_thresholds())

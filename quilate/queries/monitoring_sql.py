@@ -130,3 +130,51 @@ WITH RECURSIVE links AS (
 )
 SELECT direction, unnest(frontier) AS table_name, hops FROM search WHERE hops > 0
 """
+
+STALENESS_ALERTS = """
+WITH updates AS (
+    SELECT *, TIMESTAMPTZ '2024-12-15 08:00:00+00' AS checked FROM (
+        SELECT 'gold' AS layer, NULL AS source_system, ended_ts AS ts FROM job_runs WHERE succeeded
+        UNION SELECT 'bronze', source_system, ingestion_ts FROM phone_raw
+    ) WHERE ts <= checked
+), silences AS (
+    SELECT layer, source_system, ts AS silent_since,
+        lead(ts) OVER (PARTITION BY layer, source_system ORDER BY ts) AS resumed_ts,
+        (epoch_us(coalesce(resumed_ts, checked)) - epoch_us(ts)) / 3600e6 AS silent_hours
+    FROM updates QUALIFY silent_hours > 24
+    UNION ALL
+    SELECT 'gold', NULL, NULL, NULL, NULL WHERE NOT EXISTS (FROM updates WHERE layer = 'gold')
+)
+SELECT *, if(silent_hours <= 48, 'warning', 'error') AS severity,
+    if(silent_hours <= 48, 'chat', 'chat,email') AS channels
+FROM silences
+"""
+
+CONTRACT_LINEAGE_CHECK = """
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT run_id, upstream_table AS up, downstream_table AS down FROM lineage_logs
+), writers AS (
+    SELECT run_id, count(*) AS longest FROM edges
+    GROUP BY run_id HAVING bool_or(down = 'phone_trusted')
+), paths(run_id, longest, table_name, hops, bypass) AS (
+    SELECT run_id, longest, 'phone_trusted', 0, true FROM writers
+    UNION
+    SELECT run_id, longest, up, hops + 1, bypass AND down NOT IN ('phone_raw', 'phone_valid')
+    FROM paths JOIN edges USING (run_id)
+    WHERE down = table_name AND up <> 'phone_trusted' AND hops < longest
+), findings AS (
+    SELECT run_id, table_name, min(hops) AS hops, CASE
+        WHEN min(hops) IS NULL THEN 'missing'
+        WHEN table_name IN ('phone_raw', 'phone_valid') THEN 'confirmed'
+        ELSE if(bool_or(bypass), 'undeclared', 'indirect')
+    END AS finding
+    FROM (
+        FROM paths WHERE hops > 0
+        UNION ALL BY NAME
+        SELECT run_id, unnest(['phone_raw', 'phone_valid']) AS table_name FROM writers
+    )
+    GROUP BY run_id, table_name
+)
+SELECT *, bool_and(finding IN ('confirmed', 'indirect')) OVER (PARTITION BY run_id) AS run_conforms
+FROM findings
+"""

@@ -20,17 +20,44 @@ from quilate.sources.tables import read_table
 
 # Filler that passes for a real number and was found only after the blacklist was drawn up.
 LATE_PLACEHOLDERS = ("3999999999", "+573999999999", "9999999999", "+579999999999")
+# A switchboard that review found to be shared for good reason.
+LATE_WHITELIST = ("+576000000100",)
 
 
 def _new_lake(spark: SparkSession) -> PhoneLake:
     return PhoneLake(spark, scratch_path(spark, "phones"))
 
 
+def _built_lake(inputs: PhoneInputs) -> PhoneLake:
+    lake = _new_lake(inputs.raw.sparkSession)
+    lake.build([inputs.raw], inputs.rules, inputs.customers, load_thresholds())
+    return lake
+
+
 def trusted_phones_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole phone job over all runs; returns Gold, with the runs that passed the gate."""
-    inputs, lake = PhoneInputs(spark, data_dir), _new_lake(spark)
-    lake.build([inputs.raw], inputs.rules, inputs.customers, load_thresholds())
-    return lake.gold.read()
+    return _built_lake(PhoneInputs(spark, data_dir)).gold.read()
+
+
+def phone_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the phone job records of its own runs: counters per layer, outcome and times."""
+    store = _built_lake(PhoneInputs(spark, data_dir)).quality
+    counters = store.counters.read().drop("ended_ts")
+    *counts, seconds = counters.columns
+    outcome = ["succeeded", "error_message", "started_ts", "ended_ts"]
+    return counters.join(store.run_log.read(), "run_id").select(*counts, *outcome, seconds)
+
+
+def gold_reprocess(
+    spark: SparkSession,
+    data_dir: str,
+    placeholders: Sequence[str] = LATE_PLACEHOLDERS,
+    whitelisted: Sequence[str] = LATE_WHITELIST,
+) -> DataFrame:
+    """The versions of Gold that change when every run is judged again with longer lists."""
+    inputs = PhoneInputs(spark, data_dir)
+    rules = inputs.rules.with_placeholders(placeholders).with_whitelisted(whitelisted)
+    return _built_lake(inputs).reprocess_gold(rules, inputs.customers, load_thresholds())
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

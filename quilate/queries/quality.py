@@ -26,13 +26,7 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.record_counts(PhoneInputs(spark, data_dir).silver)
 
 
-def _kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = PhoneInputs(spark, data_dir)
-    coverage = kpis.candidate_counts(inputs.candidates, inputs.customers)
-    return kpis.run_kpis(kpis.record_counts(inputs.silver), coverage, inputs.customers)
-
-
-def _measured(spark: SparkSession, data_dir: str, run_id: str | None) -> MeasuredRuns:
+def _measured(spark: SparkSession, data_dir: str, run_id: str | None = None) -> MeasuredRuns:
     inputs = PhoneInputs(spark, data_dir)
     return measure_silver(inputs.validated, inputs.rules, inputs.customers, run_id)
 
@@ -53,22 +47,26 @@ def dq_run_report(spark: SparkSession, data_dir: str, run_id: str | None = None)
 
 def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run may be published: errors block, warnings pass with a mark."""
-    return gates.publication_gate(_kpis(spark, data_dir), load_thresholds())
+    return gates.publication_gate(_measured(spark, data_dir).kpis, load_thresholds())
 
 
 def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged run meets the strict profile that a deployment needs."""
-    return gates.release_gate(_kpis(spark, data_dir))
+    return gates.release_gate(_measured(spark, data_dir).kpis)
 
 
 def sampled_release_gate(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """The release check on a staging sample, with coverage measured among the sampled customers."""
+    """The release check on a staging sample, with coverage measured among the sampled customers.
+
+    Whether a number is shared depends on all its holders, sampled or not.
+    """
     inputs = PhoneInputs(spark, data_dir)
     staged = validate_records(sampling.sample_records(inputs.raw, fraction, seed), inputs.rules)
     customers = sampling.sample_customers(inputs.customers, fraction, seed)
-    return gates.release_gate(measure_silver(staged, inputs.rules, customers).kpis)
+    measured = measure_silver(staged, inputs.rules, customers, sampled_from=inputs.validated)
+    return gates.release_gate(measured.kpis)
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +104,12 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return kpis.source_freshness(read_table(spark, data_dir, "phone_raw"), now, limits)
 
 
+def gold_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each run's and source's numbers waited for Gold, also behind blocked runs."""
+    candidates, gate = PhoneInputs(spark, data_dir).candidates, publication_gate(spark, data_dir)
+    return kpis.publication_lag(candidates, gate, load_thresholds()["freshness_hours"])
+
+
 def approx_phone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and numbers per source and month, with their totals."""
     return kpis.estimate_coverage(PhoneInputs(spark, data_dir).silver)

@@ -180,3 +180,21 @@ SELECT source_system, max(ingestion_ts) AS last_ingestion_ts,
 FROM phone_raw
 GROUP BY ROLLUP (source_system)
 """
+
+GOLD_PUBLICATION_LAG = f"""
+WITH timed AS (
+    FROM ({GOLD_CANDIDATES})
+    JOIN (SELECT run_id, run_ts, {_VERDICT} <> 'error' AS published FROM ({_RUNS})) USING (run_id)
+), waits AS (
+    SELECT own.run_id, own.source_system,
+        (epoch_us(min(later.run_ts)) - epoch_us(own.ingestion_ts)) / 3600e6 AS hours
+    FROM timed own LEFT JOIN (FROM timed WHERE published) later
+        ON later.customer_id = own.customer_id AND later.phone_e164 = own.phone_e164
+        AND later.run_ts >= own.run_ts
+    GROUP BY own.run_id, own.source_system, own.record_id, own.ingestion_ts
+)
+SELECT run_id, source_system, count(*) AS candidates, count(*) - count(hours) AS unpublished,
+    count(*) FILTER (hours < 12) AS within_target, count(*) FILTER (hours < 24) AS within_slo,
+    within_slo / count(*) AS slo_share, avg(hours) AS mean_lag_hours, max(hours) AS max_lag_hours
+FROM waits GROUP BY run_id, source_system
+"""

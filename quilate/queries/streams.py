@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from quilate.config.thresholds import load_thresholds
 from quilate.core.scratch import materialize, scratch_path
 from quilate.operators.balances import clean_withdrawals, latest_withdrawals
-from quilate.operators.pages import find_pages
 from quilate.queries.inputs import AS_OF, MIN_MONTHS, PhoneInputs
-from quilate.sources.tables import read_table
+from quilate.sources.tables import SCHEMAS, read_table
 from quilate.streaming import phones
 from quilate.streaming.jobs import replay
 from quilate.streaming.pages import InliningStream
 from quilate.streaming.streaks import StreakStream
 
 
+def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return replay(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
 def stream_longest_streaks(
     spark: SparkSession, data_dir: str, as_of: date | str = AS_OF, min_months: int = MIN_MONTHS
 ) -> DataFrame:
@@ -25,39 +28,46 @@ def stream_longest_streaks(
     cleaned = clean_withdrawals(read_table(spark, data_dir, "retiros"))
     exits = materialize(latest_withdrawals(cleaned), "withdrawals")
     job = StreakStream(spark, scratch_path(spark, "stream"), exits, as_of, min_months)
-    return job.drain(replay(read_table(spark, data_dir, "historia"), ["loaded_on"]))
+    return job.drain(_replay(spark, data_dir, "historia"))
 
 
 def stream_inline_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its images embedded, rewritten once as it arrives."""
     files = read_table(spark, data_dir, "site_files")
     job = InliningStream(spark, scratch_path(spark, "stream"), files)
-    return job.drain(replay(find_pages(files), ["path"]))
+    return job.drain(_replay(spark, data_dir, "site_files"))
 
 
 def phone_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the phone records have streamed through Bronze."""
     inputs = PhoneInputs(spark, data_dir)
     job = phones.IngestStream(spark, scratch_path(spark, "stream"), inputs.rules)
-    return job.drain(replay(inputs.raw, ["ingestion_ts"]))
+    return job.drain(_replay(spark, data_dir, "phone_raw"))
+
+
+def stream_trusted_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the phone records have streamed through Bronze, Silver and the gate."""
+    inputs, root = PhoneInputs(spark, data_dir), scratch_path(spark, "stream")
+    job = phones.TrustedPhoneStream(spark, root, inputs.rules, inputs.customers, load_thresholds())
+    return job.drain(_replay(spark, data_dir, "phone_raw"))
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rate of each source and hour, kept while the phone records stream in."""
     inputs, limits = PhoneInputs(spark, data_dir), load_thresholds()["valid_rate"]
     job = phones.HourlyQualityStream(spark, scratch_path(spark, "stream"), inputs.rules, limits)
-    return job.drain(replay(inputs.raw, ["ingestion_ts"]))
+    return job.drain(_replay(spark, data_dir, "phone_raw"))
 
 
 def stream_shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that a fourth customer has shown up with, and since when."""
     inputs = PhoneInputs(spark, data_dir)
     job = phones.SharedNumberStream(spark, scratch_path(spark, "stream"), inputs.rules)
-    return job.drain(replay(inputs.raw, ["ingestion_ts"]))
+    return job.drain(_replay(spark, data_dir, "phone_raw"))
 
 
 def stream_current_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest number of each type, upserted from the stream."""
     inputs = PhoneInputs(spark, data_dir)
     job = phones.CurrentPhoneStream(spark, scratch_path(spark, "stream"), inputs.rules)
-    return job.drain(replay(inputs.raw, ["ingestion_ts"]))
+    return job.drain(_replay(spark, data_dir, "phone_raw"))

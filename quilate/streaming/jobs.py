@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quilate.core.scratch import scratch_path, scratch_scope
-from quilate.sources.sinks import cluster_by
+from quilate.sources.tables import read_parquet
 
 
 def arriving_files(
@@ -21,13 +21,18 @@ def arriving_files(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, arrival_order: Sequence[str], batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill a streaming job with it."""
-    spark = rows.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
-    folder = scratch_path(spark, "replay")
-    cluster_by(rows, *arrival_order, files=batches * files_per_batch).write.parquet(folder)
-    return arriving_files(spark, folder, rows.schema, files_per_batch)
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """A stored table as a stream of several batches, in stored order, to backfill a job with it.
+
+    A folder is streamed file by file. Only a table with too few files is first copied in pieces.
+    """
+    rows = read_parquet(spark, path, schema)
+    if len(rows.inputFiles()) < batches:
+        pieces = batches * spark.sparkContext.defaultParallelism
+        path = scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+        rows = read_parquet(spark, path, schema)
+    return arriving_files(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
 
 
 class StreamingJob(ABC):

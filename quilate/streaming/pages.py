@@ -5,25 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilate.operators.images import REWRITTEN_PAGES, inline_images
-from quilate.operators.pages import find_pages
+from quilate.core.scratch import materialize, scratch_path
+from quilate.operators.images import REWRITTEN_PAGES, img_refs, rewrite_pages
+from quilate.operators.pages import find_pages, first_free_names, taken_names
+from quilate.sources.buckets import bucket_count, bucket_folders, key_hashes, write_buckets
+from quilate.sources.tables import read_folders
 from quilate.streaming.jobs import StreamingJob
 from quilate.streaming.tables import AppendTable
 
+_FILES_PER_BUCKET = 2000
+
+
+class RowsByPath:
+    """A static table, copied once into buckets so that a batch reads only its own paths' share."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._spark, self._schema = rows.sparkSession, rows.schema.toDDL()
+        self._folder = scratch_path(self._spark, "lookup")
+        write_buckets(rows, self._folder, "path", bucket_count(rows.count(), _FILES_PER_BUCKET))
+
+    def near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The buckets that hold the paths in a column."""
+        hashes = key_hashes(rows.where(F.isnotnull(column)), column)
+        folders = bucket_folders(self._spark, [self._folder], hashes)
+        return read_folders(self._spark, self._schema, folders)
+
 
 class InliningStream(StreamingJob):
     """Rewrites arriving ``(path, content)`` pages against a static table of files.
 
-    A page and its outcomes are stored in one row, so neither can be there without the other.
+    The files and the output names that they take are laid out once, when the job is created. A page
+    and its outcomes are stored in one row, so neither can be there without the other.
     """
 
     def __init__(self, spark: SparkSession, root: str, files: DataFrame) -> None:
         super().__init__(spark, root)
-        self._files = files
+        self.files, self._taken = RowsByPath(files), RowsByPath(materialize(taken_names(files)))
         self._pages = AppendTable(spark, f"{root}/pages", REWRITTEN_PAGES)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._pages.append(inline_images(find_pages(batch), self._files), batch_id)
+        pages = find_pages(batch)
+        refs = materialize(img_refs(pages), "tags")
+        names = first_free_names(pages, self._taken.near(pages, "path"))
+        files = self.files.near(refs, "resolved_path")
+        self._pages.append(rewrite_pages(pages, refs, files, names), batch_id)
 
     def result(self) -> DataFrame:
         return self._pages.read().drop("outcomes")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quilate.config.thresholds import Limits
+from quilate.config.contract import DataContract
+from quilate.config.thresholds import Limits, Thresholds
 from quilate.core.parallel import run_together
 from quilate.core.rows import latest_per_key
 from quilate.core.scratch import materialize
@@ -15,11 +16,11 @@ from quilate.functions.states import state
 from quilate.operators.candidates import too_widely_held, with_phone_type
 from quilate.operators.history import LINE, RECENCY
 from quilate.operators.phone_rules import PhoneRules
-from quilate.operators.silver import BRONZE, SILVER, to_bronze, valid_records, validate_records
-from quilate.sources.deliveries import DATE
+from quilate.operators.silver import to_bronze, valid_records, validate_records
+from quilate.plans.phone_lake import PhoneLake
 from quilate.sources.tables import column_names
 from quilate.streaming.jobs import StreamingJob
-from quilate.streaming.tables import AppendTable, SeenRecords, UpsertTable, last_batch_wins
+from quilate.streaming.tables import SeenRecords, UpsertTable, last_batch_wins
 
 _HOURS = (
     "window_start timestamp, source_system string, records bigint, valid_records bigint, "
@@ -34,23 +35,57 @@ _CURRENT = (
 
 
 class IngestStream(StreamingJob):
-    """Appends every delivered row to Bronze, and each record once, validated, to Silver."""
-
-    def __init__(self, spark: SparkSession, root: str, rules: PhoneRules) -> None:
+    """Appends every delivered row to Bronze, and each record once, validated, to Silver.
+
+    The job's folder is a :class:`PhoneLake`, which the batch jobs read and add other deliveries to.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: PhoneRules,
+        contract: DataContract | None = None,
+    ) -> None:
         super().__init__(spark, root)
         self._rules, self._seen = rules, SeenRecords(spark, f"{root}/seen")
-        self.bronze = AppendTable(spark, f"{root}/bronze/phone_raw", BRONZE, [DATE])
-        self.silver = AppendTable(spark, f"{root}/silver/phone_valid", SILVER, [DATE])
+        self.lake = PhoneLake(spark, root, contract)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def land() -> None:
+            self.lake.bronze.append_batch(to_bronze([batch]), batch_id)
+
         def validate() -> None:
             new = self._seen.first_deliveries(batch, batch_id)
-            self.silver.append(validate_records(new, self._rules), batch_id)
+            self.lake.silver.append_batch(validate_records(new, self._rules), batch_id)
+
+        run_together(self.spark, land, validate)
+
+    def result(self) -> DataFrame:
+        return self.lake.silver.read()
+
+
+class TrustedPhoneStream(IngestStream):
+    """Takes each batch on to Gold, judging the runs it touches on all their records so far."""
 
-        run_together(self.spark, lambda: self.bronze.append(to_bronze([batch]), batch_id), validate)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: PhoneRules,
+        customers: DataFrame,
+        thresholds: Thresholds,
+        contract: DataContract | None = None,
+    ) -> None:
+        super().__init__(spark, root, rules, contract)
+        self._customers, self._thresholds = customers, thresholds
+
+    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().handle_batch(batch, batch_id)
+        self.lake.promote(self._rules, self._customers, self._thresholds, runs=batch)
 
     def result(self) -> DataFrame:
-        return self.silver.read()
+        return self.lake.gold.read()
 
 
 class HourlyQualityStream(StreamingJob):
@@ -96,14 +131,14 @@ class SharedNumberStream(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, rules: PhoneRules) -> None:
         super().__init__(spark, root)
         self._rules = rules
-        self._holders = UpsertTable(spark, f"{root}/holders", _HOLDERS, _earliest_wins)
+        self.holders = UpsertTable(spark, f"{root}/holders", _HOLDERS, _earliest_wins, "phone_e164")
         self._review = UpsertTable(spark, f"{root}/review", _REVIEW, last_batch_wins("phone_e164"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         valid = valid_records(validate_records(batch, self._rules))
         arrived = materialize(_earliest_wins(valid.withColumnRenamed("ingestion_ts", "since")))
-        self._holders.upsert(arrived, batch_id)
-        holders = self._holders.read(arrived.select("phone_e164").distinct())
+        self.holders.upsert(arrived, batch_id)
+        holders = materialize(self.holders.read(arrived.select("phone_e164").distinct()), "holders")
         counts = holders.groupBy("phone_e164").agg(F.count("since").alias("customers"))
         # Spark keeps only each task's first few holders of a number before this window's shuffle.
         place = F.row_number().over(Window.partitionBy("phone_e164").orderBy("since"))

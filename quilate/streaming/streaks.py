@@ -35,7 +35,9 @@ class StreakStream(StreamingJob):
         super().__init__(spark, root)
         self._withdrawals, self._as_of = withdrawals, as_date(as_of)
         self._min_months, self._scale = min_months, scale
-        self.balances = UpsertTable(spark, f"{root}/balances", NUMBERED_BALANCES, numbered_balances)
+        self.balances = UpsertTable(
+            spark, f"{root}/balances", NUMBERED_BALANCES, numbered_balances, lookup_key=CUSTOMER
+        )
         self._streaks = UpsertTable(spark, f"{root}/streaks", STREAKS, last_batch_wins(CUSTOMER))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,7 @@ from quilate.core.scratch import materialize
 from quilate.core.skew import skew_safe_join
 from quilate.functions.dates import utc_date
 from quilate.operators.silver import drop_redeliveries
-from quilate.sources.sinks import gather_partitions
+from quilate.sources.buckets import bucket_count, bucket_folders, key_hashes, write_buckets
 from quilate.sources.tables import column_names, read_folders
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -24,35 +24,20 @@ FOLD_EVERY = 16
 class AppendTable:
     """Parquet in ``<path>/batch=<id>``, readable by any Parquet reader."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
-        self._partition_by = list(partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark, self._schema = spark, schema
         self._folders = NumberedFolders(spark, path, "batch")
 
-    def batches(self) -> list[int]:
-        """The ids of the stored batches, rising."""
-        return self._folders.numbers()
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless an earlier attempt at that batch already has."""
-        if batch_id in self.batches():
-            return
-        rows = rows.select(column_names(self._schema))
-        if self._partition_by:
-            rows = gather_partitions(rows, *self._partition_by)
-        with self._folders.adding(batch_id) as draft:
-            rows.write.parquet(draft, partitionBy=self._partition_by)
+        if not self._folders.has(batch_id):
+            with self._folders.adding(batch_id) as draft:
+                rows.select(column_names(self._schema)).write.parquet(draft)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.read_batches(self.batches()).drop("batch")
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some batches, each with its ``batch``."""
-        folders = [self._folders.folder(batch_id) for batch_id in batch_ids]
-        return read_folders(self._spark, f"{self._schema}, batch bigint", folders, base=self._path)
+        folders = [self._folders.folder(batch_id) for batch_id in self._folders.numbers()]
+        return read_folders(self._spark, self._schema, folders)
 
 
 def last_batch_wins(*key: str) -> Resolver:
@@ -64,32 +49,55 @@ class UpsertTable:
     """A keyed table that stores each batch's changes and lets ``resolve`` merge them on reading.
 
     A batch therefore costs its own size, not the table's. To keep the folders few, every 16th batch
-    folds in the 15 before it, every 256th the 255 before it, and so on.
+    folds in the 15 before it, every 256th the 255 before it, and so on. A table that batches look
+    things up in is bucketed by that ``lookup_key``, and a lookup reads only its keys' buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, resolve: Resolver) -> None:
-        self._changes, self._resolve = AppendTable(spark, path, schema), resolve
-        self._columns = column_names(schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        resolve: Resolver,
+        lookup_key: str | None = None,
+    ) -> None:
+        self._spark, self._schema, self._columns = spark, schema, column_names(schema)
+        self._folders = NumberedFolders(spark, path, "batch")
+        self._resolve, self._key = resolve, lookup_key
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch's rows, unless an earlier attempt at that batch already has."""
-        folded = [n for n in self._live_batches(batch_id) if n >= _first_folded(batch_id)]
-        if folded:
-            newest = rows.select(*self._columns, F.lit(batch_id).alias("batch"))
-            rows = self._resolve(newest.unionByName(self._changes.read_batches(folded)))
-        self._changes.append(rows, batch_id)
+        if self._folders.has(batch_id):
+            return
+        stamped = [*self._columns, F.lit(batch_id).cast("long").alias("batch")]
+        changes = rows = rows.select(stamped)
+        if folded := [n for n in self._live_batches(batch_id) if n >= _first_folded(batch_id)]:
+            changes = rows.unionByName(self._changes(folded))
+            rows = self._resolve(changes).select(stamped)
+        with self._folders.adding(batch_id) as draft:
+            if self._key:
+                write_buckets(rows, draft, self._key, bucket_count(changes.count()))
+            else:
+                rows.write.parquet(draft)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """All rows, or those that agree with a row of ``matching``; now or before some batch."""
-        rows = self._changes.read_batches(self._live_batches(before))
+        hashes = key_hashes(matching, self._key) if self._key and matching is not None else None
+        rows = self._changes(self._live_batches(before), hashes)
         if matching is not None:
             rows = skew_safe_join(rows, matching, matching.columns, "left_semi", rows.columns)
         return self._resolve(rows).select(self._columns)
 
+    def _changes(self, batch_ids: Sequence[int], hashes: Sequence[int] | None = None) -> DataFrame:
+        folders = [self._folders.folder(batch_id) for batch_id in batch_ids]
+        if self._key:
+            folders = bucket_folders(self._spark, folders, hashes)
+        return read_folders(self._spark, f"{self._schema}, batch bigint", folders)
+
     def _live_batches(self, before: int | None) -> list[int]:
         """The stored batches that no later one has folded in."""
         live = []
-        for batch_id in reversed(self._changes.batches()):
+        for batch_id in reversed(self._folders.numbers()):
             if before is None or batch_id < before:
                 live.append(batch_id)
                 before = _first_folded(batch_id)

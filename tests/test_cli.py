@@ -5,6 +5,7 @@ import json
 import pytest
 
 from quilate.cli import COULD_NOT_RUN, FAILED_CHECK, PASSED, main
+from quilate.plans import page_jobs
 from quilate.sources.tables import RAW_PHONES
 from tests.support import utc, write_table
 from tests.workbook_builder import upload
@@ -52,6 +53,21 @@ def test_inline(tmp_path, monkeypatch, capsys):
     assert run("inline --paths absent") == COULD_NOT_RUN
 
 
+def test_inline_resumes_by_default_and_may_embed_all_under_its_root(tmp_path, monkeypatch):
+    (tmp_path / "portal").mkdir()
+    (tmp_path / "portal/page.html").write_text("<img src=/dot.gif>")
+    (tmp_path / "dot.gif").write_text("dot")
+    command = f"inline --root {tmp_path} --paths /portal/page.html --report {tmp_path}/report"
+    with monkeypatch.context() as stopping, pytest.raises(NameError):
+        stopping.delattr(page_jobs, "save_report")
+        run(command)
+
+    assert run(command) == PASSED
+    copies = {path.name: path.read_text() for path in tmp_path.glob("portal/*_ok*")}
+    assert copies == {"page_ok.html": '<img src="data:image/gif;base64,ZG90">'}
+    assert run(command) == PASSED and (tmp_path / "portal/page_ok_2.html").exists()
+
+
 def test_phones_and_their_upkeep(awkward_dir, tmp_path, capsys):
     lake, rules = f"--lake {tmp_path}", f"--rules {awkward_dir}/phone_rules.parquet"
     inputs = f"{rules} --customers {awkward_dir}/customer_master.parquet"
@@ -60,14 +76,22 @@ def test_phones_and_their_upkeep(awkward_dir, tmp_path, capsys):
     assert run(f"metrics {lake} {inputs} --run {SOUND_RUN}") == PASSED
     assert run(f"metrics {lake} {inputs}") == FAILED_CHECK
     assert run(f"release-check {feeds} {inputs} --run {DIRTY_RUN}") == FAILED_CHECK
-    assert run(f"validate --table {tmp_path}/gold/phone_trusted/version=1") == PASSED
+    assert run(f"validate {lake}") == PASSED
     assert run(f"validate --table {awkward_dir}/phone_trusted_prior.parquet") == FAILED_CHECK
     assert run(f"rollback {lake} --version 1") == PASSED
     assert run(f"rollback {lake} --version 9") == COULD_NOT_RUN
     assert run(f"review-queue {lake} {rules} --run {DIRTY_RUN}") == PASSED
     assert run(f"reprocess {lake} {rules}") == PASSED
+    assert run(f"lookup {lake} --ids C1 nobody") == PASSED
+    watchdog = f"watchdog {lake} --out {tmp_path} --now 2024-07-01T00:00"
+    assert run(watchdog) == FAILED_CHECK
+    silences = payloads(tmp_path / "staleness_alerts")
+    assert run(watchdog) == FAILED_CHECK and payloads(tmp_path / "staleness_alerts") == silences
+    never = {"layer": "gold", "current_value": None, "threshold": 48, "severity": "error"}
+    assert any(never.items() <= silence.items() for silence in silences)
     assert run(f"expired {lake} --as-of 2024-12-15") == PASSED
     output = capsys.readouterr().out
+    assert "\nC1\t+" in output and "\nnobody\tNone" in output
     assert "0 records have a new verdict" in output
     assert "phone_valid/load=1/ingestion_date=2024-06-14" in output
     assert "phone_raw/load=1/ingestion_date=2024-06-14" not in output
@@ -81,6 +105,9 @@ def test_ingest_stream(spark, awkward_dir, tmp_path):
     assert run(f"ingest-stream --inbox {tmp_path}/inbox {rules} --out {tmp_path}") == PASSED
     layers = [f"{tmp_path}/bronze/phone_raw", f"{tmp_path}/silver/phone_valid"]
     assert [spark.read.parquet(layer).count() for layer in layers] == [2, 1]
+    metrics = f"metrics {rules} --customers {awkward_dir}/customer_master.parquet --lake {tmp_path}"
+    assert run(metrics) == FAILED_CHECK
+    assert run(f"{metrics}/inbox") == COULD_NOT_RUN
 
 
 def test_alerts(awkward_dir, tmp_path):

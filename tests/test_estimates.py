@@ -98,19 +98,21 @@ def test_line_types_back_off_and_ignore_held_out_labels(spark):
 def test_a_rate_is_judged_by_its_own_source(spark):
     rng = Random(3)
     usual = {"steady": (0.997, 0.0005), "noisy": (0.96, 0.01), None: (0.98, 0.0)}
-    planted = {("r5", "steady"): 0.985, ("r6", "noisy"): 0.8, ("r7", None): 0.97}
+    planted = {("r5", "steady"): 0.985, ("r6", "noisy"): 0.8, ("r7", None): 0.97, ("r2", "new"): 0.1}
     rates = {
         (f"r{n}", source): mean + rng.uniform(-width, width)
         for n in range(100)
         for source, (mean, width) in usual.items()
     }
-    rates |= planted | {("r1", "new"): 0.99, ("r2", "new"): 0.1, ("r9", "noisy"): None}
+    rates |= planted | {("r1", "new"): 0.99, ("r9", "noisy"): None}
     history = [
         (run, utc(2024, 1, 1) + timedelta(int(run[1:])), "silver", "valid_rate", value, source)
         for (run, source), value in rates.items()
     ]
     scored = valid_rate_anomalies(table(spark, METRICS, history))
-    assert scored.count() == len(rates) - 1
+    assert scored.where("score IS NOT NULL").count() == len(rates) - 1
+    alone = valid_rate_anomalies(table(spark, METRICS, history).where("source_system = 'new'"))
+    assert dict(tuples(alone.select("run_id", "is_anomaly"))) == {"r1": False, "r2": True}
     assert bag(scored.where("is_anomaly").select("run_id", "source_system")) == bag(planted)
 
 
@@ -145,15 +147,41 @@ def test_a_sample_is_a_repeatable_tenth_of_whole_customers(spark, sample_dir):
     assert [sample_records(reordered, f, seed=5).count() for f in (0, 1)] == [0, len(records)]
 
 
+def sampled_ids(spark, customer_ids):
+    as_records = table(spark, RAW_PHONES, list(enumerate(customer_ids)))
+    return {customer for _, customer, *_ in tuples(sample_records(as_records, 0.1, seed=0))}
+
+
 def test_the_sampled_release_gate_counts_only_the_sampled_customers(spark, sample_dir, tmp_path):
-    master = stored_rows(sample_dir, "customer_master")
-    as_records = table(spark, RAW_PHONES, [(n, row[0]) for n, row in enumerate(master)])
+    chosen = sampled_ids(spark, [row[0] for row in stored_rows(sample_dir, "customer_master")])
+    result = sampled_release_gate(spark, sample_dir)
+    for records, columns in [
+        (tuples(staging_sample(spark, sample_dir)), ["run_id", "valid_rate", "duplicate_pairs"]),
+        (stored_rows(sample_dir, "phone_raw"), ["run_id", "missing_rate"]),
+    ]:
+        staged = {
+            "phone_raw": records,
+            "customer_master": [(customer,) for customer in chosen],
+            "phone_rules": stored_rows(sample_dir, "phone_rules"),
+        }
+        for name, rows in staged.items():
+            write_table(tmp_path / f"{name}.parquet", SCHEMAS[name], rows)
+        expected = run_sql(quality_sql.RELEASE_GATE, tmp_path)
+        assert bag(result.select(columns)) == bag(expected.select(columns))
+
+
+def test_a_number_is_shared_even_if_only_one_of_its_holders_is_sampled(spark, tmp_path):
+    everyone = {f"c{n}" for n in range(50)}
+    chosen = sampled_ids(spark, sorted(everyone))
+    holders = [min(chosen), *sorted(everyone - chosen)[:3]]
+    # The number is made up for the test.
+    record = ("+573001111111", None, "CRM", utc(2024, 1, 1), "r")
     staged = {
-        "phone_raw": tuples(staging_sample(spark, sample_dir)),
-        "customer_master": tuples(sample_records(as_records, 0.1, seed=0).select("customer_id")),
-        "phone_rules": stored_rows(sample_dir, "phone_rules"),
+        "phone_raw": [(n, customer, *record) for n, customer in enumerate(holders)],
+        "customer_master": [(customer,) for customer in holders],
+        "phone_rules": [],
     }
     for name, rows in staged.items():
         write_table(tmp_path / f"{name}.parquet", SCHEMAS[name], rows)
-    expected = run_sql(quality_sql.RELEASE_GATE, tmp_path)
-    assert bag(sampled_release_gate(spark, sample_dir)) == bag(expected)
+    result = sampled_release_gate(spark, str(tmp_path))
+    assert tuples(result) == [("r", 1.0, 1.0, 0, ["missing_rate"], False)]

@@ -12,9 +12,11 @@ from quilate.config.thresholds import Limits
 from quilate.core.scratch import materialize
 from quilate.errors import ConfigurationError, ContractViolationError, MissingInputError
 from quilate.operators import phone_rules, silver
+from quilate.operators.alerts import failure_alerts
 from quilate.operators.candidates import gold_candidates
 from quilate.operators.history import phone_history, primary_phones
 from quilate.operators.phone_rules import PhoneRules
+from quilate.operators.run_health import run_health
 from quilate.plans.gold_table import GoldTable
 from quilate.plans.phone_lake import PhoneLake
 from quilate.plans.quality_jobs import check_release
@@ -97,6 +99,86 @@ def test_runs_are_gated_and_a_late_record_takes_its_place(spark, raw, rules, cus
     assert report["freshness_hours"] is None
 
 
+def test_a_run_that_a_later_delivery_turns_to_error_leaves_gold(spark, rules, customers, tmp_path):
+    junk = [("b", "NA", utc(2024, 3, 1), "r2")] * 3
+    raw = phone_records(spark, [*RECORDS[:4], *junk])
+    crm, kyc = raw.where("record_id < 4"), raw.where("record_id >= 4").replace("CRM", "KYC")
+    lake = PhoneLake(spark, str(tmp_path))
+    lake.build([crm], rules, customers, LENIENT)
+    assert bag(lake.gold.read().select("run_id")) == {("r1",): 2, ("r2",): 1}
+
+    lake.build([kyc], rules, customers, LENIENT)
+
+    first_run = gold_candidates(silver.build_silver(raw.where("run_id = 'r1'"), rules), rules)
+    assert bag(lake.gold.read()) == bag(phone_history(first_run))
+    into_gold = lake.quality.lineage.read().where("downstream_table = 'phone_trusted'")
+    assert tuples(lake.gold.runs()["run_id",]) == tuples(into_gold["run_id",]) == [("r1",)]
+    log = lake.quality.run_log.read()
+    alerts = failure_alerts(log, lake.quality.metrics.read(), min_valid_rate=0.1)
+    assert tuples(alerts) == [("r2", "job_failed", 0.4, "beyond the error threshold: valid_rate")]
+    assert dict(tuples(run_health(log)["run_id", "state"])) == {"r1": "succeeded", "r2": "failed"}
+    counters = lake.quality.counters.read().where("processing_time_seconds > 0")
+    totals = {("r1", layer, 2) for layer in ("bronze", "silver", "gold")}
+    totals |= {("r2", "bronze", 5), ("r2", "silver", 5), ("r2", "gold", 2)}
+    assert bag(counters.select("run_id", "layer", "total_records")) == bag(totals)
+
+
+def test_a_run_that_breaks_off_is_logged_without_numbers(spark, raw, rules, customers, tmp_path):
+    def broken(*_):
+        raise OSError(f"made up for the test: can't store {ONE} or 300 222 2222")
+
+    lake = PhoneLake(spark, str(tmp_path))
+    lake.silver.append = broken
+    with pytest.raises(OSError):
+        lake.build([raw], rules, customers, LENIENT, ["r1"])
+    message = "OSError: made up for the test: can't store +******* or *******"
+    logged = lake.quality.run_log.read().select("run_id", "succeeded", "error_message")
+    assert tuples(logged) == [("r1", False, message)]
+
+
+def test_a_small_run_costs_only_its_own_customers(spark, rules, tmp_path, monkeypatch):
+    records = [(f"c{n}", f"+57300000{n:04}", utc(2024, 1, 1), "r1") for n in range(200)]
+    records += [("c0", HOME, utc(2099, 1, 1), "r1"), ("c1", ONE, utc(2024, 3, 1), "r2")]
+    records += [("c1", TWO, utc(2024, 2, 1), "r3")]
+    validated = silver.validate_records(phone_records(spark, records), rules)
+    observed = materialize(gold_candidates(validated, rules))
+    gold, replayed = GoldTable(spark, str(tmp_path)), []
+    gold.publish(observed, runs(spark, "r1"))
+    first_files, read_observations = set(gold.read().inputFiles()), gold._observations
+
+    def recording(*given):
+        rows = read_observations(*given)
+        replayed.extend(file for file in rows.inputFiles() if "/observations/" in file)
+        return rows
+
+    monkeypatch.setattr(gold, "_observations", recording)
+    gold.publish(observed, runs(spark, "r2"))
+    assert not replayed, "another customer's future record makes nobody late"
+    gold.publish(observed, runs(spark, "r3"))
+    assert len(replayed) == 2, "one bucket of each earlier load"
+    assert len(first_files) == 16 and len(first_files - set(gold.read().inputFiles())) == 1
+    assert bag(gold.read()) == bag(phone_history(observed))
+
+
+def test_new_lists_block_one_run_and_publish_another(spark, rules, customers, tmp_path):
+    shared = [(customer, HOME, utc(2024, 2, 1), "r2") for customer in "abcd"]
+    raw = phone_records(spark, [*RECORDS[:2], *shared, ("a", ONE, utc(2023, 1, 1), "r0")])
+    limits = {"valid_rate": Limits(0.9, 0.6), "missing_rate": Limits(0.1, 0.5)}
+    lake = PhoneLake(spark, str(tmp_path))
+    lake.build([raw], rules, customers, limits)
+    bronze = set(tmp_path.glob("bronze/**/*"))
+    changed_rules = rules.with_placeholders([TWO]).with_whitelisted([HOME])
+
+    changes = lake.reprocess_gold(changed_rules, customers, limits)
+
+    expected = [("a", ONE, False, "updated"), ("b", TWO, True, "removed")]
+    expected += [(customer, HOME, True, "added") for customer in "abcd"]
+    assert bag(changes.select("customer_id", "phone_e164", "is_primary", "change")) == bag(expected)
+    assert bag(lake.gold.runs().select("run_id")) == bag([("r0",), ("r2",)])
+    assert lake.reprocess_gold(changed_rules, customers, limits).isEmpty()
+    assert set(tmp_path.glob("bronze/**/*")) == bronze
+
+
 def test_an_undone_run_leaves_no_trace_and_can_come_back(spark, candidates, tmp_path):
     def history_of(*run_ids):
         return bag(phone_history(candidates.where(F.col("run_id").isin(*run_ids))))

@@ -71,6 +71,8 @@ STATEMENTS = {
     gold.gold_merge: gold_sql.GOLD_MERGE,
     gold.gold_monthly_snapshots: gold_sql.GOLD_MONTHLY_SNAPSHOTS,
     gold.retention_apply: gold_sql.RETENTION_APPLY,
+    gold.customer_phone_lookup: gold_sql.CUSTOMER_PHONE_LOOKUP,
+    gold.gold_country_backfill: gold_sql.GOLD_COUNTRY_BACKFILL,
     quality.dq_metrics_calculate: quality_sql.DQ_METRICS_CALCULATE,
     quality.dq_run_report: quality_sql.DQ_RUN_REPORT,
     quality.publication_gate: quality_sql.PUBLICATION_GATE,
@@ -81,6 +83,7 @@ STATEMENTS = {
     quality.duplicate_rates: quality_sql.DUPLICATE_RATES,
     quality.run_counters: quality_sql.RUN_COUNTERS,
     quality.source_freshness: quality_sql.SOURCE_FRESHNESS,
+    quality.gold_publication_lag: quality_sql.GOLD_PUBLICATION_LAG,
     monitoring.threshold_verdicts: monitoring_sql.THRESHOLD_VERDICTS,
     monitoring.dq_check_alerts: monitoring_sql.DQ_CHECK_ALERTS,
     monitoring.run_failure_alerts: monitoring_sql.RUN_FAILURE_ALERTS,
@@ -90,8 +93,11 @@ STATEMENTS = {
     monitoring.monthly_slo: monitoring_sql.MONTHLY_SLO,
     monitoring.run_health: monitoring_sql.RUN_HEALTH,
     monitoring.lineage_impact: monitoring_sql.LINEAGE_IMPACT,
+    monitoring.contract_lineage_check: monitoring_sql.CONTRACT_LINEAGE_CHECK,
+    monitoring.staleness_alerts: monitoring_sql.STALENESS_ALERTS,
     streams.stream_longest_streaks: streaks_sql.LONGEST_STREAKS,
     streams.phone_stream_ingest: inputs_sql.SILVER_BUILD,
+    streams.stream_trusted_phones: phones_sql.TRUSTED_PHONES_BUILD,
     streams.stream_quality_windows: streams_sql.HOURLY_QUALITY,
     streams.stream_shared_phones: streams_sql.NUMBERS_SHARED_SINCE,
     streams.stream_current_phones: streams_sql.CURRENT_PHONES,

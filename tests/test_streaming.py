@@ -10,13 +10,14 @@ from quilate.config.thresholds import load_thresholds
 from quilate.operators.balances import WITHDRAWALS
 from quilate.operators.images import inline_images
 from quilate.operators.pages import find_pages
-from quilate.queries import inputs_sql, phones_sql, streaks_sql, streams_sql
+from quilate.plans.phone_lake import PhoneLake
+from quilate.queries import inputs_sql, phones_sql, quality_sql, streaks_sql, streams_sql
 from quilate.queries.balances import typed_tables
 from quilate.queries.pages import img_outcomes
 from quilate.sources.tables import RAW_BALANCES, SCHEMAS, read_table
-from quilate.streaming import phones, tables
+from quilate.streaming import jobs, phones, tables
 from quilate.streaming.jobs import arriving_files
-from quilate.streaming.pages import InliningStream
+from quilate.streaming.pages import InliningStream, RowsByPath
 from quilate.streaming.streaks import StreakStream
 from tests.support import bag, run_sql, stored_rows, table, tuples, write_table
 
@@ -68,7 +69,21 @@ def test_inlining(spark, awkward_dir, run_roughly):
 def test_ingestion(spark, awkward_dir, rules, run_roughly):
     job = run_roughly("phone_raw", phones.IngestStream, rules)
     assert bag(job.result()) == bag(run_sql(inputs_sql.SILVER_BUILD, awkward_dir))
-    assert bag(job.bronze.read()) == bag(run_sql(phones_sql.BRONZE_INGEST, awkward_dir))
+    assert bag(job.lake.bronze.read()) == bag(run_sql(phones_sql.BRONZE_INGEST, awkward_dir))
+
+
+def test_records_reach_gold_in_a_lake_that_batch_jobs_read(spark, awkward_dir, rules, run_roughly):
+    customers = read_table(spark, awkward_dir, "customer_master")
+    job = run_roughly("phone_raw", phones.TrustedPhoneStream, rules, customers, load_thresholds())
+    lake = PhoneLake(spark, job.root)
+    assert bag(lake.gold.read()) == bag(run_sql(phones_sql.TRUSTED_PHONES_BUILD, awkward_dir))
+    passed = f"SELECT run_id, verdict FROM ({quality_sql.PUBLICATION_GATE}) WHERE published"
+    for stored, sql in [
+        (lake.gold.runs().drop("version"), passed),
+        (lake.quality.lineage.read(), quality_sql.RUN_LINEAGE),
+        (lake.quality.metrics.read(), quality_sql.DQ_METRICS_CALCULATE),
+    ]:
+        assert bag(stored) == bag(run_sql(sql, awkward_dir))
 
 
 def test_hourly_quality(spark, awkward_dir, rules, run_roughly):
@@ -110,3 +125,27 @@ def test_folding_keeps_the_table_and_shortens_the_read(spark, tmp_path, monkeypa
     assert bag(upserted.read(before=8)) == bag((n % 7, n) for n in range(1, 8))
     folders = {file.split("/")[-2] for file in upserted.read().inputFiles()}
     assert folders == {"batch=8", "batch=11", "batch=12"}
+
+
+def test_a_lookup_of_one_key_reads_a_small_share_of_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    resolve, rows = tables.last_batch_wins("path"), spark.range(900).selectExpr("string(id) path")
+    state = tables.UpsertTable(spark, str(tmp_path), "path string, value int", resolve, "path")
+    for batch_id in range(3):
+        state.upsert(rows.selectExpr("*", f"{batch_id} AS value"), batch_id)
+    one_key, static = table(spark, "path string", [("7",)]), RowsByPath(rows)
+
+    assert tuples(state.read(one_key)) == [("7", 2)]
+    assert 16 * len(state.read(one_key).inputFiles()) == len(state.read().inputFiles()) == 32
+    assert len(static.near(one_key, "path").inputFiles()) == 1
+    assert ("7",) in tuples(static.near(one_key, "path"))
+
+
+def test_a_folder_is_replayed_from_its_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(jobs, "scratch_path")
+    spark.range(60, numPartitions=6).write.parquet(f"{tmp_path}/table")
+    sizes, stream = [], jobs.replay(spark, f"{tmp_path}/table", "id long")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    started = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
+    started.awaitTermination()
+    assert sizes == [20, 20, 20]
