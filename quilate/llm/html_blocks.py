@@ -55,7 +55,7 @@ class Element:
             self.hidden |= "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
         self.in_link = (tag == "a" and "href" in given) or bool(parent and parent.in_link)
         self.block = parent.block if parent and tag not in _BLOCKS else self
-        self.chars = self.blocks = 0
+        self.chars = self.link_chars = self.blocks = 0
         self.has_title = tag in ("h1", "main")
 
 
@@ -71,15 +71,16 @@ class Block:
         self.element = holders.pop() if len(holders) == 1 else spoken[0][1].block
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The visible blocks and all elements, both in page order. Any text is accepted as HTML."""
-    current = Element("html", "", None)
+def read_blocks(html: str) -> tuple[str, list[Block], list[Element]]:
+    """The title, the visible blocks and all elements, in page order. Any text passes for HTML."""
+    current, title = Element("html", "", None), ""
     elements, blocks, pieces, open_tags = [current], [], [], Counter()
 
     def end_block() -> None:
         if pieces and (text := " ".join("".join(piece for piece, _ in pieces).split())):
             block = Block(text, pieces)
             block.element.chars += len(text) - block.link_chars
+            block.element.link_chars += block.link_chars
             block.element.blocks += 1
             blocks.append(block)
         pieces.clear()
@@ -107,7 +108,10 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
         if closing:
             current = close(tag) if open_tags[tag] else current
         elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
-            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+            end_tag = _RAW_TEXT_ENDS[tag].search(html, position)
+            if tag == "title" and not title:
+                title = " ".join(_decoded(html[position : end_tag.start()]).split())
+            position = end_tag.end()
         elif tag:
             while tag in _ENDED_BY.get(current.block.tag, ()):
                 current = close(current.block.tag)
@@ -118,9 +122,10 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     end_block()
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
         element.parent.blocks += element.blocks
         element.parent.has_title |= element.has_title
-    return blocks, elements
+    return title, blocks, elements
 
 
 def _decoded(text: str) -> str:

@@ -35,22 +35,28 @@ _AFTERWORD = re.compile(
     r"|commentaires|kommentare|related (?:articles|posts|stories))[\d\s():]*",
     re.IGNORECASE,
 )
-# Words of class names by which pages mark the article itself.
+# Words of class names by which pages mark the article itself, its text, and the area around it.
 _ARTICLE_NAMES = frozenset("article entry post story".split())
+_TEXT_NAMES = frozenset("body content text".split())
 _CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
 # Elements that can hold an area of the page, as opposed to the parts of a text.
 _AREA_TAGS = frozenset("article body center div form html main section td".split())
+_PAGE_TAGS = ("html", "body")
+# Boxes and comment sections open with these, while a further part of an article doesn't.
+_BOX_OPENINGS = frozenset("h3 h4 h5 h6 li".split())
 
 # How much more a stretch counts if it has the title, lies in an article, or is named as content.
 _TITLE_FAVOUR, _ARTICLE_FAVOUR, _CONTENT_FAVOUR = 8, 4, 3
-_MENU_LINK_SHARE = 0.7
+# The share of link text from which a line is a menu, and an area no longer plain prose.
+_MENU_LINK_SHARE, _PROSE_LINK_SHARE = 0.7, 0.2
 
 
 @dataclass(frozen=True)
 class Place:
-    """Where on the page an element lies: its area, and the one-line wrappers within that area."""
+    """Where an element lies: its area, the one around that, and any one-line wrapper inside."""
 
     area: Element
+    outer: Element | None = None
     wrapper: str | None = None
     article: Element | None = None
     named_content: bool = False
@@ -64,6 +70,7 @@ class Line:
     block: Block
     place: Place
     weight: int = 0
+    is_title: bool = False
 
     @property
     def tag(self) -> str:
@@ -82,19 +89,25 @@ class LineBlocks:
     def main_text(self, html: str) -> str:
         """The article's blocks in page order, one per line."""
         lines = _weighed_lines(html)
-        stretches = self._stretches(lines)
-        # An article too short to surge still stands out by its paragraphs, or by being alone.
-        candidates = [
-            stretch
-            for stretch, peak in stretches
-            if peak >= self.surge or self._is_short_article(lines[stretch])
-        ] or [s for s, _ in stretches if len(lines[s]) == len(lines) or lines[s][-1].tag == "p"]
+        peaks = self._stretches(lines)
+        stretches = [stretch for stretch, _ in peaks]
+        # An article too short to surge still stands out by its marks, or by being alone.
+        candidates = [s for s, peak in peaks if peak >= self.surge or _is_marked(lines[s])] or [
+            s for s in stretches if len(lines[s]) == len(lines) or lines[s][-1].tag == "p"
+        ]
         if not candidates:
             return ""
-        main = max(candidates, key=lambda stretch: _prominence(lines[stretch]))
-        body = _body(lines[main])
-        parts = [stretch for stretch, _ in stretches if _continues(lines[stretch], body)]
-        kept = lines[min(part.start for part in parts) : max(part.stop for part in parts)]
+        main = lines[max(candidates, key=lambda stretch: _prominence(lines[stretch]))]
+        body = _body(main)
+        home = next((line.place.area for line in main if line.is_title), body.outer)
+        marks = [_continues(lines[s], body, home, peak >= self.surge) for s, peak in peaks]
+        first, stop = marks.index(True), len(marks) - marks[::-1].index(True)
+        kept = [
+            line
+            for (stretch, peak), belongs in zip(peaks[first:stop], marks[first:stop])
+            if belongs or peak >= self.surge or not _is_inset(lines[stretch])
+            for line in lines[stretch]
+        ]
         return "\n".join(line.block.text for line in _from_title(kept) if line.weight)
 
     def _stretches(self, lines: Sequence[Line]) -> list[tuple[slice, int]]:
@@ -124,20 +137,18 @@ class LineBlocks:
     def _gap(self, above: Line, below: Line) -> int:
         """The empty lines that markup leaves: a whole window between unrelated areas."""
         one, other = above.place, below.place
-        if one.article is not other.article:
-            return self.window
-        if one.article or (one.area, one.wrapper) == (other.area, other.wrapper):
+        if one.article:
+            return 0 if one.article is other.article else self.window
+        if above.is_title and not below.is_title and one.area.tag != "td":
             return 0
-        if above.tag == "h1" and one.area.tag != "td":
+        if (one.area, one.wrapper, None) == (other.area, other.wrapper, other.article):
             return 0
-        nested = one.area.parent is other.area or other.area.parent is one.area
+        if above.tag in HEADINGS and one.wrapper is None and one.area in (other.area, other.outer):
+            return 0 if above.tag not in _BOX_OPENINGS else self.window
+        nested = one.outer is other.area or other.outer is one.area
         wrapped = one.wrapper is not None or other.wrapper is not None
-        on_page = "body" in (one.area.tag, other.area.tag)
-        return self.window - 1 if nested and not wrapped and not on_page else self.window
-
-    @staticmethod
-    def _is_short_article(lines: Sequence[Line]) -> bool:
-        return bool(lines[0].place.article) or [line.tag for line in lines[:2]] == ["h1", "p"]
+        apart = wrapped or other.article or {one.area.tag, other.area.tag} & {*_PAGE_TAGS}
+        return self.window - 1 if nested and not apart else self.window
 
 
 def main_text(html: Column | str, method: LineBlocks = LineBlocks()) -> Column:
@@ -160,7 +171,7 @@ def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> Da
 
 
 def _weighed_lines(html: str) -> list[Line]:
-    blocks, (page, *elements) = read_blocks(html)
+    title, blocks, (page, *elements) = read_blocks(html)
     places = {page: Place(page)}
     for element in elements:
         places[element] = _place(element, places[element.parent], page.chars)
@@ -172,15 +183,26 @@ def _weighed_lines(html: str) -> list[Line]:
         if not place.in_frame and not _lies_in_closed(place.area, closed):
             lines.append(Line(block, place))
 
+    headings = [line for line in lines if line.tag in HEADINGS]
+    echoes = [line for line in headings if title and _echoes(line.block.text, title)]
+    longest = sorted(echoes, key=lambda line: -len(line.block.text))[:1]
+    for line in longest + [line for line in headings if line.tag == "h1"][-1:]:
+        line.is_title = True
+
     linked = [line.block.link_chars >= _MENU_LINK_SHARE * len(line.block.text) for line in lines]
     for line, before, own, after in zip(lines, [False, *linked], linked, [*linked[1:], False]):
         in_prose = (line.tag == "p" or line.tag in HEADINGS) and line.place.wrapper is None
         lone_link = in_prose and line.block.links == 1 and not before and not after
-        if not own or lone_link or (line.tag == "h1" and line.place.article):
+        if not own or lone_link or (line.is_title and line.place.article):
             line.weight = max(1, len(line.block.text) - line.block.link_chars)
     return lines
 
 
+def _echoes(heading: str, title: str) -> bool:
+    """Whether a heading is the page's title, which may be cut short or name the site as well."""
+    return heading.startswith(title) or (3 * len(heading) > len(title) and heading in title)
+
+
 def _lies_in_closed(area: Element, closed: dict[Element, bool]) -> bool:
     """Whether a heading such as "Comments" has ended the text of this area or of one around it."""
     path = []
@@ -196,28 +218,44 @@ def _place(element: Element, around: Place, page_chars: int) -> Place:
         return around
     if _is_frame(element, around, page_chars):
         return Place(around.area, in_frame=True)
-    if element.tag not in _AREA_TAGS or (element.tag == "section" and not element.names):
+    plain_section = element.tag == "section" and not element.names
+    data_cell = element.tag == "td" and element.blocks < 2 and around.area.tag not in _PAGE_TAGS
+    if element.tag not in _AREA_TAGS or plain_section or data_cell:
         return around
-    article = element if element.tag == "article" else around.article
+    named_article = element.names & _ARTICLE_NAMES and element.names <= _ARTICLE_NAMES | _TEXT_NAMES
+    is_article = element.tag == "article" or (named_article and not around.article)
+    article = element if is_article else around.article
     named = around.named_content or element.tag == "main" or bool(element.names & _CONTENT_NAMES)
+    if element.blocks > max(1, around.area.blocks - 1) and around.area.tag not in _PAGE_TAGS:
+        return Place(around.area, around.outer, None, article, named)
     if element.blocks > 1:
-        return Place(element, None, article, named)
+        return Place(element, around.area, None, article, named)
     wrapper = element.classes if around.wrapper is None else around.wrapper
-    return Place(around.area, wrapper, article, named)
+    return Place(around.area, around.outer, wrapper, article, named)
 
 
 def _is_frame(element: Element, around: Place, page_chars: int) -> bool:
     marks = (element.names & _FRAME_NAMES) | ({element.tag} & _FRAME_TAGS)
     if around.article or element.names & _ARTICLE_NAMES or element.block.tag in HEADINGS:
         marks -= {"header"}
-    if element.tag == "article" and around.article:
+    if element.tag == "article" and around.article and around.article.tag == "article":
         marks |= {"reply"}
-    if not marks or element.tag in ("html", "body") or element.block.tag == "pre":
+    if not marks or element.tag in _PAGE_TAGS or element.block.tag == "pre":
         return False
     # Some sites wrap the whole page in a form, or name its layout after the sidebar.
     return not (element.has_title and element.blocks > 2 and 2 * element.chars > page_chars)
 
 
+def _is_marked(lines: Sequence[Line]) -> bool:
+    """Whether a stretch lies in an article, or is a title with text below it."""
+    return bool(lines[-1].place.article) or (lines[0].is_title and len(lines) > 1)
+
+
+def _is_inset(lines: Sequence[Line]) -> bool:
+    """Whether a stretch is bare text in boxes of its own, as an advert between paragraphs is."""
+    return all(line.tag == "div" and line.place.wrapper is not None for line in lines)
+
+
 def _prominence(lines: Sequence[Line]) -> int:
     weight = sum(
         line.weight
@@ -225,7 +263,7 @@ def _prominence(lines: Sequence[Line]) -> int:
         * (_CONTENT_FAVOUR if line.place.named_content else 1)
         for line in lines
     )
-    return weight * (_TITLE_FAVOUR if any(line.tag == "h1" for line in lines) else 1)
+    return weight * (_TITLE_FAVOUR if any(line.is_title for line in lines) else 1)
 
 
 def _body(lines: Sequence[Line]) -> Place:
@@ -236,22 +274,33 @@ def _body(lines: Sequence[Line]) -> Place:
     return max(weights, key=weights.get)
 
 
-def _continues(lines: Sequence[Line], body: Place) -> bool:
-    """Whether a stretch is more of the same article, which an advert or a figure interrupted."""
+def _continues(lines: Sequence[Line], body: Place, home: Element | None, surges: bool) -> bool:
+    """Whether a stretch is part of the article, which an advert or a figure may interrupt.
+
+    It is if it shares the area of the ``body``, or lies in a twin of that area. So is plain prose
+    that surges right inside the area of the title, the ``home``.
+    """
 
     def same_text(place: Place) -> bool:
         if body.article or place.article:
             return place.article is body.article
-        one, other = place.area, body.area
-        twins = one.parent is other.parent and one.classes and one.classes == other.classes
-        return (one is other or bool(twins)) and place.wrapper == body.wrapper
+        if body.area.tag in _PAGE_TAGS:
+            return (place.area, place.wrapper) == (body.area, body.wrapper)
+        twins = place.outer is body.outer and place.area.classes == body.area.classes != ""
+        return (place.area is body.area or twins) and place.wrapper in (None, body.wrapper)
 
-    return any(same_text(line.place) for line in lines if line.weight)
+    if any(same_text(line.place) for line in lines if line.weight):
+        return True
+    own = _body(lines)
+    at_home = home and home.tag not in _PAGE_TAGS and own.outer is home and not body.article
+    plain = own.area.link_chars < _PROSE_LINK_SHARE * own.area.chars
+    alike = own.wrapper == body.wrapper and lines[0].tag not in _BOX_OPENINGS
+    return bool(at_home) and plain and alike and surges
 
 
 def _from_title(lines: Sequence[Line]) -> Sequence[Line]:
     """Leave out what stands above the title and outside its area, unless that is the most."""
-    title = next((number for number, line in enumerate(lines) if line.tag == "h1"), 0)
+    title = next((number for number, line in enumerate(lines) if line.is_title), 0)
     above, home = lines[:title], lines[title].place
     if home.article or any(line.place == home for line in above):
         return lines

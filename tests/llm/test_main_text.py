@@ -58,6 +58,10 @@ LAYOUTS = {
     "title apart": "<div>{menu}</div><div><div>{title}</div><div>{text}</div></div><div>{note}",
     "two columns": """<div>{title}<div class="c">{start}</div><div>{menu}</div>
         <div class="c">{rest}</div></div><div>{note}</div>""",
+    "parts around an advert": """<div>{note}</div><div>{title}<div class="a">{start}</div>
+        <div>Buy two and save</div><div class="b">{rest}</div></div><div>{bare_comments}</div>""",
+    "title as h2": """<div><h1>Site</h1>{menu}</div><div><h2>A short title</h2>{text}</div>
+        <div>{bare_comments}</div>""",
     "comments inside": "<div>{title}{text}<h3>4 Comments</h3><p>{note}</p>{comments}</div>",
     "page in a form": "<form><div>{menu}</div><div>{title}{text}</div><div>{note}</div></form>",
 }
@@ -65,7 +69,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
-    head = '<head><title>Site</title><style>p{}</style><script>x="</p><p>"</script></head>'
+    head = f'<title>{TITLE} | Site</title><style>p{{}}</style><script>x="</p><p>"</script>'
     assert extract(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout].format(**PARTS)}") == ARTICLE
 
 
