@@ -20,7 +20,7 @@ Slices = dict[int, int]
 
 # Slices land in partitions at random. Small ones even out; partition-sized ones would collide.
 _SLICES_PER_PARTITION = 4
-_COUNTERS_PER_PARTITION, _MOST_COUNTERS = 4, 1_000_000
+_PARTITIONS_PER_SKETCH, _COUNTERS = 16, 64
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
 
 
@@ -82,16 +82,19 @@ def hot_key_slices(rows: DataFrame, key: Sequence[str]) -> Slices:
 
     A key is hot if it has more rows than an even shuffle partition would. So there are fewer hot
     keys than partitions, whatever the size of the table. They are found in one scan, by merging the
-    tasks' frequent-items sketches; an error in a count changes only how evenly rows are dealt.
+    tasks' frequent-items sketches; an error in a count changes only how evenly rows are dealt. The
+    keys are dealt over many small sketches, so that no task merges them all.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    counters = min(max(_COUNTERS_PER_PARTITION * partitions, 64), _MOST_COUNTERS)
-    total, frequent = (
+    sketch = F.pmod("key", F.lit(math.ceil(partitions / _PARTITIONS_PER_SKETCH)))
+    sketches = (
         rows.select(F.xxhash64(*key).alias("key"))
-        .selectExpr("count(*)", f"approx_top_k(key, {min(partitions, counters)}, {counters})")
-        .first()
+        .groupBy(sketch)
+        .agg(F.count("*"), F.expr(f"approx_top_k(key, {_COUNTERS}, {_COUNTERS})"))
+        .collect()
     )
-    fills = {key_hash: count / total * partitions for key_hash, count in frequent}
+    even_share = sum(count for _, count, _ in sketches) / partitions
+    fills = {k: count / even_share for *_, frequent in sketches for k, count in frequent}
     return {k: math.ceil(fill * _SLICES_PER_PARTITION) for k, fill in fills.items() if fill > 1}
 
 

@@ -98,7 +98,8 @@ def test_line_types_back_off_and_ignore_held_out_labels(spark):
 def test_a_rate_is_judged_by_its_own_source(spark):
     rng = Random(3)
     usual = {"steady": (0.997, 0.0005), "noisy": (0.96, 0.01), None: (0.98, 0.0)}
-    planted = {("r5", "steady"): 0.985, ("r6", "noisy"): 0.8, ("r7", None): 0.97, ("r2", "new"): 0.1}
+    planted = {("r5", "steady"): 0.985, ("r6", "noisy"): 0.8, ("r7", None): 0.97}
+    planted["r2", "new"] = 0.1
     rates = {
         (f"r{n}", source): mean + rng.uniform(-width, width)
         for n in range(100)
