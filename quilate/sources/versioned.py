@@ -34,13 +34,12 @@ class VersionedTable:
             version = max(self.versions(), default=None)
         if version is None:
             return empty_table(self._spark, self._schema)
-        folder = self._folders.folder(self._holder_of(version))
-        return read_folders(self._spark, self._schema, [folder])
+        return read_folders(self._spark, self._schema, [self._folder(version)])
 
     def read_attached(self, name: str, schema: str, versions: Iterable[int]) -> DataFrame:
         """The rows attached under a name to any of these versions."""
-        folders = [self._folders.folder(self._holder_of(version)) for version in versions]
-        return read_folders(self._spark, schema, [attachment(folder, name) for folder in folders])
+        folders = [attachment(self._folder(version), name) for version in versions]
+        return read_folders(self._spark, schema, folders)
 
     def next_version(self) -> int:
         """The number that the next publication will get."""
@@ -56,7 +55,7 @@ class VersionedTable:
         """Store the rows as the new current version and return its number.
 
         ``audit`` is given the rows as written, before anyone else can see them. If it raises, the
-        table stays as it was. The tables in ``attach`` are stored, and restored, with the version.
+        table stays as it was. The tables in ``attach`` are stored with the version.
         """
         version = self.next_version()
         with self._folders.adding(version) as draft:
@@ -69,18 +68,7 @@ class VersionedTable:
                 audit(read_folders(self._spark, self._schema, [draft]))
         return version
 
-    def restore(self, version: int) -> int:
-        """Make an earlier version current again, as a new version that only points to it."""
-        holder, restored = self._holder_of(version), self.next_version()
-        with self._folders.adding(restored) as draft:
-            marker = self._pointer(draft).folder(holder)
-            empty_table(self._spark, self._schema).write.parquet(marker)
-        return restored
-
-    def _holder_of(self, version: int) -> int:
-        if version not in self.versions():
+    def _folder(self, version: int) -> str:
+        if not self._folders.has(version):
             raise MissingInputError(f"{self._path} has no version {version}")
-        return max(self._pointer(self._folders.folder(version)).numbers(), default=version)
-
-    def _pointer(self, version_folder: str) -> NumberedFolders:
-        return NumberedFolders(self._spark, version_folder, "same_as")
+        return self._folders.folder(version)

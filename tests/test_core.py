@@ -95,14 +95,13 @@ def test_a_failed_publication_leaves_the_old_version(spark, tmp_path):
     assert numbers.versions() == [1] and numbers.read().count() == 3
 
 
-def test_a_restored_version_can_itself_be_restored(spark, tmp_path):
+def test_a_version_can_be_built_from_the_one_it_replaces(spark, tmp_path):
     numbers = VersionedTable(spark, str(tmp_path), "id bigint")
-    first = numbers.publish(spark.range(1))
+    numbers.publish(spark.range(1))
     numbers.publish(numbers.read().selectExpr("id + 1 AS id"))
-    numbers.restore(numbers.restore(first))
-    assert [tuples(numbers.read(n)) for n in numbers.versions()] == [[(0,)], [(1,)], [(0,)], [(0,)]]
+    assert [tuples(numbers.read(n)) for n in numbers.versions()] == [[(0,)], [(1,)]]
     with pytest.raises(MissingInputError):
-        numbers.restore(9)
+        numbers.read(9)
 
 
 def test_the_slower_of_two_writers_fails_and_harms_nothing(spark, tmp_path):

@@ -186,7 +186,7 @@ def test_an_undone_run_leaves_no_trace_and_can_come_back(spark, candidates, tmp_
     gold = GoldTable(spark, str(tmp_path))
     sound = gold.publish(candidates, runs(spark, "r1"))
     gold.publish(candidates, runs(spark, "r4"))
-    gold.restore(sound)
+    gold.restore(gold.restore(sound))
     assert bag(gold.read()) == history_of("r1")
     gold.publish(candidates, runs(spark, "r2"))
     assert bag(gold.read()) == history_of("r1", "r2")
