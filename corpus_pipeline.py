@@ -16,14 +16,14 @@ from quilate.llm.language_id import keep_identified, learn_profiles
 from quilate.llm.line_dedup import dedup_lines
 from quilate.llm.mixing import document_sizes, repeat_documents
 from quilate.llm.near_dedup import Resemblance, drop_near_duplicates
-from quilate.llm.queries import held_out, standard_mixture
+from quilate.llm.queries import standard_mixture
 from quilate.llm.steps import store
 from quilate.llm.tables import read_corpus_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble none of the corpus's languages."""
-    return keep_identified(docs, learn_profiles(docs.where(~held_out())))
+    return keep_identified(docs, learn_profiles(docs))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
