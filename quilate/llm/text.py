@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\v\f\r"
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is just these characters.
+SPACED_WORD = r"\S+"
 
 
 def or_empty(text: Column | str) -> Column:
