@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quilate.core.parallel import spread_if_small
 from quilate.core.rows import compute_once
-from quilate.core.scratch import materialize, materialize_if_large
+from quilate.core.scratch import materialize_if_large, materialize_measuring
 from quilate.core.skew import salted_join, skew_safe_join
 from quilate.functions import markup
 from quilate.functions.media import base64_length, data_uri, media_type
@@ -144,13 +144,17 @@ def rewrite_pages(
     per_page = judged.groupBy("path").agg(
         F.sort_array(F.collect_list(image)).alias("images"), F.sum(added).alias("added_bytes")
     )
-    per_page, too_large = materialize(per_page, "images"), F.col("added_bytes") > max_page_bytes
+    embeds_page = F.bool_or(F.exists("images.file", is_page))
+    per_page, pages_embedded = materialize_measuring(per_page, embeds_page, "images")
+    too_large = F.col("added_bytes") > max_page_bytes
     uses = per_page.where(~too_large).selectExpr(
         "path", "explode(array_distinct(array_compact(images.file))) AS file"
     )
     readable = files.where("content IS NOT NULL").selectExpr("path AS file", "content")
+    if not pages_embedded:
+        readable = readable.where(~is_page(F.col("file")))
     contents = (
-        salted_join(uses, _possible_targets(readable, uses), ["file"], "inner", spread_by=["path"])
+        salted_join(uses, readable, ["file"], "inner", spread_by=["path"])
         .groupBy("path")
         .agg(F.expr("map_from_entries(collect_list(struct(file, content))) AS contents"))
     )
@@ -187,12 +191,6 @@ def count_outcomes(status: str) -> Column:
     return F.size(F.filter("outcomes", lambda outcome: outcome["status"] == status)).cast("long")
 
 
-def _possible_targets(files: DataFrame, uses: DataFrame) -> DataFrame:
-    """Keep the pages' own bytes out of the shuffle, unless some tag embeds a page."""
-    page = is_page(F.col("file"))
-    return files.where(~page) if uses.where(page).isEmpty() else files
-
-
 def asset_usage(refs: DataFrame, files: DataFrame) -> DataFrame:
     """Each asset's use by tags and pages, its state, and the bytes that inlining it would add."""
     used = (

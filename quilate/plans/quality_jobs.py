@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quilate.config.thresholds import Thresholds
 from quilate.core.folders import Location, NumberedFolders
 from quilate.core.parallel import run_together
-from quilate.core.scratch import materialize
+from quilate.core.scratch import materialize, materialize_if_large
 from quilate.core.skew import skew_safe_join
 from quilate.errors import MissingInputError
 from quilate.functions.phones import mask_long_numbers
@@ -81,11 +81,11 @@ def measure_silver(
 ) -> MeasuredRuns:
     """Measure one run, or all, of validated records that may still contain redelivered copies.
 
-    The records are computed once, and only the columns that are measured are kept.
+    A large input is validated once, and only the columns that are measured are stored.
     """
-    chosen = of_run(silver, run_id).drop("phone", "ingestion_date")
-    records = materialize(drop_redeliveries(chosen), "records")
-    return measure_runs(records, gold_candidates(records, rules, sampled_from), customers)
+    chosen = materialize_if_large(of_run(silver, run_id).drop("phone", "ingestion_date"), "records")
+    candidates = gold_candidates(chosen, rules, sampled_from)
+    return measure_runs(drop_redeliveries(chosen), candidates, customers)
 
 
 def check_release(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.core.folders import Location, NumberedFolders, attachment, write_mark
+from quilate.core.parallel import run_together
 from quilate.core.scratch import materialize
 from quilate.core.skew import skew_safe_join
 from quilate.errors import ConfigurationError
@@ -76,8 +77,12 @@ class DeliveryTable:
         load = self._loads.next_number()
         with self._loads.adding(load) as draft:
             dated = gather_partitions(rows.select(column_names(self._schema)), DATE)
-            dated.write.parquet(draft, partitionBy=DATE)
-            deliveries.withColumn("load", F.lit(load)).write.parquet(attachment(draft, listed_as))
+            listing = deliveries.withColumn("load", F.lit(load))
+            run_together(
+                self._spark,
+                lambda: dated.write.parquet(draft, "append", DATE),
+                lambda: listing.write.parquet(attachment(draft, listed_as)),
+            )
             for mark in marks:
                 write_mark(self._spark, attachment(draft, mark))
 
