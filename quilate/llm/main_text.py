@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +78,14 @@ class Line:
         return self.block.element.block.tag
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """The weighted lines between two dives, and whether their weight surges anywhere."""
+
+    lines: list[Line]
+    surges: bool
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """Weights are summed over ``window`` lines. They surge at ``surge`` and dive below ``dive``."""
@@ -89,29 +97,16 @@ class LineBlocks:
     def main_text(self, html: str) -> str:
         """The article's blocks in page order, one per line."""
         lines = _weighed_lines(html)
-        peaks = self._stretches(lines)
-        stretches = [stretch for stretch, _ in peaks]
+        stretches = self._stretches(lines)
         # An article too short to surge still stands out by its marks, or by being alone.
-        candidates = [s for s, peak in peaks if peak >= self.surge or _is_marked(lines[s])] or [
-            s for s in stretches if len(lines[s]) == len(lines) or lines[s][-1].tag == "p"
-        ]
-        if not candidates:
+        candidates = [s.lines for s in stretches if s.surges or _is_marked(s.lines)]
+        lone = [s.lines for s in stretches if len(s.lines) == len(lines) or s.lines[-1].tag == "p"]
+        main = max(candidates or lone, key=_prominence, default=None)
+        if not main:
             return ""
-        main = lines[max(candidates, key=lambda stretch: _prominence(lines[stretch]))]
-        body = _body(main)
-        home = next((line.place.area for line in main if line.is_title), body.outer)
-        marks = [_continues(lines[s], body, home, peak >= self.surge) for s, peak in peaks]
-        first, stop = marks.index(True), len(marks) - marks[::-1].index(True)
-        kept = [
-            line
-            for (stretch, peak), belongs in zip(peaks[first:stop], marks[first:stop])
-            if belongs or peak >= self.surge or not _is_inset(lines[stretch])
-            for line in lines[stretch]
-        ]
-        return "\n".join(line.block.text for line in _from_title(kept) if line.weight)
+        return "\n".join(line.block.text for line in _from_title(_whole_article(main, stretches)))
 
-    def _stretches(self, lines: Sequence[Line]) -> list[tuple[slice, int]]:
-        """The runs of lines between dives, each with its greatest window sum."""
+    def _stretches(self, lines: Sequence[Line]) -> list[Stretch]:
         weights, rows = [0] * self.window, {}
         for number, line in enumerate(lines):
             weights += [0] * (self._gap(lines[number - 1], line) if number else 0)
@@ -126,12 +121,14 @@ class LineBlocks:
             over_gap = sums[min(below - self.window, above + 1) : above + 2]
             return below > above + 1 and min(over_gap) < self.dive
 
-        cuts = [(a, b) for a, b in pairwise(rows) if dives(rows[a], rows[b])]
-        firsts = [*list(rows)[:1], *(below for _, below in cuts)]
-        lasts = [*(above for above, _ in cuts), *list(rows)[-1:]]
+        runs: list[list[int]] = []
+        for number in rows:
+            if not runs or dives(rows[runs[-1][-1]], rows[number]):
+                runs.append([])
+            runs[-1].append(number)
         return [
-            (slice(first, last + 1), max(sums[rows[first] : rows[last] + 1]))
-            for first, last in zip(firsts, lasts)
+            Stretch([lines[n] for n in run], any(sums[rows[n]] >= self.surge for n in run))
+            for run in runs
         ]
 
     def _gap(self, above: Line, below: Line) -> int:
@@ -274,28 +271,42 @@ def _body(lines: Sequence[Line]) -> Place:
     return max(weights, key=weights.get)
 
 
-def _continues(lines: Sequence[Line], body: Place, home: Element | None, surges: bool) -> bool:
-    """Whether a stretch is part of the article, which an advert or a figure may interrupt.
+def _whole_article(main: Sequence[Line], stretches: Sequence[Stretch]) -> list[Line]:
+    """All text from the article's first part to its last, but for the insets between them."""
+    body = _body(main)
+    home = next((line.place.area for line in main if line.is_title), body.outer)
+    parts = {n for n, stretch in enumerate(stretches) if _is_part(stretch, body, home)}
+    return [
+        line
+        for n in range(min(parts), max(parts) + 1)
+        if n in parts or stretches[n].surges or not _is_inset(stretches[n].lines)
+        for line in stretches[n].lines
+    ]
 
-    It is if it shares the area of the ``body``, or lies in a twin of that area. So is plain prose
-    that surges right inside the area of the title, the ``home``.
-    """
-
-    def same_text(place: Place) -> bool:
-        if body.article or place.article:
-            return place.article is body.article
-        if body.area.tag in _PAGE_TAGS:
-            return (place.area, place.wrapper) == (body.area, body.wrapper)
-        twins = place.outer is body.outer and place.area.classes == body.area.classes != ""
-        return (place.area is body.area or twins) and place.wrapper in (None, body.wrapper)
 
-    if any(same_text(line.place) for line in lines if line.weight):
+def _is_part(stretch: Stretch, body: Place, home: Element | None) -> bool:
+    """Whether a stretch goes on with the ``body``, or is plain prose in the area of the title."""
+    if any(_goes_on(line.place, body) for line in stretch.lines):
         return True
-    own = _body(lines)
+    own = _body(stretch.lines)
     at_home = home and home.tag not in _PAGE_TAGS and own.outer is home and not body.article
     plain = own.area.link_chars < _PROSE_LINK_SHARE * own.area.chars
-    alike = own.wrapper == body.wrapper and lines[0].tag not in _BOX_OPENINGS
-    return bool(at_home) and plain and alike and surges
+    alike = own.wrapper == body.wrapper and stretch.lines[0].tag not in _BOX_OPENINGS
+    return bool(at_home) and plain and alike and stretch.surges
+
+
+def _goes_on(place: Place, body: Place) -> bool:
+    """Whether a place lies in the body's article or area, or in a twin of it."""
+
+    def same_or_twin(one: Element, other: Element) -> bool:
+        twins = one.parent is other.parent and one.classes == other.classes != ""
+        return one is other or (twins and one.tag != "article")
+
+    if place.article or body.article:
+        return bool(place.article and body.article) and same_or_twin(place.article, body.article)
+    if body.area.tag in _PAGE_TAGS:
+        return (place.area, place.wrapper) == (body.area, body.wrapper)
+    return same_or_twin(place.area, body.area) and place.wrapper in (None, body.wrapper)
 
 
 def _from_title(lines: Sequence[Line]) -> Sequence[Line]:
