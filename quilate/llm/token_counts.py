@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.errors import ConfigurationError
+from quilate.functions.text import WHITE_SPACE
 from quilate.llm.tables import unpacked
 from quilate.llm.tasks import per_row
 from quilate.llm.text import or_empty
@@ -21,6 +23,11 @@ _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
+# The encoder runs out of stack on a million spaces, unless they end its input. The last space of a
+# run belongs to the next pre-token anyway, so a long leaf is cut there.
+_LONG_LEAF = 100_000
+_BEFORE_LAST_SPACE = re.compile(f"(?<=[{WHITE_SPACE}])(?=[{WHITE_SPACE}][^{WHITE_SPACE}])")
+
 
 class TokenCounter:
     """Counts with a byte-level BPE vocabulary, given as a ``.tiktoken`` rank file.
@@ -92,7 +99,13 @@ def _counter(rank_file: bytes) -> Callable[[str], int]:
     fields = rank_file.split()
     ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
     encoding = tiktoken.Encoding("own", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    def count(text: str) -> int:
+        if len(text) < _LONG_LEAF:
+            return len(encoding.encode_ordinary(text))
+        return sum(len(encoding.encode_ordinary(part)) for part in _BEFORE_LAST_SPACE.split(text))
+
+    return count
 
 
 def _build(count: Callable[[str], int], leaf_chars: int, text: str) -> dict:

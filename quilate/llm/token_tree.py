@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 # The pre-token pattern of byte-level BPE vocabularies in the style of GPT-2.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"
 # Under it, a pre-token always ends where white space begins, and between a word and punctuation.
 _BORDER = re.compile(r"\S(?=[ \t\r\n])|[^\W_](?=[!-/:-@、。，])")
 

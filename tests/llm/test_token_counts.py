@@ -57,6 +57,12 @@ def test_stored_trees_take_an_edit_log_with_odd_rows(spark, count, tmp_path):
     assert edited.columns == [*counted.columns, "n_reencoded"]
 
 
+def test_pre_tokens_of_a_million_characters_are_counted_whole(spark, count):
+    rows = list(enumerate(["a" + " " * 1_100_000 + "b \n c", "\n" * 1_100_000, "a" * 300_000]))
+    counted = TokenCounter(spark).count(documents(spark, rows)).select("doc_id", "n_tokens")
+    assert bag(counted) == bag((n, count(text)) for n, text in rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     counter = TokenCounter(spark)
     pending = attach_edits(counter.count(documents(spark, [])), table(spark, EDIT_LOG, []))
