@@ -21,6 +21,7 @@ Slices = dict[int, int]
 # Slices land in partitions at random. Small ones even out; partition-sized ones would collide.
 _SLICES_PER_PARTITION = 4
 _PARTITIONS_PER_SKETCH, _COUNTERS = 16, 64
+_MOST_BROADCAST_BYTES, _BYTES_PER_HASHED_ROW = 64 << 20, 32
 _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
 
 
@@ -38,6 +39,19 @@ def skew_safe_join(
     return salted_join(facts, lookup, on, how, spread_by)
 
 
+def measured_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Spread
+) -> DataFrame:
+    """:func:`skew_safe_join` for a stored lookup, whose files may compress by any factor.
+
+    A lookup that seems small is read once more, and broadcast only if its rows really are.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASHED_ROW
+    if is_small(lookup) and (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= _MOST_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, how, spread_by)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -64,6 +64,14 @@ def test_a_lookup_that_passed_the_size_check_is_really_broadcast(spark):
         assert "BroadcastHashJoin" in physical_plan(joined)
 
 
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark):
+    facts = with_hot_key(spark, 10, "fact")
+    stored = scratch.materialize(spark.range(100).selectExpr("id AS key", "space(1000000) AS text"))
+    for lookup, is_broadcast in [(stored, False), (stored.select("key"), True)]:
+        joined = skew.measured_join(facts, lookup, ["key"], "left", spread_by=["fact"])
+        assert scratch.is_small(lookup) and ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     (file, *_) = scratch.materialize(spark.range(3)).inputFiles()
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
