@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quilate.core.graph import connected_components
 from quilate.core.parallel import task_count
-from quilate.core.skew import skew_safe_join
+from quilate.core.skew import measured_join
 from quilate.llm.steps import store, store_summing
 
 LINKS = "node long, root long"
@@ -46,7 +46,7 @@ def link_components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFr
         return nodes.selectExpr("node", "root AS component")
     bridges = nodes.selectExpr("explode(array_remove(roots, root)) AS node", "root AS smaller")
     merged = connected_components(store(bridges.distinct(), "bridges")).toDF("root", "component")
-    return skew_safe_join(nodes, merged, ["root"], "left", spread_by=["node"]).selectExpr(
+    return measured_join(nodes, merged, ["root"], "left", spread_by=["node"]).selectExpr(
         "node", "coalesce(component, root) AS component"
     )
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quilate.core.skew import skew_safe_join
+from quilate.core.skew import measured_join
 from quilate.errors import ConfigurationError
 from quilate.llm.components import link_components, smallest_reachable
 from quilate.llm.steps import store, store_summing
@@ -68,7 +68,7 @@ def embedding_classes(
         vectors.selectExpr("digest", "node", "node AS root", "copies - 1 AS links")
     )
     totals = found.groupBy("digest").agg(F.min("node").alias("root"), F.sum("links").alias("links"))
-    counted = skew_safe_join(
+    counted = measured_join(
         rows.select("node", "digest"), store(totals, "totals"), ["digest"], "left", ["node"]
     )
     counted = store(counted, "vectors")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quilate.core.parallel import task_count
-from quilate.core.skew import shuffle_partitions, skew_safe_join
+from quilate.core.skew import measured_join, shuffle_partitions
 from quilate.llm.steps import store, store_summing
 from quilate.llm.tasks import map_rows
 from quilate.llm.tiles import deal_into_tiles, even_block_bytes
@@ -51,7 +51,7 @@ def link_within_groups(
             "group long, node long, root long, weight long, split boolean",
         )
 
-    sized = skew_safe_join(members, sizes, ["group"], "inner", spread_by=["node"])
+    sized = measured_join(members, sizes, ["group"], "inner", spread_by=["node"])
     found = search(_blocks_with_scouts(sized, block_bytes))
     found, split_count = store_summing(found, F.col("split").cast("int"), "found")
     links = found.select("node", "root")
@@ -78,7 +78,7 @@ def _cores_as_guests(found: DataFrame) -> DataFrame:
     """The members of split groups; those under their group's commonest root are guests."""
     counts = found.groupBy("group", "root").count()
     cores = counts.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    placed = skew_safe_join(found, store(cores, "cores"), ["group"], "inner", spread_by=["node"])
+    placed = measured_join(found, store(cores, "cores"), ["group"], "inner", spread_by=["node"])
     members = placed.groupBy("group", "node").agg(
         F.max("weight").alias("weight"), F.expr("bool_or(root = core) AS guest")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quilate.core.scratch import scratch_path
-from quilate.core.skew import shuffle_partitions, skew_safe_join
+from quilate.core.skew import measured_join, shuffle_partitions
 from quilate.llm.line_runs import LineRuns
 from quilate.llm.steps import store
 from quilate.llm.tables import row_key, with_findings
@@ -38,7 +38,7 @@ def without_frequent_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns) ->
     ``lines`` are the :func:`hashed_lines` of these documents.
     """
     frequent = store(runs.frequent(), "frequent")
-    repeats = skew_safe_join(lines, frequent, ["line_hash"], "inner", spread_by=["doc_id"])
+    repeats = measured_join(lines, frequent, ["line_hash"], "inner", spread_by=["doc_id"])
     dropped = (
         repeats.where("doc_id <> keeper")
         .groupBy("row_key")

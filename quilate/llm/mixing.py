@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quilate.core.skew import skew_safe_join
+from quilate.core.skew import measured_join
 from quilate.errors import ConfigurationError
 from quilate.llm.steps import store
 from quilate.llm.tables import unpacked
@@ -66,7 +66,7 @@ def plan_mixture(
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rates = targets.withColumn("rate", F.least(rate, F.lit(float(max_repeats))))
 
-    rated = skew_safe_join(
+    rated = measured_join(
         sizes.select("doc_id", "size", _source_key()), rates, ["source_key"], "inner", ["doc_id"]
     )
     misses = (F.abs(F.sum(F.col("size") * _copies(F.lit(s))) - F.col("target")) for s in seeds)
@@ -111,7 +111,7 @@ def _source_key() -> Column:
 def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     packed = docs.select(F.struct("*").alias("doc"), "doc_id", _source_key())
     keyed_plan = plan.select("*", _source_key())
-    return skew_safe_join(packed, keyed_plan, ["source_key"], "inner", spread_by=["doc_id"])
+    return measured_join(packed, keyed_plan, ["source_key"], "inner", spread_by=["doc_id"])
 
 
 def _copies(seed: Column) -> Column:

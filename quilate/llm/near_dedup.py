@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quilate.core.skew import skew_safe_join
+from quilate.core.skew import measured_join
 from quilate.llm import hyperminhash
 from quilate.llm.components import link_components
 from quilate.llm.group_links import link_within_groups
@@ -175,7 +175,7 @@ def _fold_copies(summaries: DataFrame, resemblance: Resemblance) -> tuple[DataFr
     banded = firsts.withColumn("bands", per_row(lambda: bands, "array<long>", "sketch"))
     firsts = store(banded, "bands")
     copied = firsts.where("copies > 1").select("digest", "root")
-    links = skew_safe_join(comparable, copied, ["digest"], "inner", spread_by=["node"])
+    links = measured_join(comparable, copied, ["digest"], "inner", spread_by=["node"])
     sketches = firsts.where("sketch IS NOT NULL").withColumnRenamed("root", "node")
     return links.select("node", "root"), sketches
 

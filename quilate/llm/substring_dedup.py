@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quilate.core.parallel import task_count
-from quilate.core.skew import salted_join, skew_safe_join
+from quilate.core.skew import measured_join, salted_join
 from quilate.errors import ConfigurationError
 from quilate.llm.shared_passages import shared_passages
 from quilate.llm.steps import store, store_summing
@@ -83,7 +83,7 @@ def _search_shards(passages: DataFrame, window: int, shard_bytes: int) -> DataFr
     passages, total = store_summing(passages, size, "passages")
     slice_count = F.ceil(F.sum(size) / even_block_bytes(spark, total, shard_bytes))
     large = passages.groupBy("owner").agg(slice_count.alias("slices")).where("slices > 1")
-    sliced = skew_safe_join(passages, store(large, "owners"), ["owner"], "left", ["doc_id"])
+    sliced = measured_join(passages, store(large, "owners"), ["owner"], "left", ["doc_id"])
     shards = (
         sliced.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), "slices"))
         .repartition(task_count(spark, total, _BYTES_PER_TASK), "owner", "slice")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilate.core.skew import shuffle_partitions, skew_safe_join
+from quilate.core.skew import measured_join, shuffle_partitions
 from quilate.llm.steps import store
 
 _SMALLEST_BLOCK = 64 << 10
@@ -36,7 +36,7 @@ def deal_into_tiles(members: DataFrame, group: Sequence[str], block_bytes: int)
                   pmod(xxhash64(node), own_blocks))"""
     partners = "sequence(0, own_blocks + if(guest, 0, guest_blocks) - 1)"
     return (
-        skew_safe_join(members, sizes, group, "inner", spread_by=["node"])
+        measured_join(members, sizes, group, "inner", spread_by=["node"])
         .selectExpr(*members.columns, f"{block} AS block", f"explode({partners}) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner")
