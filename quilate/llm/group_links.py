@@ -11,9 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quilate.core.parallel import task_count
-from quilate.core.skew import measured_join, shuffle_partitions
-from quilate.llm.steps import store, store_summing
+from quilate.core.skew import measured_join
+from quilate.llm.steps import shuffle_tasks, store, store_summing
 from quilate.llm.tasks import map_rows
 from quilate.llm.tiles import deal_into_tiles, even_block_bytes
 
@@ -21,7 +20,7 @@ from quilate.llm.tiles import deal_into_tiles, even_block_bytes
 Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 _SCOUTS = 8
-_BYTES_PER_TASK = 16 << 20
+_BYTES_PER_TASK = 64 << 20
 _TILE = ["group", "low", "high"]
 
 
@@ -40,7 +39,7 @@ def link_within_groups(
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("bytes"))
     sizes, total = store_summing(sizes.where("size > 1"), "bytes", "groups")
     block_bytes = even_block_bytes(spark, total, block_bytes)
-    tasks = max(task_count(spark, total, _BYTES_PER_TASK), shuffle_partitions(spark))
+    tasks = shuffle_tasks(spark, total, _BYTES_PER_TASK)
 
     def search(tiles: DataFrame) -> DataFrame:
         loaded = tiles.join(payloads.hint("merge"), "node").repartition(tasks, *_TILE)

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quilate.core.parallel import task_count
 from quilate.core.scratch import materialize, materialize_measuring
+from quilate.core.skew import shuffle_partitions
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,6 +27,11 @@ def store_summing(rows: DataFrame, amount: Column | str, label: str) -> tuple[Da
         return materialize_measuring(rows, F.coalesce(F.sum(amount), F.lit(0)), label)
 
 
+def shuffle_tasks(spark: SparkSession, amount: int, per_task: int) -> int:
+    """The partitions for a step in Python, which adaptive execution would merge by bytes alone."""
+    return max(task_count(spark, amount, per_task), shuffle_partitions(spark))
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
