@@ -28,7 +28,7 @@ from quilate.llm.group_links import link_within_groups
 from quilate.llm.sieve import sift
 from quilate.llm.steps import store
 from quilate.llm.tasks import map_rows, per_row
-from quilate.llm.text import utf8_bytes
+from quilate.llm.text import ASCII_SPACE, utf8_bytes
 
 _SKETCH = np.dtype([("size", "<i8"), ("registers", np.uint8, hyperminhash.BUCKETS)])
 _ODD = np.uint64(0xBF58476D1CE4E5B9)
@@ -181,7 +181,8 @@ def _fold_copies(summaries: DataFrame, resemblance: Resemblance) -> tuple[DataFr
 
 
 def _family_texts(texts: DataFrame, families: DataFrame) -> DataFrame:
-    fetched = sift(texts, families, "node").join(families.hint("merge"), "node").distinct()
+    with_words = texts.where(F.btrim("text", F.lit(ASCII_SPACE.encode())) != b"")
+    fetched = sift(with_words, families, "node").join(families.hint("merge"), "node").distinct()
     members = fetched.selectExpr(
         "component AS group",
         "node",

@@ -89,11 +89,11 @@ def test_odd_rows_have_defined_classes(spark):
     rows = [(1, None), (2, ""), (3, " \t"), (4, "Two  words"), (5, "two\nWORDS"), (None, text)]
     rows += [(6, text), (7, text), (7, text), (8, "É"), (9, "é"), (10, "a " * 50_000)]
     rows += [(11, "a a a a"), (12, "a b c d e f g"), (13, "a b c d e f g h"), (14, "a b c d e f")]
-    found = near_duplicate_classes(documents(spark, rows), Resemblance(shingle_words=4))
+    found = near_duplicate_classes(documents(spark, [*rows, (13, " ")]), Resemblance(4))
     alone = [(n, size, n, True) for n, size in [(1, 0), (2, 0), (3, 0), (8, 1), (9, 1), (14, 3)]]
     firsts = [(4, 1, 4, True), (6, 27, 6, True), (10, 1, 10, True), (12, 4, 12, True)]
     later = [(5, 1, 4, False), *[(7, 27, 6, False)] * 2, (11, 1, 10, False), (13, 5, 12, False)]
-    assert bag(found) == bag([*alone, *firsts, *later, (None, 27, None, True)])
+    assert bag(found) == bag([*alone, *firsts, *later, (13, 0, 12, False), (None, 27, None, True)])
 
 
 def test_an_empty_table_gives_no_rows(spark):
