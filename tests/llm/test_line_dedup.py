@@ -40,6 +40,13 @@ def test_odd_rows_have_defined_results(spark):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_line_in_a_third_of_all_documents_stays_in_one(spark):
+    rows = [(n, f"{n:040}\n{SHARED if n % 3 == 0 else n}") for n in range(6000)]
+    losers = dedup_lines(documents(spark, rows)).where("n_dropped = 1").select("doc.doc_id")
+    assert bag(losers) == bag((n,) for n in range(0, 5997, 3))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not deduplicated(spark, [])
 
