@@ -8,6 +8,9 @@ into one row. A row without an id is judged by its text, but takes no part in de
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from quilate.llm.near_dedup import Resemblance, drop_near_duplicates
 from quilate.llm.queries import standard_mixture
 from quilate.llm.steps import store
 from quilate.llm.tables import read_corpus_table
+from quilate.session import build_session
+from quilate.sources.sinks import write_version
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training mix of a folder of corpus tables as a new version of a Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="folder for the versions of the mix")
+    args = parser.parse_args(argv)
+    print(write_version(run(build_session("corpus-pipeline"), args.tables), args.out))
+
+
+if __name__ == "__main__":
+    main()
