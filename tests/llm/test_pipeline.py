@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from quilate.llm.steps import store
 from tests.llm.corpora import DOCUMENTS, documents, prose, reworded
 from tests.support import bag, tuples, write_table
@@ -41,8 +41,9 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, data_dir):
     assert docs.where("n_chars <> length(text)").isEmpty()
 
 
-def test_the_whole_run_gives_one_and_a_half_times_the_kept_words(spark, data_dir):
-    mix = tuples(run(spark, data_dir).select("doc_id", "text", "copy_no"))
+def test_the_whole_run_gives_one_and_a_half_times_the_kept_words(spark, data_dir, tmp_path):
+    main(["--tables", data_dir, "--out", str(tmp_path)])
+    mix = tuples(spark.read.parquet(str(tmp_path / "version=1")).select("doc_id", "text", "copy_no"))
     assert {row[0] for row in mix} == {*range(16), 31, 32, 33, 34, 60, None}
     words = [sum(len(text.split()) for _, text, n in mix if n == copy_no) for copy_no in range(3)]
     assert words[1:] == pytest.approx([words[0] / 2, 0], rel=0.1)
