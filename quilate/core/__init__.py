@@ -1 +1 @@
-"""Spark techniques that every area needs: scratch storage, salted joins, last row per key."""
+"""Spark techniques that every area needs: scratch storage, salted joins, components."""

@@ -101,11 +101,13 @@ class GoldTable:
         kept_runs = earlier.join(runs, "run_id", "left_anti")
         new_runs = passed.withColumns({"version": F.lit(version), "load": F.lit(candidates.load)})
 
-        had_buckets, folders = self._contents()
-        buckets, untouched = max(had_buckets, candidates.buckets), []
+        (had_buckets, folders), buckets, untouched = self._contents(), candidates.buckets, []
         if folders:
             replaced = self._observations(earlier.join(runs, "run_id", "left_semi"))
             touched, hashes = _with_hashes(_touched_customers(added, replaced))
+            # One bucket tells the table's size. Once it outgrows them, all buckets are dealt anew.
+            size = had_buckets * read_folders(self._spark, GOLD, folders[:1]).count()
+            buckets = max(buckets, had_buckets, bucket_count(size))
             if buckets == had_buckets:
                 numbers = {str(key_hash % buckets) for key_hash in hashes}
                 untouched = [path for path in folders if path.rpartition("=")[2] not in numbers]

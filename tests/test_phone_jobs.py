@@ -17,6 +17,7 @@ from quilate.operators.candidates import gold_candidates
 from quilate.operators.history import phone_history, primary_phones
 from quilate.operators.phone_rules import PhoneRules
 from quilate.operators.run_health import run_health
+from quilate.plans import gold_table
 from quilate.plans.gold_table import GoldTable
 from quilate.plans.phone_lake import PhoneLake
 from quilate.plans.quality_jobs import check_release
@@ -159,6 +160,11 @@ def test_a_small_run_costs_only_its_own_customers(spark, rules, tmp_path, monkey
     assert len(first_files) == 16 and len(first_files - set(gold.read().inputFiles())) == 1
     assert bag(gold.read()) == bag(phone_history(observed))
 
+    monkeypatch.setattr(gold_table, "bucket_count", lambda rows: 32 if rows > 50 else 16)
+    gold.publish(observed, runs(spark, "r3"))
+    assert all("/version=4/of32=" in file for file in gold.read().inputFiles())
+    assert bag(gold.read()) == bag(phone_history(observed))
+
 
 def test_new_lists_block_one_run_and_publish_another(spark, rules, customers, tmp_path):
     shared = [(customer, HOME, utc(2024, 2, 1), "r2") for customer in "abcd"]
