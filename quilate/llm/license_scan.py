@@ -19,8 +19,9 @@ from quilate.llm.license_templates import BASE_PHRASES, DEFAULT_TEMPLATES, Templ
 from quilate.llm.tables import row_key
 from quilate.llm.text import ascii_lower, count_words, or_empty, window_starts
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java tests a list of single characters with
+# one table lookup, but ranges one after the other.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # The templates' runs are broadcast, one row per word, so they may not have more words than this.
 _MOST_TEMPLATE_WORDS = 1_000_000
 _TEMPLATE = ["template", "label", "exact", "length", "k"]
