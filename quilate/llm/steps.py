@@ -12,18 +12,22 @@ from quilate.core.parallel import task_count
 from quilate.core.scratch import materialize, materialize_measuring
 from quilate.core.skew import shuffle_partitions
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts lies outside the heap several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared scratch folder, and release the shuffles that made them."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, label)
 
 
 def store_summing(rows: DataFrame, amount: Column | str, label: str) -> tuple[DataFrame, int]:
     """Like :func:`store`, with the total of an amount, by which the next step is sized."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize_measuring(rows, F.coalesce(F.sum(amount), F.lit(0)), label)
 
 
@@ -33,10 +37,12 @@ def shuffle_tasks(spark: SparkSession, amount: int, per_task: int) -> int:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
