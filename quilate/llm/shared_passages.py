@@ -19,27 +19,29 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quilate.core.parallel import task_count
+from quilate.llm.steps import shuffle_tasks
 
 PASSAGES = "doc_id long, text_hash long, start long, owner int, bytes binary"
 
-_PARCELS = "bucket long, sender long, anchors array<int>, tags array<int>"
+_PARCELS = "bucket int, sender int, anchors array<int>, tags array<int>"
 _STRETCH_WINDOWS = 16 << 10
-_CHUNK_BYTES = 8 << 20
 _CHUNKS_PER_BUCKET = 2
+_BYTES_PER_TASK = 128 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_passages(texts: DataFrame, window: int) -> DataFrame:
+def shared_passages(texts: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
     """The passages of ``(doc_id, text_hash, bytes)`` that hold all windows that may be repeated.
 
     Each such window lies in exactly one passage, and equal windows in passages of the same owner.
-    Stretches travel in chunks of bounded size, and a chunk reports an anchor twice at most, so even
-    an anchor in every document makes no large group.
+    Stretches travel in chunks of about ``chunk_bytes``, and a chunk reports an anchor twice at
+    most, so even an anchor in every document makes no large group.
     """
     spark = texts.sparkSession
     long_enough = texts.where(F.length("bytes") >= window)
     (total,) = long_enough.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()
-    chunks = task_count(spark, total, _CHUNK_BYTES)
+    chunks = task_count(spark, total, chunk_bytes)
+    tasks = min(chunks, shuffle_tasks(spark, total, _BYTES_PER_TASK))
     buckets = task_count(spark, chunks, _CHUNKS_PER_BUCKET)
     starts = F.sequence(F.lit(0), F.length("bytes") - window, F.lit(_STRETCH_WINDOWS))
     stretch = F.substring("bytes", F.col("start") + 1, _STRETCH_WINDOWS + window - 1)
@@ -47,13 +49,13 @@ def shared_passages(texts: DataFrame, window: int) -> DataFrame:
         long_enough.withColumn("start", F.explode(starts))
         .withColumn("bytes", stretch)
         .withColumn("tag", F.hash("doc_id", "text_hash", "start"))
-        .withColumn("chunk", F.pmod(F.xxhash64("doc_id", "start"), F.lit(chunks)))
-        .repartition(chunks, "chunk")
+        .withColumn("chunk", F.pmod(F.xxhash64("doc_id", "start"), F.lit(chunks)).cast("int"))
+        .repartitionById(tasks, "chunk")
     )
     reports = stretches.groupBy("chunk").applyInArrow(
         lambda chunk: _report_anchors(chunk, window, buckets), _PARCELS
     )
-    by_bucket = reports.repartition(buckets, "bucket").groupBy("bucket")
+    by_bucket = reports.repartitionById(min(tasks, buckets), "bucket").groupBy("bucket")
     owners = by_bucket.applyInArrow(_choose_owners, _PARCELS)
     row_type = to_arrow_type(StructType.fromDDL(PASSAGES))
 
@@ -61,7 +63,7 @@ def shared_passages(texts: DataFrame, window: int) -> DataFrame:
         passages = list(_cut_passages(chunk, owned, window, buckets))
         return pa.Table.from_struct_array(pa.array(passages, row_type))
 
-    answers = owners.repartition(chunks, "sender").groupBy("sender")
+    answers = owners.repartitionById(tasks, "sender").groupBy("sender")
     return stretches.groupBy("chunk").cogroup(answers).applyInArrow(cut, PASSAGES)
 
 
@@ -146,8 +148,8 @@ def _parcels(
     edges = np.append(firsts, len(order)).astype(np.int32)
     return pa.table(
         {
-            "bucket": buckets[order[firsts]],
-            "sender": senders[order[firsts]],
+            "bucket": buckets[order[firsts]].astype(np.int32),
+            "sender": senders[order[firsts]].astype(np.int32),
             "anchors": pa.ListArray.from_arrays(edges, anchors[order].astype(np.int32)),
             "tags": pa.ListArray.from_arrays(edges, tags[order]),
         }
@@ -159,4 +161,4 @@ def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     sizes = anchors.value_lengths().to_numpy()
     buckets, senders = (parcels[name].to_numpy().repeat(sizes) for name in ("bucket", "sender"))
     low_bits = anchors.flatten().to_numpy().view(np.uint32)
-    return buckets, senders, buckets << 32 | low_bits, tags.flatten().to_numpy()
+    return buckets, senders, buckets.astype(np.int64) << 32 | low_bits, tags.flatten().to_numpy()

@@ -4,29 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quilate.core.parallel import task_count
 from quilate.core.skew import measured_join, salted_join
 from quilate.errors import ConfigurationError
 from quilate.llm.shared_passages import shared_passages
-from quilate.llm.steps import store, store_summing
+from quilate.llm.steps import shuffle_tasks, store, store_summing
 from quilate.llm.suffix_array import permuted_common_prefixes, suffix_array
 from quilate.llm.tables import row_key, with_findings
 from quilate.llm.tasks import map_rows
 from quilate.llm.text import utf8_bytes
 from quilate.llm.tiles import even_block_bytes
 
-_BYTES_PER_TASK = 4 << 20
+_BYTES_PER_TASK = 64 << 20
+_NOBODY = np.iinfo(np.int32).max
 _RUNS = "doc_id long, text_hash long, start long, stop long, undecided binary"
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20, chunk_bytes: int = 8 << 20
+) -> DataFrame:
     """``(doc, spans, kept_bytes)`` for every row of ``(doc_id, text)``; ``doc`` is the row itself.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``window`` bytes that a document
@@ -35,13 +37,16 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20
     the rest, and may begin or end inside a character where a span does.
 
     A null text is empty, and a text of any length counts whole. Rows that share an id remove
-    nothing from each other. A row without an id takes no part and loses nothing. A suffix array
-    covers about ``shard_bytes``, which never changes the result.
+    nothing from each other. A row without an id takes no part and loses nothing.
+
+    A suffix array covers about ``shard_bytes``, and text is screened ``chunk_bytes`` at a time. A
+    task needs some 60 times the one or 12 times the other. Larger chunks shuffle more compactly on
+    a large corpus. Neither size changes the result.
     """
     if window < 1:
         raise ConfigurationError("a window has at least one byte")
     named = docs.where("doc_id IS NOT NULL").select(row_key(), utf8_bytes("text").alias("bytes"))
-    passages = shared_passages(named.select("row_key.*", "bytes"), window)
+    passages = shared_passages(named.select("row_key.*", "bytes"), window, chunk_bytes)
     runs = store(_search_shards(passages, window, shard_bytes), "repeats")
     repeated = runs.where("undecided IS NULL").drop("undecided")
     late = _repeats_across_slices(runs.where("undecided IS NOT NULL"), window)
@@ -56,20 +61,33 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20
 def repeated_windows(texts: Sequence[bytes], ids: Sequence[int], window: int) -> np.ndarray:
     """For each byte of the joined texts, whether a text of smaller id holds the window there.
 
+    Equal texts enter the suffix array once, under their smallest id.
+    """
+    ranks = np.unique(ids, return_inverse=True)[1].astype(np.int32)
+    falling = np.argsort(-ranks).tolist()
+    distinct = dict(zip(map(texts.__getitem__, falling), ranks[falling].tolist()))
+    earliest = _earliest_holders(list(distinct), list(distinct.values()), window)
+
+    lengths = np.array([len(text) for text in texts])
+    starts = dict(zip(distinct, accumulate(map(len, distinct), initial=0)))
+    shifts = np.array([starts[text] for text in texts]) - (np.cumsum(lengths) - lengths)
+    return earliest[shifts.repeat(lengths) + np.arange(lengths.sum())] < ranks.repeat(lengths)
+
+
+def _earliest_holders(texts: Sequence[bytes], ranks: Sequence[int], window: int) -> np.ndarray:
+    """For each byte of the joined texts, the smallest rank of a text that holds the window there.
+
     The suffixes that begin with the same window are neighbours in the suffix array, and each shares
-    at least that many bytes with the one before it. Windows that overrun their text don't count.
+    at least that many bytes with the one before it. A window that overruns its text has no holder.
     """
     shard, lengths = np.frombuffer(b"".join(texts), np.uint8), [len(text) for text in texts]
-    ranks = np.unique(ids, return_inverse=True)[1].astype(np.int32).repeat(lengths)
     whole = _whole_windows(lengths, window)
-    ranks[~whole] = len(texts)
     order = suffix_array(shard)
+    holders = np.where(whole, np.array(ranks, np.int32).repeat(lengths), _NOBODY)[order]
     firsts = np.flatnonzero(permuted_common_prefixes(shard, order)[order] < window)
-    earliest = np.empty_like(ranks)
-    earliest[order] = np.minimum.reduceat(ranks[order], firsts).repeat(
-        np.diff(firsts, append=len(shard))
-    )
-    return whole & (earliest < ranks)
+    earliest, sizes = np.empty_like(holders), np.diff(firsts, append=len(shard))
+    earliest[order] = np.minimum.reduceat(holders, firsts).repeat(sizes)
+    return np.where(whole, earliest, _NOBODY)
 
 
 def _whole_windows(lengths: Sequence[int], window: int) -> np.ndarray:
@@ -86,7 +104,7 @@ def _search_shards(passages: DataFrame, window: int, shard_bytes: int) -> DataFr
     sliced = measured_join(passages, store(large, "owners"), ["owner"], "left", ["doc_id"])
     shards = (
         sliced.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), "slices"))
-        .repartition(task_count(spark, total, _BYTES_PER_TASK), "owner", "slice")
+        .repartition(shuffle_tasks(spark, total, _BYTES_PER_TASK), "owner", "slice")
         .sortWithinPartitions("owner", "slice")
         .select("owner", "slice", "doc_id", "text_hash", "start", "bytes")
     )

@@ -99,7 +99,8 @@ def test_odd_rows_and_a_hot_passage_match_brute_force(spark, shard_bytes):
     rows += [(1, None), (2, ""), (None, hot), (7, long), (-8, reworded(long, 9, 1))]
     rows += [(9, prose(9, 40))] * 2 + [(9, prose(9, 30) + hot), (10, "é" * 25), (11, "é" * 26)]
     rows += [(12, "z" * 49), (13, "z" * 49)]
-    assert removed(spark, rows, shard_bytes=shard_bytes) == bag(plainly_removed(rows, 50))
+    sizes = {"shard_bytes": shard_bytes, "chunk_bytes": 4 * shard_bytes}
+    assert removed(spark, rows, **sizes) == bag(plainly_removed(rows, 50))
 
 
 def test_an_empty_table_gives_no_rows(spark):
