@@ -1,6 +1,6 @@
 """Routing text to shards so that equal windows of bytes always meet, and unique text stays behind.
 
-A window's *anchor* is the smallest hash among its substrings of a fixed length, so equal windows
+A window's *anchor* is the smallest hash among its substrings of a given length, so equal windows
 have equal anchors. Texts are cut into stretches, each with a random tag. An anchor that several
 stretches hold is *owned* by the smallest of their tags; any other can't be in a repeated window.
 Consecutive windows with the same owner form a passage, and the owner decides its shard. A collision
@@ -9,7 +9,8 @@ of hashes or tags can only send more text to a shard, never less.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ _BYTES_PER_TASK = 128 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shared_passages(texts: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
-    """The passages of ``(doc_id, text_hash, bytes)`` that hold all windows that may be repeated.
+def shared_passages(texts: DataFrame, window: int, anchor: int, chunk_bytes: int) -> DataFrame:
+    """The passages of ``(doc_id, text_hash, start, bytes)`` with all windows that may be repeated.
 
     Each such window lies in exactly one passage, and equal windows in passages of the same owner.
     Stretches travel in chunks of about ``chunk_bytes``, and a chunk reports an anchor twice at
@@ -44,35 +45,38 @@ def shared_passages(texts: DataFrame, window: int, chunk_bytes: int) -> DataFram
     tasks = min(chunks, shuffle_tasks(spark, total, _BYTES_PER_TASK))
     buckets = task_count(spark, chunks, _CHUNKS_PER_BUCKET)
     starts = F.sequence(F.lit(0), F.length("bytes") - window, F.lit(_STRETCH_WINDOWS))
-    stretch = F.substring("bytes", F.col("start") + 1, _STRETCH_WINDOWS + window - 1)
+    stretch = F.substring("bytes", F.col("offset") + 1, _STRETCH_WINDOWS + window - 1)
     stretches = (
-        long_enough.withColumn("start", F.explode(starts))
-        .withColumn("bytes", stretch)
+        long_enough.withColumn("offset", F.explode(starts))
+        .withColumns({"bytes": stretch, "start": F.col("start") + F.col("offset")})
         .withColumn("tag", F.hash("doc_id", "text_hash", "start"))
         .withColumn("chunk", F.pmod(F.xxhash64("doc_id", "start"), F.lit(chunks)).cast("int"))
         .repartitionById(tasks, "chunk")
     )
+    runs_of = partial(anchor_runs, window=window, anchor=anchor, buckets=buckets)
     reports = stretches.groupBy("chunk").applyInArrow(
-        lambda chunk: _report_anchors(chunk, window, buckets), _PARCELS
+        lambda chunk: _report_anchors(chunk, runs_of), _PARCELS
     )
     by_bucket = reports.repartitionById(min(tasks, buckets), "bucket").groupBy("bucket")
     owners = by_bucket.applyInArrow(_choose_owners, _PARCELS)
     row_type = to_arrow_type(StructType.fromDDL(PASSAGES))
 
     def cut(chunk: pa.Table, owned: pa.Table) -> pa.Table:
-        passages = list(_cut_passages(chunk, owned, window, buckets))
+        passages = list(_cut_passages(chunk, owned, window, runs_of))
         return pa.Table.from_struct_array(pa.array(passages, row_type))
 
     answers = owners.repartitionById(tasks, "sender").groupBy("sender")
     return stretches.groupBy("chunk").cogroup(answers).applyInArrow(cut, PASSAGES)
 
 
-def anchor_runs(stretch: bytes, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def anchor_runs(
+    stretch: bytes, window: int, anchor: int, buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The first window of each run of windows with one anchor, and that anchor.
 
     An anchor is a bucket's number, followed by 32 more bits of the hash.
     """
-    hashes = _substring_hashes(stretch, max(1, 2 * window // 3))
+    hashes = _substring_hashes(stretch, anchor)
     windows, span = max(len(stretch) - window + 1, 0), 1
     while step := min(span, len(hashes) - windows):
         hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step
@@ -81,23 +85,23 @@ def anchor_runs(stretch: bytes, window: int, buckets: int) -> tuple[np.ndarray,
     return firsts, ((chosen >> 32) % buckets << 32 | chosen & 0xFFFFFFFF).view(np.int64)
 
 
-def _substring_hashes(stretch: bytes, longest: int) -> np.ndarray:
-    """Hashes of all substrings whose length is the greatest power of two up to ``longest``."""
-    length = 8 if longest >= 8 else 1
+def _substring_hashes(stretch: bytes, wanted: int) -> np.ndarray:
+    """The hashes of all substrings of a length, by joining ever longer ones."""
+    length = 8 if wanted >= 8 else 1
     words = np.ndarray(len(stretch) - length + 1, f"<u{length}", stretch, strides=(1,))
     hashes = words.astype(np.uint64)
     while True:
         hashes *= _ODD
         hashes ^= hashes >> 29
-        if 2 * length > longest:
+        if not (step := min(length, wanted - length)):
             return hashes
-        hashes, length = hashes[:-length] * _ODD + hashes[length:], 2 * length
+        hashes, length = hashes[:-step] * _ODD + hashes[step:], length + step
 
 
-def _report_anchors(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
+def _report_anchors(chunk: pa.Table, runs_of: Callable) -> pa.Table:
     """Each anchor of a chunk with the smallest tag that holds it, twice if there are more."""
     chunk = chunk.sort_by("tag")
-    held = [anchor_runs(stretch, window, buckets)[1] for stretch in chunk["bytes"].to_pylist()]
+    held = [runs_of(stretch)[1] for stretch in chunk["bytes"].to_pylist()]
     anchors = np.concatenate(held)
     holders = np.repeat(np.arange(len(held)), [len(found) for found in held])
     order = np.argsort(anchors)
@@ -120,7 +124,9 @@ def _choose_owners(reports: pa.Table) -> pa.Table:
     return _parcels(bucket[shared], senders[shared], anchors[shared], owners[shared])
 
 
-def _cut_passages(chunk: pa.Table, owned: pa.Table, window: int, buckets: int) -> Iterator[tuple]:
+def _cut_passages(
+    chunk: pa.Table, owned: pa.Table, window: int, runs_of: Callable
+) -> Iterator[tuple]:
     if not len(owned):
         return
     *_, shared, owners = _unpacked(owned)
@@ -128,7 +134,7 @@ def _cut_passages(chunk: pa.Table, owned: pa.Table, window: int, buckets: int) -
     shared, owners, nobody = shared[order], owners[order].astype(np.int64), 1 << 32
     columns = (chunk[name].to_pylist() for name in ("doc_id", "text_hash", "start", "bytes"))
     for doc_id, text_hash, start, stretch in zip(*columns):
-        firsts, anchors = anchor_runs(stretch, window, buckets)
+        firsts, anchors = runs_of(stretch)
         places = np.searchsorted(shared[:-1], anchors)
         run_owners = np.where(shared[places] == anchors, owners[places], nobody)
         changes = np.flatnonzero(np.append(True, run_owners[1:] != run_owners[:-1]))

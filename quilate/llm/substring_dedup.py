@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby
@@ -11,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quilate.core.skew import measured_join, salted_join
+from quilate.core.rows import union_all
+from quilate.core.skew import measured_join
 from quilate.errors import ConfigurationError
 from quilate.llm.shared_passages import shared_passages
 from quilate.llm.steps import shuffle_tasks, store, store_summing
@@ -46,11 +48,9 @@ def remove_repeats(
     if window < 1:
         raise ConfigurationError("a window has at least one byte")
     named = docs.where("doc_id IS NOT NULL").select(row_key(), utf8_bytes("text").alias("bytes"))
-    passages = shared_passages(named.select("row_key.*", "bytes"), window, chunk_bytes)
-    runs = store(_search_shards(passages, window, shard_bytes), "repeats")
-    repeated = runs.where("undecided IS NULL").drop("undecided")
-    late = _repeats_across_slices(runs.where("undecided IS NOT NULL"), window)
-    marked = with_findings(docs, _merged_spans(repeated.unionByName(late))).select(
+    texts = named.selectExpr("row_key.*", "0L AS start", "bytes")
+    runs = union_all(_repeated_runs(texts, window, shard_bytes, chunk_bytes))
+    marked = with_findings(docs, _merged_spans(runs)).select(
         "doc", F.coalesce("spans", F.array()).alias("spans"), utf8_bytes("doc.text").alias("bytes")
     )
     pieces = """zip_with(array_prepend(spans.stop, 0), array_append(spans.start, length(bytes)),
@@ -95,20 +95,42 @@ def _whole_windows(lengths: Sequence[int], window: int) -> np.ndarray:
     return np.arange(window, len(ends) + window, dtype=np.int32) <= ends
 
 
-def _search_shards(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """The runs of repeated windows, and the runs that a slice of a large owner can't decide."""
-    spark, size = passages.sparkSession, F.length("bytes")
-    passages, total = store_summing(passages, size, "passages")
-    slice_count = F.ceil(F.sum(size) / even_block_bytes(spark, total, shard_bytes))
+def _repeated_runs(
+    texts: DataFrame, window: int, shard_bytes: int, chunk_bytes: int
+) -> Iterator[DataFrame]:
+    """The runs of repeated windows, pass by pass.
+
+    An owner with too much text is searched in slices, and the windows that come first in their
+    slice go on to the next pass. There the anchor is the whole window, so only true repeats travel
+    again. Once a pass no longer halves the text, what is left repeats within single documents or
+    is small, and is searched whole.
+    """
+    anchor, before = max(1, 2 * window // 3), math.inf
+    while True:
+        passages = shared_passages(texts, window, anchor, chunk_bytes)
+        passages, total = store_summing(passages, F.length("bytes"), "passages")
+        slice_bytes = even_block_bytes(texts.sparkSession, total, shard_bytes)
+        shards = _deal_shards(passages, total, slice_bytes if 2 * total < before else total)
+        runs = map_rows(shards, partial(_search_partition, window, shard_bytes), _RUNS)
+        runs, undecided_bytes = store_summing(runs, F.length("undecided"), "repeats")
+        yield runs.where("undecided IS NULL").drop("undecided")
+        if not undecided_bytes:
+            return
+        texts = runs.where("undecided IS NOT NULL").withColumnRenamed("undecided", "bytes")
+        anchor, before = window, total
+
+
+def _deal_shards(passages: DataFrame, total: int, slice_bytes: int) -> DataFrame:
+    """The passages in order of owner and ``slice``, which is null for an owner that stays whole."""
+    spark, slice_count = passages.sparkSession, F.ceil(F.sum(F.length("bytes")) / slice_bytes)
     large = passages.groupBy("owner").agg(slice_count.alias("slices")).where("slices > 1")
     sliced = measured_join(passages, store(large, "owners"), ["owner"], "left", ["doc_id"])
-    shards = (
+    return (
         sliced.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), "slices"))
         .repartition(shuffle_tasks(spark, total, _BYTES_PER_TASK), "owner", "slice")
         .sortWithinPartitions("owner", "slice")
         .select("owner", "slice", "doc_id", "text_hash", "start", "bytes")
     )
-    return map_rows(shards, partial(_search_partition, window, shard_bytes), _RUNS)
 
 
 def _search_partition(window: int, shard_bytes: int, passages: Iterable[tuple]) -> Iterator[tuple]:
@@ -144,25 +166,6 @@ def _search_shard(passages: Sequence[tuple], window: int) -> Iterator[tuple]:
         yield ids[n], text_hashes[n], starts[n] + start, starts[n] + stop, rest
 
 
-def _repeats_across_slices(undecided: DataFrame, window: int) -> DataFrame:
-    """Compare the windows that came first in their slices; each slice has dropped its repeats."""
-    offsets = f"explode(sequence(0, length(undecided) - {window})) AS offset"
-    windows = undecided.selectExpr("*", offsets).selectExpr(
-        "doc_id",
-        "text_hash",
-        "start + offset AS start",
-        f"substring(undecided, offset + 1, {window}) AS bytes",
-    )
-    holders = windows.groupBy("bytes").agg(
-        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
-    )
-    contested = holders.where("earliest < latest")
-    shared = salted_join(windows, contested, ["bytes"], "inner", spread_by=["doc_id"])
-    return shared.where("doc_id > earliest").selectExpr(
-        "doc_id", "text_hash", "start", f"start + {window} AS stop"
-    )
-
-
 def _merged_spans(runs: DataFrame) -> DataFrame:
     """``(row_key, spans)``, with the runs that touch or overlap made one."""
     text = ["doc_id", "text_hash"]

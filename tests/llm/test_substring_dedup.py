@@ -68,13 +68,13 @@ def test_texts_with_wide_buckets_are_sorted(text):
     assert_sorted_with_prefixes(text)
 
 
-@pytest.mark.parametrize("window", [1, 5, 12, 50])
-def test_an_anchor_depends_on_its_window_alone(window):
+@pytest.mark.parametrize(("window", "anchor"), [(1, 1), (5, 3), (12, 8), (50, 33), (50, 50)])
+def test_an_anchor_depends_on_its_window_alone(window, anchor):
     text = prose(1, 60).encode()
-    firsts, anchors = anchor_runs(text, window, 7)
+    firsts, anchors = anchor_runs(text, window, anchor, 7)
     for at in range(len(text) - window + 1):
         in_context = anchors[np.searchsorted(firsts, at, "right") - 1]
-        assert anchor_runs(text[at : at + window], window, 7)[1].tolist() == [in_context]
+        assert anchor_runs(text[at : at + window], window, anchor, 7)[1].tolist() == [in_context]
 
 
 def test_spans_worked_by_hand(spark):
