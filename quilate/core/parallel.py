@@ -11,7 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quilate.core.scratch import is_small
+from quilate.core.scratch import estimated_bytes, is_small
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -34,3 +34,17 @@ def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
     return rows
+
+
+def spread_if_few_files(table: DataFrame) -> DataFrame:
+    """Deal a stored table over all cores if its files would leave most of them idle.
+
+    Spark can't split a row group, and a file often has only one. A table with a full split for
+    every core, or a file for every other one, is read where it lies.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if estimated_bytes(table) < cores * split_bytes and 2 * len(table.inputFiles()) < cores:
+        return table.repartition(cores)
+    return table

@@ -66,10 +66,15 @@ def materialize_counting(rows: DataFrame, flag: str) -> tuple[DataFrame, int]:
     return materialize_measuring(rows, F.count_if(flag), "step")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which starts from the compressed size of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def materialize_if_large(rows: DataFrame, label: str = "rows") -> DataFrame:

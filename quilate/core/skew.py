@@ -26,17 +26,24 @@ _LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
 
 
 def skew_safe_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Spread
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Spread,
+    hot_as: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` where any key may be very common among the facts.
 
     A lookup within the session's broadcast threshold is broadcast; a larger one goes through
     :func:`salted_join`. The size is the planner's estimate, so this suits narrow lookups only.
+    Facts that are costly to compute can take their hot keys from the rows ``hot_as`` instead.
     """
     if is_small(lookup):
         # Inside the join the planner may reach another estimate and shuffle the hot key after all.
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, spread_by)
+    slices = hot_key_slices(facts if hot_as is None else hot_as, on)
+    return salted_join(facts, lookup, on, how, spread_by, slices)
 
 
 def measured_join(

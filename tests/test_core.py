@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quilate.core import scratch, skew
 from quilate.core.folders import Location, NumberedFolders
-from quilate.core.parallel import run_together
+from quilate.core.parallel import run_together, spread_if_few_files
 from quilate.core.skew import hot_key_slices, many_to_many_left_join, skew_safe_join
 from quilate.errors import ConfigurationError, MissingInputError
 from quilate.sources.sinks import write_version
@@ -124,3 +124,26 @@ def test_writing_to_a_folder_keeps_what_was_there(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     assert [write_version(spark.range(1), str(tmp_path), "csv")[-1] for _ in range(2)] == ["1", "2"]
     assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_taken_from_other_rows_leave_the_join_whole(spark):
+    facts, lookup = with_hot_key(spark, 400, "fact"), with_hot_key(spark, 6, "value")
+    other_rows = spark.range(50).select(F.lit(3).cast("long").alias("key"))
+    salted = skew_safe_join(facts, lookup, ["key"], "left", ["fact"], hot_as=other_rows)
+    assert bag(salted) == bag(facts.join(lookup, "key", "left"))
+
+
+def test_only_a_table_with_too_few_splits_is_spread(spark, tmp_path):
+    def stored(files):
+        spark.range(500, numPartitions=files).write.parquet(str(tmp_path / str(files)))
+        return spark.read.parquet(str(tmp_path / str(files)))
+
+    cores = spark.sparkContext.defaultParallelism
+    one_file, many_files = stored(1), stored(cores + 1)
+    spread = spread_if_few_files(one_file)
+    assert bag(spread) == bag(one_file)
+    assert 2 * spread.select(F.spark_partition_id()).distinct().count() >= cores
+    assert spread_if_few_files(many_files) is many_files
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        assert spread_if_few_files(one_file) is one_file
