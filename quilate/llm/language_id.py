@@ -115,7 +115,9 @@ def keep_identified(
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = language_of("text", profiles)
-    return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    identified = (guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score)
+    # A filter would be pushed below the shuffle that spreads the texts over the cores.
+    return docs.select(F.inline(F.when(identified, F.array(F.struct("*")))))
 
 
 def _valid(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from quilate.llm.line_dedup import dedup_lines
 from quilate.llm.main_text import extract_main_text
 from quilate.llm.near_dedup import Resemblance, near_duplicate_classes
 from quilate.llm.substring_dedup import remove_repeats
-from quilate.llm.tables import read_corpus_table
+from quilate.llm.tables import read_corpus_table, read_texts
 
 
 def held_out() -> Column:
@@ -30,19 +30,19 @@ def standard_mixture(sizes: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
-    pages = read_corpus_table(spark, data_dir, "pages")
+    pages = read_texts(spark, data_dir, "pages")
     return extract_main_text(pages.select("page_id", "url", "html"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with its slots filled anew."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return flag_contaminated(_documents(spark, data_dir), benchmark)
+    return flag_contaminated(read_texts(spark, data_dir), benchmark)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from the documents that are not held out."""
-    docs = _documents(spark, data_dir)
+    docs = read_texts(spark, data_dir)
     guess = language_of("text", learn_profiles(docs.where(~held_out())))
     guessed = docs.select("doc_id", held_out().alias("held_out"), guess.alias("guess"))
     return guessed.select("doc_id", "held_out", "guess.*")
@@ -55,24 +55,24 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license names and notices in each document."""
-    return license_summary(_documents(spark, data_dir))
+    return license_summary(read_texts(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: 80% of the 4-word shingles in common."""
     resemblance = Resemblance(shingle_words=4, min_percent=80)
-    return near_duplicate_classes(_documents(spark, data_dir), resemblance)
+    return near_duplicate_classes(read_texts(spark, data_dir), resemblance)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the :func:`standard_mixture` takes of each document."""
-    sizes = mixing.document_sizes(_documents(spark, data_dir))
+    sizes = mixing.document_sizes(read_texts(spark, data_dir))
     return mixing.mixture_report(sizes, standard_mixture(sizes))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to the 50-byte strings of earlier ones, and a digest of the rest."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
     return remove_repeats(docs, window=50).selectExpr(
         "doc.doc_id",
         "bigint(coalesce(octet_length(doc.text), 0)) AS n_bytes",
@@ -84,11 +84,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many widely shared lines each document loses, and a digest of the rest."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
     return dedup_lines(docs, min_chars=40, min_docs=5).selectExpr(
         "doc.doc_id", "n_lines", "n_dropped", "sha2(coalesce(kept_text, ''), 256) AS kept_sha256"
     )
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.core.folders import require_path
+from quilate.core.parallel import spread_if_few_files
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +14,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(require_path(spark, f"{data_dir}/{name}.parquet"))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table whose rows are costly to work on, in enough partitions to keep the cores busy."""
+    return spread_if_few_files(read_corpus_table(spark, data_dir, name))
+
+
 def row_key() -> Column:
     """A join key that is never null and tells apart rows that share a ``doc_id`` but no text."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")

@@ -9,7 +9,7 @@ import pytest
 from quilate.llm import language_id, queries
 from quilate.llm.language_id import keep_identified, language_of, learn_profiles
 from tests.llm.corpora import SYLLABLES, documents, prose
-from tests.support import bag, evaluate, stored_rows, tuples
+from tests.support import bag, evaluate, physical_plan, stored_rows, tuples
 
 LABELLED = [(n, prose(n, 200, language), language) for n, language in enumerate([*SYLLABLES] * 3)]
 
@@ -72,6 +72,13 @@ def test_texts_in_no_known_language_are_rejected(spark):
     assert bag(kept) == bag(documents(spark, LABELLED))
 
 
+def test_texts_are_identified_after_they_are_spread_over_the_cores(spark):
+    docs = documents(spark, LABELLED)
+    plan = physical_plan(keep_identified(docs.repartition(4), learn_profiles(docs)))
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
 def test_an_empty_table_teaches_no_language(spark):
     profiles = learn_profiles(documents(spark, []))
     assert guesses(spark, profiles, ["some text"]) == [("und", 0.0)]
