@@ -21,7 +21,7 @@ from quilate.llm.mixing import document_sizes, repeat_documents
 from quilate.llm.near_dedup import Resemblance, drop_near_duplicates
 from quilate.llm.queries import standard_mixture
 from quilate.llm.steps import store
-from quilate.llm.tables import read_corpus_table
+from quilate.llm.tables import read_corpus_table, read_texts
 from quilate.session import build_session
 from quilate.sources.sinks import write_version
 
@@ -72,7 +72,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the table ``documents``. Each stage is written as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
