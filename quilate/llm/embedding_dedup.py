@@ -2,8 +2,9 @@
 
 A cosine of at least c is a distance of at most ``sqrt(2 - 2c)`` between unit vectors. Each vector
 lives in the cell of its nearest pivot. By the triangle inequality, it can have a partner in another
-cell only if that cell's pivot is at most twice that distance farther from it than its own, and it
-is copied there as a guest. The cells then join on their own, in tiles of bounded size.
+cell only if that cell's pivot is at most twice that distance farther from it than its own. If it is
+also within that distance of the plane halfway between the two pivots, it is copied there as a
+guest. The cells then join on their own, in tiles of bounded size.
 
 Pivots prune well where vectors cluster. On vectors spread evenly over many dimensions no exact
 method prunes much, and the work nears all pairs of a label, as blocked matrix products.
@@ -140,9 +141,12 @@ def _cells(pivots: dict[int, np.ndarray], radius: float) -> Column:
 
 def visited_cells(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> list[list[int]]:
     """For unit vectors, the nearest pivot and then the others whose cells may hold a partner."""
-    distances = np.sqrt(np.maximum(2 - 2 * vectors @ pivots.T, 0))
+    distances = _distances(vectors, pivots)
     home, other = distances.argmin(axis=1)[:, None], np.arange(len(pivots))
-    on_border = distances <= distances.min(axis=1)[:, None] + 2 * radius + _ROUNDING
+    nearest = distances.min(axis=1)[:, None]
+    on_border = distances <= nearest + 2 * radius + _ROUNDING
+    pivot_gaps = _distances(pivots[home[:, 0]], pivots)
+    on_border &= distances**2 - nearest**2 <= 2 * radius * pivot_gaps + _ROUNDING
     # Both ends of a pair across two cells are on the border, so only one of the cells sends guests.
     sends = (home != other) & ((home < other) == ((home + other) % 2 == 0))
     visits = on_border & sends
@@ -169,6 +173,10 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({**columns, "links": links}).filter(links > 0)
 
 
+def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * some @ others.T, 0))
+
+
 def _parts(rows: np.ndarray, partners: int) -> Iterator[np.ndarray]:
     step = max(1, _PRODUCTS_AT_A_TIME // max(1, partners))
     return (rows[start : start + step] for start in range(0, len(rows), step))

@@ -37,6 +37,24 @@ def test_only_vectors_near_a_border_are_copied():
     assert visited_cells(vectors, pivots, radius=0.1) == [[0], [0], [1, 0], [2]]
 
 
+def test_a_vector_far_from_the_plane_between_two_pivots_stays_home():
+    # Its distances to the two pivots differ by less than twice the radius.
+    vectors, pivots = np.array([[0, 0.6, 0.8]]), np.eye(3)[:2]
+    assert visited_cells(vectors, pivots, radius=0.37) == [[1]]
+    assert visited_cells(vectors, pivots, radius=0.43) == [[1, 0]]
+
+
+@pytest.mark.parametrize("dimensions, radius", [(2, 0.05), (3, 0.37), (6, 0.6), (16, 1.0)])
+def test_every_close_pair_meets_in_exactly_one_cell(dimensions, radius):
+    vectors = np.random.default_rng(dimensions).normal(size=(800, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    cells = visited_cells(vectors, vectors[[0, *range(30)]], radius)
+    close = np.argwhere(np.triu(vectors @ vectors.T >= 1 - radius**2 / 2, 1))
+    assert len(close) > 1000
+    for (home, *visits), (other_home, *other_visits) in ((cells[a], cells[b]) for a, b in close):
+        assert (home == other_home) + (home in other_visits) + (other_home in visits) == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]]
