@@ -100,13 +100,15 @@ def shared_numbers(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     return too_widely_held(described, rules)
 
 
-def _flag_shared(rows: DataFrame, records: DataFrame, rules: PhoneRules) -> DataFrame:
+def _flag_shared(
+    rows: DataFrame, records: DataFrame, rules: PhoneRules, hot_as: DataFrame | None = None
+) -> DataFrame:
     """Add ``shared``: whether too many customers hold the number among these valid records."""
     holders = records.select(*_NUMBER_IN_RUN, "customer_id").distinct()
     numbers = holders.groupBy(*_NUMBER_IN_RUN).agg(F.count("*").alias("customers"))
     shared = too_widely_held(numbers, rules).select(*_NUMBER_IN_RUN, F.lit(True).alias("shared"))
     lookup = materialize_if_large(shared, "shared")
-    joined = skew_safe_join(rows, lookup, _NUMBER_IN_RUN, "left", spread_by=["record_id"])
+    joined = skew_safe_join(rows, lookup, _NUMBER_IN_RUN, "left", ["record_id"], hot_as)
     return joined.fillna({"shared": False})
 
 
@@ -142,12 +144,12 @@ def gold_candidates(
     newest = F.max(F.struct("ingestion_ts", "record_id", "country_code", "source_system"))
     repeated = F.min("record_id") < F.max("record_id")
     pairs = (
-        _flag_shared(records, holders, rules)
-        .groupBy("phone_e164", "run_id", "customer_id", "shared")
+        records.groupBy("phone_e164", "run_id", "customer_id")
         .agg(newest.alias("newest"), repeated.alias("repeated"))
-        .select(*_NUMBER_IN_RUN, "customer_id", "shared", "newest.*", "repeated")
+        .select(*_NUMBER_IN_RUN, "customer_id", "newest.*", "repeated")
     )
-    judged = with_phone_type(with_country(pairs, rules), rules)
+    flagged = _flag_shared(pairs, holders, rules, hot_as=records)
+    judged = with_phone_type(with_country(flagged, rules), rules)
     with_status = judged.withColumn("status", _status_of_valid_record())
     return with_status.select(*column_names(CANDIDATES), "repeated")
 
