@@ -130,7 +130,7 @@ class SeenRecords:
         lowest, highest, days = records.agg(
             F.min(record_id), F.max(record_id), F.collect_set(day)
         ).first()
-        nearby = record_id.between(lowest, highest) & day.isin(days)
+        nearby = record_id.between(lowest, highest) & (day.isin(days) | day.isNull())
         seen = self._ids.read(before=batch_id).where(nearby)
         new = materialize(drop_redeliveries(records).join(seen, "record_id", "left_anti"), "new")
         self._ids.upsert(new, batch_id)

@@ -149,3 +149,12 @@ def test_a_folder_is_replayed_from_its_own_files(spark, tmp_path, monkeypatch):
     started = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
     started.awaitTermination()
     assert sizes == [20, 20, 20]
+
+
+def test_a_redelivered_record_without_a_time_counts_once(spark, tmp_path):
+    def batch(*record_ids):
+        return table(spark, "record_id long, ingestion_ts timestamp", [(n,) for n in record_ids])
+
+    seen = tables.SeenRecords(spark, str(tmp_path))
+    assert bag(seen.first_deliveries(batch(1, 1, 2), 0)) == bag(batch(1, 2))
+    assert bag(seen.first_deliveries(batch(2, 3), 1)) == bag(batch(3))
