@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quilate.core.folders import Location, NumberedFolders, attachment, write_mark
 from quilate.core.parallel import run_together
-from quilate.core.scratch import materialize
+from quilate.core.scratch import materialize_measuring
 from quilate.core.skew import skew_safe_join
 from quilate.errors import ConfigurationError
 from quilate.sources.sinks import gather_partitions
@@ -49,8 +49,11 @@ class DeliveryTable:
         A caller who knows the rows' deliveries can pass them as ``offered`` and save a scan.
         """
         offered = (rows if offered is None else offered).select(DELIVERY).distinct()
-        new = materialize(offered.join(self.deliveries(), DELIVERY, "left_anti"), "deliveries")
-        total, stamped = new.selectExpr("count(*)", "count(source_system, run_id)").first()
+        new, (total, stamped) = materialize_measuring(
+            offered.join(self.deliveries(), DELIVERY, "left_anti"),
+            F.expr("array(count(*), count(source_system, run_id))"),
+            "deliveries",
+        )
         if stamped < total:
             raise ConfigurationError("every delivered row needs a source_system and a run_id")
         if not total:

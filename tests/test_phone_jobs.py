@@ -282,3 +282,9 @@ def test_joined_rules_judge_like_inlined_ones(spark, awkward_dir, monkeypatch):
     records = silver.build_silver(inputs.raw, joined)
     assert bag(records) == bag(inputs.silver)
     assert bag(gold_candidates(records, joined)) == bag(inputs.candidates)
+
+
+def test_a_feed_without_rows_adds_no_load(spark, raw, tmp_path):
+    lake = PhoneLake(spark, str(tmp_path))
+    lake.ingest([raw.limit(0)])
+    assert lake.bronze.deliveries().isEmpty() and lake.bronze.read().isEmpty()
