@@ -14,9 +14,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(require_path(spark, f"{data_dir}/{name}.parquet"))
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table whose rows are costly to work on, in enough partitions to keep the cores busy."""
-    return spread_if_few_files(read_corpus_table(spark, data_dir, name))
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, in enough partitions to keep the cores busy."""
+    return spread_if_few_files(read_corpus_table(spark, data_dir, "documents"))
 
 
 def row_key() -> Column:
