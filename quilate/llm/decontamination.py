@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quilate.core.skew import salted_join
+from quilate.core.skew import measured_join, salted_join
 from quilate.llm.diagonals import with_alignments
 from quilate.llm.sieve import sift
-from quilate.llm.steps import store
+from quilate.llm.steps import store, store_summing
 from quilate.llm.tables import row_key, with_findings
 from quilate.llm.text import or_empty, window_starts
 
@@ -62,8 +62,14 @@ class LeakRule:
     min_consistency: float = 0.9
     max_drift: int = 3
 
+    def is_enough(self, words: Column, coverage: Column) -> Column:
+        """Whether so many words, or such a share of an item, make a leak."""
+        return (words >= self.min_words) | (coverage >= self.min_coverage)
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), stock_from: int = 8
+) -> DataFrame:
     """One row per place where a row of ``(doc_id, text)`` holds an item of ``(item_id, text)``.
 
     The columns are ``row_key``, ``item_id``, ``first_token`` and ``last_token`` in the document,
@@ -71,7 +77,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     consistent if each of the item's values has one replacement, and no two names share theirs.
 
     Texts count whole. Null texts, and texts shorter than a window, match nothing. Items with the
-    same tokens are reported under their smallest id, and repeated rows count once.
+    same tokens are reported under their smallest id, and repeated rows count once. A window that
+    the benchmark has ``stock_from`` times is a stock phrase; that changes the plan, not the result.
     """
     tokens = _tokens("text").alias("tokens")
     items = benchmark.groupBy(tokens).agg(F.min("item_id").alias("item_id"))
@@ -91,7 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         "verbatim",
         F.slice("tokens", F.col("start") + 1, rule.window).alias("found"),
     )
-    hits = salted_join(store(likely, "windows"), index, ["key"], "inner", spread_by=["row_key"])
+    hits = _hits(store(likely.distinct(), "windows"), index, rule, stock_from)
     hits = hits.withColumn("diagonal", F.col("start") - F.col("item_start"))
     return _judge(_paired_tokens(with_alignments(hits, ["row_key", "item"], rule.max_drift)), rule)
 
@@ -171,6 +178,40 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _hits(windows: DataFrame, index: DataFrame, rule: LeakRule, stock_from: int) -> DataFrame:
+    """All equal windows of those documents and items that can make a leak.
+
+    A phrase like "which of the following is" would pair every document that holds it with every
+    item that does. So an item's stock phrases are looked up only where its other windows match.
+    """
+    uses = index.groupBy("key").agg(F.count("*").alias("uses"))
+    phrases, count = store_summing(uses.where(F.col("uses") >= stock_from), F.lit(1), "phrases")
+    if not count:
+        return salted_join(windows, index, ["key"], "inner", spread_by=["row_key"])
+    counted = measured_join(index, phrases, ["key"], "left", spread_by=["item"])
+    marked = store(_with_deferred(counted, rule), "benchmark")
+    telling, deferred = (marked.where(c).drop("deferred") for c in ("NOT deferred", "deferred"))
+    hits = store(salted_join(windows, telling, ["key"], "inner", spread_by=["row_key"]), "hits")
+    suspects = hits.select("row_key", "item").distinct()
+    wanted = salted_join(suspects, deferred, ["item"], "inner", spread_by=["row_key"])
+    return hits.unionByName(wanted.join(windows.hint("merge"), ["row_key", "key"]))
+
+
+def _with_deferred(index: DataFrame, rule: LeakRule) -> DataFrame:
+    """Mark each item's most used stock phrases, as many as can't make a leak on their own."""
+    by_use = Window.partitionBy("item").orderBy(F.desc_nulls_last("uses"), "item_start", "key")
+    places = F.sequence("item_start", F.col("item_start") + rule.window - 1)
+    # At most two windows start at a place, so these first ones already cover enough words.
+    leading = F.when(F.col("rank") <= 2 * rule.min_words, places)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(leading).over(by_use))))
+    too_few = ~rule.is_enough(covered, covered / F.col("item_tokens"))
+    return (
+        index.withColumn("rank", F.row_number().over(by_use))
+        .withColumn("deferred", F.col("uses").isNotNull() & too_few)
+        .drop("uses", "rank")
+    )
+
+
 def _paired_tokens(hits: DataFrame) -> DataFrame:
     """Each covered token of an item with the document's token there, an equal one if there is."""
     pairs = hits.selectExpr("*", "posexplode(expected) AS (offset, token)")
@@ -204,13 +245,10 @@ def _judge(pairs: DataFrame, rule: LeakRule) -> DataFrame:
         F.count_if("verbatim").alias("n_verbatim"),
         (1 - (split_values + merged_names) / F.greatest(bindings, F.lit(1))).alias("consistency"),
     )
-
-    def enough(words: str, coverage: Column) -> Column:
-        return (F.col(words) >= rule.min_words) | (coverage >= rule.min_coverage)
-
-    copied = enough("n_verbatim", F.col("n_verbatim") / F.col("item_tokens"))
+    copied = rule.is_enough(F.col("n_verbatim"), F.col("n_verbatim") / F.col("item_tokens"))
     consistent = F.col("consistency") >= rule.min_consistency
-    refilled = consistent & (F.col("n_changed") > 0) & enough("n_unchanged", F.col("coverage"))
+    same_template = rule.is_enough(F.col("n_unchanged"), F.col("coverage"))
+    refilled = same_template & consistent & (F.col("n_changed") > 0)
     return matches.where(copied | refilled).select(
         "row_key",
         "item.item_id",

@@ -1,7 +1,8 @@
 """Leaked, re-parameterised and merely similar questions. All questions are made up for the test."""
 
-from quilate.llm import queries
+from quilate.llm import decontamination, queries
 from quilate.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from quilate.llm.diagonals import with_alignments
 from tests.llm.corpora import documents, prose
 from tests.support import bag, physical_plan, stored_rows, table, tuples
 
@@ -48,6 +49,27 @@ def test_a_leak_names_its_place_and_changes(spark):
     assert tuples(leaks) == [(8, 3, 33, 1.0, 4, 1.0, "reparameterised")]
 
 
+def test_a_stock_phrase_pairs_no_clean_document_with_items_and_hides_no_leak(spark, monkeypatch):
+    def counting(hits, *arguments):
+        pairs.append(hits.select("row_key", "item").distinct().count())
+        return with_alignments(hits, *arguments)
+
+    # Without the opening, an item's own six words would be too few. The preamble is a leak alone.
+    opening, preamble, pairs = "which of the following 4 answers is right", prose("task", 14), []
+    items = [(n or None, f"{opening} {prose(f'item {n}', 6)}") for n in range(20)]
+    items += [(n, f"{preamble} {prose(f'item {n}', 30)}") for n in range(20, 30)]
+    rows = [(n, f"{opening} {prose(n, 20, 'de')}") for n in range(30)]
+    rows += [(None, items[0][1]), (41, items[1][1].replace("4", "5")), (42, preamble)]
+    docs, benchmark = documents(spark, rows), table(spark, BENCHMARK, items)
+    monkeypatch.setattr(decontamination, "with_alignments", counting)
+
+    leaks = tuples(find_leaks(docs, benchmark))
+    assert bag(leaks) == bag(find_leaks(docs, benchmark, stock_from=1000))
+    expected = [(None, None), (41, 1), *((42, n) for n in range(20, 30))]
+    assert bag((key["doc_id"], item_id) for key, item_id, *_ in leaks) == bag(expected)
+    assert pairs == [12, 32 * 20 + 10]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, ""), (3, f"{prose(1, 30_000)} {ITEM}"), (4, ITEM), (4, ITEM)]
     docs = documents(spark, [*rows, (4, "too short"), (None, ITEM), (None, "clean")])
