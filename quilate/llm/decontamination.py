@@ -215,16 +215,21 @@ def _with_deferred(index: DataFrame, rule: LeakRule) -> DataFrame:
 def _paired_tokens(hits: DataFrame) -> DataFrame:
     """Each covered token of an item with the document's token there, an equal one if there is."""
     pairs = hits.selectExpr("*", "posexplode(expected) AS (offset, token)")
-    value = _value(F.get("found", "offset"))
+    value, position = _value(F.get("found", "offset")), F.col("start") + F.col("offset")
     partner = F.struct(
         (value != _value(F.col("token"))).alias("changed"),
-        (F.col("start") + F.col("offset")).alias("position"),
+        position.alias("position"),
         value.alias("value"),
     )
     return (
         pairs.groupBy(*_MATCH, "token", F.col("item_start") + F.col("offset"))
-        .agg(F.min(partner).alias("partner"), F.bool_or("verbatim").alias("verbatim"))
-        .select(*_MATCH, "token", "verbatim", "partner.*")
+        .agg(
+            F.min(partner).alias("partner"),
+            F.bool_or("verbatim").alias("verbatim"),
+            F.min(position).alias("first"),
+            F.max(position).alias("last"),
+        )
+        .select(*_MATCH, "token", "verbatim", "first", "last", "partner.changed", "partner.value")
     )
 
 
@@ -232,17 +237,21 @@ def _judge(pairs: DataFrame, rule: LeakRule) -> DataFrame:
     def distinct(among: Column, *columns: str) -> Column:
         return F.size(F.collect_set(F.when(among, F.struct(*columns))))
 
+    def within_span(tokens: Column) -> Column:
+        """A short stretch of a document fits a periodic item in many places, but counts once."""
+        return F.least(tokens, F.max("last") - F.min("first") + 1)
+
     slot, name = _kind(F.col("token")) != _WORD, _kind(F.col("token")) == _NAME
     bindings = distinct(slot, "token", "value")
     split_values = bindings - distinct(slot, "token")
     merged_names = distinct(name, "token", "value") - distinct(name, "value")
     matches = pairs.groupBy(*_MATCH).agg(
-        F.min("position").alias("first_token"),
-        F.max("position").alias("last_token"),
-        (F.count("*") / F.col("item_tokens")).alias("coverage"),
+        F.min("first").alias("first_token"),
+        F.max("last").alias("last_token"),
+        (within_span(F.count("*")) / F.col("item_tokens")).alias("coverage"),
         F.count_if("changed").alias("n_changed"),
-        F.count_if(~F.col("changed")).alias("n_unchanged"),
-        F.count_if("verbatim").alias("n_verbatim"),
+        within_span(F.count_if(~F.col("changed"))).alias("n_unchanged"),
+        within_span(F.count_if("verbatim")).alias("n_verbatim"),
         (1 - (split_values + merged_names) / F.greatest(bindings, F.lit(1))).alias("consistency"),
     )
     copied = rule.is_enough(F.col("n_verbatim"), F.col("n_verbatim") / F.col("item_tokens"))

@@ -42,6 +42,12 @@ def test_short_and_periodic_items_are_found(spark):
     assert kinds(spark, texts, items) == ["reparameterised", "verbatim", None, "verbatim"]
 
 
+def test_one_period_of_a_periodic_item_is_no_leak(spark):
+    items = ["3 and 4 and 5 and 6 and 7 and 8", " ".join(["0"] * 16)]
+    texts = ["and 1 and 2 and", "0 0 0 0 0", items[1]]
+    assert kinds(spark, texts, items) == [None, None, "verbatim"]
+
+
 def test_a_leak_names_its_place_and_changes(spark):
     refilled = QUESTION.format(a="Bo", b="Luis", c="Bo", d="Bo", n=12, m=7, unit="kg")
     docs = documents(spark, [(1, f"three words before {refilled} after")])
