@@ -54,6 +54,9 @@ class LeakRule:
     item. It is re-parameterised if its slots reach ``min_consistency``, and if it has ``min_words``
     unchanged tokens or its template covers ``min_coverage`` of the item. Up to ``max_drift`` tokens
     may be inserted or dropped at a place.
+
+    Any list of numbers or names fits any other, so a re-parameterised match also needs
+    ``min_fixed`` fixed words. Kept names and units count too, where they outnumber changed ones.
     """
 
     window: int = 5
@@ -61,6 +64,7 @@ class LeakRule:
     min_coverage: float = 0.7
     min_consistency: float = 0.9
     max_drift: int = 3
+    min_fixed: int = 3
 
     def is_enough(self, words: Column, coverage: Column) -> Column:
         """Whether so many words, or such a share of an item, make a leak."""
@@ -165,12 +169,12 @@ def _value(token: Column) -> Column:
 
 
 def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """A row for each window's words, and one for its template if it has slots but more words."""
+    """A row for each window's words, and one for its template if it has slots."""
     window = [F.get("tokens", F.col("start") + offset) for offset in range(width)]
-    slots = sum((_kind(token) != _WORD).cast("int") for token in window)
+    has_slots = F.greatest(F.lit(_WORD), *map(_kind, window)) != _WORD
     template = F.xxhash64(*(F.when(_kind(t) == _WORD, t).otherwise(_kind(t)) for t in window))
     words = F.xxhash64(*map(_value, window))
-    views = F.when(slots.between(1, (width - 1) // 2), F.lit([True, False]))
+    views = F.when(has_slots, F.lit([True, False]))
     return (
         texts.withColumn("start", F.explode(window_starts("tokens", width)))
         .withColumn("verbatim", F.explode(views.otherwise(F.lit([True]))))
@@ -213,12 +217,26 @@ def _with_deferred(index: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _paired_tokens(hits: DataFrame) -> DataFrame:
-    """Each covered token of an item with the document's token there, an equal one if there is."""
+    """Each covered token of an item with the document's token there.
+
+    That is an equal token, if a verbatim window or one mostly of words has it. Other windows fit a
+    list of numbers or names at several shifts, so the diagonal with the most hits decides the rest.
+    """
+    on_diagonal = Window.partitionBy("row_key", "item").orderBy("diagonal").rangeBetween(0, 0)
+    words = F.size(F.filter("expected", lambda token: _kind(token) == _WORD))
+    hits = hits.select(
+        "*",
+        (F.col("verbatim") | (2 * words > F.size("expected"))).alias("anchored"),
+        F.count("*").over(on_diagonal).alias("votes"),
+    )
     pairs = hits.selectExpr("*", "posexplode(expected) AS (offset, token)")
     value, position = _value(F.get("found", "offset")), F.col("start") + F.col("offset")
+    changed = value != _value(F.col("token"))
     partner = F.struct(
-        (value != _value(F.col("token"))).alias("changed"),
+        (changed | ~F.col("anchored")).alias("unsure"),
+        (-F.col("votes")).alias("order"),
         position.alias("position"),
+        changed.alias("changed"),
         value.alias("value"),
     )
     return (
@@ -245,11 +263,14 @@ def _judge(pairs: DataFrame, rule: LeakRule) -> DataFrame:
     bindings = distinct(slot, "token", "value")
     split_values = bindings - distinct(slot, "token")
     merged_names = distinct(name, "token", "value") - distinct(name, "value")
+    name_or_unit = _kind(F.col("token")).isin(_NAME, _UNIT)
+    kept, replaced = (F.count_if(name_or_unit & c) for c in (~F.col("changed"), F.col("changed")))
     matches = pairs.groupBy(*_MATCH).agg(
         F.min("first").alias("first_token"),
         F.max("last").alias("last_token"),
         (within_span(F.count("*")) / F.col("item_tokens")).alias("coverage"),
         F.count_if("changed").alias("n_changed"),
+        (F.count_if(~slot) + F.greatest(kept - replaced, F.lit(0))).alias("n_fixed"),
         within_span(F.count_if(~F.col("changed"))).alias("n_unchanged"),
         within_span(F.count_if("verbatim")).alias("n_verbatim"),
         (1 - (split_values + merged_names) / F.greatest(bindings, F.lit(1))).alias("consistency"),
@@ -257,7 +278,8 @@ def _judge(pairs: DataFrame, rule: LeakRule) -> DataFrame:
     copied = rule.is_enough(F.col("n_verbatim"), F.col("n_verbatim") / F.col("item_tokens"))
     consistent = F.col("consistency") >= rule.min_consistency
     same_template = rule.is_enough(F.col("n_unchanged"), F.col("coverage"))
-    refilled = same_template & consistent & (F.col("n_changed") > 0)
+    worded = F.col("n_fixed") >= rule.min_fixed
+    refilled = same_template & worded & consistent & (F.col("n_changed") > 0)
     return matches.where(copied | refilled).select(
         "row_key",
         "item.item_id",

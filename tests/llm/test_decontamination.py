@@ -12,6 +12,10 @@ QUESTION = (
     "{m} {unit} of it, so can {d} still bake the bread?"
 )
 ITEM = QUESTION.format(a="Ana", b="Luis", c="Ana", d="Ana", n=12, m=5, unit="kg")
+RUNS = (
+    "{0} ran {1} km on Monday, {2} km on Tuesday and {3} km on Friday. "
+    "How many km did {0} run in total?"
+)
 
 
 def kinds(spark, texts, items):
@@ -36,6 +40,33 @@ def test_slots_must_be_refilled_consistently(spark):
     assert kinds(spark, list(cases), [ITEM]) == list(cases.values())
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    items = [RUNS.format("Ann", 5, 8, 3), "Convert 5 km to miles."]
+    cases = {
+        items[0]: "verbatim",
+        RUNS.format("Sue", 7, 4, 6): "reparameterised",
+        "Convert 8 km to miles.": "reparameterised",
+        "Add 2 cups to gallons.": None,
+        "Sue swam 7 km on Monday, 4 km on Tuesday and then rested.": None,
+    }
+    assert kinds(spark, list(cases), items) == list(cases.values())
+
+
+def test_lists_are_paired_in_order_and_are_no_leak_without_their_question(spark):
+    seats = "Seat {} at a table."
+    names, numbers = "Bob, Cy, Hal, Di, Ed, Ivy, Jo, Kim, Lu", " ".join(map(str, range(40, 55)))
+    items = [
+        (1, seats.format("Ann, Bob, Cy, Di, Ed, Flo, Gus, Max, Ned")),
+        (2, f"Find the mean of {' '.join(map(str, range(15)))}"),
+    ]
+    texts = [seats.format(names), f"Find the mean of {numbers}", f"Guests: {names}", numbers]
+    docs, benchmark = documents(spark, list(enumerate(texts))), table(spark, BENCHMARK, items)
+    for stock_from in (1, 1000):
+        leaks = find_leaks(docs, benchmark, stock_from=stock_from)
+        found = leaks.select("row_key.doc_id", "item_id", "coverage", "n_changed", "consistency")
+        assert sorted(tuples(found)) == [(0, 1, 1.0, 7, 1.0), (1, 2, 1.0, 15, 1.0)]
+
+
 def test_short_and_periodic_items_are_found(spark):
     items = ["What is 17 times 23 in total?", "1 2 3 4 5 6 7 8", "3 and 4 and 5 and 6 and 7 and 8"]
     texts = ["What is 4 times 9 in total?", items[1], "9 8 7 6 5 4 3 2", items[2]]
