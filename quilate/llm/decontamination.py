@@ -20,7 +20,17 @@ from quilate.llm.steps import store, store_summing
 from quilate.llm.tables import row_key, with_findings
 from quilate.llm.text import or_empty, window_starts
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+# Scripts that put no spaces between words. Each of their letters is a token, with its marks.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"  # Thai, Lao, Myanmar, Khmer
+    r"\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}\x{AA60}-\x{AADF}"  # Tai scripts
+    r"\x{1B00}-\x{1B7F}\x{A980}-\x{A9FF}\x{A000}-\x{A4CF}"  # Balinese, Javanese, Yi
+    r"\x{3005}-\x{312F}\x{31A0}-\x{31FF}\x{FF66}-\x{FF9F}\x{1AFF0}-\x{1B16F}"  # Kana, Bopomofo
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"  # Han
+)
+# Naming a to z first spares most letters the other tests.
+_SPACED_LETTER = r"[a-z[\p{L}\p{M}&&[^" + _UNSPACED + "]]]"
+_TOKEN = _SPACED_LETTER + r"++|[\p{L}\p{M}]\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
 
 # English number words.
 _NUMBER_WORDS = """
@@ -80,27 +90,32 @@ def find_leaks(
     ``coverage`` of the item, ``n_changed`` slots, ``consistency`` and ``kind``. Slots are fully
     consistent if each of the item's values has one replacement, and no two names share theirs.
 
-    Texts count whole. Null texts, and texts shorter than a window, match nothing. Items with the
-    same tokens are reported under their smallest id, and repeated rows count once. A window that
-    the benchmark has ``stock_from`` times is a stock phrase; that changes the plan, not the result.
+    Texts count whole. An item shorter than a window is one window of its own length, so it must
+    match whole. Null texts, and texts without a token, match nothing. Items with the same tokens
+    are reported under their smallest id, and repeated rows count once. A window that the benchmark
+    has ``stock_from`` times is a stock phrase; that changes the plan, not the result.
     """
     tokens = _tokens("text").alias("tokens")
     items = benchmark.groupBy(tokens).agg(F.min("item_id").alias("item_id"))
-    index = _windows(items, rule.window).select(
+    width = F.least(F.greatest(F.size("tokens"), F.lit(1)), F.lit(rule.window))
+    in_window = F.slice("tokens", F.col("start") + 1, F.col("width"))
+    index = _windows(items, width, rule).select(
         "key",
         F.struct("item_id", F.xxhash64("tokens").alias("tokens_hash")).alias("item"),
         F.size("tokens").alias("item_tokens"),
         F.col("start").alias("item_start"),
-        F.slice("tokens", F.col("start") + 1, rule.window).alias("expected"),
+        in_window.alias("expected"),
     )
     index = store(index, "benchmark")
-    windows = _windows(docs.select(row_key(), tokens), rule.window)
+    widths = [row[0] for row in index.select(F.size("expected")).distinct().collect()]
+    each_width = F.explode(F.lit(widths).cast("array<int>"))
+    windows = _windows(docs.select(row_key(), tokens), each_width, rule)
     likely = sift(windows, index, "key").select(
         "key",
         "row_key",
         "start",
         "verbatim",
-        F.slice("tokens", F.col("start") + 1, rule.window).alias("found"),
+        in_window.alias("found"),
     )
     hits = _hits(store(likely.distinct(), "windows"), index, rule, stock_from)
     hits = hits.withColumn("diagonal", F.col("start") - F.col("item_start"))
@@ -168,15 +183,22 @@ def _value(token: Column) -> Column:
     return F.shiftright(token, _KIND_BITS)
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
+def _windows(texts: DataFrame, width: Column, rule: LeakRule) -> DataFrame:
     """A row for each window's words, and one for its template if it has slots."""
-    window = [F.get("tokens", F.col("start") + offset) for offset in range(width)]
+    # Places past the width are null, which the hashes skip.
+    window = [
+        F.when(F.col("width") > offset, F.get("tokens", F.col("start") + offset))
+        for offset in range(rule.window)
+    ]
     has_slots = F.greatest(F.lit(_WORD), *map(_kind, window)) != _WORD
     template = F.xxhash64(*(F.when(_kind(t) == _WORD, t).otherwise(_kind(t)) for t in window))
     words = F.xxhash64(*map(_value, window))
-    views = F.when(has_slots, F.lit([True, False]))
+    # A short item can be re-parameterised only if it has room for a slot beside the fixed words.
+    has_room = (F.col("width") == rule.window) | (F.col("width") > rule.min_fixed)
+    views = F.when(has_slots & has_room, F.lit([True, False]))
     return (
-        texts.withColumn("start", F.explode(window_starts("tokens", width)))
+        texts.withColumn("width", width)
+        .withColumn("start", F.explode(window_starts("tokens", F.col("width"))))
         .withColumn("verbatim", F.explode(views.otherwise(F.lit([True]))))
         .withColumn("key", F.when(F.col("verbatim"), words).otherwise(template))
     )
@@ -204,7 +226,7 @@ def _hits(windows: DataFrame, index: DataFrame, rule: LeakRule, stock_from: int)
 def _with_deferred(index: DataFrame, rule: LeakRule) -> DataFrame:
     """Mark each item's most used stock phrases, as many as can't make a leak on their own."""
     by_use = Window.partitionBy("item").orderBy(F.desc_nulls_last("uses"), "item_start", "key")
-    places = F.sequence("item_start", F.col("item_start") + rule.window - 1)
+    places = F.sequence("item_start", F.col("item_start") + F.size("expected") - 1)
     # At most two windows start at a place, so these first ones already cover enough words.
     leading = F.when(F.col("rank") <= 2 * rule.min_words, places)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list(leading).over(by_use))))

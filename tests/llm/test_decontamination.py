@@ -73,6 +73,35 @@ def test_short_and_periodic_items_are_found(spark):
     assert kinds(spark, texts, items) == ["reparameterised", "verbatim", None, "verbatim"]
 
 
+def test_items_shorter_than_a_window_must_match_whole(spark):
+    items = ["Who wrote Hamlet?", "List the 5 oceans.", "Define entropy.", "Photosynthesis", "?"]
+    cases = {
+        **dict.fromkeys(items[:4], "verbatim"),
+        "WHO WROTE HAMLET": "verbatim",
+        "List the 7 oceans.": "reparameterised",
+        "Who wrote this?": None,
+        "Joyce wrote Ulysses.": None,
+        "entropy?": None,
+        ITEM: "verbatim",
+    }
+    assert kinds(spark, list(cases), [*items, ITEM]) == list(cases.values())
+
+
+def test_questions_in_scripts_without_spaces_are_found_inside_other_text(spark):
+    items = [
+        "小明有五个苹果，他给了小红两个，请问他还剩几个苹果？",
+        "りんごが12個あります。5個食べると残りはいくつですか？",
+        "แม่น้ำสายใดยาวที่สุดในโลก",
+    ]
+    cases = {
+        f"老师问道{items[0]}大家都在想": "verbatim",
+        f"問題です{items[1].replace('12', '30')}": "reparameterised",
+        f"ครูถามว่า{items[2]}แล้วรอคำตอบ": "verbatim",
+        "小明有五个朋友，他们都喜欢苹果。": None,
+    }
+    assert kinds(spark, list(cases), items) == list(cases.values())
+
+
 def test_one_period_of_a_periodic_item_is_no_leak(spark):
     items = ["3 and 4 and 5 and 6 and 7 and 8", " ".join(["0"] * 16)]
     texts = ["and 1 and 2 and", "0 0 0 0 0", items[1]]
@@ -112,9 +141,10 @@ def test_odd_rows_have_defined_results(spark):
     docs = documents(spark, [*rows, (4, "too short"), (None, ITEM), (None, "clean")])
     items = table(spark, BENCHMARK, [(7, ITEM), (5, ITEM), (6, None), (8, ""), (None, "too short")])
     flags = flag_contaminated(docs, items).select("doc_id", "contaminated", "n_items", "item_id")
-    clean = [(doc_id, False, 0, None) for doc_id in (1, 2, 4, None)]
-    assert bag(flags) == bag(clean + [(doc_id, True, 1, 5) for doc_id in (3, 4, 4, None)])
-    assert bag(drop_contaminated(docs, items)) == bag(docs.where("nvl(length(text), 0) < 10"))
+    clean = [(doc_id, False, 0, None) for doc_id in (1, 2, None)]
+    leaking = [(doc_id, True, 1, 5) for doc_id in (3, 4, 4, None)]
+    assert bag(flags) == bag([*clean, *leaking, (4, True, 1, None)])
+    assert bag(drop_contaminated(docs, items)) == bag(docs.where("nvl(text, '') IN ('', 'clean')"))
 
 
 def test_empty_tables_flag_nothing(spark):
