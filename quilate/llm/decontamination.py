@@ -89,6 +89,8 @@ def find_leaks(
     The columns are ``row_key``, ``item_id``, ``first_token`` and ``last_token`` in the document,
     ``coverage`` of the item, ``n_changed`` slots, ``consistency`` and ``kind``. Slots are fully
     consistent if each of the item's values has one replacement, and no two names share theirs.
+    Numbers and units can be equal by chance, so theirs may differ from place to place if the
+    template covers ``min_coverage`` of the item.
 
     Texts count whole. An item shorter than a window is one window of its own length, so it must
     match whole. Null texts, and texts without a token, match nothing. Items with the same tokens
@@ -283,14 +285,17 @@ def _judge(pairs: DataFrame, rule: LeakRule) -> DataFrame:
 
     slot, name = _kind(F.col("token")) != _WORD, _kind(F.col("token")) == _NAME
     bindings = distinct(slot, "token", "value")
-    split_values = bindings - distinct(slot, "token")
+    coverage = within_span(F.count("*")) / F.col("item_tokens")
+    split_slots = bindings - distinct(slot, "token")
+    split_names = distinct(name, "token", "value") - distinct(name, "token")
+    split_values = F.when(coverage >= rule.min_coverage, split_names).otherwise(split_slots)
     merged_names = distinct(name, "token", "value") - distinct(name, "value")
     name_or_unit = _kind(F.col("token")).isin(_NAME, _UNIT)
     kept, replaced = (F.count_if(name_or_unit & c) for c in (~F.col("changed"), F.col("changed")))
     matches = pairs.groupBy(*_MATCH).agg(
         F.min("first").alias("first_token"),
         F.max("last").alias("last_token"),
-        (within_span(F.count("*")) / F.col("item_tokens")).alias("coverage"),
+        coverage.alias("coverage"),
         F.count_if("changed").alias("n_changed"),
         (F.count_if(~slot) + F.greatest(kept - replaced, F.lit(0))).alias("n_fixed"),
         within_span(F.count_if(~F.col("changed"))).alias("n_unchanged"),

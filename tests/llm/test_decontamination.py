@@ -40,6 +40,29 @@ def test_slots_must_be_refilled_consistently(spark):
     assert kinds(spark, list(cases), [ITEM]) == list(cases.values())
 
 
+def test_equal_numbers_and_units_may_part_where_the_template_covers_the_item(spark):
+    pens = (
+        "{} has {} boxes with {} pens in each box and gives {} pens to {}. "
+        "How many pens does {} have left?"
+    ).format
+    rope = "a rope of {} is cut into equal pieces of {} each, so how many pieces are there".format
+    crates = "we load {} crates with {} jars in each and then drive them all to the market".format
+    items = [
+        pens("Sam", 4, 4, 3, "Lily", "Sam"),
+        rope("12 m", "3 m"),
+        f"{crates(4, 4)} {prose('rest', 30)}",
+    ]
+    cases = {
+        pens("Joe", 6, 5, 2, "Mia", "Joe"): "reparameterised",
+        rope("2 m", "50 cm"): "reparameterised",
+        pens("Joe", 6, 5, 2, "Mia", "Tom"): None,
+        pens("Joe", 6, 5, 2, "Joe", "Joe"): None,
+        crates(6, 6): "reparameterised",
+        crates(6, 5): None,
+    }
+    assert kinds(spark, list(cases), items) == list(cases.values())
+
+
 def test_questions_dense_in_slots_are_found_with_other_values(spark):
     items = [RUNS.format("Ann", 5, 8, 3), "Convert 5 km to miles."]
     cases = {
