@@ -11,7 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quilate.core.scratch import estimated_bytes, is_small
+from quilate.core.scratch import estimated_bytes, input_bytes, is_small
+from quilate.core.skew import shuffle_partitions
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -29,6 +30,17 @@ def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_input(rows: DataFrame, bytes_per_task: int) -> int | None:
+    """A number of tasks that grows with the rows' input, or none if one task's share holds it.
+
+    It is never below the session's shuffle partitions, or a join would deal the rows out again.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size <= bytes_per_task:
+        return None
+    return max(task_count(spark, size, bytes_per_task), shuffle_partitions(spark))
+
+
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input over all cores before costly work; a large one has splits enough."""
     if is_small(rows):

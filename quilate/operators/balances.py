@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quilate.core.parallel import tasks_for_input
 from quilate.core.rows import compute_once
 from quilate.functions.amounts import parse_amount
 from quilate.functions.dates import parse_date
@@ -20,6 +21,9 @@ WITHDRAWALS = "identificacion string, fecha_retiro date"
 # The columns that say where a raw row stands in its input; a greater position is a later row.
 ROW_POSITION = ("row_no",)
 
+# A balance takes about a dozen bytes in Parquet, but a hundred in each sort or hash table.
+STORED_BYTES_PER_TASK = 4 << 20
+
 
 def clean_balances(raw: DataFrame, position: Sequence[str] = ROW_POSITION) -> DataFrame:
     """Parse each row's id, month and amount, and name the first of them that is unusable.
@@ -68,28 +72,44 @@ def skipped_rows(cleaned: DataFrame, position: Sequence[str] = ROW_POSITION) ->
 
 def latest_balances(cleaned: DataFrame, position: Sequence[str] = ROW_POSITION) -> DataFrame:
     """One balance per customer and month: that of the last accepted row."""
-    return _last_accepted(cleaned, [CUSTOMER, "corte_mes"], "saldo", position)
+    accepted = cleaned.where("reject_reason IS NULL").withColumn("row_no", _row_order(position))
+    return numbered_balances(accepted).drop("row_no")
 
 
 def numbered_balances(accepted: DataFrame) -> DataFrame:
-    """One balance per customer and month with its ``row_no``, so that more can be merged in."""
-    return accepted.groupBy(CUSTOMER, "corte_mes").agg(
-        F.max_by("saldo", "row_no").alias("saldo"), F.max("row_no").alias("row_no")
-    )
+    """One balance per customer and month with its ``row_no``, so that more can be merged in.
+
+    A large input is reduced in tasks of bounded size: first within each of its splits, so that a
+    customer or month with very many rows doesn't reach one task whole, and then by customer.
+    """
+    key = [CUSTOMER, "corte_mes"]
+    last = [F.max_by("saldo", "row_no").alias("saldo"), F.max("row_no").alias("row_no")]
+    if tasks := tasks_for_input(accepted, STORED_BYTES_PER_TASK):
+        marked, in_split = accepted.withColumn("split", F.spark_partition_id()), [*key, "split"]
+        reduced = marked.repartition(tasks, *in_split).groupBy(*in_split).agg(*last)
+        accepted = reduced.repartition(tasks, CUSTOMER)
+    return accepted.groupBy(*key).agg(*last)
+
+
+def by_customer(rows: DataFrame, sized_as: DataFrame | None = None) -> DataFrame:
+    """Deal whole customers over tasks of bounded size, for the joins and windows that follow.
+
+    Spark sizes a shuffle by a setting and by compressed bytes, whatever is then held in memory.
+    A table that is joined to a larger one must be ``sized_as`` that one to meet it in its tasks.
+    """
+    tasks = tasks_for_input(rows if sized_as is None else sized_as, STORED_BYTES_PER_TASK)
+    return rows.repartition(tasks, CUSTOMER) if tasks else rows
 
 
 def latest_withdrawals(cleaned: DataFrame, position: Sequence[str] = ROW_POSITION) -> DataFrame:
     """One withdrawal per customer: the last row's, even if its blank date undoes an earlier one."""
-    return _last_accepted(cleaned, [CUSTOMER], "fecha_retiro", position)
+    last_date = F.max_by("fecha_retiro", _row_order(position)).alias("fecha_retiro")
+    return cleaned.where("reject_reason IS NULL").groupBy(CUSTOMER).agg(last_date)
 
 
-def _last_accepted(
-    cleaned: DataFrame, key: Sequence[str], value: str, position: Sequence[str]
-) -> DataFrame:
-    # A plain number as the ordering keeps this a hash aggregate; a struct would force a sort.
-    order = position[0] if len(position) == 1 else F.struct(*position)
-    accepted = cleaned.where("reject_reason IS NULL")
-    return accepted.groupBy(*key).agg(F.max_by(value, order).alias(value))
+def _row_order(position: Sequence[str]) -> Column:
+    # A plain number as the ordering allows a hash aggregate; a struct would force a sort.
+    return F.col(position[0]) if len(position) == 1 else F.struct(*position)
 
 
 def load_stats(

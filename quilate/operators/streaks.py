@@ -18,7 +18,7 @@ from quilate.core.rows import latest_per_key, union_all
 from quilate.errors import ConfigurationError
 from quilate.functions.amounts import STANDARD_LEVELS, LevelScale
 from quilate.functions.dates import as_date, last_closed_month, month_end, month_number
-from quilate.operators.balances import CUSTOMER, numbered_balances
+from quilate.operators.balances import CUSTOMER, by_customer, numbered_balances
 
 STREAKS = "identificacion string, racha bigint, fecha_fin date, nivel string"
 
@@ -64,8 +64,9 @@ def level_spans(
     A span with a ``saldo`` is one month long. One without is the silence that follows a balance.
     """
     counted = (
-        balances.where(F.col("corte_mes") <= as_date(as_of))
-        .join(withdrawals, CUSTOMER, "left")
+        by_customer(balances)
+        .where(F.col("corte_mes") <= as_date(as_of))
+        .join(by_customer(withdrawals, sized_as=balances), CUSTOMER, "left")
         .withColumns({"month": month_number("corte_mes"), "last": _last_counted_month(as_of)})
         .where("month <= last")
     )
