@@ -5,7 +5,8 @@ import re
 import pytest
 
 from quilate.models.withdrawal_risk import customer_months
-from quilate.operators import balances
+from quilate.operators import balances, streaks
+from quilate.queries import streaks as queries
 from quilate.queries.balances import typed_tables
 from tests.support import bag, physical_plan, tuples
 
@@ -58,3 +59,11 @@ def test_a_month_with_very_many_rows_is_reduced_within_each_split(spark):
     latest = balances.numbered_balances(accepted_rows(spark, 1_000_000, customers=1))
     assert "split" in re.findall(r"Exchange hashpartitioning\(.*?\)", physical_plan(latest))[-1]
     assert sorted(tuples(latest.select("saldo"))) == [(999_998,), (999_999,)]
+
+
+def test_a_backfill_gets_more_tasks_with_more_balances(spark, agrees_in_small_tasks):
+    def by_date(*tables):
+        return streaks.longest_streaks_by_date(*tables, ["2024-06-30", AS_OF], 3)
+
+    assert tasks_at_two_sizes(spark, by_date) == [1000, 10_000]
+    assert agrees_in_small_tasks(queries.streaks_backfill)
