@@ -67,3 +67,12 @@ def test_a_backfill_gets_more_tasks_with_more_balances(spark, agrees_in_small_ta
 
     assert tasks_at_two_sizes(spark, by_date) == [1000, 10_000]
     assert agrees_in_small_tasks(queries.streaks_backfill)
+
+
+def test_listing_streaks_gets_more_tasks_with_more_balances(spark, agrees_in_small_tasks):
+    def listed(*tables):
+        runs = streaks.level_runs(streaks.level_spans(*tables, AS_OF))
+        return streaks.list_streaks(runs, AS_OF, 3)
+
+    assert tasks_at_two_sizes(spark, listed) == [1000, 10_000]
+    assert agrees_in_small_tasks(queries.all_streaks)
