@@ -134,9 +134,9 @@ def extend_runs(
     """
     ongoing = runs.where(F.col("until") == closed_month)
     resumed = ongoing.select(CUSTOMER, month_end(F.col("until") + 1).alias("corte_mes"))
-    months = numbered_balances(union_all([numbered, resumed]).repartition(CUSTOMER))
+    months = numbered_balances(union_all([numbered, resumed]))
     spans = union_all([runs, level_spans(months, withdrawals, as_of, scale)])
-    return level_runs(spans).drop("filled_months")
+    return level_runs(by_customer(spans)).drop("filled_months")
 
 
 def list_streaks(runs: DataFrame, as_of: date | str, min_months: int) -> DataFrame:

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quilate.core.scratch import materialize, materialize_if_large
+from quilate.core.scratch import is_small, materialize, materialize_if_large
 from quilate.errors import ConfigurationError
 from quilate.functions.amounts import STANDARD_LEVELS, LevelScale
 from quilate.functions.dates import last_closed_month, month_end
 from quilate.operators import balances, streaks
-from quilate.operators.balances import CUSTOMER
+from quilate.operators.balances import CUSTOMER, by_customer
 from quilate.sources.versioned import VersionedTable
 
 _ATTACHED = {
@@ -80,9 +80,11 @@ class MonthlyStreaks:
         revised = arrived.where(in_closed_month).select(CUSTOMER).union(exits.select(CUSTOMER))
         revised = materialize_if_large(revised.distinct(), "revised")
         history = self._all("balances").unionByName(arrived)
-        reopened = history.where(in_closed_month).join(revised, CUSTOMER, "left_semi")
-        kept = self._latest("runs").join(revised, CUSTOMER, "left_anti")
-        return kept, history.where(~in_closed_month).unionByName(reopened)
+        reopened = _join_customers(history.where(in_closed_month), revised, "left_semi")
+        kept = _join_customers(self._latest("runs"), revised, "left_anti")
+        # Once stored, these few balances size the next steps, and the whole history doesn't.
+        months = history.where(~in_closed_month).unionByName(reopened)
+        return kept, materialize_if_large(months, "months")
 
     def _closed_month(self) -> int | None:
         stored = self._latest("cutoff").first()
@@ -93,3 +95,9 @@ class MonthlyStreaks:
 
     def _latest(self, name: str) -> DataFrame:
         return self._table.read_attached(name, _ATTACHED[name], self._table.versions()[-1:])
+
+
+def _join_customers(rows: DataFrame, customers: DataFrame, how: str) -> DataFrame:
+    if is_small(customers):
+        return rows.join(customers, CUSTOMER, how)
+    return by_customer(rows).join(by_customer(customers, sized_as=rows), CUSTOMER, how)

@@ -76,3 +76,13 @@ def test_listing_streaks_gets_more_tasks_with_more_balances(spark, agrees_in_sma
 
     assert tasks_at_two_sizes(spark, listed) == [1000, 10_000]
     assert agrees_in_small_tasks(queries.all_streaks)
+
+
+def test_a_close_gets_more_tasks_with_more_balances(spark, agrees_in_small_tasks):
+    def extended(rows, exits):
+        runs = exits.selectExpr("identificacion", "'N0' nivel", "24280 since", "24287 until")
+        numbered = rows.withColumn("row_no", rows.saldo)
+        return streaks.deciding_runs(streaks.extend_runs(runs, 24287, numbered, exits, AS_OF))
+
+    assert tasks_at_two_sizes(spark, extended) == [1001, 10_001]
+    assert agrees_in_small_tasks(queries.streaks_month_close)
