@@ -86,3 +86,11 @@ def test_a_close_gets_more_tasks_with_more_balances(spark, agrees_in_small_tasks
 
     assert tasks_at_two_sizes(spark, extended) == [1001, 10_001]
     assert agrees_in_small_tasks(queries.streaks_month_close)
+
+
+def test_longest_streaks_get_more_tasks_with_more_balances(spark, agrees_in_small_tasks):
+    def longest(*tables):
+        return streaks.longest_streaks(*tables, AS_OF, 3)
+
+    assert tasks_at_two_sizes(spark, longest) == [1000, 10_000]
+    assert agrees_in_small_tasks(queries.longest_streaks)
