@@ -8,7 +8,7 @@ that meet catch-all customers, call-centre numbers or a site-wide logo salt thei
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +93,23 @@ def many_to_many_left_join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def reduce_hot_keys(
+    rows: DataFrame,
+    key: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    hot_as: DataFrame | None = None,
+) -> DataFrame:
+    """Apply an aggregate to the rows of the hot keys only, ahead of a shuffle by that key.
+
+    Where most keys have a row or two, reducing them all first would cost a second full shuffle.
+    """
+    hashes = list(hot_key_slices(rows if hot_as is None else hot_as, key))
+    if not hashes:
+        return rows
+    hot = F.xxhash64(*key).isin(hashes)
+    return rows.where(~hot).unionByName(reduce(rows.where(hot)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle of this session starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

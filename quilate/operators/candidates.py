@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quilate.core.gather import TASK, gather_keys
 from quilate.core.scratch import materialize_if_large
-from quilate.core.skew import skew_safe_join
+from quilate.core.skew import reduce_hot_keys, skew_safe_join
 from quilate.functions.measures import names_where
 from quilate.functions.text import strip_to_null
 from quilate.operators.phone_rules import PhoneRules
@@ -22,6 +23,8 @@ SHARED_NUMBERS = (
 )
 
 _NUMBER_IN_RUN = ["run_id", "phone_e164"]
+_PAIR_IN_RUN = ["phone_e164", "run_id", "customer_id"]
+_RECORD = ["ingestion_ts", "record_id", "country_code", "source_system"]
 
 
 def with_country(records: DataFrame, rules: PhoneRules) -> DataFrame:
@@ -87,10 +90,7 @@ def shared_numbers(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     A plain count of rows rules out most numbers, so customers, records and sources are told apart
     only for the rest. ``silver`` may still contain redelivered copies.
     """
-    records = valid_records(silver)
-    at_most = records.groupBy(*_NUMBER_IN_RUN).agg(F.count("*").alias("customers"))
-    possible = materialize_if_large(too_widely_held(at_most, rules), "crowded")
-    held = skew_safe_join(records, possible, _NUMBER_IN_RUN, "left_semi", spread_by=["record_id"])
+    held = _of_crowded_numbers(valid_records(silver), rules)
     numbers = drop_redeliveries(held).groupBy(*_NUMBER_IN_RUN)
     described = numbers.agg(
         F.count_distinct("customer_id").alias("customers"),
@@ -100,6 +100,13 @@ def shared_numbers(silver: DataFrame, rules: PhoneRules) -> DataFrame:
     return too_widely_held(described, rules)
 
 
+def _of_crowded_numbers(records: DataFrame, rules: PhoneRules) -> DataFrame:
+    """The records of the numbers that have enough rows in their run to be too widely held."""
+    at_most = records.groupBy(*_NUMBER_IN_RUN).agg(F.count("*").alias("customers"))
+    possible = materialize_if_large(too_widely_held(at_most, rules), "crowded")
+    return skew_safe_join(records, possible, _NUMBER_IN_RUN, "left_semi", spread_by=["record_id"])
+
+
 def _flag_shared(
     rows: DataFrame, records: DataFrame, rules: PhoneRules, hot_as: DataFrame | None = None
 ) -> DataFrame:
@@ -128,31 +135,53 @@ def record_status(silver: DataFrame, rules: PhoneRules) -> DataFrame:
 
 
 def gold_candidates(
-    silver: DataFrame, rules: PhoneRules, sampled_from: DataFrame | None = None
+    silver: DataFrame,
+    rules: PhoneRules,
+    sampled_from: DataFrame | None = None,
+    gather_by: Column | None = None,
 ) -> DataFrame:
     """The newest valid record of each run, customer and number, as valid or suspect.
 
     The extra column ``repeated`` says whether the run has further records of the same pair.
     Redelivered copies make no difference, so ``silver`` may still contain them. If it is a sample,
     the holders of its numbers are counted among all the records that it was ``sampled_from``.
+
+    With ``gather_by``, a function of the customer such as a bucket, the result is ready to be
+    written in those folders. That trades shuffles for narrow scans, so it suits a stored Silver.
     """
     records = holders = valid_records(silver)
     if sampled_from is not None:
         numbers = materialize_if_large(records.select(_NUMBER_IN_RUN).distinct(), "numbers")
         everyone = valid_records(sampled_from)
         holders = skew_safe_join(everyone, numbers, _NUMBER_IN_RUN, "left_semi", ["record_id"])
-    newest = F.max(F.struct("ingestion_ts", "record_id", "country_code", "source_system"))
-    repeated = F.min("record_id") < F.max("record_id")
-    pairs = (
-        records.groupBy("phone_e164", "run_id", "customer_id")
-        .agg(newest.alias("newest"), repeated.alias("repeated"))
-        .select(*_NUMBER_IN_RUN, "customer_id", "newest.*", "repeated")
-    )
-    flagged = _flag_shared(pairs, holders, rules, hot_as=records)
+    if gather_by is None:
+        flagged = _flag_shared(_newest_of_pairs(records), holders, rules, hot_as=records)
+    else:
+        deciding = reduce_hot_keys(records, _PAIR_IN_RUN, _deciding_records)
+        marked = _flag_shared(deciding, _of_crowded_numbers(holders, rules), rules, hot_as=records)
+        gathered = gather_keys(marked, gather_by, _PAIR_IN_RUN, sized_as=records)
+        flagged = _newest_of_pairs(gathered, TASK, "shared")
     judged = with_phone_type(with_country(flagged, rules), rules)
     with_status = judged.withColumn("status", _status_of_valid_record())
     return with_status.select(*column_names(CANDIDATES), "repeated")
 
 
+def _newest_of_pairs(records: DataFrame, *carried: str) -> DataFrame:
+    newest, repeated = F.max(F.struct(*_RECORD)), F.min("record_id") < F.max("record_id")
+    return (
+        records.groupBy(*_PAIR_IN_RUN, *carried)
+        .agg(newest.alias("newest"), repeated.alias("repeated"))
+        .select(*_PAIR_IN_RUN, *carried, "newest.*", "repeated")
+    )
+
+
+def _deciding_records(records: DataFrame) -> DataFrame:
+    """Each pair's newest record, and those with its lowest and highest id."""
+    record = F.struct(*_RECORD)
+    deciding = F.array(F.max(record), F.min_by(record, "record_id"), F.max_by(record, "record_id"))
+    pairs = records.groupBy(*_PAIR_IN_RUN).agg(deciding.alias("deciding"))
+    return pairs.select(*_PAIR_IN_RUN, F.inline("deciding"))
+
+
 def _status_of_valid_record() -> Column:
     return F.expr("if(shared OR country_mismatch, 'suspect', 'valid')")

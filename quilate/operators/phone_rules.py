@@ -34,6 +34,11 @@ class PhoneRules:
             for rule in rules:
                 self._lists[rule.rule_kind].setdefault(rule.match_text, rule.outcome)
 
+    @property
+    def inlined(self) -> bool:
+        """Whether the rules are constants in the plan, so that applying them moves no row."""
+        return self._lists is not None
+
     def with_placeholders(self, texts: Sequence[str]) -> PhoneRules:
         """These rules with a longer blacklist."""
         return self._with_rules("placeholder", [text.strip().upper() for text in texts], "invalid")

@@ -8,7 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quilate.core.gather import TASK, gather_keys
 from quilate.core.rows import compute_once, union_all
+from quilate.core.skew import reduce_hot_keys
 from quilate.functions.dates import utc_date
 from quilate.functions.phones import is_e164, normalize_phone
 from quilate.functions.text import strip, strip_to_null
@@ -58,12 +60,18 @@ def drop_redeliveries(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
-def build_silver(raw: DataFrame, rules: PhoneRules) -> DataFrame:
+def build_silver(raw: DataFrame, rules: PhoneRules, by_date: bool = False) -> DataFrame:
     """One validated row per record.
 
     Steps whose result copies can't change take :func:`validate_records` and save this shuffle.
+    A copy has the time of its original, so with ``by_date`` the same shuffle also brings each
+    ingestion date's rows together for writing.
     """
-    return drop_redeliveries(validate_records(raw, rules))
+    if not by_date:
+        return drop_redeliveries(validate_records(raw, rules))
+    records = reduce_hot_keys(raw, ["record_id"], drop_redeliveries)
+    gathered = gather_keys(records, utc_date("ingestion_ts"), ["record_id"], sized_as=raw)
+    return validate_records(gathered.dropDuplicates([TASK, "record_id"]), rules)
 
 
 def valid_records(silver: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.config.contract import DataContract, load_contract
@@ -77,11 +77,20 @@ class GoldTable:
             self._describe(draft, self._attached("runs", _RUNS, version), buckets, folders)
         return restored
 
-    def store(self, candidates: DataFrame, expected_rows: int) -> Observations:
-        """Store candidates and read them back; the expected number sizes the buckets."""
+    def bucket(self, expected_rows: int) -> Column:
+        """The bucket that :meth:`store` puts a candidate in."""
+        return bucket_of(_CUSTOMER, bucket_count(expected_rows))
+
+    def store(
+        self, candidates: DataFrame, expected_rows: int, gathered: bool = False
+    ) -> Observations:
+        """Store candidates and read them back; the expected number sizes the buckets.
+
+        Candidates that are already ``gathered`` by :meth:`bucket` are not shuffled again.
+        """
         load, buckets = self._loads.next_number(), bucket_count(expected_rows)
         with self._loads.adding(load) as draft:
-            write_buckets(candidates, draft, _CUSTOMER, buckets)
+            write_buckets(candidates, draft, _CUSTOMER, buckets, gathered)
         folders = bucket_folders(self._spark, [self._loads.folder(load)])
         stored = read_folders(self._spark, candidates.schema.toDDL(), folders)
         return Observations(stored, load, buckets)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quilate.core.folders import Location
+from quilate.sources.sinks import RECORD_COMPRESSION
 
 _FEWEST, _MOST = 16, 1 << 16
 _ROWS_PER_BUCKET = 2_000_000
@@ -33,11 +34,16 @@ def key_hashes(rows: DataFrame, key: str) -> list[int]:
     return rows.agg(F.collect_set(bucket_of(key))).first()[0]
 
 
-def write_buckets(rows: DataFrame, path: str, key: str, count: int) -> None:
-    """Write the rows sorted by key. The bucket of a hot key is split over several files."""
+def write_buckets(rows: DataFrame, path: str, key: str, count: int, gathered: bool = False) -> None:
+    """Write the rows sorted by key. The bucket of a hot key is split over several files.
+
+    Rows that are already ``gathered`` by bucket are written without another shuffle.
+    """
     column = f"of{count}"
-    gathered = rows.withColumn(column, bucket_of(key, count)).hint("rebalance", column)
-    gathered.sortWithinPartitions(column, key).write.parquet(path, partitionBy=column)
+    numbered = rows.withColumn(column, bucket_of(key, count))
+    together = numbered if gathered else numbered.hint("rebalance", column)
+    ordered = together.sortWithinPartitions(column, key)
+    ordered.write.parquet(path, partitionBy=column, compression=RECORD_COMPRESSION)
 
 
 def bucket_folders(

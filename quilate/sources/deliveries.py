@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quilate.core.folders import Location, NumberedFolders, attachment, write_mark
 from quilate.core.parallel import run_together
-from quilate.core.scratch import materialize_measuring
+from quilate.core.scratch import is_small, materialize_measuring
 from quilate.core.skew import skew_safe_join
 from quilate.errors import ConfigurationError
-from quilate.sources.sinks import gather_partitions
+from quilate.sources.sinks import RECORD_COMPRESSION, gather_partitions
 from quilate.sources.tables import column_names, read_folders
 
 DELIVERY = ["source_system", "run_id"]
@@ -43,10 +43,13 @@ class DeliveryTable:
         loads = self.deliveries().join(runs, "run_id", "left_semi").select("load").distinct()
         return _matching(self._read_loads([row.load for row in loads.collect()]), runs, ["run_id"])
 
-    def append(self, rows: DataFrame, offered: DataFrame | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, offered: DataFrame | None = None, gathered: bool = False
+    ) -> DataFrame:
         """Add the deliveries that aren't stored yet, and return their rows.
 
         A caller who knows the rows' deliveries can pass them as ``offered`` and save a scan.
+        Rows that are already ``gathered`` by date are written without another shuffle.
         """
         offered = (rows if offered is None else offered).select(DELIVERY).distinct()
         new, (total, stamped) = materialize_measuring(
@@ -59,7 +62,7 @@ class DeliveryTable:
         if not total:
             return rows.limit(0)
         added = _matching(rows, new, DELIVERY) if self._loads.numbers() else rows
-        self._add(added, new, _ADDED)
+        self._add(added, new, _ADDED, gathered=gathered and is_small(new))
         return added
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -71,19 +74,28 @@ class DeliveryTable:
         if not self._loads_with(mark):
             self._add(rows, rows.select(DELIVERY).distinct(), _ADDED, mark)
 
-    def revise_dates(self, rows: DataFrame) -> None:
+    def revise_dates(self, rows: DataFrame, gathered: bool = False) -> None:
         """Let the rows supersede all that is stored for their dates. No delivery is added."""
         known = self.deliveries()
-        self._add(_matching(rows, known, DELIVERY), known, _REVISED)
-
-    def _add(self, rows: DataFrame, deliveries: DataFrame, listed_as: str, *marks: str) -> None:
+        revised = _matching(rows, known, DELIVERY)
+        self._add(revised, known, _REVISED, gathered=gathered and is_small(known))
+
+    def _add(
+        self,
+        rows: DataFrame,
+        deliveries: DataFrame,
+        listed_as: str,
+        *marks: str,
+        gathered: bool = False,
+    ) -> None:
         load = self._loads.next_number()
         with self._loads.adding(load) as draft:
-            dated = gather_partitions(rows.select(column_names(self._schema)), DATE)
+            declared = rows.select(column_names(self._schema))
+            dated = declared if gathered else gather_partitions(declared, DATE)
             listing = deliveries.withColumn("load", F.lit(load))
             run_together(
                 self._spark,
-                lambda: dated.write.parquet(draft, "append", DATE),
+                lambda: dated.write.parquet(draft, "append", DATE, RECORD_COMPRESSION),
                 lambda: listing.write.parquet(attachment(draft, listed_as)),
             )
             for mark in marks:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from quilate.core.folders import NumberedFolders
 from quilate.core.scratch import is_small
 
+# For tables that keep every record in every version; ids and numbers barely shrink with Snappy.
+RECORD_COMPRESSION = "zstd"
+
 FORMAT_OPTIONS = {
     "parquet": {},
     # Readers of a report expect every field, also the empty ones.
