@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quilate.core.rows import latest_per_key, union_all
 from quilate.core.scratch import materialize
-from quilate.core.skew import skew_safe_join
+from quilate.core.skew import reduce_hot_keys, skew_safe_join
 from quilate.functions.dates import utc_date
 from quilate.sources.tables import GOLD, column_names
 
@@ -24,23 +24,29 @@ def standard_ranking() -> Ranking:
     return [F.col("status") != "valid", F.desc("ingestion_ts"), F.asc("phone_e164")]
 
 
-def phone_history(candidates: DataFrame, ranking: Ranking | None = None) -> DataFrame:
+def phone_history(
+    candidates: DataFrame, ranking: Ranking | None = None, hot_as: DataFrame | None = None
+) -> DataFrame:
     """Turn dated observations into versions with inclusive validity dates and a primary flag.
 
     A day's last observation counts, and a version starts whenever the number or its status
     changes. Reducing to one row per day comes first, so the calendar bounds each customer's
-    window however many records they have.
+    window however many records they have. Given stored rows ``hot_as`` that show which customers
+    have very many, only those are reduced in a shuffle of their own.
     """
     dated = candidates.drop("repeated").withColumn("valid_from", utc_date("ingestion_ts"))
-    daily = latest_per_key(dated, [*LINE, "valid_from"], RECENCY)
+    if hot_as is None:
+        daily = _last_of_day(dated).repartition("customer_id")
+    else:
+        balanced = reduce_hot_keys(dated, ["customer_id"], _last_of_day, hot_as)
+        daily = _last_of_day(balanced.repartition("customer_id"))
     by_day = Window.partitionBy(*LINE).orderBy("valid_from")
     by_rank = Window.partitionBy("customer_id").orderBy(
         F.isnotnull("valid_to"), *(ranking or standard_ranking())
     )
     observed = F.struct("phone_e164", "status")
     return (
-        daily.repartition("customer_id")
-        .withColumn("unchanged", observed.eqNullSafe(F.lag(observed).over(by_day)))
+        daily.withColumn("unchanged", observed.eqNullSafe(F.lag(observed).over(by_day)))
         .where("NOT unchanged")
         .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
         .withColumn("is_primary", F.row_number().over(by_rank) == 1)
@@ -48,6 +54,10 @@ def phone_history(candidates: DataFrame, ranking: Ranking | None = None) -> Data
     )
 
 
+def _last_of_day(dated: DataFrame) -> DataFrame:
+    return latest_per_key(dated, [*LINE, "valid_from"], RECENCY)
+
+
 def primary_phones(history: DataFrame, ranking: Ranking | None = None) -> DataFrame:
     """Each customer's first-ranked current phone, with their ``other_phones`` in rank order."""
     by_rank = Window.partitionBy("customer_id").orderBy(*(ranking or standard_ranking()))

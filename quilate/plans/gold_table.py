@@ -12,7 +12,7 @@ from quilate.config.contract import DataContract, load_contract
 from quilate.core.folders import NumberedFolders, attachment
 from quilate.core.parallel import run_together
 from quilate.core.rows import union_all
-from quilate.core.scratch import materialize, materialize_measuring
+from quilate.core.scratch import is_small, materialize, materialize_measuring
 from quilate.core.skew import skew_safe_join
 from quilate.errors import MissingInputError
 from quilate.functions.dates import utc_date
@@ -123,7 +123,7 @@ class GoldTable:
             gold = read_folders(self._spark, _STORED, sorted(set(folders) - set(untouched)))
             rows = self._updated(gold, added, touched, kept_runs)
         else:
-            rows = self._history(_touched_customers(added, added.limit(0)), added)
+            rows = self._history(_touched_customers(added, added.limit(0)), added, among=added)
 
         with self._versions.adding(version) as draft:
             write_buckets(rows, draft, _CUSTOMER, buckets)
@@ -158,13 +158,18 @@ class GoldTable:
             added,
             skew_safe_join(past, late, [_CUSTOMER], "left_semi", spread_by=["record_id"]),
             gold.join(touched.where("NOT late"), _CUSTOMER, "left_semi"),
+            among=union_all([added, past]),
         )
         return gold.join(touched, _CUSTOMER, "left_anti").unionByName(rebuilt)
 
-    def _history(self, customers: DataFrame, *observations: DataFrame) -> DataFrame:
+    def _history(
+        self, customers: DataFrame, *observations: DataFrame, among: DataFrame
+    ) -> DataFrame:
+        """The customers' versions; hot customers are looked for ``among`` some stored rows."""
         together = union_all(observations).select(column_names(CANDIDATES))
         last_days = customers.select(_CUSTOMER, "last_observed")
-        return phone_history(together, self._ranking).join(last_days, _CUSTOMER, "left")
+        history = phone_history(together, self._ranking, None if is_small(among) else among)
+        return history.join(last_days, _CUSTOMER, "left")
 
     def _observations(self, runs: DataFrame, hashes: Collection[int] | None = None) -> DataFrame:
         """What these runs brought; with ``hashes``, only the buckets of some customers."""

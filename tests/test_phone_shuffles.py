@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quilate.core import gather
 from quilate.core.scratch import materialize
 from quilate.operators.candidates import gold_candidates
+from quilate.operators.history import phone_history
 from quilate.operators.silver import build_silver
 from quilate.queries.inputs import PhoneInputs
 from quilate.sources.buckets import bucket_of
@@ -51,3 +52,16 @@ def test_a_pair_with_very_many_records_keeps_its_newest(spark, rules, as_if_larg
     silver = build_silver(phone_records(spark, records), rules)
     gathered = gold_candidates(silver, rules, gather_by=bucket_of("customer_id", 16))
     assert tuples(gathered.select("record_id", "status", "repeated")) == [(97, "valid", True)]
+
+
+def test_only_hot_customers_are_shuffled_twice_for_their_history(spark, rules):
+    records = [
+        (customer, f"+57300111111{n % 3}", utc(2024, 1, 1 + n % 7, n % 5), f"r{n}")
+        for n in range(400)
+        for customer in ("catch-all", f"c{n % 40}")
+    ]
+    silver = build_silver(phone_records(spark, records), rules)
+    observed = materialize(gold_candidates(silver, rules))
+    ordinary = observed.where("customer_id <> 'catch-all'")
+    assert [shuffles(phone_history(rows, hot_as=rows)) for rows in (ordinary, observed)] == [1, 2]
+    assert bag(phone_history(observed, hot_as=observed)) == bag(phone_history(observed))
