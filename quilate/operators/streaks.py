@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quilate.core.rows import latest_per_key, union_all
@@ -34,6 +34,15 @@ def _months_spanned() -> Column:
     return F.expr("bigint(until - since + 1)")
 
 
+def _in_time_order() -> WindowSpec:
+    """A customer's spans or runs by their start. Steps in this order share one sort."""
+    return Window.partitionBy(CUSTOMER).orderBy("since")
+
+
+def _all_earlier() -> WindowSpec:
+    return _in_time_order().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def active_ranges(balances: DataFrame, withdrawals: DataFrame, as_of: date | str) -> DataFrame:
     """Each customer's first and last counted month, and what ends the range."""
     ranges = (
@@ -174,6 +183,19 @@ def longest_streaks(
     return best_streaks(level_runs(level_spans(balances, withdrawals, as_of, scale)), min_months)
 
 
+def _leading_runs(runs: DataFrame) -> DataFrame:
+    """The runs that were ever their customer's best, from month ``leads_from`` to ``leads_until``.
+
+    A run takes the lead once it is as long as every earlier one. The last lead has no end.
+    """
+    to_match = F.coalesce(F.max(_months_spanned()).over(_all_earlier()), F.lit(1))
+    return (
+        runs.withColumn("leads_from", F.col("since") + to_match - 1)
+        .where("leads_from <= until")
+        .withColumn("leads_until", F.lead("leads_from").over(_in_time_order()) - 1)
+    )
+
+
 def longest_streaks_by_date(
     balances: DataFrame,
     withdrawals: DataFrame,
@@ -183,18 +205,22 @@ def longest_streaks_by_date(
 ) -> DataFrame:
     """:func:`longest_streaks` for several as-of dates, named in ``fecha_base``.
 
-    The runs are found once, for the latest date, and then cut short at each earlier one.
+    The runs are found once, for the latest date. Each date takes only the run that leads then, cut
+    short there, so a task sorts one row per customer and date however long the histories are.
     """
     days = sorted({as_date(day) for day in dates})
     if not days:
         raise ConfigurationError("at least one as-of date is needed")
     runs = level_runs(level_spans(balances, withdrawals, days[-1], scale))
-    cutoff = month_number(F.date_add("fecha_base", 1)) - 1
+    cutoffs = [
+        F.struct(F.lit(day).alias("fecha_base"), F.lit(last_closed_month(day)).alias("cutoff"))
+        for day in days
+    ]
     cut = (
-        runs.where(_months_spanned() >= min_months)
-        .withColumn("fecha_base", F.explode(F.lit(days)))
-        .withColumn("until", F.least("until", cutoff))
-        .where("since <= until")
+        _leading_runs(runs.where(_months_spanned() >= min_months))
+        .select("*", F.inline(F.array(*cutoffs)))
+        .where("cutoff >= leads_from AND (leads_until IS NULL OR cutoff <= leads_until)")
+        .withColumn("until", F.least("until", "cutoff"))
     )
     return best_streaks(cut, min_months, per=("fecha_base", CUSTOMER))
 

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from quilate.functions.dates import month_ends
 from quilate.models.withdrawal_risk import customer_months
 from quilate.operators import balances, streaks
 from quilate.queries import streaks as queries
 from quilate.queries.balances import typed_tables
-from tests.support import bag, physical_plan, tuples
+from tests.support import bag, physical_plan, table, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -94,3 +95,24 @@ def test_longest_streaks_get_more_tasks_with_more_balances(spark, agrees_in_smal
 
     assert tasks_at_two_sizes(spark, longest) == [1000, 10_000]
     assert agrees_in_small_tasks(queries.longest_streaks)
+
+
+def test_a_backfill_sorts_one_run_per_customer_and_date(spark, monkeypatch):
+    days = month_ends("2024-01-01", "2024-12-31")
+    amounts = {"1": 400_000, "2": 2_000_000, "3": 4_000_000}
+    history = [("a", day, amounts[level]) for day, level in zip(days, "112231112233")]
+    tables = table(spark, balances.BALANCES, history), table(spark, balances.WITHDRAWALS, [])
+    compared, choose = [], streaks.best_streaks
+
+    def counting(runs, *args, **options):
+        compared.append(runs.count())
+        return choose(runs, *args, **options)
+
+    monkeypatch.setattr(streaks, "best_streaks", counting)
+    assert sorted(tuples(streaks.longest_streaks_by_date(*tables, days, 2))) == [
+        *((day, "a", 2, days[1], "N1") for day in days[1:3]),
+        *((day, "a", 2, days[3], "N2") for day in days[3:6]),
+        (days[6], "a", 2, days[6], "N1"),
+        *((day, "a", 3, days[7], "N1") for day in days[7:]),
+    ]
+    assert compared == [len(days)]
