@@ -101,21 +101,31 @@ def level_timeline(spans: DataFrame) -> DataFrame:
 def level_runs(spans: DataFrame) -> DataFrame:
     """Merge touching spans of one level into maximal runs.
 
-    A span's end, less the months spent at its level so far, stays constant within a run and grows
-    whenever the customer has been elsewhere, so it identifies the run.
+    Only the span that opens a run is kept; what precedes the next such span says where the run
+    ends. That takes one sort and no hash table, and leaves the runs in time order for later steps.
     """
-    at_this_level = Window.partitionBy(CUSTOMER, "nivel").orderBy("since")
-    so_far = at_this_level.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    months = _months_spanned()
-    return (
-        spans.withColumn("run", F.col("until") - F.sum(months).over(so_far))
-        .groupBy(CUSTOMER, "nivel", "run")
-        .agg(
-            F.min("since").alias("since"),
-            F.max("until").alias("until"),
-            F.sum(F.when(F.isnull("saldo"), months).otherwise(0)).alias("filled_months"),
-        )
-        .drop("run")
+    in_order = _in_time_order()
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    filled = F.when(F.isnull("saldo"), _months_spanned()).otherwise(0)
+    marked = spans.withColumns(
+        {
+            "nivel_before": F.lag("nivel").over(in_order),
+            "until_before": F.lag("until").over(in_order),
+            "filled_before": F.zeroifnull(F.sum(filled).over(_all_earlier())),
+            "until_at_end": F.max("until").over(whole),
+            "filled_at_end": F.sum(filled).over(whole),
+        }
+    )
+
+    def at_run_end(name: str) -> Column:
+        return F.coalesce(F.lead(f"{name}_before").over(in_order), f"{name}_at_end")
+
+    return marked.where("NOT (nivel_before <=> nivel AND until_before <=> since - 1)").select(
+        CUSTOMER,
+        "nivel",
+        "since",
+        at_run_end("until").alias("until"),
+        (at_run_end("filled") - F.col("filled_before")).alias("filled_months"),
     )
 
 
@@ -150,10 +160,9 @@ def extend_runs(
 
 def list_streaks(runs: DataFrame, as_of: date | str, min_months: int) -> DataFrame:
     """Every run of at least ``min_months``, numbered among all of its customer's runs."""
-    in_time_order = Window.partitionBy(CUSTOMER).orderBy("since")
     return runs.select(
         CUSTOMER,
-        F.row_number().over(in_time_order).cast("long").alias("racha_id"),
+        F.row_number().over(_in_time_order()).cast("long").alias("racha_id"),
         "nivel",
         _months_spanned().alias("racha"),
         month_end("since").alias("fecha_inicio"),

@@ -31,6 +31,11 @@ def last_shuffle_size(rows):
     return int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", physical_plan(rows))[1])
 
 
+def held_in_last_stage(rows):
+    """The operators after the last shuffle that each keep all of a task's rows."""
+    return re.findall(r"\b(?:Sort|HashAggregate)\b", physical_plan(rows).partition("Exchange")[0])
+
+
 def tasks_at_two_sizes(spark, step):
     """The tasks planned for a step over balances and withdrawals, and over ten times as many."""
     exits = spark.range(3).selectExpr("string(id) identificacion", "date'2024-06-01' fecha_retiro")
@@ -116,3 +121,29 @@ def test_a_backfill_sorts_one_run_per_customer_and_date(spark, monkeypatch):
         *((day, "a", 3, days[7], "N1") for day in days[7:]),
     ]
     assert compared == [len(days)]
+
+
+def test_runs_are_merged_and_numbered_in_one_sort(spark):
+    spans = table(
+        spark,
+        "identificacion string, since int, until int, saldo bigint, nivel string",
+        [
+            ("a", 9, 11, None, "N0"),
+            ("a", 1, 1, 5, "N0"),
+            ("a", 2, 3, None, "N0"),
+            ("a", 4, 4, 5, "N0"),
+            ("a", 5, 5, 400_000, "N1"),
+            ("a", 6, 6, 5, "N0"),
+            ("a", 8, 8, 5, "N0"),
+            ("b", 12, 12, 5, "N0"),
+        ],
+    )
+    runs = streaks.level_runs(spans.repartition("identificacion"))
+    assert sorted(tuples(runs)) == [
+        ("a", "N0", 1, 4, 2),
+        ("a", "N0", 6, 6, 0),
+        ("a", "N0", 8, 11, 3),
+        ("a", "N1", 5, 5, 0),
+        ("b", "N0", 12, 12, 0),
+    ]
+    assert held_in_last_stage(streaks.list_streaks(runs, AS_OF, 3)) == ["Sort"]
