@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quilate.core.parallel import tasks_for_input
-from quilate.core.rows import compute_once
+from quilate.core.rows import compute_once, latest_per_key
 from quilate.functions.amounts import parse_amount
 from quilate.functions.dates import parse_date
 from quilate.functions.text import strip, strip_to_null
@@ -80,14 +80,15 @@ def numbered_balances(accepted: DataFrame) -> DataFrame:
     """One balance per customer and month with its ``row_no``, so that more can be merged in.
 
     A large input is reduced in tasks of bounded size: first within each of its splits, so that a
-    customer or month with very many rows doesn't reach one task whole, and then by customer.
+    customer or month with very many rows doesn't reach one task whole, and then by customer. That
+    second step sorts rather than hashes, since a timeline needs the months in order anyway.
     """
     key = [CUSTOMER, "corte_mes"]
     last = [F.max_by("saldo", "row_no").alias("saldo"), F.max("row_no").alias("row_no")]
     if tasks := tasks_for_input(accepted, STORED_BYTES_PER_TASK):
         marked, in_split = accepted.withColumn("split", F.spark_partition_id()), [*key, "split"]
         reduced = marked.repartition(tasks, *in_split).groupBy(*in_split).agg(*last)
-        accepted = reduced.repartition(tasks, CUSTOMER)
+        return latest_per_key(reduced.drop("split").repartition(tasks, CUSTOMER), key, ["row_no"])
     return accepted.groupBy(*key).agg(*last)
 
 

@@ -72,15 +72,18 @@ def level_spans(
 
     A span with a ``saldo`` is one month long. One without is the silence that follows a balance.
     """
+    # Taken before the join, after which Spark would sort balances that are already in order.
+    next_balance = F.lead("corte_mes").over(Window.partitionBy(CUSTOMER).orderBy("corte_mes"))
     counted = (
         by_customer(balances)
         .where(F.col("corte_mes") <= as_date(as_of))
+        .withColumn("next_balance", next_balance)
         .join(by_customer(withdrawals, sized_as=balances), CUSTOMER, "left")
         .withColumns({"month": month_number("corte_mes"), "last": _last_counted_month(as_of)})
         .where("month <= last")
     )
-    next_month = F.lead("month").over(Window.partitionBy(CUSTOMER).orderBy("month"))
-    spans = counted.withColumn("silent_until", F.coalesce(next_month - 1, "last")).selectExpr(
+    silent_until = F.least(month_number("next_balance") - 1, "last")
+    spans = counted.withColumn("silent_until", silent_until).selectExpr(
         CUSTOMER, "stack(2, month, month, saldo, month + 1, silent_until) AS (since, until, saldo)"
     )
     return spans.where("since <= until").withColumn("nivel", scale.level(F.col("saldo")))

@@ -147,3 +147,9 @@ def test_runs_are_merged_and_numbered_in_one_sort(spark):
         ("b", "N0", 12, 12, 0),
     ]
     assert held_in_last_stage(streaks.list_streaks(runs, AS_OF, 3)) == ["Sort"]
+
+
+def test_longest_streaks_hold_the_balances_once_and_the_spans_once(spark):
+    latest = balances.numbered_balances(accepted_rows(spark, ROWS, ROWS)).drop("row_no")
+    exits = spark.range(3).selectExpr("string(id) identificacion", "date'2024-06-01' fecha_retiro")
+    assert held_in_last_stage(streaks.longest_streaks(latest, exits, AS_OF, 3)) == ["Sort", "Sort"]
